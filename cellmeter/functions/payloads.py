@@ -1,10 +1,22 @@
 """Reading and writing the JSON of message payloads."""
 
+from collections.abc import Callable, Mapping
+from functools import cache, reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegerType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegerType,
+    NumericType,
+    StringType,
+    VariantType,
+)
 
-from cellmeter.schemas import EVENT_ATTRIBUTES, record
+from cellmeter.functions.clock import parse_instant
+from cellmeter.schemas import EVENT_ATTRIBUTES, PAYLOAD, record
 
 # Explicit options also keep Catalyst from pruning the schema to the fields a filter reads,
 # which would hide a wrongly typed value in any other field.
@@ -23,11 +35,15 @@ _WRITE_OPTIONS = {
 # JSON has no literal for these values, so strict writers such as ``event_json`` quote them.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
+_NUMBERS = {f.name: f.dataType for f in PAYLOAD if isinstance(f.dataType, NumericType)}
+_PAYLOAD_WITH_OPEN_NUMBERS = record(
+    **{f.name: VariantType() if f.name in _NUMBERS else f.dataType for f in PAYLOAD}
+)
+
 
-def utf8_text(payload: Column | str) -> Column:
-    """The text of a binary or string payload; null unless it is valid UTF-8."""
-    column = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_validate_utf8(column.cast("string"))
+def utf8_text(payload: str) -> Column:
+    """The text of a binary or string column; null unless it is valid UTF-8."""
+    return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
 def json_object(text: Column, schema: DataType) -> Column:
@@ -36,37 +52,76 @@ def json_object(text: Column, schema: DataType) -> Column:
     ``from_json`` stops at the first closing brace and ignores whatever follows. Parsing the text
     inside an envelope, and requiring the envelope's last key, catches such leftovers.
     """
-    parsed = F.from_json(
+    envelope = F.from_json(
         F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
         record(body=schema, complete=BooleanType(), corrupt=StringType()),
         _READ_OPTIONS,
     )
-    return F.when(parsed["complete"] & parsed["corrupt"].isNull(), parsed["body"])
+    return _once(envelope, lambda got: F.when(got.complete & F.isnull(got.corrupt), got.body))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    kind = F.schema_of_variant(value)
+def json_type(sql_type: Column) -> Column:
+    """The JSON type for a type name as ``schema_of_variant`` gives it."""
     return (
-        F.when(kind == "STRING", "string")
-        .when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), "number")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
+        F.when(sql_type == "STRING", "string")
+        .when(sql_type.isin("BIGINT", "DOUBLE") | sql_type.startswith("DECIMAL"), "number")
+        .when(sql_type == "VOID", "null")
+        .when(sql_type == "BOOLEAN", "boolean")
+        .when(sql_type.startswith("OBJECT"), "object")
+        .when(sql_type.startswith("ARRAY"), "array")
     )
 
 
-def json_number(value: Column, kind: DataType) -> Column:
-    """A variant as an integer or a double; null where its JSON value is not of that kind."""
-    if kind == IntegerType():
-        fits = F.schema_of_variant(value) == "BIGINT"
-    else:
-        fits = (json_type(value) == "number") | value.try_cast("string").isin(*_NON_FINITE)
-    return F.when(fits, value.try_cast(kind))
+@cache
+def decoded_event(payload: str) -> Column:
+    """The payload in the named column as a struct of the ten event fields and ``malformed``.
+
+    Nearly every payload is settled by one typed parse. The rest are parsed once more with their
+    numbers left open, which tells a wrongly typed value from broken JSON.
+    """
+    text = utf8_text(payload)
+
+    def settle(typed: Column) -> Column:
+        salvaged = _once(json_object(text, _PAYLOAD_WITH_OPEN_NUMBERS), _salvage)
+        return F.when(F.isnull(typed), salvaged).otherwise(_event(typed, F.lit(False)))
+
+    return _once(json_object(text, PAYLOAD), settle)
 
 
 def event_json() -> Column:
     """The event columns of a row as payload text. Null fields are left out."""
     fields = F.struct(*EVENT_ATTRIBUTES.names, F.col("event_time").alias("timestamp"))
     return F.to_json(fields, _WRITE_OPTIONS)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _event(fields: Column | Mapping[str, Column], malformed: Column) -> Column:
+    return F.struct(
+        *[fields[name].alias(name) for name in EVENT_ATTRIBUTES.names],
+        parse_instant(fields["timestamp"]).alias("event_time"),
+        malformed.alias("malformed"),
+    )
+
+
+def _salvage(parsed: Column) -> Column:
+    given = {name: parsed[name] for name in PAYLOAD.names}
+    numbers = {name: _number(given[name], kind) for name, kind in _NUMBERS.items()}
+    wrongly_typed = [
+        F.isnull(number) & F.isnotnull(given[name]) & ~F.is_variant_null(given[name])
+        for name, number in numbers.items()
+    ]
+    return _event(given | numbers, reduce(or_, wrongly_typed, F.isnull(parsed)))
+
+
+def _number(value: Column, kind: DataType) -> Column:
+    """A variant as an integer or a double; null where its JSON value is not of that kind."""
+    sql_type = F.schema_of_variant(value)
+    if kind == IntegerType():
+        fits = sql_type == "BIGINT"
+    else:
+        fits = (json_type(sql_type) == "number") | value.try_cast("string").isin(*_NON_FINITE)
+    return F.when(fits, value.try_cast(kind))

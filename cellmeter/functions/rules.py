@@ -1,24 +1,58 @@
-"""Quality rules for events.
+"""Quality rules for events."""
 
-A rule set maps the name of each fault to the condition that a good row meets. A condition that
-comes out null counts as failed, so every row is either valid or invalid.
-"""
-
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable
+from functools import cache, cached_property, reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellmeter.vocabulary import EVENT_TYPES
 
-Rules = Mapping[str, Column]
-
 # One measure this large, or one NaN, would swamp every sum that it enters.
 MEASURE_LIMIT = 1e18
 
 
+class Rules:
+    """Conditions that a good row meets, each named for the fault of a row that does not.
+
+    A condition that comes out null counts as failed, so every row is either valid or invalid.
+    ``a | b`` has the rules of both; faults are reported in the order given.
+    """
+
+    def __init__(self, **conditions: Column):
+        self._conditions = conditions
+
+    def __or__(self, other: Self) -> Self:
+        return type(self)(**(self._conditions | other._conditions))
+
+    @cached_property
+    def met(self) -> Column:
+        """A filter for valid rows. As a plain conjunction it is pushed down into scans."""
+        return reduce(and_, self._conditions.values(), F.lit(True))
+
+    @cached_property
+    def broken(self) -> Column:
+        """True for exactly the rows that ``met`` leaves out; never null."""
+        return fails(self.met)
+
+    @cached_property
+    def faults(self) -> dict[str, Column]:
+        """For each rule, whether the row fails it."""
+        return {name: fails(condition) for name, condition in self._conditions.items()}
+
+    @cached_property
+    def fault_names(self) -> Column:
+        """The names of the rules that the row fails, joined by commas; empty if there are none."""
+        return F.concat_ws(",", *[F.when(failed, name) for name, failed in self.faults.items()])
+
+
+def fails(condition: Column) -> Column:
+    """True where ``condition`` is false or null; never null itself."""
+    return ~F.coalesce(condition, F.lit(False))
+
+
 def required(name: str) -> Column:
     """The text column is neither null nor empty. It is not trimmed."""
     return F.col(name) != ""
@@ -31,44 +65,31 @@ def one_of(name: str, values: Iterable[str]) -> Column:
 
 def null_or_non_negative(name: str) -> Column:
     """The optional measure is not below zero."""
-    return F.col(name).isNull() | (F.col(name) >= 0)
+    return F.isnull(name) | (F.col(name) >= 0)
 
 
 def null_or_below(name: str, limit: float) -> Column:
     """The optional measure is below ``limit``, which NaN never is."""
-    return F.col(name).isNull() | (F.col(name) < limit)
-
-
-def event_rules(event_types: Iterable[str] = EVENT_TYPES) -> Rules:
-    """The standard rules for typed events, in the order in which faults are reported."""
-    return {
-        "missing_msisdn": required("msisdn"),
-        "unknown_event_type": one_of("event_type", event_types),
-        "negative_duration_seconds": null_or_non_negative("duration_seconds"),
-        "negative_data_mb": null_or_non_negative("data_mb"),
-        "negative_amount": null_or_non_negative("amount"),
-        "bad_timestamp": F.col("event_time").isNotNull(),
-        "measure_out_of_range": (
+    return F.isnull(name) | (F.col(name) < limit)
+
+
+@cache
+def event_rules(event_types: tuple[str, ...] = EVENT_TYPES) -> Rules:
+    """The standard rules for typed events."""
+    return Rules(
+        missing_msisdn=required("msisdn"),
+        unknown_event_type=one_of("event_type", event_types),
+        negative_duration_seconds=null_or_non_negative("duration_seconds"),
+        negative_data_mb=null_or_non_negative("data_mb"),
+        negative_amount=null_or_non_negative("amount"),
+        bad_timestamp=F.isnotnull("event_time"),
+        measure_out_of_range=(
             null_or_below("data_mb", MEASURE_LIMIT) & null_or_below("amount", MEASURE_LIMIT)
         ),
-    }
+    )
 
 
-def message_rules(event_types: Iterable[str] = EVENT_TYPES) -> Rules:
+@cache
+def message_rules(event_types: tuple[str, ...] = EVENT_TYPES) -> Rules:
     """The standard rules for decoded messages: a well-formed payload, then the event rules."""
-    return {"malformed_payload": ~F.col("malformed"), **event_rules(event_types)}
-
-
-def passes(rules: Rules) -> Column:
-    """True where every rule is met. As a plain conjunction it is pushed down into scans."""
-    return reduce(and_, rules.values(), F.lit(True))
-
-
-def fails(condition: Column) -> Column:
-    """True where ``condition`` is false or null; never null itself."""
-    return ~F.coalesce(condition, F.lit(False))
-
-
-def failed_rules(rules: Rules) -> Column:
-    """The names of the rules that a row fails, joined by commas; empty if there are none."""
-    return F.concat_ws(",", *[F.when(fails(met), name) for name, met in rules.items()])
+    return Rules(malformed_payload=~F.col("malformed")) | event_rules(event_types)

@@ -33,7 +33,8 @@ def merge_messages(events: DataFrame, messages: DataFrame, store: Store) -> None
 
     Messages that are invalid or have no id are set aside in a table of their own.
     """
-    decoded, rules = decode(messages), archive.merge_rules()
+    rules = archive.merge_rules()
+    decoded = materialize(quality.without_valid_payloads(decode(messages), rules))
     updates = materialize(archive.last_arrivals(quality.valid(decoded, rules)))
     store.overwrite(tables.MERGED_EVENTS, archive.upsert(events, updates))
     store.overwrite(tables.UNMERGED_MESSAGES, _quarantine_rows(decoded, rules))
@@ -49,4 +50,4 @@ def sketch_subscribers(source: Source, store: Store, days: Days | None = None) -
 
 
 def _quarantine_rows(rows: DataFrame, rules: Rules | None) -> DataFrame:
-    return with_created_at(quality.anomaly_records(quality.invalid(rows, rules)))
+    return with_created_at(quality.anomaly_records(rows, rules))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.rules import Rules
+from cellmeter.functions.rules import Rules, message_rules
 from cellmeter.operators import metrics, quality
 from cellmeter.sources.scratch import cached
 from cellmeter.sources.store import Change, Days, Store, distinct_days
@@ -43,7 +43,7 @@ def replay_anomalies(store: Store, days: Days | None = None) -> None:
     quarantined = quality.quarantined_events(store.read_for_update(tables.ANOMALIES, days))
     repaired = quality.repair_event_type(quarantined)
     recoverable = F.col("recoverable")
-    with cached(repaired.withColumn("recoverable", quality.is_valid(repaired))) as rows:
+    with cached(repaired.withColumn("recoverable", ~message_rules().broken)) as rows:
         touched = distinct_days(rows.where(recoverable), tables.ANOMALIES.day())
         if not touched:
             return

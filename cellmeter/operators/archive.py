@@ -26,7 +26,7 @@ def dedupe(events: DataFrame) -> DataFrame:
 
 def merge_rules() -> Rules:
     """What a message needs in order to be merged: to be valid and to have an id."""
-    return {**message_rules(), "missing_event_id": required("event_id")}
+    return message_rules() | Rules(missing_event_id=required("event_id"))
 
 
 def last_arrivals(messages: DataFrame) -> DataFrame:
@@ -42,10 +42,13 @@ def last_arrivals(messages: DataFrame) -> DataFrame:
 def upsert(archive: DataFrame, updates: DataFrame) -> DataFrame:
     """The archive with each update as the only row of its id, and a ``merge_action`` per row.
 
-    ``updates`` has one row per id. Pass it materialized: it is read twice, and adaptive execution
-    splits a much repeated archive id only when the other side of the join is a plain scan.
+    ``updates`` has one row per id and is read twice. The ids that both sides have are found first,
+    by shuffling ids alone. Corrections are rare, so that table is usually small enough for Spark
+    to broadcast, and the archive's rows stay where they are. Otherwise they are joined by shuffle,
+    where adaptive execution splits a much repeated id.
     """
-    kept = archive.join(updates.select("event_id"), "event_id", "left_anti")
-    known = archive.select("event_id").distinct().withColumn("merge_action", F.lit("updated"))
-    merged = updates.join(known, "event_id", "left").fillna({"merge_action": "inserted"})
+    shared = archive.select("event_id").distinct().join(updates, "event_id", "left_semi")
+    corrected = materialize(shared).withColumn("merge_action", F.lit("updated"))
+    kept = archive.join(corrected, "event_id", "left_anti")
+    merged = updates.join(corrected, "event_id", "left").fillna({"merge_action": "inserted"})
     return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged)

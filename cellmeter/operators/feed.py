@@ -39,6 +39,23 @@ def offset_gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Messages and bytes per hour of arrival and topic partition.
+
+    ``load_ratio`` compares a partition with the mean of those that had messages in that hour. A
+    batch takes as long as its fullest partition, so a high ratio calls for splitting it.
+    """
+    hour = Window.partitionBy("hour_start")
+    return (
+        messages.groupBy(floor_time("broker_time", HOUR).alias("hour_start"), "partition_id")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
+        )
+        .withColumn("load_ratio", F.col("message_count") / F.avg("message_count").over(hour))
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level keys and JSON types that senders really use, and when each was seen.
 
@@ -54,7 +71,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         # An inner explode would add a filter on the map, and so parse every payload again.
         .select("*", F.posexplode_outer("members").alias("position", "field_name", "value"))
         .where(F.col("field_name").isNotNull() & ~overridden)
-        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        .withColumn("sql_type", F.schema_of_variant(F.col("value")))
+        .groupBy("field_name", json_type(F.col("sql_type")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),

@@ -1,18 +1,9 @@
 """Between message payloads and typed events."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, VariantType
-
-from cellmeter.functions.clock import parse_instant
-from cellmeter.functions.payloads import event_json, json_number, json_object, utf8_text
-from cellmeter.schemas import EVENT_ATTRIBUTES, PAYLOAD, record
 
-_NUMBERS = {f.name: f.dataType for f in PAYLOAD if isinstance(f.dataType, NumericType)}
-_ANY_PAYLOAD = record(**{f.name: VariantType() if f.name in _NUMBERS else f.dataType for f in PAYLOAD})
+from cellmeter.functions.payloads import decoded_event, event_json
 
 
 def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -23,33 +14,10 @@ def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
     wrong type in a numeric field is malformed too, but nulls just that field. A time that is not
     ISO-8601 gives a null ``event_time`` and is left for the quality rules to report.
     """
-    text, typed, untyped = F.col("_text"), F.col("_typed"), F.col("_untyped")
-    # Nearly every payload is settled by one typed parse. The rest are parsed once more with their
-    # numbers left open, which tells a wrong value from broken JSON.
-    parsed = (
-        messages.withColumn("_text", utf8_text(payload))
-        .withColumn("_typed", json_object(text, PAYLOAD))
-        .withColumn("_untyped", json_object(F.when(typed.isNull(), text), _ANY_PAYLOAD))
-    )
-    salvaged = {name: untyped[name] for name in PAYLOAD.names}
-    salvaged |= {name: json_number(untyped[name], kind) for name, kind in _NUMBERS.items()}
-
-    def field(name: str) -> Column:
-        return F.when(typed.isNotNull(), typed[name]).otherwise(salvaged[name])
-
-    def wrongly_typed(name: str) -> Column:
-        given = untyped[name].isNotNull() & ~F.is_variant_null(untyped[name])
-        return given & salvaged[name].isNull()
-
-    faulty = reduce(or_, map(wrongly_typed, _NUMBERS), untyped.isNull())
-    event = F.struct(
-        *[field(name).alias(name) for name in EVENT_ATTRIBUTES.names],
-        parse_instant(field("timestamp")).alias("event_time"),
-        (typed.isNull() & faulty).alias("malformed"),
-    )
+    parsed = messages.withColumn("_event", decoded_event(payload))
     # A filter on a projected field would be pushed below the projection and parse the payload
     # again for every field that it mentions. Filters cannot pass a generator.
-    return parsed.select(*messages.columns, F.inline(F.array(event)))
+    return parsed.select("*", F.inline(F.array("_event"))).drop("_event")
 
 
 def encode(events: DataFrame) -> DataFrame:

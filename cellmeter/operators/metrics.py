@@ -6,7 +6,7 @@ each batch of a stream can append its own and an event counts however late it co
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, floor_time, shift, utc_date
@@ -189,3 +189,31 @@ def reconcile(events: DataFrame, metrics: DataFrame, size: timedelta = REGION_WI
         .withColumn("difference", F.col("stored_value") - F.col("event_count"))
         .where(F.col("difference") != 0)
     )
+
+
+def repeated_batches(metrics: DataFrame) -> DataFrame:
+    """Batches that seem to have been written more than once, and the events counted in excess.
+
+    A batch is the rows of one ``created_at``. It has each window and key once, so ``copies`` above
+    one is a certain repeat. ``repeats`` is the time of the last earlier batch with exactly the same
+    rows; for a batch of very few rows that can be a coincidence.
+    """
+    events = F.when(F.col("metric_type") == REGION_METRIC, F.col("metric_value"))
+    content = F.to_json(F.struct(*METRIC_IDENTITY, "metric_value"))
+    same_rows = Window.partitionBy("fingerprint", "batch_rows").orderBy("created_at")
+    surplus = F.col("copies") - F.isnull("repeats").cast("int")
+    return (
+        metrics.groupBy("created_at", *METRIC_IDENTITY, "metric_value")
+        .count()
+        .groupBy("created_at")
+        .agg(
+            F.count("*").alias("batch_rows"),
+            F.min("count").alias("copies"),
+            F.coalesce(F.sum(events), F.lit(0)).alias("events"),
+            F.bit_xor(F.xxhash64(content)).alias("fingerprint"),
+        )
+        .withColumn("repeats", F.lag("created_at").over(same_rows))
+        .where(surplus > 0)
+        .withColumn("excess_events", F.col("events") * surplus)
+        .select("created_at", "batch_rows", "copies", "repeats", "excess_events")
+    )

@@ -64,3 +64,19 @@ def tower_fault_rates(events: DataFrame, rules: Rules | None = None) -> DataFram
     return towers.select(
         "*", share.alias("invalid_share"), F.try_divide(share, network_share).alias("fault_lift")
     )
+
+
+def region_spellings(events: DataFrame) -> DataFrame:
+    """Each spelling of a region with its events and the commonest spelling of the same name.
+
+    Spellings are the same name if they differ only in case, outer spaces or the way accents are
+    encoded. The metrics keep them apart, so each variant is traffic missing from its region.
+    """
+    name = Window.partitionBy(F.collate(F.trim("region"), "UNICODE_CI"))
+    commonest = F.first("region").over(name.orderBy(F.desc("event_count"), "region"))
+    return (
+        events.where(F.trim("region") != "")
+        .groupBy("region")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("usual_spelling", commonest)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import utc_date
 from cellmeter.functions.payloads import event_json
-from cellmeter.functions.rules import Rules, event_rules, failed_rules, fails, message_rules, passes
+from cellmeter.functions.rules import Rules, event_rules, message_rules
 from cellmeter.operators.messages import decode
 from cellmeter.vocabulary import INVALID_DATA
 
@@ -17,39 +17,40 @@ def standard_rules(rows: DataFrame) -> Rules:
     return message_rules() if "malformed" in rows.columns else event_rules()
 
 
-def is_valid(events: DataFrame, rules: Rules | None = None) -> Column:
-    """Whether a row of ``events`` meets every rule; never null."""
-    return ~fails(passes(rules or standard_rules(events)))
-
-
 def check(events: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Add ``is_valid`` and the comma-separated ``failed_rules`` to every row."""
     rules = rules or standard_rules(events)
-    verdict = {"is_valid": is_valid(events, rules), "failed_rules": failed_rules(rules)}
-    return events.withColumns(verdict)
+    return events.withColumns({"is_valid": ~rules.broken, "failed_rules": rules.fault_names})
 
 
 def valid(events: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The rows that meet every rule."""
-    return events.where(passes(rules or standard_rules(events)))
+    return events.where((rules or standard_rules(events)).met)
 
 
 def invalid(events: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Exactly the rows that ``valid`` leaves out, with their ``failed_rules``."""
-    return check(events, rules).where(~F.col("is_valid")).drop("is_valid")
+    rules = rules or standard_rules(events)
+    return events.where(rules.broken).withColumn("failed_rules", rules.fault_names)
+
+
+def without_valid_payloads(messages: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Decoded messages made cheap to keep: only the quarantine still needs original payloads."""
+    broken = (rules or message_rules()).broken
+    return messages.withColumn("payload", F.when(broken, F.col("payload")))
 
 
-def anomaly_records(rejected: DataFrame) -> DataFrame:
-    """Quarantine rows for the output of ``invalid``.
+def anomaly_records(events: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """A quarantine row for each invalid event or decoded message.
 
     Messages keep their position and original bytes, which are the only evidence of a payload
     that could not be read. For typed events those columns are null.
     """
 
     def carried(name: str, kind: str) -> Column:
-        return (F.col(name) if name in rejected.columns else F.lit(None)).cast(kind)
+        return (F.col(name) if name in events.columns else F.lit(None)).cast(kind)
 
-    return rejected.select(
+    return invalid(events, rules).select(
         carried("partition_id", "long").alias("partition_id"),
         carried("message_offset", "long").alias("message_offset"),
         event_json().alias("event_data"),
@@ -88,7 +89,7 @@ def rule_breakdown(anomalies: DataFrame, rules: Rules | None = None) -> DataFram
     A row counts under every rule that it fails, or under ``none``.
     """
     rules = rules or message_rules()
-    outcomes = {name: fails(met) for name, met in rules.items()} | {"none": passes(rules)}
+    outcomes = rules.faults | {"none": rules.met}
     return (
         quarantined_events(anomalies)
         .groupBy(utc_date("created_at").alias("quarantine_date"))

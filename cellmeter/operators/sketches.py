@@ -45,10 +45,11 @@ def heavy_subscribers(events: DataFrame, share: float = 0.001) -> DataFrame:
     candidates and misses none in any row order. A second pass counts just those, with everyone
     else in one group, so the counts come out exact and nothing large is shuffled.
     """
-    candidates = events.freqItems(["msisdn"], support=share / 2).first()[0]
-    candidate = F.when(F.col("msisdn").isin(candidates), F.col("msisdn"))
+    frequent = events.freqItems(["msisdn"], support=share / 2)
+    candidates = F.broadcast(frequent.select(F.explode("msisdn_freqItems").alias("candidate")))
     return (
-        events.groupBy(candidate.alias("msisdn"))
+        events.join(candidates, F.col("msisdn") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("msisdn"))
         .agg(F.count("*").alias("event_estimate"))
         .withColumn("total_events", F.sum("event_estimate").over(Window.partitionBy()))
         .where(F.col("msisdn").isNotNull())

@@ -13,6 +13,7 @@ from cellmeter.plans.inputs import (
     WITH_MESSAGES,
     empty_store,
     read,
+    read_valid_events,
 )
 from cellmeter.schemas import EVENT, MESSAGE_ID
 from cellmeter.sources.scratch import scratch_folder
@@ -29,6 +30,20 @@ DECODE_MESSAGES_SQL = f"""{WITH_MESSAGES}
 SELECT partition_id, message_offset, {EVENT_COLUMNS}, malformed FROM decoded"""
 
 
+def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived events that meet every quality rule."""
+    return read_valid_events(spark, data_dir)
+
+
+VALID_EVENTS_SQL = f"{WITH_EVENTS} SELECT * FROM valid"
+
+
+def anomaly_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived events that fail a rule, as the JSON records that the quarantine stores."""
+    records = quality.anomaly_records(read(spark, data_dir, tables.EVENTS))
+    return records.select("event_data", "reason", "failed_rules")
+
+
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive into valid and quarantined events, and give the verdict on every row."""
     events = read(spark, data_dir, tables.EVENTS)
@@ -110,3 +125,15 @@ SELECT cell_tower_id, count(*) AS event_count,
     invalid_count / event_count AS invalid_share,
     invalid_share / (SELECT nullif(avg((failed_rules <> '')::INT), 0) FROM checked) AS fault_lift
 FROM checked GROUP BY 1"""
+
+
+def region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a region that senders use, mapped to the usual one."""
+    return profiling.region_spellings(read(spark, data_dir, tables.EVENTS))
+
+
+REGION_SPELLINGS_SQL = """
+SELECT region, count(*) AS event_count, first(region) OVER (
+    PARTITION BY nfc_normalize(lower(trim(region, ' '))) ORDER BY count(*) DESC, region)
+    AS usual_spelling
+FROM usage_events WHERE trim(region, ' ') <> '' GROUP BY 1"""

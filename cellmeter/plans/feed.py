@@ -21,6 +21,18 @@ FROM raw WINDOW w AS (PARTITION BY partition_id ORDER BY message_offset)
 QUALIFY missing_count > 0"""
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each hour's messages fall on the topic's partitions."""
+    return feed.partition_load(read(spark, data_dir, tables.MESSAGES))
+
+
+TOPIC_PARTITION_LOAD_SQL = """
+SELECT date_trunc('hour', make_timestamp(epoch_us(broker_time))) AS hour_start, partition_id,
+    count(*) AS message_count, coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
+    count(*) / avg(count(*)) OVER (PARTITION BY hour_start) AS load_ratio
+FROM topic_messages GROUP BY 1, 2"""
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that senders use, which exposes misspelt, new and retyped fields."""
     return feed.schema_drift(read(spark, data_dir, tables.MESSAGES))

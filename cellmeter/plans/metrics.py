@@ -164,3 +164,20 @@ SELECT coalesce(c.bucket, s.bucket) AS window_start, coalesce(c.place, s.place)
     stored_value - event_count AS difference
 FROM counted c FULL JOIN stored s ON c.bucket = s.bucket AND c.place IS NOT DISTINCT FROM s.place
 WHERE difference <> 0"""
+
+
+def repeated_metric_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that a sink without replay protection wrote twice, inflating the daily counts."""
+    return metrics.repeated_batches(read(spark, data_dir, tables.METRICS))
+
+
+REPEATED_METRIC_BATCHES_SQL = f"""{WITH_METRICS},
+batches AS (
+    SELECT created_at, count(*) AS batch_rows, min(n) AS copies,
+        coalesce(sum(metric_value) FILTER (metric_type = 'region_agg'), 0) AS events,
+        list_sort(list((window_start, window_end, metric_type, metric_key, metric_value))) AS rows
+    FROM (SELECT *, count(*) AS n FROM metrics GROUP BY ALL) GROUP BY 1)
+SELECT created_at, batch_rows, copies,
+    lag(created_at) OVER (PARTITION BY batches.rows ORDER BY created_at) AS repeats,
+    events * if(repeats IS NULL, copies - 1, copies) AS excess_events
+FROM batches QUALIFY copies > 1 OR repeats IS NOT NULL"""

@@ -117,7 +117,7 @@ WHERE skipped IS NULL OR message_offset > skipped GROUP BY 1"""
 
 def messages_to_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: the streaming job, then the daily job for every day that got metrics."""
-    store = _drained(spark, data_dir, ingest.start_metering)
+    store = _drained(spark, data_dir, ingest.start_metering_in_one_pass)
     roll_up(store, store, store.days(tables.METRICS))
     return store.read(tables.DAILY_STATS)
 

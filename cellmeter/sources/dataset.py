@@ -20,7 +20,7 @@ class Dataset(Source):
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         path = f"{self.folder}/{table.name}.parquet"
-        rows = self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+        rows = self.spark.read.schema(table.schema).parquet(path)
         if days is None:
             return rows
         ranges = day_ranges(days)

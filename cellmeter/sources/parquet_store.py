@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructType
 from cellmeter.schemas import record
 from cellmeter.sources.files import Files, OwnFolder
 from cellmeter.sources.store import Change, Days, Store
-from cellmeter.tables import Table
+from cellmeter.tables import Spread, Table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STEPS_FILE = "steps.json"
@@ -25,7 +25,7 @@ class _Step:
     table: str
     partition: str
     schema: dict
-    light: bool
+    spread: str
     added: list[str]
     replaced: list[str]
     emptied: list[str]
@@ -57,7 +57,7 @@ class ParquetStore(Store):
         present = sorted(filter(self._files.exists, wanted))
         if not present:
             return self._no_rows(table)
-        return self._scan(base, present, _stored_schema(table)).select(*table.columns)
+        return self._scan(base, present, _stored_schema(table)).to(table.schema)
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table as they arrive. Rewritten days would arrive again."""
@@ -113,7 +113,7 @@ class ParquetStore(Store):
             table.name,
             table.partition,
             _stored_schema(table).jsonValue(),
-            table.light,
+            table.spread,
             added=sorted(staged - outdated),
             replaced=sorted(staged & outdated),
             emptied=sorted(outdated - staged),
@@ -126,7 +126,7 @@ class ParquetStore(Store):
             schema = StructType.fromJson(step.schema)
             if step.replaced:
                 rows = self._scan(source, [f"{source}/{name}" for name in step.replaced], schema)
-                writer = _day_writer(rows, step.partition, step.light).mode("overwrite")
+                writer = _day_writer(rows, step.partition, step.spread).mode("overwrite")
                 writer.option("partitionOverwriteMode", "dynamic").parquet(target)
             # A dynamic overwrite passes over days without new rows, so those are emptied here.
             for name in step.emptied:
@@ -179,13 +179,12 @@ def _stored_schema(table: Table) -> StructType:
 
 def _table_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     dated = table.conform(rows).withColumn(table.partition, table.day())
-    return _day_writer(dated, table.partition, table.light)
+    return _day_writer(dated, table.partition, table.spread)
 
 
-def _day_writer(rows: DataFrame, partition: str, light: bool) -> DataFrameWriter:
-    """A writer that makes few files per day. Rebalancing splits a large day over many tasks."""
-    if light:
-        grouped = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
-    else:
-        grouped = rows.hint("rebalance", partition)
-    return grouped.write.partitionBy(partition)
+def _day_writer(rows: DataFrame, partition: str, spread: str) -> DataFrameWriter:
+    if spread == Spread.BALANCED:
+        rows = rows.hint("rebalance", partition)
+    elif spread == Spread.BY_DAY:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
+    return rows.write.partitionBy(partition)

@@ -14,12 +14,14 @@ DEFAULT_INTERVAL = timedelta(seconds=30)
 
 _POLL_SECONDS = 0.1
 
-# State goes to RocksDB, off the heap, and each batch uploads only what it changed.
+# State goes to RocksDB, off the heap. Each batch uploads only what it changed, and rows are not
+# looked up a second time just to count them.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,10 +44,12 @@ class StreamRun:
     Attributes:
         checkpoint: A durable, shared folder for progress and state. A job resumes from it.
         drain: Handle what has arrived and stop, instead of running on a timer.
+        every: The time between batches for all the job's queries, instead of their own.
     """
 
     checkpoint: str
     drain: bool = False
+    every: timedelta | None = None
 
     def start(
         self,
@@ -64,7 +68,8 @@ class StreamRun:
                 raise RuntimeError("batches cannot be identified unless PYSPARK_PIN_THREAD is on")
             sink(Batch(batch, number, f"{name}-{query_id}-{number}"))
 
-        trigger = {"availableNow": True} if self.drain else {"processingTime": interval(every)}
+        timer = interval(every if self.every is None else self.every)
+        trigger = {"availableNow": True} if self.drain else {"processingTime": timer}
         with _defaults(rows.sparkSession, _STATE_SETTINGS):
             return (
                 rows.writeStream.outputMode(output_mode)

@@ -1,6 +1,7 @@
 """The tables that the jobs read and write. Every one is partitioned by a UTC date."""
 
 from dataclasses import dataclass, replace
+from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ from cellmeter.functions.clock import utc_date
 from cellmeter.schemas import EVENT, MESSAGE, MESSAGE_ID, record
 
 
+class Spread(StrEnum):
+    """How a table's rows are brought to the tasks that write its files."""
+
+    # Shuffle by day, merging small days and splitting large ones over many tasks.
+    BALANCED = auto()
+    # One task per day, for summaries whose size does not grow with traffic.
+    BY_DAY = auto()
+    # No shuffle, for large outputs that keep the time order of their input.
+    AS_READ = auto()
+
+
 @dataclass(frozen=True)
 class Table:
     """The layout of a table, whichever store holds it.
@@ -28,7 +40,6 @@ class Table:
         dated_by: The date or timestamp column that decides which day a row belongs to.
         partition: The name of that day in folder names.
         key: The columns that identify a row, for tables whose rows are revised.
-        light: A day's rows do not grow with traffic, so one task can write them.
     """
 
     name: str
@@ -36,7 +47,7 @@ class Table:
     dated_by: str
     partition: str
     key: tuple[str, ...] = ()
-    light: bool = False
+    spread: Spread = Spread.BALANCED
 
     @property
     def columns(self) -> list[str]:
@@ -52,7 +63,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return rows.selectExpr(*casts)
 
 
 _WINDOW = record(window_start=TimestampType(), window_end=TimestampType())
@@ -61,17 +73,17 @@ _REGION_COUNT = record(_WINDOW, region=StringType(), event_count=LongType())
 _REVISION = record(revision=LongType())
 
 
-def _event_table(name: str, schema: StructType) -> Table:
-    return Table(name, schema, "event_time", "event_date")
+def _event_table(name: str, schema: StructType, spread: Spread = Spread.BALANCED) -> Table:
+    return Table(name, schema, "event_time", "event_date", spread=spread)
 
 
 def _window_summary(name: str, schema: StructType, key: tuple[str, ...] = ()) -> Table:
-    return Table(name, schema, "window_start", "window_date", key, light=True)
+    return Table(name, schema, "window_start", "window_date", key, spread=Spread.BY_DAY)
 
 
 def _daily_summary(name: str, schema: StructType) -> Table:
     dated = record(record(stat_date=DateType()), schema)
-    return Table(name, dated, "stat_date", "stat_date", light=True)
+    return Table(name, dated, "stat_date", "stat_date", spread=Spread.BY_DAY)
 
 
 # The core tables: what comes in, what the streaming job appends and what the daily job replaces.
@@ -95,14 +107,17 @@ ANOMALIES = Table(
     "quarantine_date",
 )
 DAILY_STATS = _daily_summary("daily_stats", _METRIC)
+CORE_TABLES = (MESSAGES, EVENTS, METRICS, ANOMALIES, DAILY_STATS)
 
 # The metrics table again, with the column that compaction adds. Appended rows read it as null.
 COMPACTED_METRICS = replace(METRICS, schema=record(METRICS.schema, delta_rows=LongType()))
 
 # Outputs of the batch jobs.
-VALID_EVENTS = _event_table("valid_events", EVENT)
+VALID_EVENTS = _event_table("valid_events", EVENT, Spread.AS_READ)
 UNIQUE_EVENTS = _event_table("unique_events", record(EVENT, copies=LongType()))
-MERGED_EVENTS = _event_table("merged_events", record(EVENT, merge_action=StringType()))
+MERGED_EVENTS = _event_table(
+    "merged_events", record(EVENT, merge_action=StringType()), Spread.AS_READ
+)
 REJECTED_EVENTS = replace(ANOMALIES, name="rejected_events")
 UNMERGED_MESSAGES = replace(ANOMALIES, name="unmerged_messages")
 REPAIRED_DAILY_STATS = _daily_summary(
@@ -112,7 +127,7 @@ SUBSCRIBER_SKETCHES = _daily_summary(
     "subscriber_sketches", record(region=StringType(), sketch=BinaryType())
 )
 REFRESH_MARKS = Table(
-    "daily_refresh_marks", record(since=TimestampType()), "since", "since_date", light=True
+    "refresh_marks", record(since=TimestampType()), "since", "since_date", spread=Spread.BY_DAY
 )
 
 # Outputs of the streaming jobs.
@@ -129,7 +144,7 @@ PARTITION_PROGRESS = Table(
     ),
     "created_at",
     "created_date",
-    light=True,
+    spread=Spread.BY_DAY,
 )
 METRIC_TOTALS = _window_summary("metric_totals", record(_WINDOW, _METRIC))
 CLOSED_WINDOWS = _window_summary("closed_region_windows", _REGION_COUNT)

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 
 from cellmeter import tables
 
-INPUT_TABLES = (tables.MESSAGES, tables.EVENTS, tables.METRICS, tables.ANOMALIES, tables.DAILY_STATS)
-
 
 def duck(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in tables.CORE_TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
