@@ -15,8 +15,9 @@ from cellmeter.jobs import metrics as metric_jobs
 from cellmeter.operators import daily, metrics, quality
 from cellmeter.plans.catalog import QUERIES
 from cellmeter.session import build_session
+from cellmeter.sources.database import Database
 from cellmeter.sources.dataset import Dataset
-from cellmeter.sources.jdbc_store import Database, JdbcStore
+from cellmeter.sources.jdbc_store import JdbcStore
 from cellmeter.sources.parquet_store import ParquetStore
 from cellmeter.sources.store import Source, Store
 from cellmeter.sources.topics import LATEST, STARTING_POSITIONS, FolderTopic, KafkaTopic, Topic

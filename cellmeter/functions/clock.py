@@ -38,6 +38,16 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def last_instant(day: date) -> datetime:
+    """The last microsecond of a UTC day."""
+    return datetime.combine(day, time.max, UTC)
+
+
+def literal(value: date | datetime) -> Column:
+    """A date, or a time with a zone, as a constant. ``F.lit`` garbles early years such as 0001."""
+    return F.lit(value.isoformat()).cast("timestamp" if isinstance(value, datetime) else "date")
+
+
 def slot(instant: Column | str, size: timedelta) -> Column:
     """The number of the epoch-aligned period that holds ``instant``. ``size`` is whole seconds."""
     if size < SECOND or size % SECOND:

@@ -1,6 +1,6 @@
 """Reading and writing the JSON of message payloads."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
 
@@ -47,17 +47,8 @@ def utf8_text(payload: str) -> Column:
 
 
 def json_object(text: Column, schema: DataType) -> Column:
-    """``text`` parsed as ``schema``; null unless it is exactly one JSON object that fits it.
-
-    ``from_json`` stops at the first closing brace and ignores whatever follows. Parsing the text
-    inside an envelope, and requiring the envelope's last key, catches such leftovers.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        record(body=schema, complete=BooleanType(), corrupt=StringType()),
-        _READ_OPTIONS,
-    )
-    return _once(envelope, lambda got: F.when(got.complete & F.isnull(got.corrupt), got.body))
+    """``text`` parsed as ``schema``; null unless it is exactly one JSON object that fits it."""
+    return _once(_envelope(text, schema), _body)
 
 
 def json_type(sql_type: Column) -> Column:
@@ -73,19 +64,24 @@ def json_type(sql_type: Column) -> Column:
 
 
 @cache
-def decoded_event(payload: str) -> Column:
-    """The payload in the named column as a struct of the ten event fields and ``malformed``.
+def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
+    """Successive values of the column ``name``, from the column ``payload`` to a decoded event.
 
-    Nearly every payload is settled by one typed parse. The rest are parsed once more with their
-    numbers left open, which tells a wrongly typed value from broken JSON.
+    The last is a struct of the ten event fields and ``malformed``. Nearly every payload is
+    settled by one typed parse. The rest are parsed once more with their numbers left open, which
+    tells a wrongly typed value from broken JSON.
     """
-    text = utf8_text(payload)
-
-    def settle(typed: Column) -> Column:
-        salvaged = _once(json_object(text, _PAYLOAD_WITH_OPEN_NUMBERS), _salvage)
-        return F.when(F.isnull(typed), salvaged).otherwise(_event(typed, F.lit(False)))
-
-    return _once(json_object(text, PAYLOAD), settle)
+    text, so_far = utf8_text(payload), F.col(name)
+    salvaged = _once(json_object(text, _PAYLOAD_WITH_OPEN_NUMBERS), _salvage)
+    return (
+        _envelope(text, PAYLOAD),
+        F.when(F.isnull(_body(so_far)), salvaged).otherwise(_outcome(so_far.body, F.lit(False))),
+        F.struct(
+            *[so_far.body[field].alias(field) for field in EVENT_ATTRIBUTES.names],
+            parse_instant(so_far.body.timestamp).alias("event_time"),
+            so_far.malformed.alias("malformed"),
+        ),
+    )
 
 
 def event_json() -> Column:
@@ -94,17 +90,26 @@ def event_json() -> Column:
     return F.to_json(fields, _WRITE_OPTIONS)
 
 
+def _envelope(text: Column, schema: DataType) -> Column:
+    """``from_json`` ignores whatever follows the first closing brace; inside an object it cannot."""
+    return F.from_json(
+        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
+        record(body=schema, complete=BooleanType(), corrupt=StringType()),
+        _READ_OPTIONS,
+    )
+
+
+def _body(envelope: Column) -> Column:
+    return F.when(envelope.complete & F.isnull(envelope.corrupt), envelope.body)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _event(fields: Column | Mapping[str, Column], malformed: Column) -> Column:
-    return F.struct(
-        *[fields[name].alias(name) for name in EVENT_ATTRIBUTES.names],
-        parse_instant(fields["timestamp"]).alias("event_time"),
-        malformed.alias("malformed"),
-    )
+def _outcome(body: Column, malformed: Column) -> Column:
+    return F.struct(body.alias("body"), malformed.alias("malformed"))
 
 
 def _salvage(parsed: Column) -> Column:
@@ -114,7 +119,8 @@ def _salvage(parsed: Column) -> Column:
         F.isnull(number) & F.isnotnull(given[name]) & ~F.is_variant_null(given[name])
         for name, number in numbers.items()
     ]
-    return _event(given | numbers, reduce(or_, wrongly_typed, F.isnull(parsed)))
+    body = F.struct(*[value.alias(name) for name, value in (given | numbers).items()])
+    return _outcome(body, reduce(or_, wrongly_typed, F.isnull(parsed)))
 
 
 def _number(value: Column, kind: DataType) -> Column:

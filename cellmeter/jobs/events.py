@@ -20,7 +20,7 @@ def publish(events: DataFrame, topic: Topic) -> None:
 def split(events: DataFrame, store: Store, rules: Rules | None = None) -> None:
     """Write the valid events to one table and quarantine records of all others to another."""
     store.overwrite(tables.VALID_EVENTS, quality.valid(events, rules))
-    store.overwrite(tables.REJECTED_EVENTS, _quarantine_rows(events, rules))
+    store.overwrite(tables.REJECTED_EVENTS, with_created_at(quality.anomaly_records(events, rules)))
 
 
 def dedupe(events: DataFrame, store: Store) -> None:
@@ -33,11 +33,11 @@ def merge_messages(events: DataFrame, messages: DataFrame, store: Store) -> None
 
     Messages that are invalid or have no id are set aside in a table of their own.
     """
-    rules = archive.merge_rules()
-    decoded = materialize(quality.without_valid_payloads(decode(messages), rules))
-    updates = materialize(archive.last_arrivals(quality.valid(decoded, rules)))
+    marked = quality.with_anomaly(decode(messages), archive.merge_rules()).drop("payload")
+    mergeable, set_aside = quality.separate(materialize(marked))
+    updates = materialize(archive.last_arrivals(mergeable))
     store.overwrite(tables.MERGED_EVENTS, archive.upsert(events, updates))
-    store.overwrite(tables.UNMERGED_MESSAGES, _quarantine_rows(decoded, rules))
+    store.overwrite(tables.UNMERGED_MESSAGES, with_created_at(set_aside))
 
 
 def sketch_subscribers(source: Source, store: Store, days: Days | None = None) -> None:
@@ -47,7 +47,3 @@ def sketch_subscribers(source: Source, store: Store, days: Days | None = None) -
         store.overwrite(tables.SUBSCRIBER_SKETCHES, rows)
     else:
         store.replace(tables.SUBSCRIBER_SKETCHES, rows, days)
-
-
-def _quarantine_rows(rows: DataFrame, rules: Rules | None) -> DataFrame:
-    return with_created_at(quality.anomaly_records(rows, rules))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.payloads import decoded_event, event_json
+from cellmeter.functions.payloads import decoding_steps, event_json
 
 
 def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -14,10 +14,11 @@ def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
     wrong type in a numeric field is malformed too, but nulls just that field. A time that is not
     ISO-8601 gives a null ``event_time`` and is left for the quality rules to report.
     """
-    parsed = messages.withColumn("_event", decoded_event(payload))
+    for step in decoding_steps(payload, "_event"):
+        messages = messages.withColumn("_event", step)
     # A filter on a projected field would be pushed below the projection and parse the payload
     # again for every field that it mentions. Filters cannot pass a generator.
-    return parsed.select("*", F.inline(F.array("_event"))).drop("_event")
+    return messages.select("*", F.inline(F.array("_event"))).drop("_event")
 
 
 def encode(events: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from cellmeter.vocabulary import CALL, DATA_SESSION, RECHARGE, REGION_METRIC, SM
 
 USAGE_WINDOW = timedelta(minutes=5)
 REGION_WINDOW = timedelta(minutes=10)
+METERED_FIELDS = ("event_time", "event_type", "event_subtype", "data_mb", "amount", "region")
 METRIC_IDENTITY = ("window_start", "window_end", "metric_type", "metric_key")
 
 

@@ -34,30 +34,37 @@ def invalid(events: DataFrame, rules: Rules | None = None) -> DataFrame:
     return events.where(rules.broken).withColumn("failed_rules", rules.fault_names)
 
 
-def without_valid_payloads(messages: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """Decoded messages made cheap to keep: only the quarantine still needs original payloads."""
-    broken = (rules or message_rules()).broken
-    return messages.withColumn("payload", F.when(broken, F.col("payload")))
-
-
-def anomaly_records(events: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """A quarantine row for each invalid event or decoded message.
+def with_anomaly(events: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Add ``anomaly``: the quarantine record of an invalid row, and null for a valid one.
 
     Messages keep their position and original bytes, which are the only evidence of a payload
-    that could not be read. For typed events those columns are null.
+    that could not be read. For typed events those fields are null.
     """
+    rules = rules or standard_rules(events)
 
     def carried(name: str, kind: str) -> Column:
         return (F.col(name) if name in events.columns else F.lit(None)).cast(kind)
 
-    return invalid(events, rules).select(
+    anomaly = F.struct(
         carried("partition_id", "long").alias("partition_id"),
         carried("message_offset", "long").alias("message_offset"),
         event_json().alias("event_data"),
         F.lit(INVALID_DATA).alias("reason"),
-        "failed_rules",
+        rules.fault_names.alias("failed_rules"),
         carried("payload", "binary").alias("raw_payload"),
     )
+    return events.withColumn("anomaly", F.when(rules.broken, anomaly))
+
+
+def separate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid rows and the quarantine records of what ``with_anomaly`` has marked."""
+    anomaly = F.col("anomaly")
+    return rows.where(anomaly.isNull()), rows.where(anomaly.isNotNull()).select("anomaly.*")
+
+
+def anomaly_records(events: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """A quarantine record for each invalid event or decoded message."""
+    return with_anomaly(invalid(events, rules), rules).select("anomaly.*")
 
 
 def sample(anomalies: DataFrame, count: int = 10) -> DataFrame:

@@ -60,7 +60,20 @@ def cycles(events: DataFrame, block: timedelta = 10 * MINUTE) -> DataFrame:
     )
 
 
-def follow_up(recharges: DataFrame, sessions: DataFrame, within: timedelta = FOLLOW_UP) -> DataFrame:
+def near(sessions: DataFrame, recharges: DataFrame, within: timedelta = FOLLOW_UP) -> DataFrame:
+    """The sessions in or just after a period in which their subscriber recharged."""
+    period = slot("recharge_time", within)
+    wanted = recharges.select("msisdn", F.explode(F.array(period, period + 1)).alias("period"))
+    return (
+        sessions.withColumn("period", slot("event_time", within))
+        .join(wanted.distinct(), ["msisdn", "period"], "left_semi")
+        .drop("period")
+    )
+
+
+def follow_up(
+    recharges: DataFrame, sessions: DataFrame, within: timedelta = FOLLOW_UP
+) -> DataFrame:
     """Lower each recharge's ``first_data_time`` to the first of ``sessions`` that follows it.
 
     ``recharges`` has msisdn, recharge_time and the first_data_time known so far; ``sessions`` has

@@ -13,6 +13,7 @@ from cellmeter.plans.inputs import (
     WITH_MESSAGES,
     empty_store,
     read,
+    read_messages,
     read_valid_events,
 )
 from cellmeter.schemas import EVENT, MESSAGE_ID
@@ -22,7 +23,7 @@ from cellmeter.sources.topics import FolderTopic
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded message as typed event columns, marked if its payload is malformed."""
-    decoded = decode(read(spark, data_dir, tables.MESSAGES))
+    decoded = decode(read_messages(spark, data_dir))
     return decoded.select(*MESSAGE_ID.names, *EVENT.names, "malformed")
 
 
@@ -82,7 +83,7 @@ SELECT *, count(*) FROM archived WHERE coalesce(event_id, '') = '' GROUP BY ALL"
 def merge_messages_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after upserting the topic's new and corrected events by id."""
     store = empty_store(spark)
-    events, messages = read(spark, data_dir, tables.EVENTS), read(spark, data_dir, tables.MESSAGES)
+    events, messages = read(spark, data_dir, tables.EVENTS), read_messages(spark, data_dir)
     jobs.merge_messages(events, messages, store)
     return store.read(tables.MERGED_EVENTS)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.operators import feed
-from cellmeter.plans.inputs import WITH_MESSAGES, read, read_valid_messages
+from cellmeter.plans.inputs import WITH_MESSAGES, read, read_messages, read_valid_messages
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ FROM topic_messages GROUP BY 1, 2"""
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and types that senders use, which exposes misspelt, new and retyped fields."""
-    return feed.schema_drift(read(spark, data_dir, tables.MESSAGES))
+    return feed.schema_drift(read_messages(spark, data_dir))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""{WITH_MESSAGES}

@@ -21,9 +21,15 @@ def read_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.valid(read(spark, data_dir, tables.EVENTS))
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded messages, for a query that is going to parse their payloads."""
+    dataset = Dataset(spark, data_dir)
+    return dataset.spread(tables.MESSAGES, dataset.read(tables.MESSAGES))
+
+
 def read_valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded messages, decoded, that meet the quality rules."""
-    return quality.valid(decode(read(spark, data_dir, tables.MESSAGES)))
+    return quality.valid(decode(read_messages(spark, data_dir)))
 
 
 def empty_store(spark: SparkSession) -> ParquetStore:

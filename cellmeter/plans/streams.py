@@ -1,12 +1,15 @@
 """The streaming jobs, run over the recorded topic until it is used up.
 
-Jobs that carry something from batch to batch get the recording in ``deliveries`` parts, in order
-of arrival, and are restarted from their checkpoint for each. The others read it where it lies.
+By default a job reads the recording where it lies, in batches of a fixed size. With
+``deliveries`` it gets the recording in that many parts, in order of arrival, and is restarted
+from its checkpoint for each. Jobs with a watermark depend on that order, and always run so.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter import tables
 from cellmeter.jobs.daily import roll_up
@@ -22,53 +25,67 @@ from cellmeter.plans.inputs import (
     read,
 )
 from cellmeter.plans.subscribers import NUMBERED_SESSIONS
+from cellmeter.schemas import MESSAGE_ID
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.jdbc_store import scratch_database
 from cellmeter.sources.scratch import materialize
 from cellmeter.sources.store import Store
 from cellmeter.streaming import ingest, subscribers, totals, windows
-from cellmeter.streaming.replay import Job, drain, in_arrival_order, replay, replay_joining_at
+from cellmeter.streaming.replay import Job, drain, drain_joining_at, in_arrival_order, replay
+from cellmeter.streaming.runner import StreamRun
 from cellmeter.streaming.sinks import current_rows
 
-DELIVERIES = 2
 FIRST_START = datetime(2025, 12, 1, tzinfo=UTC)
 
 
-def _drained(spark: SparkSession, data_dir: str, job: Job) -> Store:
-    store = empty_store(spark)
-    drain(job, Dataset(spark, data_dir).stream(tables.MESSAGES), store)
-    return store
-
-
-def _replayed(spark: SparkSession, data_dir: str, job: Job, deliveries: int) -> Store:
-    store = empty_store(spark)
-    replay(job, _deliveries(spark, data_dir, deliveries), store)
+def _feed(
+    job: Job,
+    data_dir: str,
+    store: Store,
+    deliveries: int | None,
+    crash_after: int | None = None,
+) -> Store:
+    """Run a job over the recorded messages, and return the store that it has filled."""
+    recording = Dataset(store.spark, data_dir)
+
+    def spread_job(messages: DataFrame, store: Store, run: StreamRun) -> Sequence[StreamingQuery]:
+        return job(recording.spread(tables.MESSAGES, messages), store, run)
+
+    if deliveries is None:
+        drain(spread_job, recording.stream(tables.MESSAGES), store)
+    else:
+        parts = in_arrival_order(recording.read(tables.MESSAGES), deliveries)
+        replay(spread_job, parts, store, crash_after)
     return store
 
 
-def _deliveries(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]:
-    return in_arrival_order(read(spark, data_dir, tables.MESSAGES), count)
-
-
-def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics_job(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """Run the main streaming job, and sum the metrics it appended per window and key."""
-    return metrics.totals(_drained(spark, data_dir, ingest.start_metering).read(tables.METRICS))
+    store = _feed(ingest.start_metering, data_dir, empty_store(spark), deliveries)
+    return metrics.totals(store.read(tables.METRICS))
 
 
-def stream_metrics_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics_database(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """Run the main streaming job into a relational database, and sum the metrics stored there."""
     with scratch_database(spark) as database:
-        drain(ingest.start_metering, Dataset(spark, data_dir).stream(tables.MESSAGES), database)
+        _feed(ingest.start_metering_in_one_pass, data_dir, database, deliveries)
         return materialize(metrics.totals(database.read(tables.METRICS)))
 
 
 STREAM_METRICS_SQL = f"{WITH_MESSAGES} {METRICS_OF_VALID}"
 
 
-def stream_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine_job(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """Run the quarantine of the streaming job, and list each stored message with its faults."""
-    anomalies = _drained(spark, data_dir, ingest.start_quarantine).read(tables.ANOMALIES)
-    return anomalies.select("partition_id", "message_offset", "event_data", "reason", "failed_rules")
+    store = _feed(ingest.start_quarantine, data_dir, empty_store(spark), deliveries)
+    anomalies = store.read(tables.ANOMALIES)
+    return anomalies.select(*MESSAGE_ID.names, "event_data", "reason", "failed_rules")
 
 
 # All columns but event_data, whose JSON can be spelt in many ways.
@@ -78,11 +95,10 @@ FROM checked WHERE failed_rules <> ''"""
 
 
 def stream_restart_recovery(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, crash_after: int = 1
+    spark: SparkSession, data_dir: str, deliveries: int = 2, crash_after: int = 1
 ) -> DataFrame:
     """Crash the main job with input unread, restart it, and give control totals of its outputs."""
-    store = empty_store(spark)
-    replay(ingest.start_metering, _deliveries(spark, data_dir, deliveries), store, crash_after)
+    store = _feed(ingest.start_metering, data_dir, empty_store(spark), deliveries, crash_after)
     return metrics.control_totals(store.read(tables.METRICS), store.read(tables.ANOMALIES))
 
 
@@ -99,8 +115,7 @@ def stream_from_latest_offsets(
 ) -> DataFrame:
     """Join the topic at its end as of ``start_time``, and tell what was handled per partition."""
     store = empty_store(spark)
-    messages = read(spark, data_dir, tables.MESSAGES)
-    replay_joining_at(ingest.start_progress_log, messages, store, start_time)
+    drain_joining_at(ingest.start_progress_log, Dataset(spark, data_dir), store, start_time)
     return feed.combine_progress(store.read(tables.PARTITION_PROGRESS))
 
 
@@ -115,9 +130,11 @@ FROM checked LEFT JOIN backlog USING (partition_id)
 WHERE skipped IS NULL OR message_offset > skipped GROUP BY 1"""
 
 
-def messages_to_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_to_daily_stats(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """The whole flow: the streaming job, then the daily job for every day that got metrics."""
-    store = _drained(spark, data_dir, ingest.start_metering_in_one_pass)
+    store = _feed(ingest.start_metering_in_one_pass, data_dir, empty_store(spark), deliveries)
     roll_up(store, store, store.days(tables.METRICS))
     return store.read(tables.DAILY_STATS)
 
@@ -130,9 +147,12 @@ UNION ALL
 SELECT event_time::DATE, 'region_total_events', region, count(*) FROM valid GROUP BY 1, 3"""
 
 
-def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_events(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """The date-partitioned archive that the stream's valid events land in."""
-    return _drained(spark, data_dir, ingest.start_archiving).read(tables.ARCHIVE)
+    store = _feed(ingest.start_archiving, data_dir, empty_store(spark), deliveries)
+    return store.read(tables.ARCHIVE)
 
 
 ARCHIVED_MESSAGES_SQL = f"""{WITH_MESSAGES}
@@ -140,24 +160,27 @@ SELECT partition_id, message_offset, {EVENT_COLUMNS}, event_time::DATE AS event_
 
 
 def stream_watermarked_metrics(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int = 2
 ) -> DataFrame:
     """Running metric totals that take late events only within a one-minute watermark."""
-    store = _replayed(spark, data_dir, windows.start_running_metrics, deliveries)
+    store = _feed(windows.start_running_metrics, data_dir, empty_store(spark), deliveries)
     return current_rows(store, tables.RUNNING_METRICS)
 
 
 def stream_closed_windows(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int = 2
 ) -> DataFrame:
     """The final region counts of the windows that a one-minute watermark has closed."""
-    store = _replayed(spark, data_dir, windows.start_closed_windows, deliveries)
+    store = _feed(windows.start_closed_windows, data_dir, empty_store(spark), deliveries)
     return store.read(tables.CLOSED_WINDOWS)
 
 
-def stream_sliding_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_region_load(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """Each region's events and data volume over the last hour, every ten minutes."""
-    return current_rows(_drained(spark, data_dir, windows.start_region_load), tables.REGION_LOAD)
+    store = _feed(windows.start_region_load, data_dir, empty_store(spark), deliveries)
+    return current_rows(store, tables.REGION_LOAD)
 
 
 SLIDING_REGION_LOAD_SQL = f"""{WITH_MESSAGES},
@@ -170,9 +193,12 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, region,
 FROM spread GROUP BY ALL"""
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
     """Received, valid, invalid, malformed and delayed messages per ten minutes of arrival."""
-    return current_rows(_drained(spark, data_dir, windows.start_feed_health), tables.FEED_HEALTH)
+    store = _feed(windows.start_feed_health, data_dir, empty_store(spark), deliveries)
+    return current_rows(store, tables.FEED_HEALTH)
 
 
 FEED_HEALTH_SQL = f"""{WITH_MESSAGES}
@@ -187,10 +213,10 @@ FROM checked GROUP BY 1"""
 
 
 def stream_dedup_region_counts(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
     """Events per region and 10-minute window, with resent events counted once."""
-    store = _replayed(spark, data_dir, windows.start_unique_counts, deliveries)
+    store = _feed(windows.start_unique_counts, data_dir, empty_store(spark), deliveries)
     return windows.unique_counts(store)
 
 
@@ -201,12 +227,12 @@ FROM (SELECT DISTINCT {EVENT_COLUMNS} FROM valid) GROUP BY ALL"""
 
 
 def stream_metrics_upsert(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
     """One total per window and key: the stored metrics, with every batch merged into them."""
     store = empty_store(spark)
     totals.seed_metric_totals(read(spark, data_dir, tables.METRICS), store)
-    replay(totals.start_metric_totals, _deliveries(spark, data_dir, deliveries), store)
+    _feed(totals.start_metric_totals, data_dir, store, deliveries)
     return store.read(tables.METRIC_TOTALS)
 
 
@@ -217,20 +243,23 @@ GROUP BY ALL"""
 
 
 def stream_daily_stats(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
     """Daily statistics kept current while the metric rows stream in."""
-    store = empty_store(spark)
-    rows = read(spark, data_dir, tables.METRICS)
-    replay(totals.start_daily_stats, in_arrival_order(rows, deliveries, "created_at"), store)
+    store, recording = empty_store(spark), Dataset(spark, data_dir)
+    if deliveries is None:
+        drain(totals.start_daily_stats, recording.stream(tables.METRICS), store)
+    else:
+        parts = in_arrival_order(recording.read(tables.METRICS), deliveries, "created_at")
+        replay(totals.start_daily_stats, parts, store)
     return store.read(tables.DAILY_STATS)
 
 
 def stream_subscriber_state(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
     """The current row of each subscriber: last known place and running usage totals."""
-    store = _replayed(spark, data_dir, subscribers.start_subscriber_state, deliveries)
+    store = _feed(subscribers.start_subscriber_state, data_dir, empty_store(spark), deliveries)
     return current_rows(store, tables.SUBSCRIBER_STATE)
 
 
@@ -246,10 +275,10 @@ SELECT * FROM latest JOIN sums USING (msisdn)"""
 
 
 def stream_subscriber_sessions(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
     """Subscribers' sessions tracked on the stream, extended or joined by late events."""
-    store = _replayed(spark, data_dir, subscribers.start_sessions, deliveries)
+    store = _feed(subscribers.start_sessions, data_dir, empty_store(spark), deliveries)
     return subscribers.current_sessions(store)
 
 
@@ -260,10 +289,10 @@ FROM numbered GROUP BY msisdn, spell"""
 
 
 def stream_recharge_followup(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
     """Each recharge with the first data session in the 30 minutes after it, if service resumed."""
-    store = _replayed(spark, data_dir, subscribers.start_recharge_followups, deliveries)
+    store = _feed(subscribers.start_recharge_followups, data_dir, empty_store(spark), deliveries)
     return store.read(tables.RECHARGE_FOLLOWUPS)
 
 

@@ -6,10 +6,17 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import midnight
+from cellmeter.functions.clock import last_instant, literal, midnight
+from cellmeter.sources.files import Files
 from cellmeter.sources.store import Days, Source, day_ranges
 from cellmeter.tables import Table
 
+# By default Spark cuts a scan into splits no smaller than this.
+_SMALLEST_SPLIT = 4 << 20
+
+# This much compressed JSON takes long enough to parse to be worth a task.
+_WORTH_A_TASK = 256 << 10
+
 
 class Dataset(Source):
     """Tables kept as ``<folder>/<name>.parquet``, each one Parquet file or a folder of them."""
@@ -19,16 +26,14 @@ class Dataset(Source):
         self.folder = folder.rstrip("/")
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        path = f"{self.folder}/{table.name}.parquet"
-        rows = self.spark.read.schema(table.schema).parquet(path)
+        rows = self.spark.read.schema(table.schema).parquet(self._path(table))
         if days is None:
             return rows
         ranges = day_ranges(days)
         if not table.has_date_column:
-            ranges = [(midnight(start), midnight(end)) for start, end in ranges]
+            ranges = [(midnight(first), last_instant(last)) for first, last in ranges]
         # Ranges on the bare column reach the scan, which then skips row groups of other days.
-        dated = F.col(table.dated_by)
-        wanted = [(dated >= F.lit(start)) & (dated < F.lit(end)) for start, end in ranges]
+        wanted = [F.col(table.dated_by).between(*map(literal, bounds)) for bounds in ranges]
         return rows.where(reduce(or_, wanted, F.lit(False)))
 
     def stream(self, table: Table, batch_bytes: int = 64 << 30) -> DataFrame:
@@ -39,3 +44,16 @@ class Dataset(Source):
             .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{self.folder}/{{{table.name}.parquet}}")
         )
+
+    def spread(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows of a table of JSON texts, laid out for parsing.
+
+        A table too small to give every core a split is dealt out; any other stays as it is read.
+        """
+        size = Files(self.spark, self.folder).size(self._path(table))
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+        splits = size // _SMALLEST_SPLIT + 1
+        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+    def _path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"

@@ -1,6 +1,7 @@
 """Tables as plain date-partitioned Parquet folders."""
 
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import date
 from urllib.parse import quote
@@ -14,8 +15,10 @@ from cellmeter.sources.files import Files, OwnFolder
 from cellmeter.sources.store import Change, Days, Store
 from cellmeter.tables import Spread, Table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STEPS_FILE = "steps.json"
+_NOTE_FILE = "steps.json"
+
+# Summaries are small, so more tasks than this would have nothing to write.
+_MOST_SUMMARY_WRITERS = 32
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,6 @@ class _Step:
     table: str
     partition: str
     schema: dict
-    spread: str
     added: list[str]
     replaced: list[str]
     emptied: list[str]
@@ -43,7 +45,8 @@ class ParquetStore(Store):
     same days completes it from that note, so nothing is lost or doubled. A receipt under
     ``<root>/_applied`` marks a commit as complete.
 
-    A day of a table must have one writer at a time, and readers can see a commit half done.
+    Any number of jobs may append at once. A job that replaces a day must be its only writer, and
+    readers can see a commit half done.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,17 +74,21 @@ class ParquetStore(Store):
         names = set(self._files.names(self._folder(table.name)))
         for _, _, steps in self._open_commits():
             names.update(*[step.folders for step in steps if step.table == table.name])
-        values = (name.partition("=")[2] for name in names)
-        return sorted(date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
+        days = []
+        for name in sorted(names):
+            # Rows without a date have a folder too.
+            with suppress(ValueError):
+                days.append(date.fromisoformat(name.partition("=")[2]))
+        return days
 
     def read_for_update(self, table: Table, days: Days | None = None) -> DataFrame:
-        self._recover(table, _folders(table, self.days(table) if days is None else days))
+        self._recover(table, None if days is None else _folders(table, days))
         return self.read(table, days)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._recover(table, _folders(table, self.days(table)))
-        writer = _table_writer(table, rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(table.name))
+        self._recover(table)
+        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(table.name))
 
     def commit(self, *changes: Change, key: str | None = None) -> None:
         key = key or uuid4().hex
@@ -97,23 +104,22 @@ class ParquetStore(Store):
             own.remove()
             raise
         note = {"key": key, "steps": [asdict(step) for step in steps]}
-        self._files.write_json(f"{own.path}/{_STEPS_FILE}", note)
+        self._files.write_json(f"{own.path}/{_NOTE_FILE}", note)
         self._publish(own.path, key, steps)
         own.remove()
 
     def _stage(self, change: Change, staging: str) -> _Step:
         table = change.table
-        _table_writer(table, change.rows).parquet(f"{staging}/{table.name}")
+        _writer(table, change.rows).parquet(f"{staging}/{table.name}")
         staged = set(self._files.names(f"{staging}/{table.name}"))
         named = _folders(table, change.replaces)
-        self._recover(table, staged | named)
+        self._recover(table, named, appended=staged)
         base = self._folder(table.name)
         outdated = {name for name in named if self._files.exists(f"{base}/{name}")}
         return _Step(
             table.name,
             table.partition,
             _stored_schema(table).jsonValue(),
-            table.spread,
             added=sorted(staged - outdated),
             replaced=sorted(staged & outdated),
             emptied=sorted(outdated - staged),
@@ -126,7 +132,7 @@ class ParquetStore(Store):
             schema = StructType.fromJson(step.schema)
             if step.replaced:
                 rows = self._scan(source, [f"{source}/{name}" for name in step.replaced], schema)
-                writer = _day_writer(rows, step.partition, step.spread).mode("overwrite")
+                writer = rows.write.partitionBy(step.partition).mode("overwrite")
                 writer.option("partitionOverwriteMode", "dynamic").parquet(target)
             # A dynamic overwrite passes over days without new rows, so those are emptied here.
             for name in step.emptied:
@@ -136,25 +142,36 @@ class ParquetStore(Store):
         self._files.touch(self._receipt(key))
 
     def _move_in(self, source: str, target: str, folders: list[str]) -> None:
-        self._files.make_folder(target)
         for folder in folders:
-            if self._files.exists(f"{target}/{folder}"):
-                for name in self._files.names(f"{source}/{folder}"):
-                    self._files.move(f"{source}/{folder}/{name}", f"{target}/{folder}/{name}")
-            else:
-                self._files.move(f"{source}/{folder}", f"{target}/{folder}")
-
-    def _recover(self, table: Table, folders: set[str]) -> None:
-        """Complete the interrupted commits that concern these days of the table."""
+            self._files.make_folder(f"{target}/{folder}")
+            for name in self._files.names(f"{source}/{folder}"):
+                self._files.move(f"{source}/{folder}/{name}", f"{target}/{folder}/{name}")
+
+    def _recover(
+        self, table: Table, replaced: set[str] | None = None, appended: set[str] = frozenset()
+    ) -> None:
+        """Complete the interrupted commits that are in the way of a write to these folders.
+
+        ``replaced=None`` stands for the whole table. Appends are not in each other's way, and an
+        open one may belong to a job that is still running.
+        """
+
+        def in_the_way(step: _Step) -> bool:
+            return step.table == table.name and bool(
+                replaced is None
+                or replaced & step.folders
+                or appended & {*step.replaced, *step.emptied}
+            )
+
         for staging, key, steps in self._open_commits():
-            if any(step.table == table.name and step.folders & folders for step in steps):
+            if any(map(in_the_way, steps)):
                 self._publish(staging, key, steps)
 
     def _open_commits(self) -> Iterator[tuple[str, str, list[_Step]]]:
         """The staging folder, key and steps of each commit that has a note but no receipt."""
         for name in self._files.names(f"{self.root}/_staging"):
             staging = f"{self.root}/_staging/{name}"
-            note = self._files.read_json(f"{staging}/{_STEPS_FILE}")
+            note = self._files.read_json(f"{staging}/{_NOTE_FILE}")
             if note and not self._files.exists(self._receipt(note["key"])):
                 yield staging, note["key"], [_Step(**step) for step in note["steps"]]
 
@@ -177,14 +194,11 @@ def _stored_schema(table: Table) -> StructType:
     return record(data, **{table.partition: DateType()})
 
 
-def _table_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    dated = table.conform(rows).withColumn(table.partition, table.day())
-    return _day_writer(dated, table.partition, table.spread)
-
-
-def _day_writer(rows: DataFrame, partition: str, spread: str) -> DataFrameWriter:
-    if spread == Spread.BALANCED:
-        rows = rows.hint("rebalance", partition)
-    elif spread == Spread.BY_DAY:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
-    return rows.write.partitionBy(partition)
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    rows = table.conform(rows).withColumn(table.partition, table.day())
+    if table.spread == Spread.BALANCED:
+        rows = rows.hint("rebalance", table.partition)
+    elif table.spread == Spread.BY_DAY:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(min(cores, _MOST_SUMMARY_WRITERS), table.partition)
+    return rows.write.partitionBy(table.partition)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import DAY
+from cellmeter.functions.clock import DAY, literal
 from cellmeter.tables import Table
 
 Days = Collection[date]
@@ -57,9 +57,9 @@ class Store(Source):
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from the table, its whole content."""
 
-    @abstractmethod
     def read_for_update(self, table: Table, days: Days | None = None) -> DataFrame:
         """Like ``read``, for a writer that is going to replace what it reads."""
+        return self.read(table, days)
 
     def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         """Add rows to a table."""
@@ -82,15 +82,16 @@ class Store(Source):
 
 
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:
-    """The different non-null values of a date column. The calendar bounds their number."""
-    found = rows.select(day.alias("day")).dropna().distinct().collect()
+    """The different values of a date column in the years 1 to 9999, which bound their number."""
+    in_calendar = F.col("day").between(literal(date.min), literal(date.max))
+    found = rows.select(day.alias("day")).where(in_calendar).distinct().collect()
     return sorted(row.day for row in found)
 
 
 def day_ranges(days: Iterable[date]) -> list[tuple[date, date]]:
-    """Days joined into the fewest half-open ranges."""
+    """Days joined into the fewest runs, each given by its first and last day."""
     ranges: list[tuple[date, date]] = []
     for day in sorted(set(days)):
-        start = ranges.pop()[0] if ranges and ranges[-1][1] == day else day
-        ranges.append((start, day + DAY))
+        first = ranges.pop()[0] if ranges and day - ranges[-1][1] == DAY else day
+        ranges.append((first, day))
     return ranges

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter.functions.rules import fails
 from cellmeter.schemas import MESSAGE
 from cellmeter.sources.files import Files
 from cellmeter.tables import MESSAGES
@@ -81,18 +82,20 @@ class FolderTopic(Topic):
         Files(spark, folder).make_folder(folder)
 
     def stream(self, checkpoint: str, starting: str = LATEST) -> DataFrame:
-        backlog = self._backlog(checkpoint, _checked(starting))
         reader = self.spark.readStream.schema(MESSAGE).options(**self._options)
-        return reader.parquet(self.folder).where(~up_to(backlog))
+        return from_starting_position(
+            reader.parquet(self.folder), self.read(), checkpoint, starting
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.folder)
 
     def publish(self, messages: DataFrame) -> None:
         """Each task writes to the topic partition of its own number, after that one's end."""
+        ends = _last_offsets(self.read()) if self.read().inputFiles() else {}
         partition = F.spark_partition_id().cast("long")
         position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
-        first = F.coalesce(_offset_of(partition, self.end_offsets()) + 1, F.lit(0))
+        first = F.coalesce(_offset_of(partition, ends) + 1, F.lit(0))
         self.append(
             messages.select(
                 partition.alias("partition_id"),
@@ -106,36 +109,35 @@ class FolderTopic(Topic):
         """Add recorded messages, which keep their partitions, offsets and arrival times."""
         MESSAGES.conform(messages).write.mode("append").parquet(self.folder)
 
-    def end_offsets(self) -> dict[int, int]:
-        """The greatest offset of each topic partition."""
-        if not Files(self.spark, self.folder).names(self.folder):
-            return {}
-        return last_offsets(self.read())
-
-    def _backlog(self, checkpoint: str, starting: str) -> dict[int, int]:
-        """The last offsets to skip, fixed at a job's first start and kept with its checkpoint."""
-        files, path = Files(self.spark, checkpoint), f"{checkpoint}/backlog.json"
-        if not files.exists(path):
-            files.write_json(path, self.end_offsets() if starting == LATEST else {})
-        return {int(partition): offset for partition, offset in files.read_json(path).items()}
 
+def from_starting_position(
+    stream: DataFrame, present: DataFrame, checkpoint: str, starting: str
+) -> DataFrame:
+    """Give a stream of message files the starting positions that a broker offers.
 
-def last_offsets(messages: DataFrame) -> dict[int, int]:
-    """The greatest offset among ``messages`` in each topic partition."""
-    return dict(messages.groupBy("partition_id").agg(F.max("message_offset")).collect())
+    On a job's first start, ``latest`` skips each partition up to its last offset among the
+    messages ``present``. That choice is kept with the checkpoint and holds for every restart.
+    """
+    skips_backlog = _checked(starting) == LATEST
+    files, path = Files(stream.sparkSession, checkpoint), f"{checkpoint}/backlog.json"
+    if not files.exists(path):
+        files.write_json(path, _last_offsets(present) if skips_backlog else {})
+    backlog = {int(partition): offset for partition, offset in files.read_json(path).items()}
+    return stream.where(
+        fails(F.col("message_offset") <= _offset_of(F.col("partition_id"), backlog))
+    )
 
 
-def up_to(offsets: Mapping[int, int]) -> Column:
-    """True for the messages at or before the offset given for their partition; never null."""
-    reached = F.col("message_offset") <= _offset_of(F.col("partition_id"), offsets)
-    return F.coalesce(reached, F.lit(False))
+def _last_offsets(messages: DataFrame) -> dict[int, int]:
+    """The greatest offset of each topic partition: one number per partition."""
+    return dict(messages.groupBy("partition_id").agg(F.max("message_offset")).collect())
 
 
 def _offset_of(partition: Column, offsets: Mapping[int, int]) -> Column:
     if not offsets:
         return F.lit(None).cast("long")
-    entries = [F.lit(number).cast("long") for entry in offsets.items() for number in entry]
-    return F.try_element_at(F.create_map(*entries), partition)
+    entries = ", ".join(f"{key:d}L, {offset:d}L" for key, offset in offsets.items())
+    return F.try_element_at(F.expr(f"map({entries})"), partition)
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:

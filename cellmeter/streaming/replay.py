@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
@@ -10,18 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellmeter.functions.clock import literal
+from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.scratch import scratch_folder
 from cellmeter.sources.store import Store
-from cellmeter.sources.topics import LATEST, FolderTopic, last_offsets, up_to
-from cellmeter.streaming.runner import DEFAULT_INTERVAL, Batch, Sink, StreamRun, await_all
+from cellmeter.sources.topics import LATEST, from_starting_position
+from cellmeter.streaming.runner import Batch, StreamRun, await_all
+from cellmeter.tables import MESSAGES
 
 Job = Callable[[DataFrame, Store, StreamRun], Sequence[StreamingQuery]]
 
 
+class PlannedCrash(Exception):
+    """Ends a query on purpose between storing a batch and recording it as done."""
+
+
 def drain(job: Job, stream: DataFrame, store: Store) -> None:
     """Run a job from scratch over all that a stream holds now."""
-    run = StreamRun(scratch_folder(store.spark, "checkpoint"), drain=True)
-    await_all(job(stream, store, run))
+    await_all(job(stream, store, _first_run(store)))
+
+
+def drain_joining_at(
+    job: Job, recording: Dataset, store: Store, start_time: datetime, starting: str = LATEST
+) -> None:
+    """Run a job over a recorded topic as if it had first been started at ``start_time``."""
+    run = _first_run(store)
+    already_there = recording.read(MESSAGES).where(F.col("broker_time") < literal(start_time))
+    stream = recording.stream(MESSAGES)
+    stream = from_starting_position(stream, already_there, run.checkpoint, starting)
+    await_all(job(recording.spread(MESSAGES, stream), store, run))
 
 
 def in_arrival_order(rows: DataFrame, parts: int, arrival: str = "broker_time") -> list[DataFrame]:
@@ -43,53 +61,24 @@ def replay(
     """Feed a job one delivery at a time, restarting it from its checkpoint for each.
 
     With ``crash_after``, the job dies on that delivery (counted from 1) at the worst moment: its
-    output is written but its progress is not, so the restart delivers the same batch again.
+    output is stored but its progress is not, so the restart delivers the same batch again.
     """
-    folder = scratch_folder(store.spark, "replay")
-    inbox, checkpoint = f"{folder}/inbox", f"{folder}/checkpoint"
+    inbox, run = scratch_folder(store.spark, "inbox"), _first_run(store)
     for number, delivery in enumerate(deliveries, start=1):
         delivery.write.mode("append").parquet(inbox)
         stream = store.spark.readStream.schema(delivery.schema).parquet(inbox)
         if number == crash_after:
-            _await_crashes(job(stream, store, _CrashingRun(checkpoint, drain=True)))
+            _await_crashes(job(stream, store, replace(run, after_batch=_crash)))
         if number != crash_after or number == len(deliveries):
-            await_all(job(stream, store, StreamRun(checkpoint, drain=True)))
+            await_all(job(stream, store, run))
 
 
-def replay_joining_at(
-    job: Job, messages: DataFrame, store: Store, start_time: datetime, starting: str = LATEST
-) -> None:
-    """Replay a topic for a job that first starts at ``start_time`` and is restarted at the end.
+def _first_run(store: Store) -> StreamRun:
+    return StreamRun(scratch_folder(store.spark, "checkpoint"), drain=True)
 
-    By ``start_time`` each partition holds its messages up to the last that arrived before then.
-    """
-    folder = scratch_folder(store.spark, "replay")
-    topic = FolderTopic(store.spark, f"{folder}/topic")
-    run = StreamRun(f"{folder}/checkpoint", drain=True)
-    in_backlog = up_to(last_offsets(messages.where(F.col("broker_time") < F.lit(start_time))))
-    for delivery in (messages.where(in_backlog), messages.where(~in_backlog)):
-        topic.append(delivery)
-        await_all(job(topic.stream(run.checkpoint, starting), store, run))
 
-
-class PlannedCrash(Exception):
-    """Ends a query on purpose between writing a batch and recording it as done."""
-
-
-class _CrashingRun(StreamRun):
-    def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        sink: Sink,
-        every: timedelta = DEFAULT_INTERVAL,
-        output_mode: str = "append",
-    ) -> StreamingQuery:
-        def write_and_crash(batch: Batch) -> None:
-            sink(batch)
-            raise PlannedCrash(f"rehearsing a crash after batch {batch.number} of {name}")
-
-        return super().start(name, rows, write_and_crash, every, output_mode)
+def _crash(batch: Batch) -> None:
+    raise PlannedCrash(f"rehearsing a crash after batch {batch.key}")
 
 
 def _await_crashes(queries: Sequence[StreamingQuery]) -> None:

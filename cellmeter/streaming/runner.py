@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,13 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.clock import interval
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = timedelta(seconds=30)
 
-_POLL_SECONDS = 0.1
+# For state of one row per window and key. Every partition of it costs each batch a file in the
+# checkpoint, and events are summed before they reach it, so a few suffice at any traffic.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# State goes to RocksDB, off the heap. Each batch uploads only what it changed, and rows are not
-# looked up a second time just to count them.
-_STATE_SETTINGS = {
+# For state that grows with subscribers or events. It goes to RocksDB, off the heap. Each batch
+# uploads only what it changed, and rows are not looked up a second time just to count them.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +29,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_POLL_SECONDS = 0.1
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,11 +52,13 @@ class StreamRun:
         checkpoint: A durable, shared folder for progress and state. A job resumes from it.
         drain: Handle what has arrived and stop, instead of running on a timer.
         every: The time between batches for all the job's queries, instead of their own.
+        after_batch: Called when a batch is stored, before the checkpoint records it as done.
     """
 
     checkpoint: str
     drain: bool = False
     every: timedelta | None = None
+    after_batch: Sink | None = None
 
     def start(
         self,
@@ -58,19 +67,24 @@ class StreamRun:
         sink: Sink,
         every: timedelta = DEFAULT_INTERVAL,
         output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start one query of the job. ``name`` is its folder in the checkpoint."""
 
-        def deliver(batch: DataFrame, number: int) -> None:
+        def deliver(batch_rows: DataFrame, number: int) -> None:
             # The query id lives in the checkpoint, so a new checkpoint never reuses old keys.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("batches cannot be identified unless PYSPARK_PIN_THREAD is on")
-            sink(Batch(batch, number, f"{name}-{query_id}-{number}"))
+            batch = Batch(batch_rows, number, f"{name}-{query_id}-{number}")
+            sink(batch)
+            log.info("stored batch %d of %s", number, name)
+            if self.after_batch:
+                self.after_batch(batch)
 
         timer = interval(every if self.every is None else self.every)
         trigger = {"availableNow": True} if self.drain else {"processingTime": timer}
-        with _defaults(rows.sparkSession, _STATE_SETTINGS):
+        with _configured(rows.sparkSession, settings or {}):
             return (
                 rows.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", f"{self.checkpoint}/{name}")
@@ -92,13 +106,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, until a query has taken its copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session just until a starting query has taken its own copy of it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

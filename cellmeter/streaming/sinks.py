@@ -1,4 +1,4 @@
-"""Three ways to store micro-batches. With each, a batch delivered twice counts once."""
+"""Ways to store micro-batches. With each, a batch delivered twice counts once."""
 
 from collections.abc import Callable
 
@@ -37,6 +37,18 @@ def merging(store: Store, table: Table, summarise: Transform, combine: Transform
     return write
 
 
+def accumulating(
+    store: Store, table: Table, summarise: Transform, combine: Transform, merge_every: int = 120
+) -> Sink:
+    """Like ``merging``, for a table whose days are too large to rewrite with every batch.
+
+    The first batch and every ``merge_every``-th after it are merged. The others only append their
+    summary, so readers apply ``combine`` to what they find.
+    """
+    merge, append = merging(store, table, summarise, combine), appending(store, table, summarise)
+    return lambda batch: append(batch) if batch.number % merge_every else merge(batch)
+
+
 def upserting(store: Store, table: Table, tidy_every: int = 120) -> Sink:
     """Update or insert the rows of an update-mode query by the table's key.
 
@@ -60,5 +72,5 @@ def current_rows(source: Source, table: Table) -> DataFrame:
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
     values = [name for name in table.columns if name not in table.key]
-    newest = rows.groupBy(*table.key).agg(*[F.max_by(name, "revision").alias(name) for name in values])
-    return newest.select(*table.columns)
+    newest = [F.max_by(name, "revision").alias(name) for name in values]
+    return rows.groupBy(*table.key).agg(*newest).select(*table.columns)

@@ -1,6 +1,6 @@
 """Following individual subscribers on the stream. Late events count however late they are."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,12 @@ from cellmeter.operators.messages import decode
 from cellmeter.schemas import MESSAGE_ID
 from cellmeter.sources.scratch import cached
 from cellmeter.sources.store import Change, Source, Store, distinct_days
-from cellmeter.streaming.runner import Batch, StreamRun
-from cellmeter.streaming.sinks import merging, upserting
+from cellmeter.streaming.runner import LARGE_STATE, Batch, StreamRun
+from cellmeter.streaming.sinks import accumulating, upserting
 from cellmeter.vocabulary import DATA_SESSION, RECHARGE
 
-# For the jobs that rewrite the days a batch touches, where fewer batches mean less work.
-REWRITE_INTERVAL = timedelta(minutes=10)
+# Every batch of follow-ups scans the days that it touches, so fewer batches mean less work.
+FOLLOWUP_INTERVAL = timedelta(minutes=10)
 
 
 def start_subscriber_state(
@@ -28,20 +28,19 @@ def start_subscriber_state(
     """Keep each subscriber's last place and totals. A batch writes only those it has changed."""
     state = subscribers.current_state(quality.valid(decode(messages)))
     sink = upserting(store, tables.SUBSCRIBER_STATE)
-    return [run.start("subscriber_state", state, sink, output_mode="update")]
+    return [run.start("subscriber_state", state, sink, output_mode="update", settings=LARGE_STATE)]
 
 
-def start_sessions(
-    messages: DataFrame, store: Store, run: StreamRun, every: timedelta = REWRITE_INTERVAL
-) -> list[StreamingQuery]:
+def start_sessions(messages: DataFrame, store: Store, run: StreamRun) -> list[StreamingQuery]:
     """Track sessions, extending or joining the stored ones as events arrive.
 
-    Spark's session windows need a watermark and would drop late events. Here sessions are stored
-    cut at midnight, so an event changes only its own day; ``current_sessions`` mends the cuts.
+    Spark's session windows need a watermark and would drop late events. Here the table is the
+    state: it holds pieces of sessions that never cross midnight, so an event changes only its own
+    day. Read it with ``current_sessions``, which joins the pieces.
     """
     events = quality.valid(decode(messages)).select("msisdn", "event_time")
-    sink = merging(store, tables.DAY_SESSIONS, sessions.spans, sessions.join_spans_within_days)
-    return [run.start("sessions", events, sink, every)]
+    sink = accumulating(store, tables.DAY_SESSIONS, sessions.spans, sessions.join_spans_within_days)
+    return [run.start("sessions", events, sink)]
 
 
 def current_sessions(source: Source) -> DataFrame:
@@ -50,7 +49,7 @@ def current_sessions(source: Source) -> DataFrame:
 
 
 def start_recharge_followups(
-    messages: DataFrame, store: Store, run: StreamRun, every: timedelta = REWRITE_INTERVAL
+    messages: DataFrame, store: Store, run: StreamRun, every: timedelta = FOLLOWUP_INTERVAL
 ) -> list[StreamingQuery]:
     """Match every recharge with the subscriber's first data session in the next 30 minutes.
 
@@ -81,9 +80,8 @@ def _match(batch: Batch, store: Store) -> None:
         )
         old_recharges = store.read_for_update(followups, days)
         # Stored recharges have met the stored sessions before, so only new ones need them.
-        old_sessions = store.read(starts, {*days, *(day + DAY for day in days)}).join(
-            new_recharges, "msisdn", "left_semi"
-        )
+        next_days = [day + DAY for day in days if day < date.max]
+        old_sessions = recharges.near(store.read(starts, days + next_days), new_recharges)
         matched = recharges.follow_up(
             old_recharges.unionByName(new_recharges), old_sessions.unionByName(new_sessions)
         )

@@ -13,8 +13,9 @@ from cellmeter.operators import feed, metrics, quality
 from cellmeter.operators.messages import decode
 from cellmeter.schemas import EVENT
 from cellmeter.sources.store import Source, Store
-from cellmeter.streaming.runner import StreamRun
+from cellmeter.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun
 from cellmeter.streaming.sinks import appending, upserting
+from cellmeter.tables import Table
 
 WATERMARK_DELAY = timedelta(minutes=1)
 
@@ -33,8 +34,7 @@ def start_running_metrics(
     rows = metrics.contributions(events).withMetadata(
         "window_end", events.schema["event_time"].metadata
     )
-    sink = upserting(store, tables.RUNNING_METRICS)
-    return [run.start("running_metrics", metrics.totals(rows), sink, output_mode="update")]
+    return _start_totals(metrics.totals(rows), tables.RUNNING_METRICS, store, run)
 
 
 def start_closed_windows(
@@ -46,7 +46,8 @@ def start_closed_windows(
         .groupBy(F.window("event_time", interval(metrics.REGION_WINDOW)), "region")
         .agg(F.count("*").alias("event_count"))
     )
-    return [run.start("closed_windows", _flat(counts), appending(store, tables.CLOSED_WINDOWS))]
+    sink = appending(store, tables.CLOSED_WINDOWS)
+    return [run.start("closed_windows", _flat(counts), sink, settings=SMALL_STATE)]
 
 
 def start_region_load(
@@ -65,14 +66,12 @@ def start_region_load(
         .groupBy(F.window("event_time", interval(length), interval(slide)), "region")
         .agg(F.count("*").alias("event_count"), measures.data_gb().alias("data_gb"))
     )
-    sink = upserting(store, tables.REGION_LOAD)
-    return [run.start("region_load", _flat(load), sink, output_mode="update")]
+    return _start_totals(_flat(load), tables.REGION_LOAD, store, run)
 
 
 def start_feed_health(messages: DataFrame, store: Store, run: StreamRun) -> list[StreamingQuery]:
     """Keep the counts of valid, invalid, malformed and delayed messages per window of arrival."""
-    sink = upserting(store, tables.FEED_HEALTH)
-    return [run.start("feed_health", feed.health(decode(messages)), sink, output_mode="update")]
+    return _start_totals(feed.health(decode(messages)), tables.FEED_HEALTH, store, run)
 
 
 def start_unique_counts(
@@ -97,7 +96,9 @@ def start_unique_counts(
         .select("event_time", "region")
     )
     sink = appending(store, tables.UNIQUE_REGION_COUNTS, metrics.events_by_region)
-    return [run.start("unique_counts", first_arrivals, sink, output_mode="update")]
+    return [
+        run.start("unique_counts", first_arrivals, sink, output_mode="update", settings=LARGE_STATE)
+    ]
 
 
 def unique_counts(source: Source) -> DataFrame:
@@ -109,6 +110,15 @@ def unique_counts(source: Source) -> DataFrame:
     )
 
 
+def _start_totals(
+    totals: DataFrame, table: Table, store: Store, run: StreamRun
+) -> list[StreamingQuery]:
+    """Upsert the totals that each batch changes. A batch without messages would change none."""
+    settings = SMALL_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    sink = upserting(store, table)
+    return [run.start(table.name, totals, sink, output_mode="update", settings=settings)]
+
+
 def _watermarked_events(messages: DataFrame, delay: timedelta) -> DataFrame:
     """Only valid events move the watermark."""
     return quality.valid(decode(messages)).withWatermark("event_time", interval(delay))

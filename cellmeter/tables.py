@@ -131,7 +131,9 @@ REFRESH_MARKS = Table(
 )
 
 # Outputs of the streaming jobs.
-ARCHIVE = _event_table("event_archive", record(MESSAGE_ID, EVENT, event_date=DateType()))
+ARCHIVE = _event_table(
+    "event_archive", record(MESSAGE_ID, EVENT, event_date=DateType()), Spread.AS_READ
+)
 PARTITION_PROGRESS = Table(
     "partition_progress",
     record(

@@ -1,65 +1,78 @@
 """Comparing results as multisets of rows, with a tolerance for floating-point sums."""
 
-import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cellmeter import tables
 
+Result = DataFrame | pa.Table
 
-def duck(data_dir: str | Path, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the tables of a data folder."""
+
+def duck(data_dir: str | Path, sql: str, **results: Result) -> pa.Table:
+    """The result of DuckDB SQL over the tables of a data folder and any named ``results``."""
     with duckdb.connect() as connection:
         for table in tables.CORE_TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{files}'")
+        for name, result in results.items():
+            connection.register(name, arrow(result))
         return connection.sql(sql).to_arrow_table()
 
 
-def arrow(result: DataFrame | pa.Table) -> pa.Table:
+def arrow(result: Result) -> pa.Table:
     """A result with its timestamps as UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
-def records(result: DataFrame | pa.Table) -> list[dict]:
+def records(result: Result) -> list[dict]:
+    """The rows of a result as dictionaries."""
     return arrow(result).to_pylist()
 
 
-def rows(result: DataFrame | pa.Table) -> list[tuple]:
+def rows(result: Result) -> list[tuple]:
+    """The rows of a result as tuples."""
     return list(zip(*[column.to_pylist() for column in arrow(result).columns]))
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: Result, expected: Iterable[tuple]) -> None:
     """The result has exactly the expected rows, in any order."""
-    left, right = sorted(rows(actual), key=_order), sorted(expected, key=_order)
-    for got, wanted in zip(left, right):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
-    assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
+    actual = arrow(actual)
+    named = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same(actual, pa.Table.from_pylist(named, actual.schema))
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: Result, expected: Result) -> None:
     """Both results have the same columns, types and rows."""
-    actual, expected = arrow(actual), arrow(expected)
-    assert actual.schema == expected.schema
-    assert_rows(actual, rows(expected))
-
-
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, int | float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
-
-
-def _order(row: tuple) -> tuple:
-    """Exact values first, so that rounding cannot reorder rows that they tell apart."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    actual, expected = _sorted(arrow(actual)), _sorted(arrow(expected))
+    assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
+    shared = min(len(actual), len(expected))
+    pairs = zip(actual[:shared].columns, expected[:shared].columns)
+    for at in np.flatnonzero(~np.all([_agree(*pair) for pair in pairs], axis=0))[:1]:
+        raise AssertionError(f"{rows(actual[at : at + 1])} != {rows(expected[at : at + 1])}")
+    surplus = rows(actual[shared : shared + 1]) + rows(expected[shared : shared + 1])
+    assert not surplus, f"{len(actual)} rows instead of {len(expected)}; see {surplus}"
+
+
+def _agree(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    left_null, right_null = left.is_null().to_numpy(), right.is_null().to_numpy()
+    if pa.types.is_floating(left.type):
+        equal = np.isclose(left.to_numpy(), right.to_numpy(), 1e-9, 1e-12, equal_nan=True)
+    else:
+        equal = pc.equal(left, right).fill_null(True).to_numpy()
+    return equal & (left_null == right_null)
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns first, so that rounding cannot reorder rows that they tell apart."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
