@@ -1,15 +1,12 @@
 """The streaming jobs, run over the recorded topic until it is used up.
 
-By default a job reads the recording where it lies, in batches of a fixed size. With
-``deliveries`` it gets the recording in that many parts, in order of arrival, and is restarted
-from its checkpoint for each. Jobs with a watermark depend on that order, and always run so.
+``playback`` says how the recording is cut into batches. Only the results of jobs with a watermark
+depend on it, and those need deliveries in order of arrival.
 """
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter import tables
 from cellmeter.jobs.daily import roll_up
@@ -31,48 +28,36 @@ from cellmeter.sources.jdbc_store import scratch_database
 from cellmeter.sources.scratch import materialize
 from cellmeter.sources.store import Store
 from cellmeter.streaming import ingest, subscribers, totals, windows
-from cellmeter.streaming.replay import Job, drain, drain_joining_at, in_arrival_order, replay
-from cellmeter.streaming.runner import StreamRun
+from cellmeter.streaming.replay import Job, Playback, drain_joining_at
 from cellmeter.streaming.sinks import current_rows
 
 FIRST_START = datetime(2025, 12, 1, tzinfo=UTC)
 
+IN_PLACE = Playback()
+IN_ORDER = Playback(deliveries=2)
+WITH_CRASH = Playback(deliveries=2, crash_after=1)
 
-def _feed(
-    job: Job,
-    data_dir: str,
-    store: Store,
-    deliveries: int | None,
-    crash_after: int | None = None,
-) -> Store:
-    """Run a job over the recorded messages, and return the store that it has filled."""
-    recording = Dataset(store.spark, data_dir)
-
-    def spread_job(messages: DataFrame, store: Store, run: StreamRun) -> Sequence[StreamingQuery]:
-        return job(recording.spread(tables.MESSAGES, messages), store, run)
-
-    if deliveries is None:
-        drain(spread_job, recording.stream(tables.MESSAGES), store)
-    else:
-        parts = in_arrival_order(recording.read(tables.MESSAGES), deliveries)
-        replay(spread_job, parts, store, crash_after)
+
+def _filled_by(job: Job, spark: SparkSession, data_dir: str, playback: Playback) -> Store:
+    store = empty_store(spark)
+    playback.feed(job, Dataset(spark, data_dir), store)
     return store
 
 
 def stream_metrics_job(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Run the main streaming job, and sum the metrics it appended per window and key."""
-    store = _feed(ingest.start_metering, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(ingest.start_metering, spark, data_dir, playback)
     return metrics.totals(store.read(tables.METRICS))
 
 
 def stream_metrics_database(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Run the main streaming job into a relational database, and sum the metrics stored there."""
     with scratch_database(spark) as database:
-        _feed(ingest.start_metering_in_one_pass, data_dir, database, deliveries)
+        playback.feed(ingest.start_metering_in_one_pass, Dataset(spark, data_dir), database)
         return materialize(metrics.totals(database.read(tables.METRICS)))
 
 
@@ -80,10 +65,10 @@ STREAM_METRICS_SQL = f"{WITH_MESSAGES} {METRICS_OF_VALID}"
 
 
 def stream_quarantine_job(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Run the quarantine of the streaming job, and list each stored message with its faults."""
-    store = _feed(ingest.start_quarantine, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(ingest.start_quarantine, spark, data_dir, playback)
     anomalies = store.read(tables.ANOMALIES)
     return anomalies.select(*MESSAGE_ID.names, "event_data", "reason", "failed_rules")
 
@@ -95,10 +80,10 @@ FROM checked WHERE failed_rules <> ''"""
 
 
 def stream_restart_recovery(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, crash_after: int = 1
+    spark: SparkSession, data_dir: str, playback: Playback = WITH_CRASH
 ) -> DataFrame:
     """Crash the main job with input unread, restart it, and give control totals of its outputs."""
-    store = _feed(ingest.start_metering, data_dir, empty_store(spark), deliveries, crash_after)
+    store = _filled_by(ingest.start_metering, spark, data_dir, playback)
     return metrics.control_totals(store.read(tables.METRICS), store.read(tables.ANOMALIES))
 
 
@@ -131,10 +116,10 @@ WHERE skipped IS NULL OR message_offset > skipped GROUP BY 1"""
 
 
 def messages_to_daily_stats(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """The whole flow: the streaming job, then the daily job for every day that got metrics."""
-    store = _feed(ingest.start_metering_in_one_pass, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(ingest.start_metering_in_one_pass, spark, data_dir, playback)
     roll_up(store, store, store.days(tables.METRICS))
     return store.read(tables.DAILY_STATS)
 
@@ -148,10 +133,10 @@ SELECT event_time::DATE, 'region_total_events', region, count(*) FROM valid GROU
 
 
 def stream_archive_events(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """The date-partitioned archive that the stream's valid events land in."""
-    store = _feed(ingest.start_archiving, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(ingest.start_archiving, spark, data_dir, playback)
     return store.read(tables.ARCHIVE)
 
 
@@ -160,26 +145,26 @@ SELECT partition_id, message_offset, {EVENT_COLUMNS}, event_time::DATE AS event_
 
 
 def stream_watermarked_metrics(
-    spark: SparkSession, data_dir: str, deliveries: int = 2
+    spark: SparkSession, data_dir: str, playback: Playback = IN_ORDER
 ) -> DataFrame:
     """Running metric totals that take late events only within a one-minute watermark."""
-    store = _feed(windows.start_running_metrics, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(windows.start_running_metrics, spark, data_dir, playback)
     return current_rows(store, tables.RUNNING_METRICS)
 
 
 def stream_closed_windows(
-    spark: SparkSession, data_dir: str, deliveries: int = 2
+    spark: SparkSession, data_dir: str, playback: Playback = IN_ORDER
 ) -> DataFrame:
     """The final region counts of the windows that a one-minute watermark has closed."""
-    store = _feed(windows.start_closed_windows, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(windows.start_closed_windows, spark, data_dir, playback)
     return store.read(tables.CLOSED_WINDOWS)
 
 
 def stream_sliding_region_load(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Each region's events and data volume over the last hour, every ten minutes."""
-    store = _feed(windows.start_region_load, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(windows.start_region_load, spark, data_dir, playback)
     return current_rows(store, tables.REGION_LOAD)
 
 
@@ -194,10 +179,10 @@ FROM spread GROUP BY ALL"""
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Received, valid, invalid, malformed and delayed messages per ten minutes of arrival."""
-    store = _feed(windows.start_feed_health, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(windows.start_feed_health, spark, data_dir, playback)
     return current_rows(store, tables.FEED_HEALTH)
 
 
@@ -213,10 +198,10 @@ FROM checked GROUP BY 1"""
 
 
 def stream_dedup_region_counts(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Events per region and 10-minute window, with resent events counted once."""
-    store = _feed(windows.start_unique_counts, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(windows.start_unique_counts, spark, data_dir, playback)
     return windows.unique_counts(store)
 
 
@@ -227,12 +212,12 @@ FROM (SELECT DISTINCT {EVENT_COLUMNS} FROM valid) GROUP BY ALL"""
 
 
 def stream_metrics_upsert(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """One total per window and key: the stored metrics, with every batch merged into them."""
     store = empty_store(spark)
     totals.seed_metric_totals(read(spark, data_dir, tables.METRICS), store)
-    _feed(totals.start_metric_totals, data_dir, store, deliveries)
+    playback.feed(totals.start_metric_totals, Dataset(spark, data_dir), store)
     return store.read(tables.METRIC_TOTALS)
 
 
@@ -243,23 +228,19 @@ GROUP BY ALL"""
 
 
 def stream_daily_stats(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Daily statistics kept current while the metric rows stream in."""
     store, recording = empty_store(spark), Dataset(spark, data_dir)
-    if deliveries is None:
-        drain(totals.start_daily_stats, recording.stream(tables.METRICS), store)
-    else:
-        parts = in_arrival_order(recording.read(tables.METRICS), deliveries, "created_at")
-        replay(totals.start_daily_stats, parts, store)
+    playback.feed(totals.start_daily_stats, recording, store, tables.METRICS, "created_at")
     return store.read(tables.DAILY_STATS)
 
 
 def stream_subscriber_state(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """The current row of each subscriber: last known place and running usage totals."""
-    store = _feed(subscribers.start_subscriber_state, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(subscribers.start_subscriber_state, spark, data_dir, playback)
     return current_rows(store, tables.SUBSCRIBER_STATE)
 
 
@@ -275,10 +256,10 @@ SELECT * FROM latest JOIN sums USING (msisdn)"""
 
 
 def stream_subscriber_sessions(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Subscribers' sessions tracked on the stream, extended or joined by late events."""
-    store = _feed(subscribers.start_sessions, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(subscribers.start_sessions, spark, data_dir, playback)
     return subscribers.current_sessions(store)
 
 
@@ -289,10 +270,10 @@ FROM numbered GROUP BY msisdn, spell"""
 
 
 def stream_recharge_followup(
-    spark: SparkSession, data_dir: str, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, playback: Playback = IN_PLACE
 ) -> DataFrame:
     """Each recharge with the first data session in the 30 minutes after it, if service resumed."""
-    store = _feed(subscribers.start_recharge_followups, data_dir, empty_store(spark), deliveries)
+    store = _filled_by(subscribers.start_recharge_followups, spark, data_dir, playback)
     return store.read(tables.RECHARGE_FOLLOWUPS)
 
 

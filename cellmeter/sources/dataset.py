@@ -46,7 +46,7 @@ class Dataset(Source):
         )
 
     def spread(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows of a table of JSON texts, laid out for parsing.
+        """Rows of a table, laid out for costly work on each, such as parsing JSON.
 
         A table too small to give every core a split is dealt out; any other stays as it is read.
         """

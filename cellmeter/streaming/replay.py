@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from cellmeter.sources.scratch import scratch_folder
 from cellmeter.sources.store import Store
 from cellmeter.sources.topics import LATEST, from_starting_position
 from cellmeter.streaming.runner import Batch, StreamRun, await_all
-from cellmeter.tables import MESSAGES
+from cellmeter.tables import MESSAGES, Table
 
 Job = Callable[[DataFrame, Store, StreamRun], Sequence[StreamingQuery]]
 
@@ -26,9 +26,43 @@ class PlannedCrash(Exception):
     """Ends a query on purpose between storing a batch and recording it as done."""
 
 
-def drain(job: Job, stream: DataFrame, store: Store) -> None:
-    """Run a job from scratch over all that a stream holds now."""
-    await_all(job(stream, store, _first_run(store)))
+@dataclass(frozen=True)
+class Playback:
+    """How a recorded table is fed to a streaming job.
+
+    Attributes:
+        deliveries: Hand the rows over in this many parts, in order of arrival, and restart the
+            job from its checkpoint for each. This copies them. By default the job reads the
+            recording where it lies, in batches of a fixed size and in no particular order.
+        crash_after: Let the job die on this delivery (counted from 1) at the worst moment: its
+            output is stored but its progress is not, so the restart gets the same batch again.
+    """
+
+    deliveries: int | None = None
+    crash_after: int | None = None
+
+    def feed(
+        self,
+        job: Job,
+        recording: Dataset,
+        store: Store,
+        table: Table = MESSAGES,
+        arrival: str = "broker_time",
+    ) -> None:
+        """Run a job from scratch until it has handled every row of ``table``."""
+        run = _first_run(store)
+        if self.deliveries is None:
+            await_all(job(recording.spread(table, recording.stream(table)), store, run))
+            return
+        inbox = scratch_folder(store.spark, "inbox")
+        stream = store.spark.readStream.schema(table.schema).parquet(inbox)
+        parts = in_arrival_order(recording.read(table), self.deliveries, arrival)
+        for number, part in enumerate(parts, start=1):
+            recording.spread(table, part).write.mode("append").parquet(inbox)
+            if number == self.crash_after:
+                _await_crashes(job(stream, store, replace(run, after_batch=_crash)))
+            if number != self.crash_after or number == len(parts):
+                await_all(job(stream, store, run))
 
 
 def drain_joining_at(
@@ -42,7 +76,7 @@ def drain_joining_at(
     await_all(job(recording.spread(MESSAGES, stream), store, run))
 
 
-def in_arrival_order(rows: DataFrame, parts: int, arrival: str = "broker_time") -> list[DataFrame]:
+def in_arrival_order(rows: DataFrame, parts: int, arrival: str) -> list[DataFrame]:
     """Cut recorded rows into deliveries that cover equal, consecutive spans of arrival time."""
     first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:
@@ -55,24 +89,6 @@ def in_arrival_order(rows: DataFrame, parts: int, arrival: str = "broker_time")
     ]
 
 
-def replay(
-    job: Job, deliveries: Sequence[DataFrame], store: Store, crash_after: int | None = None
-) -> None:
-    """Feed a job one delivery at a time, restarting it from its checkpoint for each.
-
-    With ``crash_after``, the job dies on that delivery (counted from 1) at the worst moment: its
-    output is stored but its progress is not, so the restart delivers the same batch again.
-    """
-    inbox, run = scratch_folder(store.spark, "inbox"), _first_run(store)
-    for number, delivery in enumerate(deliveries, start=1):
-        delivery.write.mode("append").parquet(inbox)
-        stream = store.spark.readStream.schema(delivery.schema).parquet(inbox)
-        if number == crash_after:
-            _await_crashes(job(stream, store, replace(run, after_batch=_crash)))
-        if number != crash_after or number == len(deliveries):
-            await_all(job(stream, store, run))
-
-
 def _first_run(store: Store) -> StreamRun:
     return StreamRun(scratch_folder(store.spark, "checkpoint"), drain=True)
 
