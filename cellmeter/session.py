@@ -4,9 +4,10 @@ from pyspark.sql import SparkSession
 
 
 def build_session(name: str) -> SparkSession:
-    """A session that shows times in UTC. Master and sizes are left to ``spark-submit``."""
+    """A session in UTC and without the web UI. Master and sizes are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Recording the Python call site of every column costs a dozen calls into the JVM each.
