@@ -13,9 +13,9 @@ def is_type(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
-def is_finite(name: str) -> Column:
-    """True where the column is a number other than NaN or an infinity."""
-    return F.abs(name) < float("inf")
+def is_finite(number: Column | str) -> Column:
+    """True for any number but NaN and the infinities."""
+    return F.abs(number) < float("inf")
 
 
 def sum_where(condition: Column, name: str) -> Column:

@@ -7,8 +7,10 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     NumericType,
     StringType,
@@ -16,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from cellmeter.functions.clock import parse_instant
+from cellmeter.functions.measures import is_finite
 from cellmeter.schemas import EVENT_ATTRIBUTES, PAYLOAD, record
 
 # Explicit options also keep Catalyst from pruning the schema to the fields a filter reads,
@@ -32,10 +35,9 @@ _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
 }
 
-# JSON has no literal for these values, so strict writers such as ``event_json`` quote them.
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
-
 _NUMBERS = {f.name: f.dataType for f in PAYLOAD if isinstance(f.dataType, NumericType)}
+_FRACTIONS = [name for name, kind in _NUMBERS.items() if kind == DoubleType()]
+_QUOTED_FRACTION = '([{,]"(?:' + "|".join(_FRACTIONS) + ')":)"([^"]+)"'
 _PAYLOAD_WITH_OPEN_NUMBERS = record(
     **{f.name: VariantType() if f.name in _NUMBERS else f.dataType for f in PAYLOAD}
 )
@@ -47,8 +49,21 @@ def utf8_text(payload: str) -> Column:
 
 
 def json_object(text: Column, schema: DataType) -> Column:
-    """``text`` parsed as ``schema``; null unless it is exactly one JSON object that fits it."""
-    return _once(_envelope(text, schema), _body)
+    """``text`` parsed as ``schema``; null unless it is exactly one JSON object that fits it.
+
+    ``from_json`` ignores whatever follows the first closing brace. Inside an envelope it cannot.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
+        record(values=ArrayType(schema), complete=BooleanType(), corrupt=StringType()),
+        _READ_OPTIONS,
+    )
+
+    def content(parsed: Column) -> Column:
+        intact = parsed.complete & F.isnull(parsed.corrupt) & (F.size(parsed["values"]) == 1)
+        return F.when(intact, parsed["values"][0])
+
+    return _once(envelope, content)
 
 
 def json_type(sql_type: Column) -> Column:
@@ -67,40 +82,39 @@ def json_type(sql_type: Column) -> Column:
 def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
     """Successive values of the column ``name``, from the column ``payload`` to a decoded event.
 
-    The last is a struct of the ten event fields and ``malformed``. Nearly every payload is
-    settled by one typed parse. The rest are parsed once more with their numbers left open, which
-    tells a wrongly typed value from broken JSON.
+    The last is a struct of the ten event fields and ``malformed``. One typed parse settles a flat
+    object with finite numbers, which is nearly every payload. The rest are parsed with their
+    numbers left open, which tells a wrongly typed value from broken JSON, and NaN from "NaN".
     """
-    text, so_far = utf8_text(payload), F.col(name)
+    raw, text, fields = F.col(payload).cast("string"), utf8_text(payload), F.col(name)
+    ends_at_first_brace = F.octet_length(F.substring_index(raw, "}", 1)) + 1 == F.octet_length(raw)
+    typed = F.from_json(
+        F.when(ends_at_first_brace, text), record(PAYLOAD, corrupt=StringType()), _READ_OPTIONS
+    )
+    in_doubt = F.isnull(fields) | F.isnotnull(fields.corrupt) | _has_non_finite(fields.getField)
     salvaged = _once(json_object(text, _PAYLOAD_WITH_OPEN_NUMBERS), _salvage)
-    return (
-        _envelope(text, PAYLOAD),
-        F.when(F.isnull(_body(so_far)), salvaged).otherwise(_outcome(so_far.body, F.lit(False))),
-        F.struct(
-            *[so_far.body[field].alias(field) for field in EVENT_ATTRIBUTES.names],
-            parse_instant(so_far.body.timestamp).alias("event_time"),
-            so_far.malformed.alias("malformed"),
-        ),
+    event = F.struct(
+        *[fields[attribute].alias(attribute) for attribute in EVENT_ATTRIBUTES.names],
+        parse_instant(fields.timestamp).alias("event_time"),
+        F.isnotnull(fields.corrupt).alias("malformed"),
     )
+    return typed, F.when(in_doubt, salvaged).otherwise(fields), event
 
 
 def event_json() -> Column:
-    """The event columns of a row as payload text. Null fields are left out."""
+    """The event columns of a row as strict JSON: no null fields, NaN and infinities in quotes."""
     fields = F.struct(*EVENT_ATTRIBUTES.names, F.col("event_time").alias("timestamp"))
     return F.to_json(fields, _WRITE_OPTIONS)
 
 
-def _envelope(text: Column, schema: DataType) -> Column:
-    """``from_json`` ignores whatever follows the first closing brace; inside an object it cannot."""
-    return F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        record(body=schema, complete=BooleanType(), corrupt=StringType()),
-        _READ_OPTIONS,
-    )
+def event_payload() -> Column:
+    """The event columns of a row as senders write them, with NaN and infinities bare."""
+    unquoted = F.regexp_replace(event_json(), _QUOTED_FRACTION, "$1$2")
+    return F.when(_has_non_finite(F.col), unquoted).otherwise(event_json()).cast("binary")
 
 
-def _body(envelope: Column) -> Column:
-    return F.when(envelope.complete & F.isnull(envelope.corrupt), envelope.body)
+def _has_non_finite(field: Callable[[str], Column]) -> Column:
+    return reduce(or_, [~is_finite(field(name)) for name in _FRACTIONS])
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -108,10 +122,6 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _outcome(body: Column, malformed: Column) -> Column:
-    return F.struct(body.alias("body"), malformed.alias("malformed"))
-
-
 def _salvage(parsed: Column) -> Column:
     given = {name: parsed[name] for name in PAYLOAD.names}
     numbers = {name: _number(given[name], kind) for name, kind in _NUMBERS.items()}
@@ -119,15 +129,13 @@ def _salvage(parsed: Column) -> Column:
         F.isnull(number) & F.isnotnull(given[name]) & ~F.is_variant_null(given[name])
         for name, number in numbers.items()
     ]
-    body = F.struct(*[value.alias(name) for name, value in (given | numbers).items()])
-    return _outcome(body, reduce(or_, wrongly_typed, F.isnull(parsed)))
+    fault = F.when(F.isnull(parsed), "unreadable").when(reduce(or_, wrongly_typed), "wrong type")
+    fields = given | numbers | {"corrupt": fault}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _number(value: Column, kind: DataType) -> Column:
     """A variant as an integer or a double; null where its JSON value is not of that kind."""
     sql_type = F.schema_of_variant(value)
-    if kind == IntegerType():
-        fits = sql_type == "BIGINT"
-    else:
-        fits = (json_type(sql_type) == "number") | value.try_cast("string").isin(*_NON_FINITE)
+    fits = sql_type == "BIGINT" if kind == IntegerType() else json_type(sql_type) == "number"
     return F.when(fits, value.try_cast(kind))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.payloads import decoding_steps, event_json
+from cellmeter.functions.payloads import decoding_steps, event_payload
 
 
 def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -23,4 +23,4 @@ def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
 
 def encode(events: DataFrame) -> DataFrame:
     """One UTF-8 JSON ``payload`` per event, which ``decode`` turns back into the same event."""
-    return events.select(event_json().cast("binary").alias("payload"))
+    return events.select(event_payload().alias("payload"))

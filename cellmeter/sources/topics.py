@@ -3,12 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.rules import fails
 from cellmeter.schemas import MESSAGE
 from cellmeter.sources.files import Files
+from cellmeter.sources.scratch import materialize
 from cellmeter.tables import MESSAGES
 from cellmeter.vocabulary import DEFAULT_TOPIC
 
@@ -92,18 +92,20 @@ class FolderTopic(Topic):
 
     def publish(self, messages: DataFrame) -> None:
         """Each task writes to the topic partition of its own number, after that one's end."""
-        ends = _last_offsets(self.read()) if self.read().inputFiles() else {}
-        partition = F.spark_partition_id().cast("long")
-        position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
-        first = F.coalesce(_offset_of(partition, ends) + 1, F.lit(0))
-        self.append(
-            messages.select(
-                partition.alias("partition_id"),
-                (first + position).alias("message_offset"),
-                F.current_timestamp().alias("broker_time"),
-                "payload",
-            )
+        numbered = messages.select(
+            F.spark_partition_id().alias("partition_id"),
+            (F.monotonically_increasing_id() % (1 << _POSITION_BITS)).alias("message_offset"),
+            F.current_timestamp().alias("broker_time"),
+            "payload",
         )
+        present = self.read()
+        if present.inputFiles():
+            ends = materialize(_last_offsets(present))
+            first_free = F.coalesce(F.col("last_offset") + 1, F.lit(0))
+            numbered = numbered.join(ends, "partition_id", "left").withColumn(
+                "message_offset", first_free + F.col("message_offset")
+            )
+        self.append(numbered)
 
     def append(self, messages: DataFrame) -> None:
         """Add recorded messages, which keep their partitions, offsets and arrival times."""
@@ -118,26 +120,20 @@ def from_starting_position(
     On a job's first start, ``latest`` skips each partition up to its last offset among the
     messages ``present``. That choice is kept with the checkpoint and holds for every restart.
     """
-    skips_backlog = _checked(starting) == LATEST
-    files, path = Files(stream.sparkSession, checkpoint), f"{checkpoint}/backlog.json"
-    if not files.exists(path):
-        files.write_json(path, _last_offsets(present) if skips_backlog else {})
-    backlog = {int(partition): offset for partition, offset in files.read_json(path).items()}
-    return stream.where(
-        fails(F.col("message_offset") <= _offset_of(F.col("partition_id"), backlog))
+    spark, path = stream.sparkSession, f"{checkpoint}/backlog"
+    ends = _last_offsets(present if _checked(starting) == LATEST else present.limit(0))
+    if not Files(spark, checkpoint).names(path):
+        # A single file, which appears whole or not at all.
+        ends.coalesce(1).write.mode("append").parquet(path)
+    backlog = spark.read.schema(ends.schema).parquet(path)
+    skipped = (stream.partition_id == backlog.partition_id) & (
+        stream.message_offset <= backlog.last_offset
     )
+    return stream.join(backlog, skipped, "left_anti")
 
 
-def _last_offsets(messages: DataFrame) -> dict[int, int]:
-    """The greatest offset of each topic partition: one number per partition."""
-    return dict(messages.groupBy("partition_id").agg(F.max("message_offset")).collect())
-
-
-def _offset_of(partition: Column, offsets: Mapping[int, int]) -> Column:
-    if not offsets:
-        return F.lit(None).cast("long")
-    entries = ", ".join(f"{key:d}L, {offset:d}L" for key, offset in offsets.items())
-    return F.try_element_at(F.expr(f"map({entries})"), partition)
+def _last_offsets(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("partition_id").agg(F.max("message_offset").alias("last_offset"))
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:
