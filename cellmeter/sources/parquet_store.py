@@ -95,7 +95,7 @@ class ParquetStore(Store):
         for staging, open_key, steps in self._open_commits():
             if open_key == key:
                 self._publish(staging, key, steps)
-        if self._files.exists(self._receipt(key)):
+        if self.has_applied(key):
             return
         own = OwnFolder(self.spark, f"{self.root}/_staging", "commit")
         try:
@@ -108,6 +108,9 @@ class ParquetStore(Store):
         self._publish(own.path, key, steps)
         own.remove()
 
+    def has_applied(self, key: str) -> bool:
+        return self._files.exists(self._receipt(key))
+
     def _stage(self, change: Change, staging: str) -> _Step:
         table = change.table
         _writer(table, change.rows).parquet(f"{staging}/{table.name}")
@@ -172,7 +175,7 @@ class ParquetStore(Store):
         for name in self._files.names(f"{self.root}/_staging"):
             staging = f"{self.root}/_staging/{name}"
             note = self._files.read_json(f"{staging}/{_NOTE_FILE}")
-            if note and not self._files.exists(self._receipt(note["key"])):
+            if note and not self.has_applied(note["key"]):
                 yield staging, note["key"], [_Step(**step) for step in note["steps"]]
 
     def _scan(self, base: str, paths: list[str], schema: StructType) -> DataFrame:

@@ -53,6 +53,10 @@ class Store(Source):
         batch twice. The rows may be computed from the tables that they replace.
         """
 
+    @abstractmethod
+    def has_applied(self, key: str) -> bool:
+        """Whether a commit with this key is complete."""
+
     @abstractmethod
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from the table, its whole content."""

@@ -17,7 +17,7 @@ def appending(store: Store, table: Table, prepare: Transform = lambda rows: rows
     """Append what ``prepare`` makes of each batch."""
 
     def write(batch: Batch) -> None:
-        store.append(table, prepare(batch.rows), batch.key)
+        _append_once(store, table, prepare(batch.rows), batch)
 
     return write
 
@@ -58,7 +58,7 @@ def upserting(store: Store, table: Table, tidy_every: int = 120) -> Sink:
     """
 
     def write(batch: Batch) -> None:
-        store.append(table, batch.rows.withColumn("revision", F.lit(batch.number)), batch.key)
+        _append_once(store, table, batch.rows.withColumn("revision", F.lit(batch.number)), batch)
         if (batch.number + 1) % tidy_every == 0:
             store.rewrite(table, lambda rows: _newest(rows, table))
 
@@ -70,6 +70,14 @@ def current_rows(source: Source, table: Table) -> DataFrame:
     return _newest(source.read(table), table).drop("revision")
 
 
+def _append_once(store: Store, table: Table, rows: DataFrame, batch: Batch) -> None:
+    if store.has_applied(batch.key):
+        # Spark saves the state of a batch only while computing its rows, and fails without it.
+        batch.rows.write.format("noop").mode("append").save()
+    else:
+        store.append(table, rows, batch.key)
+
+
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
     values = [name for name in table.columns if name not in table.key]
     newest = [F.max_by(name, "revision").alias(name) for name in values]

@@ -42,6 +42,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """So little traffic that a model can easily fit noise."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Four weeks of typical traffic."""
