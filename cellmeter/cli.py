@@ -2,9 +2,10 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,8 @@ from cellmeter import tables
 from cellmeter.jobs import daily as daily_jobs
 from cellmeter.jobs import events as event_jobs
 from cellmeter.jobs import metrics as metric_jobs
-from cellmeter.operators import daily, metrics, quality
-from cellmeter.plans.catalog import QUERIES
+from cellmeter.operators import daily, feed, metrics, quality
+from cellmeter.plans.catalog import QUERIES, Query
 from cellmeter.session import build_session
 from cellmeter.sources.database import Database
 from cellmeter.sources.dataset import Dataset
@@ -55,10 +56,16 @@ REPORTS: dict[str, Callable[[Source], DataFrame]] = {
     "subscriber-state": lambda store: current_rows(store, tables.SUBSCRIBER_STATE),
     "unique-counts": windows.unique_counts,
     "sessions": subscribers.current_sessions,
+    "progress": lambda store: feed.combine_progress(store.read(tables.PARTITION_PROGRESS)),
+    "closed-windows": lambda store: store.read(tables.CLOSED_WINDOWS),
+    "metric-totals": lambda store: store.read(tables.METRIC_TOTALS),
+    "recharge-followups": lambda store: store.read(tables.RECHARGE_FOLLOWUPS),
 }
 
 IMPORTABLE = {table.name: table for table in tables.CORE_TABLES}
 
+_FIRST_START = "where to begin if there is no checkpoint yet; default: %(default)s"
+
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a topic until it is stopped or one of its outputs fails."""
@@ -72,6 +79,11 @@ def _stream_daily(spark: SparkSession, args: Namespace) -> None:
     await_all(totals.start_daily_stats(rows, _store(spark, args), _run(args)))
 
 
+def _seed_totals(spark: SparkSession, args: Namespace) -> None:
+    """Start metric_totals from the stored metrics, before its streaming job first runs."""
+    totals.seed_metric_totals(_source(spark, args).read(tables.METRICS), _store(spark, args))
+
+
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Roll one day's region metrics up and replace that day's statistics."""
     daily_jobs.roll_up_day(_source(spark, args), _store(spark, args), args.day)
@@ -99,8 +111,8 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the metrics with a recount of archived events."""
-    table = tables.ARCHIVE if args.from_stream_archive else tables.EVENTS
-    metric_jobs.rebuild(_source(spark, args).read(table, args.days), _store(spark, args), args.days)
+    events = _source(spark, args).read(tables.EVENTS, args.days)
+    metric_jobs.rebuild(events, _store(spark, args), args.days)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -156,8 +168,8 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of exported tables."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    """Run a ready-made query on a Parquet store or a folder of exported tables."""
+    _deliver(QUERIES[args.name](spark, args.data, **args.parameters), args)
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
@@ -208,6 +220,16 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _query_parameters(query: Query, given: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Values for a query's optional parameters, read by the types that it declares."""
+    readers = {date: daily_jobs.parse_day, datetime: _instant, int: int}
+    known = {name: readers[kind] for name, kind in get_type_hints(query).items() if kind in readers}
+    for name, _ in given:
+        if name not in known:
+            raise ValueError(f"{query.__name__} has no parameter {name}; it takes {list(known)}")
+    return {name: known[name](text) for name, text in given}
+
+
 def _store_arguments(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--store", metavar="FOLDER", help="keep the tables as Parquet here")
@@ -215,11 +237,11 @@ def _store_arguments(parser: ArgumentParser) -> None:
 
 
 def _source_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", metavar="FOLDER", help="read exported tables, not the store's")
+    parser.add_argument("--data", metavar="FOLDER", help="read from here, not from the store")
 
 
 def _data_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", metavar="FOLDER", required=True, help="the exported tables")
+    parser.add_argument("--data", metavar="FOLDER", required=True, help="exports, or a store")
 
 
 def _days_arguments(parser: ArgumentParser) -> None:
@@ -248,6 +270,14 @@ def _result_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder")
 
 
+def _describe(parser: ArgumentParser, title: str, choices: Mapping[str, Callable]) -> None:
+    """End a command's help with the first line of each choice's docstring."""
+    summaries = {name: inspect.getdoc(choice).splitlines()[0] for name, choice in choices.items()}
+    entries = [f"  {name}\n      {summary}" for name, summary in summaries.items()]
+    parser.epilog = "\n".join([f"{title}:", *entries])
+    parser.formatter_class = RawDescriptionHelpFormatter
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. A command is named and described by its function."""
     parser = ArgumentParser(prog="cellmeter", description="Usage metering for mobile networks.")
@@ -261,12 +291,14 @@ def build_parser() -> ArgumentParser:
             add_arguments(subparser)
         return subparser
 
+    reading = (_store_arguments, _source_arguments)
     stream = add(_stream, _topic_arguments, _store_arguments, _run_arguments)
-    stream.add_argument("--job", choices=STREAM_JOBS, default="metering")
-    stream.add_argument("--starting", choices=STARTING_POSITIONS, default=LATEST)
+    stream.add_argument("--job", choices=STREAM_JOBS, default="metering", metavar="JOB")
+    stream.add_argument("--starting", choices=STARTING_POSITIONS, default=LATEST, help=_FIRST_START)
+    _describe(stream, "jobs (default: metering)", STREAM_JOBS)
     add(_stream_daily, _store_arguments, _run_arguments).add_argument("metrics_store")
+    add(_seed_totals, *reading)
 
-    reading = (_store_arguments, _source_arguments)
     add(_daily, *reading).add_argument("day", type=_day, help="YYYY-MM-DD")
     add(_nightly, *reading)
     backfill = add(_backfill, *reading)
@@ -275,8 +307,7 @@ def build_parser() -> ArgumentParser:
     add(_refresh, *reading).add_argument("--since", type=_instant, help="an ISO-8601 time")
     add(_repair, *reading)
 
-    rebuild = add(_rebuild, *reading, _days_arguments)
-    rebuild.add_argument("--from-stream-archive", action="store_true", help="read event_archive")
+    add(_rebuild, *reading, _days_arguments)
     add(_compact, _store_arguments, _days_arguments)
     add(_coarsen, _store_arguments).add_argument("cutoff", type=_day, help="YYYY-MM-DD")
     add(_replay_anomalies, _store_arguments, _days_arguments)
@@ -290,7 +321,11 @@ def build_parser() -> ArgumentParser:
 
     add(_show, _store_arguments, _result_arguments).add_argument("report", choices=REPORTS)
     query = add(_query, _data_arguments, _result_arguments)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument(
+        "parameters", type=_setting, nargs="*", metavar="NAME=VALUE", help="such as day=2025-11-08"
+    )
+    _describe(query, "queries", QUERIES)
     return parser
 
 
@@ -298,8 +333,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with a non-zero status."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.command is _backfill and args.first > args.last:
-        parser.error(f"the range is reversed: {args.first} is after {args.last}")
+    try:
+        if args.command is _backfill:
+            daily_jobs.days_between(args.first, args.last)
+        elif args.command is _query:
+            args.parameters = _query_parameters(QUERIES[args.name], args.parameters)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cellmeter").setLevel(logging.INFO)
     args.command(build_session("cellmeter"), args)

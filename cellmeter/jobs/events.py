@@ -33,9 +33,8 @@ def merge_messages(events: DataFrame, messages: DataFrame, store: Store) -> None
 
     Messages that are invalid or have no id are set aside in a table of their own.
     """
-    marked = quality.with_anomaly(decode(messages), archive.merge_rules()).drop("payload")
-    mergeable, set_aside = quality.separate(materialize(marked))
-    updates = materialize(archive.last_arrivals(mergeable))
+    marked = quality.with_anomaly(decode(messages), archive.merge_rules())
+    updates, set_aside = quality.separate(materialize(archive.last_arrivals(marked, "anomaly")))
     store.overwrite(tables.MERGED_EVENTS, archive.upsert(events, updates))
     store.overwrite(tables.UNMERGED_MESSAGES, with_created_at(set_aside))
 

@@ -46,7 +46,8 @@ def churn_scores(events: DataFrame, cutoff: datetime, horizon: timedelta = WEEK)
         scored, score = subscribers, F.lit((silent + 1) / (examples + 2))
     else:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(subscribers.withColumn("features", array_to_vector(F.col("habits"))))
+        features = array_to_vector(F.col("habits"))
+        scored = model.transform(subscribers.withColumn("features", features))
         score = vector_to_array(F.col("probability"))[1]
     return scored.select("msisdn", score.alias("churn_score"), "went_silent")
 

@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import measures
-from cellmeter.sources.scratch import cached, materialize
+from cellmeter.sources.scratch import materialize
 
 _FEATURES = ("call_count", "sms_count", "data_mb", "recharge_amount")
-_MOST_STARTS = 10
 
+# A clustering that leaves more than this share of the variance is taken for a bad start.
+_LOOSE_FIT = 0.5
 
-def assign_segments(events: DataFrame, count: int = 4, starts: int = 2, seed: int = 0) -> DataFrame:
+
+def assign_segments(
+    events: DataFrame, count: int = 4, most_starts: int = 10, seed: int = 0
+) -> DataFrame:
     """Each subscriber's usage totals and ``segment``, numbered from zero.
 
     Usage is heavy-tailed, so subscribers are compared by ``ln(1 + x)`` of each total,
-    standardised. The tightest clustering from ``starts`` random starts is kept.
+    standardised. K-means is started again only if it leaves a segment empty or fits loosely.
     """
     usage = materialize(
         events.groupBy("msisdn").agg(
@@ -30,8 +34,7 @@ def assign_segments(events: DataFrame, count: int = 4, starts: int = 2, seed: in
     if not coordinates or count == 1:
         return usage.withColumn("segment", F.lit(0))
     points = usage.withColumn("features", array_to_vector(F.array(*coordinates)))
-    with cached(points.select("features")) as training:
-        model = _tightest_model(training, count, starts, seed)
+    model = _fit(points, len(coordinates), count, range(seed, seed + most_starts))
     return model.transform(points).drop("features")
 
 
@@ -40,23 +43,21 @@ def _standardised(usage: DataFrame) -> list[Column]:
     logs = [F.log1p(name) for name in _FEATURES]
     scales = usage.agg(*[F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for x in logs])
     return [
-        (x - mean) / deviation for x, (mean, deviation, extent) in zip(logs, scales.first()) if extent
+        (x - mean) / deviation
+        for x, (mean, deviation, extent) in zip(logs, scales.first())
+        if extent
     ]
 
 
-def _tightest_model(points: DataFrame, count: int, starts: int, seed: int) -> KMeansModel:
-    """Goes on past ``starts`` while every model so far has left a segment empty."""
-
-    def used(model: KMeansModel) -> int:
-        return sum(size > 0 for size in model.summary.clusterSizes)
-
-    kmeans = KMeans(k=count, predictionCol="segment", tol=0.02, maxIter=100)
-    models: list[KMeansModel] = []
-    for start in range(max(starts, _MOST_STARTS)):
-        models.append(kmeans.setSeed(seed + start).fit(points))
-        models.sort(key=lambda model: model.summary.trainingCost)
-        if len(models) >= starts and used(models[0]) == count:
-            return models[0]
-        if models[0].summary.trainingCost == 0:
-            break
-    return max(models, key=used)
+def _fit(points: DataFrame, variance: float, count: int, seeds: range) -> KMeansModel:
+    """The first good model, or else the tightest of those that use the most segments."""
+    tried = {}
+    for seed in seeds:
+        kmeans = KMeans(k=count, predictionCol="segment", tol=0.02, maxIter=100, seed=seed)
+        model = kmeans.fit(points)
+        sizes = [size for size in model.summary.clusterSizes if size]
+        unexplained = model.summary.trainingCost / sum(sizes) / variance
+        if unexplained == 0 or (len(sizes) == count and unexplained <= _LOOSE_FIT):
+            return model
+        tried[-len(sizes), unexplained] = model
+    return tried[min(tried)]

@@ -30,13 +30,16 @@ def merge_rules() -> Rules:
     return message_rules() | Rules(missing_event_id=required("event_id"))
 
 
-def last_arrivals(messages: DataFrame) -> DataFrame:
-    """Per event id, the event of the decoded message that reached the broker last."""
+def last_arrivals(messages: DataFrame, *apart: str) -> DataFrame:
+    """Per event id, the event of the decoded message that reached the broker last.
+
+    Messages that differ in a column of ``apart`` do not compete.
+    """
     arrival = F.struct("broker_time", "partition_id", "message_offset")
     return (
-        messages.groupBy("event_id")
+        messages.groupBy("event_id", *apart)
         .agg(F.max_by(F.struct(*_DETAILS, "event_time"), arrival).alias("event"))
-        .select("event_id", "event.*")
+        .select("event_id", "event.*", *apart)
     )
 
 

@@ -13,21 +13,21 @@ from cellmeter.functions.measures import sum_where
 from cellmeter.functions.payloads import json_object, json_type, utf8_text
 from cellmeter.operators.quality import check
 from cellmeter.operators.sequences import neighbours
-from cellmeter.schemas import PAYLOAD
+from cellmeter.schemas import EVENT, PAYLOAD
 from cellmeter.sources.scratch import materialize
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_bits: Sequence[int] = (8, 22)) -> DataFrame:
     """The ranges of offsets missing between two messages of a topic partition.
 
-    No task sorts more than ``2 ** block_bits`` consecutive offsets of one partition together.
+    Offsets are compared within blocks of ``2 ** bits``, so no partition is sorted as a whole.
     """
     before, after = F.col("previous"), F.col("current")
     return neighbours(
         messages,
         "partition_id",
         ["message_offset", "broker_time"],
-        block=F.shiftright("message_offset", block_bits),
+        blocks=[F.shiftright("message_offset", bits) for bits in block_bits],
         keep=lambda low, high: high.message_offset - low.message_offset > 1,
     ).select(
         "partition_id",
@@ -137,6 +137,28 @@ def arrival_delays(messages: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def resends(messages: DataFrame) -> DataFrame:
+    """Per hour of first arrival, the events, those sent again, and how much later at most.
+
+    Decoded messages are the same event if all ten fields are equal.
+    """
+    return (
+        messages.groupBy(*EVENT.names)
+        .agg(
+            (F.count("*") - 1).alias("extra"),
+            F.min("broker_time").alias("first"),
+            F.max("broker_time").alias("last"),
+        )
+        .groupBy(floor_time("first", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("extra") > 0).alias("resent_events"),
+            F.sum("extra").alias("extra_messages"),
+            (F.max(micros_between("first", "last")) / 1e6).alias("longest_resend_seconds"),
+        )
+    )
+
+
 def watermark_loss(
     messages: DataFrame,
     window_minutes: Sequence[int] = (5, 10),

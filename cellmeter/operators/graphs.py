@@ -55,9 +55,8 @@ def pagerank(
             .agg(F.max("score").alias("score"), F.sum("inflow").alias("inflow"))
             .withColumn("block", block_of("node"))
         )
-        scores = materialize(
-            nodes.groupBy("block").cogroup(inner_links.groupBy("block")).applyInPandas(settle, schema)
-        )
+        by_block = nodes.groupBy("block").cogroup(inner_links.groupBy("block"))
+        scores = materialize(by_block.applyInPandas(settle, schema))
         if blocks == 1 or scores.where(F.col("change") > tolerance).isEmpty():
             break
         inputs = _with_inflow(scores, links.where(~stays_inside))

@@ -15,7 +15,6 @@ from cellmeter.vocabulary import CALL, DATA_SESSION, RECHARGE, REGION_METRIC, SM
 
 USAGE_WINDOW = timedelta(minutes=5)
 REGION_WINDOW = timedelta(minutes=10)
-METERED_FIELDS = ("event_time", "event_type", "event_subtype", "data_mb", "amount", "region")
 METRIC_IDENTITY = ("window_start", "window_end", "metric_type", "metric_key")
 
 
@@ -46,12 +45,25 @@ def usage_key() -> Column:
     return F.concat_ws("_", "event_type", "event_subtype")
 
 
-def usage_value() -> Column:
-    """What an event adds to its usage metric: gigabytes, money, or one to a count."""
+def usage_value(event_count: Column) -> Column:
+    """What events add to their usage metric: gigabytes, money, or else their number."""
     return (
         F.when(is_type(DATA_SESSION), F.col("data_mb") / MB_PER_GB)
         .when(is_type(RECHARGE), F.col("amount"))
-        .otherwise(1.0)
+        .otherwise(event_count)
+    )
+
+
+def condense(events: DataFrame, *apart: str) -> DataFrame:
+    """Merge events that feed the same metrics into one row with their ``event_count``.
+
+    The result gives the same standard metrics. Rows that differ in a column of ``apart`` stay so.
+    """
+    window = floor_time("event_time", USAGE_WINDOW).alias("event_time")
+    return events.groupBy(window, "event_type", "event_subtype", "region", *apart).agg(
+        F.count("*").alias("event_count"),
+        F.sum("data_mb").alias("data_mb"),
+        F.sum("amount").alias("amount"),
     )
 
 
@@ -60,13 +72,14 @@ def contributions(
     usage_window: timedelta = USAGE_WINDOW,
     region_window: timedelta = REGION_WINDOW,
 ) -> DataFrame:
-    """Two metric rows per event: what it adds to its usage metric and to its region's count."""
+    """Two metric rows per event, condensed or not: what it adds to its usage and its region."""
+    count = (F.col("event_count") if "event_count" in events.columns else F.lit(1)).cast("double")
 
     def metric(size: timedelta, metric_type: str, key: Column, value: Column) -> list[Column]:
         return [*window_bounds("event_time", size), F.lit(metric_type), key, value]
 
-    usage = metric(usage_window, USAGE_METRIC, usage_key(), usage_value())
-    region = metric(region_window, REGION_METRIC, F.col("region"), F.lit(1.0))
+    usage = metric(usage_window, USAGE_METRIC, usage_key(), usage_value(count))
+    region = metric(region_window, REGION_METRIC, F.col("region"), count)
     return events.select(F.stack(F.lit(2), *usage, *region).alias(*METRIC_IDENTITY, "metric_value"))
 
 

@@ -18,7 +18,7 @@ _BLOCK = 10 * MINUTE
 def changes_of_place(events: DataFrame, place: Column, within: timedelta) -> DataFrame:
     """Consecutive events of a subscriber at different places, at most ``within`` apart.
 
-    Events without a place are skipped, and simultaneous ones are ordered by place.
+    Every event must have a place. Simultaneous ones are ordered by it.
     """
 
     def moved(before: Column, after: Column) -> Column:
@@ -26,9 +26,9 @@ def changes_of_place(events: DataFrame, place: Column, within: timedelta) -> Dat
         return soon & (before.place != after.place)
 
     # Copies of an event change nothing, and dropping them early keeps them out of the sort.
-    sightings = events.select("msisdn", "event_time", place.alias("place")).dropna().distinct()
+    sightings = events.select("msisdn", "event_time", place.alias("place")).distinct()
     return neighbours(
-        sightings, "msisdn", ["event_time", "place"], slot("event_time", _BLOCK), moved
+        sightings, "msisdn", ["event_time", "place"], [slot("event_time", _BLOCK)], moved
     ).select(
         "msisdn",
         F.col("previous.place").alias("source"),
@@ -42,9 +42,9 @@ def region_hops(events: DataFrame, within: timedelta = HOP_LIMIT) -> DataFrame:
 
     Regions are compared without regard to case or outer spaces.
     """
-    region = F.lower(F.trim("region"))
+    region = F.trim("region")
     return (
-        changes_of_place(events, F.nullif(region, F.lit("")), within)
+        changes_of_place(events.where(region != ""), F.lower(region), within)
         .groupBy("msisdn", utc_date("arrival_time").alias("alert_date"))
         .agg(
             F.count("*").alias("hop_count"),
@@ -54,11 +54,17 @@ def region_hops(events: DataFrame, within: timedelta = HOP_LIMIT) -> DataFrame:
     )
 
 
+def tower_moves(events: DataFrame, within: timedelta = MOVE_LIMIT) -> DataFrame:
+    """Subscribers' changes of tower. Events without a tower are skipped."""
+    tower = F.col("cell_tower_id")
+    return changes_of_place(events.where(tower.isNotNull()), tower, within)
+
+
 def transitions(events: DataFrame, within: timedelta = MOVE_LIMIT) -> DataFrame:
     """Moves and moving subscribers per pair of towers, with each pair's share of departures."""
     departures = F.sum("move_count").over(Window.partitionBy("from_tower"))
     return (
-        changes_of_place(events, F.col("cell_tower_id"), within)
+        tower_moves(events, within)
         .groupBy(F.col("source").alias("from_tower"), F.col("target").alias("to_tower"))
         .agg(F.count("*").alias("move_count"), F.count_distinct("msisdn").alias("subscriber_count"))
         .withColumn("move_share", F.col("move_count") / departures)
@@ -68,7 +74,7 @@ def transitions(events: DataFrame, within: timedelta = MOVE_LIMIT) -> DataFrame:
 def tower_graph(events: DataFrame, within: timedelta = MOVE_LIMIT) -> DataFrame:
     """Directed edges between towers, weighted by the number of moves."""
     return (
-        changes_of_place(events, F.col("cell_tower_id"), within)
+        tower_moves(events, within)
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

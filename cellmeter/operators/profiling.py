@@ -80,3 +80,21 @@ def region_spellings(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("event_count"))
         .withColumn("usual_spelling", commonest)
     )
+
+
+def number_spellings(events: DataFrame) -> DataFrame:
+    """Subscriber numbers written with outer spaces or an international prefix, ``+`` or ``00``.
+
+    Every report takes such a spelling for another subscriber. ``plain_events`` counts the events
+    under the plain number; where there are any, one subscriber is being counted twice.
+    """
+    number, plain = F.col("msisdn"), F.col("plain_number")
+    plain_events = F.max(F.when(number == plain, F.col("event_count")).otherwise(0))
+    return (
+        events.groupBy("msisdn")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("plain_number", F.regexp_replace(F.trim(number), r"^(\+|00)", ""))
+        .where(plain != "")
+        .withColumn("plain_events", plain_events.over(Window.partitionBy(plain)))
+        .where(number != plain)
+    )

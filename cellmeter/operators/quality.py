@@ -58,8 +58,8 @@ def with_anomaly(events: DataFrame, rules: Rules | None = None) -> DataFrame:
 
 def separate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid rows and the quarantine records of what ``with_anomaly`` has marked."""
-    anomaly = F.col("anomaly")
-    return rows.where(anomaly.isNull()), rows.where(anomaly.isNotNull()).select("anomaly.*")
+    is_valid = F.isnull("anomaly")
+    return rows.where(is_valid).drop("anomaly"), rows.where(~is_valid).select("anomaly.*")
 
 
 def anomaly_records(events: DataFrame, rules: Rules | None = None) -> DataFrame:

@@ -10,29 +10,31 @@ def neighbours(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     keep: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """The pairs of consecutive rows of each key for which ``keep(previous, current)`` holds.
 
     Returns the key and two structs of the ``order`` columns, ``previous`` and ``current``.
 
-    ``block`` cuts a key's rows into stretches, and must not decrease along the order. Rows are
-    paired within each block first. Only the first and last row of every block are then sorted
-    per key, so the busiest key puts no more than two rows per block into one task.
+    ``blocks`` are expressions of the ``order`` columns that cut a key's rows into ever longer,
+    nested stretches. Rows are paired within the shortest first. Only the first and last row of a
+    stretch go on to the next longer one, and at last to the whole key. The busiest key thus puts
+    no more than two rows per longest stretch into one task.
     """
-    previous, current = F.col("previous"), F.col("current")
-    in_block = Window.partitionBy(key, "block").orderBy(*order)
-    paired = (
-        rows.select(key, *order, block.alias("block"))
-        .withColumn("previous", F.lag(F.struct(*order)).over(in_block))
-        .withColumn("on_edge", previous.isNull() | F.lead(F.lit(0)).over(in_block).isNull())
-        .withColumn("current", F.struct(*order))
-        .where(F.col("on_edge") | keep(previous, current))
-    )
-    # Pairs that are already complete stay with their block instead of joining the edges.
-    lane = F.when(~F.col("on_edge"), F.col("block"))
-    across_blocks = Window.partitionBy(key, lane).orderBy("current")
-    return paired.select(
-        key, F.coalesce(previous, F.lag(current).over(across_blocks)).alias("previous"), current
-    ).where(keep(previous, current))
+    previous, current, on_edge = F.col("previous"), F.struct(*order), F.col("on_edge")
+    wanted = keep(previous, current)
+    unpaired = F.when(F.lit(False), current).alias("previous")
+    rows = rows.select(key, *order, unpaired, F.lit(True).alias("on_edge"))
+    for block in [*blocks, F.lit(0)]:
+        # Pairs that are already complete stay with their shortest block, apart from the edges.
+        lane = F.when(on_edge, block).otherwise(blocks[0])
+        together = Window.partitionBy(key, on_edge, lane).orderBy(*order)
+        around = {"before": F.lag(current).over(together), "after": F.lead(F.lit(0)).over(together)}
+        rows = (
+            rows.withColumns(around)
+            .withColumn("previous", F.coalesce(previous, "before"))
+            .withColumn("on_edge", on_edge & (F.isnull("before") | F.isnull("after")))
+            .where(on_edge | wanted)
+        )
+    return rows.where(wanted).select(key, previous, current.alias("current"))

@@ -1,6 +1,6 @@
 """What subscribers do and how long they stay, from valid events. A subscriber is an msisdn."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import measures
@@ -49,13 +49,11 @@ def rolling_actives(events: DataFrame) -> DataFrame:
     An active day keeps its subscriber in the weekly count until the next active day, or for seven
     days. These stretches never overlap, so the weekly count needs no second distinct.
     """
-    active_days = F.sort_array(F.collect_set(utc_date("event_time")))
     next_day = F.get("days", F.col("position") + 1)
     counted_until = F.least(F.date_add("day", 6), F.date_sub(next_day, 1))
     active = F.col("stat_date") == F.col("day")
     return (
-        events.groupBy("msisdn")
-        .agg(active_days.alias("days"))
+        _active_periods(events, utc_date("event_time"), "days")
         .select("days", F.posexplode("days").alias("position", "day"))
         .select("position", "day", F.explode(F.sequence("day", counted_until)).alias("stat_date"))
         .groupBy("stat_date")
@@ -73,8 +71,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     cohort = Window.partitionBy("cohort_week")
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
-        events.groupBy("msisdn")
-        .agg(F.collect_set(week_start(utc_date("event_time"))).alias("weeks"))
+        _active_periods(events, week_start(utc_date("event_time")), "weeks")
         .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
         .groupBy("cohort_week", weeks_later.alias("week_offset"))
         .agg(F.count("*").alias("active_subscribers"))
@@ -83,3 +80,16 @@ def weekly_retention(events: DataFrame) -> DataFrame:
         .select("cohort_week", "week_offset", "cohort_size", "active_subscribers")
         .withColumn("retention", F.col("active_subscribers") / F.col("cohort_size"))
     )
+
+
+def _active_periods(events: DataFrame, period: Column, name: str) -> DataFrame:
+    """Each subscriber's periods with an event, as a sorted array that the calendar bounds.
+
+    Events are thinned out first, because filling arrays costs several times as much per row.
+    """
+    return (
+        events.select("msisdn", period.alias(name))
+        .distinct()
+        .groupBy("msisdn")
+        .agg(F.sort_array(F.collect_list(name)).alias(name))
+    )

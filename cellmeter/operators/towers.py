@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, utc_date
+from cellmeter.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, shift, utc_date
 from cellmeter.functions.measures import is_type
+from cellmeter.sources.scratch import materialize
 from cellmeter.vocabulary import CALL
 
 # A whole fraction of an hour, so that no block spans two hours.
@@ -18,7 +19,9 @@ def busiest(events: DataFrame, count: int = 10) -> DataFrame:
     return (
         events.where(F.col("cell_tower_id").isNotNull())
         .groupBy(utc_date("event_time").alias("stat_date"), "region", "cell_tower_id")
-        .agg(F.count("*").alias("event_count"), F.count_distinct("msisdn").alias("subscriber_count"))
+        .agg(
+            F.count("*").alias("event_count"), F.count_distinct("msisdn").alias("subscriber_count")
+        )
         .select(
             "stat_date",
             "region",
@@ -67,3 +70,38 @@ def call_load(events: DataFrame) -> DataFrame:
             F.max("peak").alias("peak_concurrent"),
         )
     )
+
+
+def outages(events: DataFrame, least_missed: int = 10) -> DataFrame:
+    """Runs of silent hours in which a tower should have had ``least_missed`` events or more.
+
+    ``missed_events`` is the tower's usual share of what the network carried meanwhile. Quiet
+    nights and gaps in the whole feed therefore raise no alarm, but a tower whose few users are
+    away can. Only hourly counts are sorted.
+    """
+    hours = materialize(
+        events.where(F.col("cell_tower_id").isNotNull())
+        .groupBy("cell_tower_id", floor_time("event_time", HOUR).alias("hour_start"))
+        .count()
+    )
+    running_total = F.sum("in_hour").over(Window.orderBy("hour_start"))
+    network = (
+        hours.groupBy("hour_start")
+        .agg(F.sum("count").alias("in_hour"))
+        .withColumn("until_end", running_total)
+        .withColumn("in_all", F.sum("in_hour").over(Window.partitionBy()))
+    )
+    tower = Window.partitionBy("cell_tower_id")
+    in_order = tower.orderBy("hour_start")
+    meanwhile = F.col("until_end") - F.col("in_hour") - F.lag("until_end").over(in_order)
+    missed = meanwhile.cast("double") * F.sum("count").over(tower) / F.col("in_all")
+    return (
+        hours.join(network, "hour_start")
+        .select(
+            "cell_tower_id",
+            shift(F.lag("hour_start").over(in_order), HOUR).alias("silent_from"),
+            F.col("hour_start").alias("silent_until"),
+            missed.alias("missed_events"),
+        )
+        .where(F.col("missed_events") >= least_missed)
+    )

@@ -138,3 +138,18 @@ SELECT region, count(*) AS event_count, first(region) OVER (
     PARTITION BY nfc_normalize(lower(trim(region, ' '))) ORDER BY count(*) DESC, region)
     AS usual_spelling
 FROM usage_events WHERE trim(region, ' ') <> '' GROUP BY 1"""
+
+
+def number_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber numbers with a prefix or stray spaces, which split one subscriber into several."""
+    return profiling.number_spellings(read(spark, data_dir, tables.EVENTS))
+
+
+NUMBER_SPELLINGS_SQL = """
+WITH numbers AS (
+    SELECT msisdn, count(*) AS event_count,
+        regexp_replace(trim(msisdn, ' '), '^([+]|00)', '') AS plain_number
+    FROM usage_events GROUP BY 1)
+SELECT spelt.*, coalesce(plain.event_count, 0) AS plain_events
+FROM numbers spelt LEFT JOIN numbers plain ON plain.msisdn = spelt.plain_number
+WHERE spelt.plain_number NOT IN (spelt.msisdn, '')"""

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.operators import feed
-from cellmeter.plans.inputs import WITH_MESSAGES, read, read_messages, read_valid_messages
+from cellmeter.plans.inputs import (
+    EVENT_COLUMNS,
+    WITH_MESSAGES,
+    read,
+    read_messages,
+    read_valid_messages,
+)
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +54,22 @@ SELECT member.key AS field_name,
 FROM documents, LATERAL json_each(doc) AS member GROUP BY 1, 2"""
 
 
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much resent events inflate the metrics, and how long deduplication must remember."""
+    return feed.resends(read_valid_messages(spark, data_dir))
+
+
+RESEND_AUDIT_SQL = f"""{WITH_MESSAGES},
+arrivals AS (
+    SELECT broker_time, min(broker_time) OVER w AS first_arrival, row_number() OVER w AS attempt
+    FROM valid WINDOW w AS (PARTITION BY {EVENT_COLUMNS} ORDER BY broker_time))
+SELECT date_trunc('hour', first_arrival) AS hour_start,
+    count(*) FILTER (attempt = 1) AS event_count, count(*) FILTER (attempt = 2) AS resent_events,
+    count(*) FILTER (attempt > 1) AS extra_messages,
+    max(epoch(broker_time - first_arrival)) AS longest_resend_seconds
+FROM arrivals GROUP BY 1"""
+
+
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events watermarks of 1, 5, 15 and 60 minutes could drop, for choosing the delay."""
     return feed.watermark_loss(read_valid_messages(spark, data_dir))

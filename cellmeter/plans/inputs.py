@@ -1,5 +1,7 @@
 """The inputs that the queries share, as DataFrames and as SQL."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
@@ -8,7 +10,7 @@ from cellmeter.operators.messages import decode
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.parquet_store import ParquetStore
 from cellmeter.sources.scratch import scratch_folder
-from cellmeter.tables import Table
+from cellmeter.tables import Spread, Table
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -21,10 +23,15 @@ def read_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.valid(read(spark, data_dir, tables.EVENTS))
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded messages, for a query that is going to parse their payloads."""
+def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A whole table, laid out for a query that is going to parse the JSON in it."""
     dataset = Dataset(spark, data_dir)
-    return dataset.spread(tables.MESSAGES, dataset.read(tables.MESSAGES))
+    return dataset.spread(table, dataset.read(table))
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded messages, ready to be decoded."""
+    return read_for_parsing(spark, data_dir, tables.MESSAGES)
 
 
 def read_valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +47,9 @@ def empty_store(spark: SparkSession) -> ParquetStore:
 def working_copy(spark: SparkSession, data_dir: str, table: Table) -> ParquetStore:
     """A new store that holds a copy of one table, for a job to change."""
     store = empty_store(spark)
-    store.overwrite(table, read(spark, data_dir, table))
+    # Exports are roughly in time order, so a large one is copied without a shuffle.
+    layout = replace(table, spread=Spread.AS_READ) if table.spread == Spread.BALANCED else table
+    store.overwrite(layout, read(spark, data_dir, table))
     return store
 
 

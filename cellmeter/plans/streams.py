@@ -282,4 +282,5 @@ recharges AS (SELECT * FROM valid WHERE event_type = 'balance_recharge'),
 sessions AS (SELECT msisdn, event_time FROM valid WHERE event_type = 'data_session')
 SELECT partition_id, message_offset, r.msisdn, r.event_time AS recharge_time, amount,
     if(s.event_time <= r.event_time + INTERVAL 30 MINUTE, s.event_time, NULL) AS first_data_time
-FROM recharges r ASOF LEFT JOIN sessions s ON s.msisdn = r.msisdn AND r.event_time <= s.event_time"""
+FROM recharges r
+ASOF LEFT JOIN sessions s ON s.msisdn = r.msisdn AND r.event_time <= s.event_time"""

@@ -44,6 +44,26 @@ SELECT cell_tower_id, date_trunc('hour', event_time) AS hour_start, count(*) AS
 FROM levels WHERE step = 1 GROUP BY 1, 2"""
 
 
+def tower_outages(spark: SparkSession, data_dir: str, least_missed: int = 10) -> DataFrame:
+    """Hours in which a tower was silent although the rest of the network was busy."""
+    return towers.outages(read_valid_events(spark, data_dir), least_missed)
+
+
+TOWER_OUTAGES_SQL = f"""{WITH_EVENTS},
+served AS (
+    SELECT cell_tower_id, date_trunc('hour', event_time) AS hour_start FROM valid
+    WHERE cell_tower_id IS NOT NULL),
+silences AS (
+    SELECT cell_tower_id, count(*) OVER w AS tower_events, hour_start AS silent_until,
+        lag(hour_start) OVER (w ORDER BY hour_start) + INTERVAL 1 HOUR AS silent_from
+    FROM served WINDOW w AS (PARTITION BY cell_tower_id))
+SELECT cell_tower_id, silent_from, silent_until,
+    sum(carried) * tower_events / (SELECT count(*) FROM served) AS missed_events
+FROM silences JOIN (SELECT hour_start, count(*) AS carried FROM served GROUP BY 1)
+    ON hour_start >= silent_from AND hour_start < silent_until
+GROUP BY 1, 2, 3, tower_events HAVING missed_events >= 10"""
+
+
 def tower_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mobility matrix: how often subscribers move from each tower to each other."""
     return mobility.transitions(read_valid_events(spark, data_dir))

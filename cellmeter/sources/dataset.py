@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import last_instant, literal, midnight
 from cellmeter.sources.files import Files
+from cellmeter.sources.parquet_store import ParquetStore
 from cellmeter.sources.store import Days, Source, day_ranges
 from cellmeter.tables import Table
 
-# By default Spark cuts a scan into splits no smaller than this.
-_SMALLEST_SPLIT = 4 << 20
-
 # This much compressed JSON takes long enough to parse to be worth a task.
 _WORTH_A_TASK = 256 << 10
 
 
 class Dataset(Source):
-    """Tables kept as ``<folder>/<name>.parquet``, each one Parquet file or a folder of them."""
+    """Tables kept as ``<folder>/<name>.parquet``, each one Parquet file or a folder of them.
+
+    The folder may also be a ``ParquetStore``, whose tables can be read here but not streamed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
+        self._files = Files(spark, folder)
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        if self._in_store(table):
+            return ParquetStore(self.spark, self.folder).read(table, days)
         rows = self.spark.read.schema(table.schema).parquet(self._path(table))
         if days is None:
             return rows
@@ -50,10 +54,13 @@ class Dataset(Source):
 
         A table too small to give every core a split is dealt out; any other stays as it is read.
         """
-        size = Files(self.spark, self.folder).size(self._path(table))
+        size = self._files.size(self._path(table))
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-        splits = size // _SMALLEST_SPLIT + 1
-        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+        too_few_splits = tasks > 1 and 2 * self.read(table).rdd.getNumPartitions() <= tasks
+        return rows.repartition(tasks) if too_few_splits else rows
+
+    def _in_store(self, table: Table) -> bool:
+        return self._files.exists(f"{self.folder}/{table.name}")
 
     def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+        return f"{self.folder}/{table.name}" + ("" if self._in_store(table) else ".parquet")

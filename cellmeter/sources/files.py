@@ -12,7 +12,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:

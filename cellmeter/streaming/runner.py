@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,6 +32,9 @@ LARGE_STATE = {
 
 _POLL_SECONDS = 0.1
 
+# Queries started from several threads must not see each other's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -84,7 +88,7 @@ class StreamRun:
 
         timer = interval(every if self.every is None else self.every)
         trigger = {"availableNow": True} if self.drain else {"processingTime": timer}
-        with _configured(rows.sparkSession, settings or {}):
+        with _STARTING, _configured(rows.sparkSession, settings or {}):
             return (
                 rows.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", f"{self.checkpoint}/{name}")

@@ -112,6 +112,11 @@ CORE_TABLES = (MESSAGES, EVENTS, METRICS, ANOMALIES, DAILY_STATS)
 # The metrics table again, with the column that compaction adds. Appended rows read it as null.
 COMPACTED_METRICS = replace(METRICS, schema=record(METRICS.schema, delta_rows=LongType()))
 
+# The events table again, as the archiving stream writes it: with each event's place in the topic.
+ARCHIVE = _event_table(
+    EVENTS.name, record(MESSAGE_ID, EVENT, event_date=DateType()), Spread.AS_READ
+)
+
 # Outputs of the batch jobs.
 VALID_EVENTS = _event_table("valid_events", EVENT, Spread.AS_READ)
 UNIQUE_EVENTS = _event_table("unique_events", record(EVENT, copies=LongType()))
@@ -131,9 +136,6 @@ REFRESH_MARKS = Table(
 )
 
 # Outputs of the streaming jobs.
-ARCHIVE = _event_table(
-    "event_archive", record(MESSAGE_ID, EVENT, event_date=DateType()), Spread.AS_READ
-)
 PARTITION_PROGRESS = Table(
     "partition_progress",
     record(

@@ -11,7 +11,7 @@ from itertools import count
 from math import inf, nan
 from random import Random
 
-from tests.builders import metric, payload, stat
+from tests.builders import event, metric, payload, stat
 
 _NUMBERS = ["9990000000000"] * 14 + [f"99900000001{n:02}" for n in range(24)] + [" ", "", None]
 _TYPES = ["data_session", "call", "sms", "balance_recharge"] * 6 + ["CALL", " sms ", "roam", None]
@@ -29,7 +29,7 @@ def all_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every core table by name."""
     random = Random(seed)
     return {
-        "usage_events": _events(random, 2400, _ARCHIVE_NIGHTS),
+        "usage_events": _events(random, 2400, _ARCHIVE_NIGHTS) + _around_an_outage(),
         "topic_messages": _messages(random, _events(random, 1200, _TOPIC_NIGHTS)),
         "real_time_metrics": _metrics(random),
         "anomalies": _anomalies(random),
@@ -65,6 +65,13 @@ def _events(random: Random, size: int, nights: list[datetime]) -> list[dict]:
     return events
 
 
+def _around_an_outage() -> list[dict]:
+    """Oddly spelt numbers at a tower that is silent for weeks in between."""
+    spellings = ["+9990000000100", "009990000000100", " 9990000000101", "+999", "+", "+00999"]
+    times = [datetime(2025, 11, 4, 0, 59, 59), datetime(2025, 11, 24)]
+    return [event(msisdn=n, cell_tower_id=9999, event_time=t) for n in spellings for t in times] * 3
+
+
 def _messages(random: Random, events: list[dict]) -> list[dict]:
     def spelt(fields: dict) -> bytes | None:
         oddities = [{"amount": "12"}, {"cell_tower_id": 1.5}, {"msisdn": 42}, {"extra": {"a": [1]}}]
@@ -87,7 +94,7 @@ def _messages(random: Random, events: list[dict]) -> list[dict]:
 
 
 def _metrics(random: Random) -> list[dict]:
-    usage_keys = ["call", "call_", "call_incoming", "sms_outgoing", "callback", "data_session", None]
+    keys = ["call", "call_", "call_incoming", "sms_outgoing", "callback", "data_session", None]
     nights = [datetime(1970, 1, 1)] + [datetime(2025, 11, day) for day in range(3, 29) if day != 12]
     rows = []
     for _ in range(3000):
@@ -96,7 +103,7 @@ def _metrics(random: Random) -> list[dict]:
         written = start + timedelta(hours=random.choice([1] * 200 + [300]))
         row = metric(random.choice(_REGIONS), value, start, created_at=written)
         if random.random() < 0.3:
-            row |= {"metric_type": "event_type_agg", "metric_key": random.choice(usage_keys)}
+            row |= {"metric_type": "event_type_agg", "metric_key": random.choice(keys)}
             row["window_end"] = start + timedelta(minutes=5)
         rows.append(row)
     batch = [row for row in rows if row["created_at"] == rows[0]["created_at"]]

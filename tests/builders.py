@@ -53,7 +53,9 @@ def payload(fields: dict, **changes: object) -> bytes:
     return json.dumps(document | changes).encode()
 
 
-def messages(*contents: dict | bytes | None, first_offset: int = 0, **changes: object) -> list[dict]:
+def messages(
+    *contents: dict | bytes | None, first_offset: int = 0, **changes: object
+) -> list[dict]:
     """Consecutive messages of one partition that carry the given events or raw bytes."""
     return [
         {
@@ -80,7 +82,9 @@ def metric(key: str | None, value: float | None, start: datetime, **changes: obj
     } | changes
 
 
-def stat(day: date, key: str | None, value: float | None, kind: str = "region_total_events") -> dict:
+def stat(
+    day: date, key: str | None, value: float | None, kind: str = "region_total_events"
+) -> dict:
     """A stored daily statistic."""
     return {"stat_date": day, "metric_type": kind, "metric_key": key, "metric_value": value}
 
@@ -90,5 +94,5 @@ def export(folder: Path, **contents: list[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for table in tables.CORE_TABLES:
         rows = pa.Table.from_pylist(contents.get(table.name, []), to_arrow_schema(table.schema))
-        pq.write_table(rows, folder / f"{table.name}.parquet")
+        pq.write_table(rows, folder / f"{table.name}.parquet", row_group_size=2000)
     return str(folder)

@@ -23,7 +23,11 @@ def run(spark, store, tmp_path, monkeypatch):
         "TOPIC": ["--topic-folder", str(tmp_path / "topic")],
         "DRAIN": ["--checkpoint", str(tmp_path / "checkpoint"), "--drain"],
     }
-    return lambda line: cli.main([each for word in line.split() for each in options.get(word, [word])])
+
+    def command(line: str) -> None:
+        cli.main([each for word in line.split() for each in options.get(word, [word])])
+
+    return command
 
 
 def test_from_published_events_to_the_daily_report(run, store, capsys):
@@ -68,11 +72,34 @@ def test_jobs_on_the_archive(run, store, command, table, row_count):
     assert store.read(table).count() == row_count
 
 
+def test_rebuilds_and_queries_work_on_what_the_stream_archived(spark, run, store, tmp_path):
+    run("publish DATA TOPIC")
+    run("stream TOPIC STORE DRAIN --starting earliest --job archive")
+    run("rebuild STORE")
+    for _ in range(2):
+        run("seed-totals STORE")
+    assert_rows(store.read(tables.METRIC_TOTALS), worked_example.METRICS)
+    run(f"query latest_metrics count=3 --data {store.root} --output {tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+
+
+@pytest.mark.parametrize("report", cli.REPORTS)
+def test_every_report_can_be_shown_before_anything_is_stored(run, report, capsys):
+    run(f"show {report} STORE")
+    assert capsys.readouterr().out.startswith("+---")
+
+
 def test_a_query_can_be_written_to_a_folder(spark, run, tmp_path):
     run(f"query window_metrics DATA --output {tmp_path}/result")
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), worked_example.METRICS)
 
 
+@pytest.mark.parametrize("parameter", ["day=tomorrow", "colour=blue"])
+def test_a_bad_query_parameter_is_refused(run, parameter):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"query daily_rollup_job {parameter} DATA")
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -86,7 +113,8 @@ def test_a_query_can_be_written_to_a_folder(spark, run, tmp_path):
 )
 def test_a_bad_date_ends_the_process_before_anything_is_written(tmp_path, arguments):
     command = [sys.executable, "-m", "cellmeter", *arguments.split(), "--store", str(tmp_path)]
-    ended = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, timeout=60)
+    project = Path(cli.__file__).parents[1]
+    ended = subprocess.run(command, cwd=project, capture_output=True, timeout=60)
     assert ended.returncode == 2
     assert b"error:" in ended.stderr
     assert not list(tmp_path.iterdir())

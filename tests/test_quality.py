@@ -45,7 +45,8 @@ def test_each_rule_and_every_row_in_exactly_one_output(frame):
 def test_rules_can_be_widened_and_extended(frame):
     rules = event_rules(("call", "roaming")) | Rules(missing_region=required("region"))
     checked = frame(tables.EVENTS, [event(event_type="roaming"), event(region=None)])
-    assert rows(quality.check(checked, rules).select("failed_rules")) == [("",), ("missing_region",)]
+    faults = quality.check(checked, rules).select("failed_rules")
+    assert rows(faults) == [("",), ("missing_region",)]
 
 
 def test_a_wrongly_typed_value_is_caught_in_a_field_that_the_query_never_reads(frame):

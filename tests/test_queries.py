@@ -26,11 +26,13 @@ STATED_IN_SQL = {
     events.event_field_profile: events.EVENT_FIELD_PROFILE_SQL,
     events.tower_fault_rates: events.TOWER_FAULT_RATES_SQL,
     events.region_spellings: events.REGION_SPELLINGS_SQL,
+    events.number_spellings: events.NUMBER_SPELLINGS_SQL,
     quarantine.anomaly_rule_breakdown: quarantine.ANOMALY_RULE_BREAKDOWN_SQL,
     quarantine.anomaly_replay: quarantine.ANOMALY_REPLAY_SQL,
     feed.offset_gap_audit: feed.OFFSET_GAP_AUDIT_SQL,
     feed.topic_partition_load: feed.TOPIC_PARTITION_LOAD_SQL,
     feed.payload_schema_drift: feed.PAYLOAD_SCHEMA_DRIFT_SQL,
+    feed.resend_audit: feed.RESEND_AUDIT_SQL,
     feed.watermark_loss_audit: feed.WATERMARK_LOSS_AUDIT_SQL,
     metrics.usage_by_type: metrics.USAGE_BY_TYPE_SQL,
     metrics.events_by_region: metrics.EVENTS_BY_REGION_SQL,
@@ -52,6 +54,7 @@ STATED_IN_SQL = {
     daily.daily_report: daily.DAILY_REPORT_SQL,
     daily.daily_stats_repair: daily.DAILY_STATS_REPAIR_SQL,
     daily.daily_stats_audit: daily.DAILY_STATS_AUDIT_SQL,
+    daily.daily_settlement: daily.DAILY_SETTLEMENT_SQL,
     daily.monthly_region_stats: daily.MONTHLY_REGION_STATS_SQL,
     regions.daily_region_usage: regions.DAILY_REGION_USAGE_SQL,
     regions.usage_cube: regions.USAGE_CUBE_SQL,
@@ -68,6 +71,7 @@ STATED_IN_SQL = {
     subscribers.approx_heavy_subscribers: subscribers.HEAVY_SUBSCRIBERS_SQL,
     towers.top_towers_per_region: towers.TOP_TOWERS_PER_REGION_SQL,
     towers.tower_call_load: towers.TOWER_CALL_LOAD_SQL,
+    towers.tower_outages: towers.TOWER_OUTAGES_SQL,
     towers.tower_transitions: towers.TOWER_TRANSITIONS_SQL,
     towers.tower_clusters: towers.TOWER_CLUSTERS_SQL,
     streams.stream_metrics_job: streams.STREAM_METRICS_SQL,

@@ -134,10 +134,10 @@ def test_publishing_goes_on_from_the_end_of_each_partition(rig, frame):
 
 def test_running_totals_drop_events_behind_the_watermark(rig):
     rig.deliver(windows.start_running_metrics, *BATCHES)
-    without_late_call = [usage(at("10:00"), "call_incoming", 1.0), region(at("10:00"), "North", 3.0)]
+    timely_only = [usage(at("10:00"), "call_incoming", 1.0), region(at("10:00"), "North", 3.0)]
     assert_rows(
         current_rows(rig.store, tables.RUNNING_METRICS),
-        worked_example.UNTOUCHED_BY_THE_LATE_CALL + without_late_call,
+        worked_example.UNTOUCHED_BY_THE_LATE_CALL + timely_only,
     )
     assert rig.store.read(tables.METRICS).isEmpty()
 
