@@ -18,6 +18,7 @@ from cellmeter.plans.catalog import QUERIES, Query
 from cellmeter.session import build_session
 from cellmeter.sources.database import Database
 from cellmeter.sources.dataset import Dataset
+from cellmeter.sources.files import Files
 from cellmeter.sources.jdbc_store import JdbcStore
 from cellmeter.sources.parquet_store import ParquetStore
 from cellmeter.sources.store import Source, Store
@@ -59,10 +60,11 @@ REPORTS: dict[str, Callable[[Source], DataFrame]] = {
     "progress": lambda store: feed.combine_progress(store.read(tables.PARTITION_PROGRESS)),
     "closed-windows": lambda store: store.read(tables.CLOSED_WINDOWS),
     "metric-totals": lambda store: store.read(tables.METRIC_TOTALS),
-    "recharge-followups": lambda store: store.read(tables.RECHARGE_FOLLOWUPS),
+    "recharge-followups": subscribers.current_followups,
 }
 
 IMPORTABLE = {table.name: table for table in tables.CORE_TABLES}
+REPACKABLE = {table.name: table for table in tables.APPENDED_TABLES}
 
 _FIRST_START = "where to begin if there is no checkpoint yet; default: %(default)s"
 
@@ -125,6 +127,11 @@ def _coarsen(spark: SparkSession, args: Namespace) -> None:
     metric_jobs.coarsen_before(_store(spark, args), args.cutoff)
 
 
+def _repack(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small files that a stream has appended to a Parquet table."""
+    ParquetStore(spark, args.store).repack(REPACKABLE[args.table], args.days)
+
+
 def _replay_anomalies(spark: SparkSession, args: Namespace) -> None:
     """Move quarantined events whose type was only miswritten into the metrics."""
     metric_jobs.replay_anomalies(_store(spark, args), args.days)
@@ -182,7 +189,12 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
-    return Dataset(spark, args.data) if args.data else _store(spark, args)
+    if args.data:
+        return Dataset(spark, args.data)
+    # A mistyped folder would otherwise read as empty tables, and the job would seem to succeed.
+    if args.store and not Files(spark, args.store).exists(args.store):
+        raise SystemExit(f"there is no store at {args.store}")
+    return _store(spark, args)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
@@ -310,6 +322,9 @@ def build_parser() -> ArgumentParser:
     add(_rebuild, *reading, _days_arguments)
     add(_compact, _store_arguments, _days_arguments)
     add(_coarsen, _store_arguments).add_argument("cutoff", type=_day, help="YYYY-MM-DD")
+    repack = add(_repack, _days_arguments)
+    repack.add_argument("table", choices=REPACKABLE)
+    repack.add_argument("--store", metavar="FOLDER", required=True)
     add(_replay_anomalies, _store_arguments, _days_arguments)
 
     add(_validate, *reading)

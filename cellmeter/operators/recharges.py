@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import measures
 from cellmeter.functions.clock import MINUTE, floor_time, shift, slot
+from cellmeter.sources.scratch import materialize
 from cellmeter.vocabulary import RECHARGE
 
 FOLLOW_UP = timedelta(minutes=30)
@@ -71,13 +72,13 @@ def near(sessions: DataFrame, recharges: DataFrame, within: timedelta = FOLLOW_U
     )
 
 
-def follow_up(
+def first_sessions(
     recharges: DataFrame, sessions: DataFrame, within: timedelta = FOLLOW_UP
 ) -> DataFrame:
-    """Lower each recharge's ``first_data_time`` to the first of ``sessions`` that follows it.
+    """The ``first_data_time`` of each msisdn and recharge_time that one of ``sessions`` follows.
 
-    ``recharges`` has msisdn, recharge_time and the first_data_time known so far; ``sessions`` has
-    msisdn and event_time. A session follows from the recharge to ``within`` later, both included.
+    ``sessions`` has msisdn and event_time. A session follows from the recharge to ``within``
+    later, both included.
 
     Recharges and sessions are never paired. They are laid on one time line per subscriber and
     period of length ``within``, which ends with the first session of the next period.
@@ -93,7 +94,7 @@ def follow_up(
         recharges.select("msisdn", *mark(slot(recharged, within), recharged, F.lit(None)))
     )
     backwards = Window.partitionBy("msisdn", "period").orderBy(F.desc("recharge_time"))
-    matches = (
+    return (
         marks.groupBy("msisdn", "period", "recharge_time")
         .agg(
             F.min("session_time").alias("session_time"),
@@ -101,10 +102,15 @@ def follow_up(
         )
         .withColumn("session_time", F.min("session_time").over(backwards))
         .where(F.col("is_recharge") & (F.col("session_time") <= shift(recharged, within)))
-        .select("msisdn", "recharge_time", "session_time")
+        .select("msisdn", "recharge_time", F.col("session_time").alias("first_data_time"))
     )
-    return (
-        recharges.join(matches, ["msisdn", "recharge_time"], "left")
-        .withColumn("first_data_time", F.least("first_data_time", "session_time"))
-        .select(*recharges.columns)
+
+
+def with_earliest_match(recharges: DataFrame, matches: DataFrame) -> DataFrame:
+    """Give every recharge the earliest of the ``first_sessions`` found for it, or null."""
+    key = ["msisdn", "recharge_time"]
+    # Spark splits the copies of a much resent recharge only if the other side is a plain scan.
+    earliest = materialize(matches.groupBy(*key).agg(F.min("first_data_time").alias("earliest")))
+    return recharges.join(earliest, key, "left").select(
+        *recharges.columns, F.col("earliest").alias("first_data_time")
     )

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import utc_date, week_start
 
+# One task merges the frequent-items summaries of all others, so their number needs a bound.
+_MOST_SUMMARIES = 10_000
+
 
 def daily_sketches(events: DataFrame, precision: int = 14) -> DataFrame:
     """A mergeable HyperLogLog sketch of the subscribers of each day and region.
@@ -45,7 +48,7 @@ def heavy_subscribers(events: DataFrame, share: float = 0.001) -> DataFrame:
     candidates and misses none in any row order. A second pass counts just those, with everyone
     else in one group, so the counts come out exact and nothing large is shuffled.
     """
-    frequent = events.freqItems(["msisdn"], support=share / 2)
+    frequent = events.coalesce(_MOST_SUMMARIES).freqItems(["msisdn"], support=share / 2)
     candidates = F.broadcast(frequent.select(F.explode("msisdn_freqItems").alias("candidate")))
     return (
         events.join(candidates, F.col("msisdn") == F.col("candidate"), "left")

@@ -274,7 +274,7 @@ def stream_recharge_followup(
 ) -> DataFrame:
     """Each recharge with the first data session in the 30 minutes after it, if service resumed."""
     store = _filled_by(subscribers.start_recharge_followups, spark, data_dir, playback)
-    return store.read(tables.RECHARGE_FOLLOWUPS)
+    return subscribers.current_followups(store)
 
 
 RECHARGE_FOLLOWUP_SQL = f"""{WITH_MESSAGES},

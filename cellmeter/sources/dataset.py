@@ -40,8 +40,13 @@ class Dataset(Source):
         wanted = [F.col(table.dated_by).between(*map(literal, bounds)) for bounds in ranges]
         return rows.where(reduce(or_, wanted, F.lit(False)))
 
-    def stream(self, table: Table, batch_bytes: int = 64 << 30) -> DataFrame:
-        """The table as a stream, read where it lies in batches of about ``batch_bytes``."""
+    def stream(self, table: Table, batches: int = 16, least_bytes: int = 16 << 30) -> DataFrame:
+        """The table as a stream, read where it lies in batches of whole files.
+
+        A recording has no latency to keep, and some jobs look at their stored rows in every batch.
+        So batches grow with the table instead of getting more.
+        """
+        batch_bytes = max(least_bytes, self._files.size(self._path(table)) // batches)
         # The file source insists on a folder unless the path is a pattern, hence the braces.
         return (
             self.spark.readStream.schema(table.schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
@@ -111,6 +111,10 @@ class ParquetStore(Store):
     def has_applied(self, key: str) -> bool:
         return self._files.exists(self._receipt(key))
 
+    def repack(self, table: Table, days: Days | None = None) -> None:
+        """Write some days of a table, by default all, again with the same rows in few files."""
+        self.rewrite(replace(table, spread=Spread.BALANCED), lambda rows: rows, days)
+
     def _stage(self, change: Change, staging: str) -> _Step:
         table = change.table
         _writer(table, change.rows).parquet(f"{staging}/{table.name}")

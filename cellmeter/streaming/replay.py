@@ -33,7 +33,7 @@ class Playback:
     Attributes:
         deliveries: Hand the rows over in this many parts, in order of arrival, and restart the
             job from its checkpoint for each. This copies them. By default the job reads the
-            recording where it lies, in batches of a fixed size and in no particular order.
+            recording where it lies, in a few large batches and in no particular order.
         crash_after: Let the job die on this delivery (counted from 1) at the worst moment: its
             output is stored but its progress is not, so the restart gets the same batch again.
     """

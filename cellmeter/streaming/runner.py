@@ -16,10 +16,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = timedelta(seconds=30)
 
-# For state of one row per window and key. Every partition of it costs each batch a file in the
-# checkpoint, and events are summed before they reach it, so a few suffice at any traffic.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 # For state that grows with subscribers or events. It goes to RocksDB, off the heap. Each batch
 # uploads only what it changed, and rows are not looked up a second time just to count them.
 LARGE_STATE = {
@@ -98,6 +94,16 @@ class StreamRun:
             )
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state of one row per window and key.
+
+    Events are summed before they reach it, and each of its partitions costs every batch a file in
+    the checkpoint, so it gets a small fraction of the session's partitions.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    return {setting: str(max(4, int(spark.conf.get(setting)) // 32))}
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until every query has ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter import tables
-from cellmeter.functions.clock import DAY, shift, utc_date
+from cellmeter.functions.clock import shift, utc_date
 from cellmeter.functions.measures import is_type
 from cellmeter.operators import quality, recharges, sessions, subscribers
 from cellmeter.operators.messages import decode
@@ -54,7 +54,8 @@ def start_recharge_followups(
     """Match every recharge with the subscriber's first data session in the next 30 minutes.
 
     Either may arrive first and arbitrarily late, which rules out a watermarked stream join.
-    A recharge is stored at once, and revised when an earlier session than its match turns up.
+    A batch only appends: its recharges, its sessions, and the matches that either leads to.
+    Read the outcome with ``current_followups``.
     """
     events = (
         quality.valid(decode(messages))
@@ -64,25 +65,35 @@ def start_recharge_followups(
     return [run.start("recharge_followups", events, lambda batch: _match(batch, store), every)]
 
 
+def current_followups(source: Source) -> DataFrame:
+    """Every recharge seen so far with its first data session; null while there is none."""
+    matches = source.read(tables.RECHARGE_MATCHES)
+    return recharges.with_earliest_match(source.read(tables.RECHARGES), matches)
+
+
 def _match(batch: Batch, store: Store) -> None:
-    followups, starts = tables.RECHARGE_FOLLOWUPS, tables.DATA_SESSION_STARTS
     with cached(batch.rows) as events:
-        # A session just after midnight can answer a recharge of the day before.
-        reach = F.array("event_time", shift("event_time", -recharges.FOLLOW_UP))
-        days = distinct_days(events.select(F.explode(reach).alias("instant")), utc_date("instant"))
-        if not days:
-            return
-        new_sessions = starts.conform(events.where(is_type(DATA_SESSION)))
-        new_recharges = followups.conform(
-            events.where(is_type(RECHARGE)).withColumns(
-                {"recharge_time": F.col("event_time"), "first_data_time": F.lit(None)}
-            )
+        new_sessions = tables.DATA_SESSION_STARTS.conform(events.where(is_type(DATA_SESSION)))
+        new_recharges = tables.RECHARGES.conform(
+            events.where(is_type(RECHARGE)).withColumnRenamed("event_time", "recharge_time")
         )
-        old_recharges = store.read_for_update(followups, days)
+        days = _days_in_reach(events)
         # Stored recharges have met the stored sessions before, so only new ones need them.
-        next_days = [day + DAY for day in days if day < date.max]
-        old_sessions = recharges.near(store.read(starts, days + next_days), new_recharges)
-        matched = recharges.follow_up(
-            old_recharges.unionByName(new_recharges), old_sessions.unionByName(new_sessions)
+        old_sessions = recharges.near(store.read(tables.DATA_SESSION_STARTS, days), new_recharges)
+        matches = recharges.first_sessions(
+            store.read(tables.RECHARGES, days).unionByName(new_recharges),
+            old_sessions.unionByName(new_sessions),
+        )
+        store.commit(
+            Change(tables.RECHARGE_MATCHES, matches),
+            Change(tables.RECHARGES, new_recharges),
+            Change(tables.DATA_SESSION_STARTS, new_sessions),
+            key=batch.key,
         )
-        store.commit(Change(followups, matched, days), Change(starts, new_sessions), key=batch.key)
+
+
+def _days_in_reach(events: DataFrame) -> list[date]:
+    """The days that can hold a partner: sessions after a recharge, recharges before a session."""
+    ahead, back = (shift("event_time", sign * recharges.FOLLOW_UP) for sign in (1, -1))
+    reach = F.array("event_time", F.when(is_type(RECHARGE), ahead).otherwise(back))
+    return distinct_days(events.select(F.explode(reach).alias("instant")), utc_date("instant"))

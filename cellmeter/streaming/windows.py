@@ -13,7 +13,7 @@ from cellmeter.operators import feed, metrics, quality
 from cellmeter.operators.messages import decode
 from cellmeter.schemas import EVENT
 from cellmeter.sources.store import Source, Store
-from cellmeter.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun
+from cellmeter.streaming.runner import LARGE_STATE, StreamRun, small_state
 from cellmeter.streaming.sinks import appending, upserting
 from cellmeter.tables import Table
 
@@ -47,7 +47,7 @@ def start_closed_windows(
         .agg(F.count("*").alias("event_count"))
     )
     sink = appending(store, tables.CLOSED_WINDOWS)
-    return [run.start("closed_windows", _flat(counts), sink, settings=SMALL_STATE)]
+    return [run.start("closed_windows", _flat(counts), sink, settings=small_state(store.spark))]
 
 
 def start_region_load(
@@ -114,7 +114,8 @@ def _start_totals(
     totals: DataFrame, table: Table, store: Store, run: StreamRun
 ) -> list[StreamingQuery]:
     """Upsert the totals that each batch changes. A batch without messages would change none."""
-    settings = SMALL_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = small_state(store.spark)
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     sink = upserting(store, table)
     return [run.start(table.name, totals, sink, output_mode="update", settings=settings)]
 

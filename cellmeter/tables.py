@@ -70,6 +70,7 @@ class Table:
 _WINDOW = record(window_start=TimestampType(), window_end=TimestampType())
 _METRIC = record(metric_type=StringType(), metric_key=StringType(), metric_value=DoubleType())
 _REGION_COUNT = record(_WINDOW, region=StringType(), event_count=LongType())
+_RECHARGE = record(msisdn=StringType(), recharge_time=TimestampType())
 _REVISION = record(revision=LongType())
 
 
@@ -207,15 +208,27 @@ DAY_SESSIONS = Table(
 DATA_SESSION_STARTS = _event_table(
     "data_session_starts", record(msisdn=StringType(), event_time=TimestampType())
 )
-RECHARGE_FOLLOWUPS = Table(
-    "recharge_followups",
-    record(
-        MESSAGE_ID,
-        msisdn=StringType(),
-        recharge_time=TimestampType(),
-        amount=DoubleType(),
-        first_data_time=TimestampType(),
-    ),
+RECHARGES = Table(
+    "recharges",
+    record(MESSAGE_ID, _RECHARGE, amount=DoubleType()),
     "recharge_time",
     "recharge_date",
 )
+RECHARGE_MATCHES = Table(
+    "recharge_matches",
+    record(_RECHARGE, first_data_time=TimestampType()),
+    "recharge_time",
+    "recharge_date",
+)
+
+# The tables that get new files with every batch and that their own jobs never merge.
+APPENDED_TABLES = (
+    ARCHIVE,
+    ANOMALIES,
+    PARTITION_PROGRESS,
+    CLOSED_WINDOWS,
+    UNIQUE_REGION_COUNTS,
+    DATA_SESSION_STARTS,
+    RECHARGES,
+    RECHARGE_MATCHES,
+)

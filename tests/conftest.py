@@ -18,9 +18,9 @@ from tests.builders import export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone is far from UTC, so that any reliance on it shows."""
+    """A session that retries tasks, in a zone so far from UTC that any reliance on it shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.ui.enabled", "false")

@@ -9,7 +9,7 @@ import pytest
 from cellmeter import cli, tables
 from tests import worked_example
 from tests.builders import DAY, NEXT_DAY, event, export
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 
 
 @pytest.fixture
@@ -94,6 +94,22 @@ def test_a_query_can_be_written_to_a_folder(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), worked_example.METRICS)
 
 
+def test_repacking_keeps_every_row_and_column_in_one_file_per_day(run, store):
+    for _ in range(2):
+        run("publish DATA TOPIC")
+        run("stream TOPIC STORE DRAIN --starting earliest --job archive")
+    before = store.read(tables.ARCHIVE).toArrow()
+    run("repack usage_events STORE")
+    assert_same(store.read(tables.ARCHIVE), before)
+    assert len(store.read(tables.ARCHIVE).inputFiles()) == 2
+
+
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run, store):
+    with pytest.raises(SystemExit, match="no store"):
+        run("nightly STORE")
+    assert not Path(store.root).exists()
+
+
 @pytest.mark.parametrize("parameter", ["day=tomorrow", "colour=blue"])
 def test_a_bad_query_parameter_is_refused(run, parameter):
     with pytest.raises(SystemExit, match="2"):

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from cellmeter.sources.database import Database
 from cellmeter.sources.files import Files
 from cellmeter.sources.jdbc_store import JdbcStore
 from cellmeter.sources.store import Change, day_ranges
-from cellmeter.tables import ANOMALIES, DAILY_STATS, EVENTS, METRICS
+from cellmeter.tables import ANOMALIES, DAILY_STATS, EVENTS, METRICS, VALID_EVENTS
 from tests.builders import DAY, NEXT_DAY, at, event, metric, stat
 from tests.compare import assert_rows, assert_same, rows
 
@@ -97,6 +98,17 @@ def test_a_commit_whose_rows_fail_changes_no_table(any_store, frame):
     assert values(any_store, METRICS) == [1.0]
 
 
+def test_a_task_that_dies_halfway_leaves_no_trace(any_store, frame):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    sent = frame(EVENTS, [event(event_id=str(number)) for number in range(50)])
+    any_store.append(VALID_EVENTS, sent.mapInArrow(dying_once, sent.schema))
+    assert_same(any_store.read(VALID_EVENTS), sent)
+
+
 def test_parquet_tables_are_plain_date_partitions(spark, store, frame):
     store.append(DAILY_STATS, frame(DAILY_STATS, OLD))
     assert spark.read.parquet(f"{store.root}/daily_stats").count() == len(OLD)

@@ -189,7 +189,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(rig):
 def test_a_recharge_is_revised_when_an_earlier_session_turns_up(rig):
     def match_after(*contents):
         rig.deliver(subscribers.start_recharge_followups, contents)
-        [(found,)] = rows(rig.store.read(tables.RECHARGE_FOLLOWUPS).select("first_data_time"))
+        [(found,)] = rows(subscribers.current_followups(rig.store).select("first_data_time"))
         return found
 
     limit, sooner = at("00:20", NEXT_DAY), at("00:05", NEXT_DAY)
@@ -199,6 +199,13 @@ def test_a_recharge_is_revised_when_an_earlier_session_turns_up(rig):
     assert match_after(data_session(event_time=sooner)) == sooner
 
 
+def test_a_late_recharge_finds_a_stored_session_of_the_next_day(rig):
+    resumed = at("00:10", NEXT_DAY)
+    batches = [data_session(event_time=resumed)], [recharge(event_time=at("23:50"))]
+    rig.deliver(subscribers.start_recharge_followups, *batches)
+    assert rows(subscribers.current_followups(rig.store).select("first_data_time")) == [(resumed,)]
+
+
 def test_daily_statistics_follow_the_metrics_table_of_a_store(rig, frame):
     for value in (1.0, 2.0):
         rig.store.append(tables.METRICS, frame(tables.METRICS, [metric(None, value, at("10:00"))]))
