@@ -75,6 +75,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
+def in_calendar(day: Column) -> Column:
+    """True for dates in the years 1 to 9999, the only ones that Python can hold."""
+    return day.between(literal(date.min), literal(date.max))
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return F.pmod(slot(instant, HOUR), F.lit(24))

@@ -82,14 +82,16 @@ def json_type(sql_type: Column) -> Column:
 def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
     """Successive values of the column ``name``, from the column ``payload`` to a decoded event.
 
-    The last is a struct of the ten event fields and ``malformed``. One typed parse settles a flat
-    object with finite numbers, which is nearly every payload. The rest are parsed with their
-    numbers left open, which tells a wrongly typed value from broken JSON, and NaN from "NaN".
+    The last is a struct of the ten event fields and ``malformed``. One typed parse settles nearly
+    every payload. The rest are parsed again with their numbers left open, which tells a wrongly
+    typed value from broken JSON, and NaN from "NaN".
     """
     raw, text, fields = F.col(payload).cast("string"), utf8_text(payload), F.col(name)
-    ends_at_first_brace = F.octet_length(F.substring_index(raw, "}", 1)) + 1 == F.octet_length(raw)
-    typed = F.from_json(
-        F.when(ends_at_first_brace, text), record(PAYLOAD, corrupt=StringType()), _READ_OPTIONS
+    schema = record(PAYLOAD, corrupt=StringType())
+    # Nothing can follow an object whose only closing brace comes last, so it needs no envelope.
+    is_flat = F.octet_length(F.substring_index(raw, "}", 1)) + 1 == F.octet_length(raw)
+    typed = F.when(is_flat, F.from_json(text, schema, _READ_OPTIONS)).otherwise(
+        json_object(text, schema)
     )
     in_doubt = F.isnull(fields) | F.isnotnull(fields.corrupt) | _has_non_finite(fields.getField)
     salvaged = _once(json_object(text, _PAYLOAD_WITH_OPEN_NUMBERS), _salvage)

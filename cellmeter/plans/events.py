@@ -7,15 +7,8 @@ from cellmeter import tables
 from cellmeter.jobs import events as jobs
 from cellmeter.operators import profiling, quality
 from cellmeter.operators.messages import decode
-from cellmeter.plans.inputs import (
-    EVENT_COLUMNS,
-    WITH_EVENTS,
-    WITH_MESSAGES,
-    empty_store,
-    read,
-    read_messages,
-    read_valid_events,
-)
+from cellmeter.plans.inputs import empty_store, read, read_messages, read_valid_events
+from cellmeter.plans.shared_sql import EVENT_COLUMNS, WITH_EVENTS, WITH_MESSAGES
 from cellmeter.schemas import EVENT, MESSAGE_ID
 from cellmeter.sources.scratch import scratch_folder
 from cellmeter.sources.topics import FolderTopic

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.operators import feed
-from cellmeter.plans.inputs import (
-    EVENT_COLUMNS,
-    WITH_MESSAGES,
-    read,
-    read_messages,
-    read_valid_messages,
-)
+from cellmeter.plans.inputs import read, read_messages, read_valid_messages
+from cellmeter.plans.shared_sql import EVENT_COLUMNS, WITH_MESSAGES
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import tables
 from cellmeter.jobs import metrics as jobs
 from cellmeter.operators import metrics
-from cellmeter.plans.inputs import (
-    METRICS_OF_VALID,
-    WITH_EVENTS,
-    WITH_METRICS,
-    empty_store,
-    read,
-    read_valid_events,
-    working_copy,
-)
+from cellmeter.plans.inputs import empty_store, read, read_valid_events, working_copy
+from cellmeter.plans.shared_sql import METRICS_OF_VALID, WITH_EVENTS, WITH_METRICS
 
 RETENTION_CUTOFF = date(2025, 11, 24)
 

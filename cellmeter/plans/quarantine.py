@@ -5,13 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import tables
 from cellmeter.jobs.metrics import replay_anomalies
 from cellmeter.operators import quality
-from cellmeter.plans.inputs import (
-    METRICS_OF_VALID,
-    WITH_ANOMALIES,
-    read,
-    read_for_parsing,
-    working_copy,
-)
+from cellmeter.plans.inputs import read, read_for_parsing, working_copy
+from cellmeter.plans.shared_sql import METRICS_OF_VALID, WITH_ANOMALIES
 
 
 def sample_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import tables
 from cellmeter.models.forecast import forecast_week
 from cellmeter.operators import regions, usage
-from cellmeter.plans.inputs import (
+from cellmeter.plans.inputs import read, read_valid_events
+from cellmeter.plans.shared_sql import (
     CALL_SECONDS,
     CALLS,
     DATA_MB,
@@ -15,8 +16,6 @@ from cellmeter.plans.inputs import (
     TEXTS,
     WITH_EVENTS,
     WITH_METRICS,
-    read,
-    read_valid_events,
 )
 
 FORECAST_START = date(2025, 11, 24)

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import tables
 from cellmeter.jobs.daily import roll_up
 from cellmeter.operators import feed, metrics
-from cellmeter.plans.inputs import (
+from cellmeter.plans.inputs import empty_store, read
+from cellmeter.plans.shared_sql import (
     DATA_MB,
     EVENT_COLUMNS,
     METRICS_OF_VALID,
     RECHARGED,
     WITH_MESSAGES,
     WITH_METRICS,
-    empty_store,
-    read,
 )
 from cellmeter.plans.subscribers import NUMBERED_SESSIONS
 from cellmeter.schemas import MESSAGE_ID

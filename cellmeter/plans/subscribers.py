@@ -10,16 +10,8 @@ from cellmeter.models.churn import churn_scores
 from cellmeter.models.outliers import unusual_days
 from cellmeter.models.segments import assign_segments
 from cellmeter.operators import mobility, recharges, sessions, sketches, subscribers
-from cellmeter.plans.inputs import (
-    CALL_SECONDS,
-    CALLS,
-    DATA_MB,
-    RECHARGED,
-    TEXTS,
-    WITH_EVENTS,
-    empty_store,
-    read_valid_events,
-)
+from cellmeter.plans.inputs import empty_store, read_valid_events
+from cellmeter.plans.shared_sql import CALL_SECONDS, CALLS, DATA_MB, RECHARGED, TEXTS, WITH_EVENTS
 from cellmeter.sources.dataset import Dataset
 
 CHURN_CUTOFF = datetime(2025, 11, 24, tzinfo=UTC)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.operators import mobility, towers
-from cellmeter.plans.inputs import WITH_EVENTS, read_valid_events
+from cellmeter.plans.inputs import read_valid_events
+from cellmeter.plans.shared_sql import WITH_EVENTS
 
 
 def top_towers_per_region(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import DAY, literal
+from cellmeter.functions.clock import DAY, in_calendar
 from cellmeter.tables import Table
 
 Days = Collection[date]
@@ -87,8 +87,7 @@ class Store(Source):
 
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:
     """The different values of a date column in the years 1 to 9999, which bound their number."""
-    in_calendar = F.col("day").between(literal(date.min), literal(date.max))
-    found = rows.select(day.alias("day")).where(in_calendar).distinct().collect()
+    found = rows.where(in_calendar(day)).select(day.alias("day")).distinct().collect()
     return sorted(row.day for row in found)
 
 

@@ -21,6 +21,9 @@ from cellmeter.tables import MESSAGES, Table
 
 Job = Callable[[DataFrame, Store, StreamRun], Sequence[StreamingQuery]]
 
+# A row group is the least that one task can decode, and decoding is slow, so they are kept small.
+_ROW_GROUP = 8 << 20
+
 
 class PlannedCrash(Exception):
     """Ends a query on purpose between storing a batch and recording it as done."""
@@ -58,7 +61,8 @@ class Playback:
         stream = store.spark.readStream.schema(table.schema).parquet(inbox)
         parts = in_arrival_order(recording.read(table), self.deliveries, arrival)
         for number, part in enumerate(parts, start=1):
-            recording.spread(table, part).write.mode("append").parquet(inbox)
+            writer = recording.spread(table, part).write.option("parquet.block.size", _ROW_GROUP)
+            writer.mode("append").parquet(inbox)
             if number == self.crash_after:
                 _await_crashes(job(stream, store, replace(run, after_batch=_crash)))
             if number != self.crash_after or number == len(parts):

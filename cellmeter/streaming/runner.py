@@ -39,6 +39,7 @@ class Batch:
     rows: DataFrame
     number: int
     key: str
+    changes_state: bool = False
 
 
 Sink = Callable[[Batch], None]
@@ -67,16 +68,19 @@ class StreamRun:
         sink: Sink,
         every: timedelta = DEFAULT_INTERVAL,
         output_mode: str = "append",
-        settings: Mapping[str, str] | None = None,
+        state: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start one query of the job. ``name`` is its folder in the checkpoint."""
+        """Start one query of the job. ``name`` is its folder in the checkpoint.
+
+        A query that keeps state must give its ``state`` settings, such as ``LARGE_STATE``.
+        """
 
         def deliver(batch_rows: DataFrame, number: int) -> None:
             # The query id lives in the checkpoint, so a new checkpoint never reuses old keys.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("batches cannot be identified unless PYSPARK_PIN_THREAD is on")
-            batch = Batch(batch_rows, number, f"{name}-{query_id}-{number}")
+            batch = Batch(batch_rows, number, f"{name}-{query_id}-{number}", state is not None)
             sink(batch)
             log.info("stored batch %d of %s", number, name)
             if self.after_batch:
@@ -84,7 +88,7 @@ class StreamRun:
 
         timer = interval(every if self.every is None else self.every)
         trigger = {"availableNow": True} if self.drain else {"processingTime": timer}
-        with _STARTING, _configured(rows.sparkSession, settings or {}):
+        with _STARTING, _configured(rows.sparkSession, state or {}):
             return (
                 rows.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", f"{self.checkpoint}/{name}")

@@ -31,8 +31,7 @@ def merging(store: Store, table: Table, summarise: Transform, combine: Transform
     def write(batch: Batch) -> None:
         with cached(summarise(batch.rows)) as summary:
             days = distinct_days(summary, table.day())
-            if days:
-                store.rewrite(table, lambda old: combine(old.unionByName(summary)), days, batch.key)
+            store.rewrite(table, lambda old: combine(old.unionByName(summary)), days, batch.key)
 
     return write
 
@@ -71,11 +70,10 @@ def current_rows(source: Source, table: Table) -> DataFrame:
 
 
 def _append_once(store: Store, table: Table, rows: DataFrame, batch: Batch) -> None:
-    if store.has_applied(batch.key):
+    if batch.changes_state and store.has_applied(batch.key):
         # Spark saves the state of a batch only while computing its rows, and fails without it.
         batch.rows.write.format("noop").mode("append").save()
-    else:
-        store.append(table, rows, batch.key)
+    store.append(table, rows, batch.key)
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:

@@ -28,7 +28,7 @@ def start_subscriber_state(
     """Keep each subscriber's last place and totals. A batch writes only those it has changed."""
     state = subscribers.current_state(quality.valid(decode(messages)))
     sink = upserting(store, tables.SUBSCRIBER_STATE)
-    return [run.start("subscriber_state", state, sink, output_mode="update", settings=LARGE_STATE)]
+    return [run.start("subscriber_state", state, sink, output_mode="update", state=LARGE_STATE)]
 
 
 def start_sessions(messages: DataFrame, store: Store, run: StreamRun) -> list[StreamingQuery]:

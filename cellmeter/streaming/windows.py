@@ -47,7 +47,7 @@ def start_closed_windows(
         .agg(F.count("*").alias("event_count"))
     )
     sink = appending(store, tables.CLOSED_WINDOWS)
-    return [run.start("closed_windows", _flat(counts), sink, settings=small_state(store.spark))]
+    return [run.start("closed_windows", _flat(counts), sink, state=small_state(store.spark))]
 
 
 def start_region_load(
@@ -97,7 +97,7 @@ def start_unique_counts(
     )
     sink = appending(store, tables.UNIQUE_REGION_COUNTS, metrics.events_by_region)
     return [
-        run.start("unique_counts", first_arrivals, sink, output_mode="update", settings=LARGE_STATE)
+        run.start("unique_counts", first_arrivals, sink, output_mode="update", state=LARGE_STATE)
     ]
 
 
@@ -117,7 +117,7 @@ def _start_totals(
     settings = small_state(store.spark)
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     sink = upserting(store, table)
-    return [run.start(table.name, totals, sink, output_mode="update", settings=settings)]
+    return [run.start(table.name, totals, sink, output_mode="update", state=settings)]
 
 
 def _watermarked_events(messages: DataFrame, delay: timedelta) -> DataFrame:

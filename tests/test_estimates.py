@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cellmeter.plans import feed, regions, subscribers
-from cellmeter.plans.inputs import WITH_EVENTS, WITH_MESSAGES
+from cellmeter.plans.shared_sql import WITH_EVENTS, WITH_MESSAGES
 from tests.compare import duck, rows
 
 

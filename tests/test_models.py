@@ -14,6 +14,7 @@ from cellmeter.models.forecast import forecast_week
 from cellmeter.models.outliers import unusual_days
 from cellmeter.models.segments import assign_segments
 from cellmeter.plans import inputs, regions, subscribers
+from cellmeter.plans.shared_sql import WITH_EVENTS, WITH_METRICS
 from tests.builders import DAY, at, data_session, event
 from tests.compare import arrow, assert_rows, assert_same, duck, rows
 
@@ -57,7 +58,7 @@ def test_churn_scores_cover_everyone_and_ignore_the_future(spark, data_dir):
     cutoff = subscribers.CHURN_CUTOFF
     events = inputs.read_valid_events(spark, data_dir)
     found = arrow(churn_scores(events, cutoff))
-    outcomes = f"""{inputs.WITH_EVENTS}
+    outcomes = f"""{WITH_EVENTS}
     SELECT msisdn, bool_and(event_time::DATE - DATE '{cutoff.date()}' NOT BETWEEN 0 AND 6)
         AS went_silent
     FROM valid GROUP BY 1 HAVING min(event_time) < '{cutoff.date()}'"""
@@ -79,7 +80,7 @@ def test_the_forecast_against_the_mean_on_the_held_out_week(spark, request, fold
 def test_the_forecast_covers_every_hour_and_ignores_the_future(spark, data_dir):
     day, stored = regions.FORECAST_START, inputs.read(spark, data_dir, tables.METRICS)
     found = arrow(forecast_week(stored, day))
-    known = f"""{inputs.WITH_METRICS},
+    known = f"""{WITH_METRICS},
     hours AS (
         SELECT region, DATE '{day}' + to_hours(unnest(range(168))) AS hour_start,
             sum(metric_value) / 504 AS baseline
@@ -117,7 +118,7 @@ def test_planted_abuse_stands_out_from_ordinary_days(frame):
 
 def test_every_subscriber_day_gets_a_finite_score_and_few_are_flagged(spark, data_dir):
     scored = arrow(subscribers.unusual_subscriber_scores(spark, data_dir))
-    days = f"{inputs.WITH_EVENTS} SELECT DISTINCT msisdn, event_time::DATE AS stat_date FROM valid"
+    days = f"{WITH_EVENTS} SELECT DISTINCT msisdn, event_time::DATE AS stat_date FROM valid"
     assert_same(scored.select(["msisdn", "stat_date"]), duck(data_dir, days))
     assert np.isfinite(scored["anomaly_score"].to_numpy()).all()
     assert scored["is_unusual"].to_numpy().mean() < 0.05

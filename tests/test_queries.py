@@ -1,5 +1,8 @@
 """The ready-made queries against the plain SQL that states their results."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cellmeter.plans import (
@@ -106,23 +109,38 @@ INDIFFERENT_TO_BATCHES = [
 ]
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_typical_data(spark, sample_dir, query):
-    assert_same(query(spark, sample_dir), duck(sample_dir, STATED_IN_SQL[query]))
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple, Future]]:
+    """The selected tests' queries, run several at a time because each mostly waits for planning.
+
+    On the awkward data streaming jobs are restarted twice, once after a crash that repeats a batch.
+    """
+
+    def run(query, data_dir: str, restarts: bool):
+        playback = [Playback(deliveries=3, crash_after=2)] if restarts else []
+        return query(spark, data_dir, *playback).toArrow()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            query, folder = item.callspec.params["query"], item.callspec.params["folder"]
+            restarts = folder == "awkward_dir" and query in INDIFFERENT_TO_BATCHES
+            data_dir = request.getfixturevalue(folder)
+            started[query, folder] = pool.submit(run, query, data_dir, restarts)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_awkward_data(spark, awkward_dir, query):
-    """Streaming jobs are also restarted twice, once after a crash that repeats a batch."""
-    playback = [Playback(deliveries=3, crash_after=2)] if query in INDIFFERENT_TO_BATCHES else []
-    expected = duck(awkward_dir, STATED_IN_SQL[query])
-    assert len(expected) > 0
-    assert_same(query(spark, awkward_dir, *playback), expected)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_result_is_what_the_sql_states(results, request, folder, query):
+    expected = duck(request.getfixturevalue(folder), STATED_IN_SQL[query])
+    if folder == "awkward_dir":
+        assert len(expected) > 0
+    assert_same(results[query, folder].result(), expected)
 
 
-@pytest.mark.parametrize("query", QUERIES.values())
-def test_empty_tables(spark, empty_dir, query):
-    if query in STATED_IN_SQL:
-        assert_same(query(spark, empty_dir), duck(empty_dir, STATED_IN_SQL[query]))
-    else:
-        assert query(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("query", [each for each in QUERIES.values() if each not in STATED_IN_SQL])
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_the_other_queries_find_nothing_in_empty_tables(results, folder, query):
+    assert len(results[query, folder].result()) == 0

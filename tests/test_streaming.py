@@ -1,7 +1,7 @@
 """The streaming jobs on a live topic folder: late events, restarts, failures and timers."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -11,16 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter import tables
 from cellmeter.functions.clock import HOUR, interval
+from cellmeter.jobs.daily import refresh
 from cellmeter.operators import feed, metrics
 from cellmeter.plans import streams
-from cellmeter.plans.inputs import WITH_MESSAGES
+from cellmeter.plans.shared_sql import WITH_MESSAGES
 from cellmeter.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
 from cellmeter.streaming import ingest, subscribers, totals, windows
 from cellmeter.streaming.replay import Playback
 from cellmeter.streaming.runner import Batch, StreamRun, await_all
 from cellmeter.streaming.sinks import current_rows, upserting
 from tests import worked_example
-from tests.builders import NEXT_DAY, at, data_session, event, messages, metric, recharge
+from tests.builders import NEXT_DAY, at, data_session, event, messages, metric, payload, recharge
 from tests.compare import assert_rows, duck, rows
 from tests.worked_example import BATCHES, region, usage
 
@@ -75,6 +76,17 @@ def test_a_batch_of_only_invalid_messages_writes_no_metrics(rig):
     assert rig.store.read(tables.ANOMALIES).dropna(subset="created_at").count() == 2
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_no_job(rig):
+    first, last = "0001-01-01T00:00:00", "9999-12-31T23:59:59"
+    times = [first, last, f"{first}+05:00", f"{last}-05:00"]
+    rig.deliver(ingest.start_metering, [payload(event(), timestamp=time) for time in times])
+    await_all(rig.start(totals.start_metric_totals))
+    for table in (tables.METRICS, tables.METRIC_TOTALS):
+        assert metrics.of_type(rig.store.read(table), "region_agg").count() == len(times)
+    assert refresh(rig.store, rig.store) == [date.min, date.max]
+    assert rig.store.read(tables.DAILY_STATS).count() == 4
+
+
 def test_the_outputs_run_on_their_own_timers(rig, monkeypatch):
     timers, original = [], DataStreamWriter.trigger
 
