@@ -6,16 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    NumericType,
-    StringType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, NumericType, StringType
 
 from cellmeter.functions.clock import parse_instant
 from cellmeter.functions.measures import is_finite
@@ -38,9 +29,6 @@ _WRITE_OPTIONS = {
 _NUMBERS = {f.name: f.dataType for f in PAYLOAD if isinstance(f.dataType, NumericType)}
 _FRACTIONS = [name for name, kind in _NUMBERS.items() if kind == DoubleType()]
 _QUOTED_FRACTION = '([{,]"(?:' + "|".join(_FRACTIONS) + ')":)"([^"]+)"'
-_PAYLOAD_WITH_OPEN_NUMBERS = record(
-    **{f.name: VariantType() if f.name in _NUMBERS else f.dataType for f in PAYLOAD}
-)
 
 
 def utf8_text(payload: str) -> Column:
@@ -66,15 +54,29 @@ def json_object(text: Column, schema: DataType) -> Column:
     return _once(envelope, content)
 
 
-def json_type(sql_type: Column) -> Column:
-    """The JSON type for a type name as ``schema_of_variant`` gives it."""
+def mark_strings(text: Column) -> Column:
+    """JSON text in which every string, keys included, starts with a space.
+
+    ``from_json`` reads 12 and "12" as the same text; the mark tells them apart. It is made by
+    putting a space after every quote, which neither breaks good JSON nor mends bad.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def unmarked(string: Column) -> Column:
+    """A key or string value of marked JSON as it was sent."""
+    return F.replace(F.substr(string, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a value that was read as text from marked JSON."""
     return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type.isin("BIGINT", "DOUBLE") | sql_type.startswith("DECIMAL"), "number")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
@@ -83,8 +85,8 @@ def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
     """Successive values of the column ``name``, from the column ``payload`` to a decoded event.
 
     The last is a struct of the ten event fields and ``malformed``. One typed parse settles nearly
-    every payload. The rest are parsed again with their numbers left open, which tells a wrongly
-    typed value from broken JSON, and NaN from "NaN".
+    every payload. The rest are parsed again with all values as text, which tells a wrongly typed
+    value from broken JSON, and NaN from "NaN".
     """
     raw, text, fields = F.col(payload).cast("string"), utf8_text(payload), F.col(name)
     schema = record(PAYLOAD, corrupt=StringType())
@@ -94,13 +96,12 @@ def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
         json_object(text, schema)
     )
     in_doubt = F.isnull(fields) | F.isnotnull(fields.corrupt) | _has_non_finite(fields.getField)
-    salvaged = _once(json_object(text, _PAYLOAD_WITH_OPEN_NUMBERS), _salvage)
     event = F.struct(
         *[fields[attribute].alias(attribute) for attribute in EVENT_ATTRIBUTES.names],
         parse_instant(fields.timestamp).alias("event_time"),
         F.isnotnull(fields.corrupt).alias("malformed"),
     )
-    return typed, F.when(in_doubt, salvaged).otherwise(fields), event
+    return typed, F.when(in_doubt, _salvage(text)).otherwise(fields), event
 
 
 def event_json() -> Column:
@@ -124,20 +125,21 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _salvage(parsed: Column) -> Column:
-    given = {name: parsed[name] for name in PAYLOAD.names}
-    numbers = {name: _number(given[name], kind) for name, kind in _NUMBERS.items()}
-    wrongly_typed = [
-        F.isnull(number) & F.isnotnull(given[name]) & ~F.is_variant_null(given[name])
-        for name, number in numbers.items()
-    ]
-    fault = F.when(F.isnull(parsed), "unreadable").when(reduce(or_, wrongly_typed), "wrong type")
-    fields = given | numbers | {"corrupt": fault}
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
-def _number(value: Column, kind: DataType) -> Column:
-    """A variant as an integer or a double; null where its JSON value is not of that kind."""
-    sql_type = F.schema_of_variant(value)
-    fits = sql_type == "BIGINT" if kind == IntegerType() else json_type(sql_type) == "number"
-    return F.when(fits, value.try_cast(kind))
+def _salvage(text: Column) -> Column:
+    """The payload's fields that can be read, and in ``corrupt`` why any others cannot."""
+    as_sent = json_object(text, record(**dict.fromkeys(PAYLOAD.names, StringType())))
+    marked_keys = {f" {name}": StringType() for name in _NUMBERS}
+    marked = json_object(mark_strings(text), record(**marked_keys))
+
+    def combine(parsed: Column) -> Column:
+        fields = {name: parsed.as_sent[name] for name in PAYLOAD.names}
+        fault = F.when(F.isnull(parsed.as_sent), "not a JSON object")
+        for name, kind in _NUMBERS.items():
+            value = parsed.marked[f" {name}"]
+            # A bare NaN or infinity comes back in quotes.
+            number = F.btrim(value, F.lit('"')).try_cast(kind)
+            fields[name] = F.when(json_type(value) == "number", number)
+            fault = fault.when(value.isNotNull() & fields[name].isNull(), f"wrong type of {name}")
+        return F.struct(*[fields[name].alias(name) for name in fields], fault.alias("corrupt"))
+
+    return _once(F.struct(as_sent.alias("as_sent"), marked.alias("marked")), combine)

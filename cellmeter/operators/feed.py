@@ -6,11 +6,11 @@ from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType
 
 from cellmeter.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, slot
 from cellmeter.functions.measures import sum_where
-from cellmeter.functions.payloads import json_object, json_type, utf8_text
+from cellmeter.functions.payloads import json_object, json_type, mark_strings, unmarked, utf8_text
 from cellmeter.operators.quality import check
 from cellmeter.operators.sequences import neighbours
 from cellmeter.schemas import EVENT, PAYLOAD
@@ -60,24 +60,35 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level keys and JSON types that senders really use, and when each was seen.
 
     Payloads that are not JSON objects are left out. A repeated key counts by its last value.
+    Messages of the same shape are counted together first, so only shapes are taken apart.
     """
-    members = json_object(utf8_text("payload"), MapType(StringType(), VariantType()))
-    keys = F.map_keys("members")
-    later_keys = F.slice(keys, F.col("position") + 2, F.size(keys))
-    overridden = F.col("has_repeats") & F.array_contains(later_keys, F.col("field_name"))
-    return (
+    members = json_object(mark_strings(utf8_text("payload")), MapType(StringType(), StringType()))
+    shapes = (
         messages.select("broker_time", members.alias("members"))
-        .withColumn("has_repeats", F.size(F.array_distinct(keys)) < F.size(keys))
-        # An inner explode would add a filter on the map, and so parse every payload again.
-        .select("*", F.posexplode_outer("members").alias("position", "field_name", "value"))
-        .where(F.col("field_name").isNotNull() & ~overridden)
-        .withColumn("sql_type", F.schema_of_variant(F.col("value")))
-        .groupBy("field_name", json_type(F.col("sql_type")).alias("json_type"))
+        .groupBy(
+            F.map_keys("members").alias("keys"),
+            F.transform(F.map_values("members"), json_type).alias("types"),
+        )
         .agg(
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
         )
+    )
+    from_the_end = F.array_position(F.reverse("keys"), F.col("key")).cast("int")
+    return (
+        # An inner explode would add a filter on the keys, and so parse every payload again.
+        shapes.withColumn("key", F.explode_outer(F.array_distinct("keys")))
+        .where(F.col("key").isNotNull())
+        .groupBy(
+            unmarked(F.col("key")).alias("field_name"),
+            F.element_at("types", -from_the_end).alias("json_type"),
+        )
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("in_schema", F.col("field_name").isin(PAYLOAD.names))
     )
 

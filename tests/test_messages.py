@@ -60,6 +60,8 @@ WELL_FORMED = [
     (payload(event(), data_mb=3, amount=10**30), event(data_mb=3.0, amount=1e30)),
     (payload(event(), data_mb=nan, amount=0.1), event(data_mb=nan, amount=0.1)),
     (payload(event(), data_mb=inf, amount=-inf), event(data_mb=inf, amount=-inf)),
+    (b'{"amount": +Infinity}', NOTHING | {"amount": inf}),
+    (payload(event(), amount=nan, region='"\\' * 30_000), event(amount=nan, region='"\\' * 30_000)),
 ]
 
 WRONGLY_TYPED = [
