@@ -17,7 +17,7 @@ def churn_scores(events: DataFrame, cutoff: datetime, horizon: timedelta = WEEK)
     """Score everyone seen before ``cutoff`` for having no event in the ``horizon`` after it.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answer
-    was known by the cutoff. Later events only fill ``went_silent``, for judging the scores.
+    was known by the cutoff. Later events only fill ``went_silent``, for checking the scores.
     """
     rehearsal = cutoff - horizon
     time = F.col("event_time")

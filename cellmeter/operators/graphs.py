@@ -22,8 +22,8 @@ def pagerank(
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``. The scores add up to one.
 
-    Solves ``x = 1 + damping * inflow(x)`` and scales the result, which is the same as jumping
-    anywhere from a dead end. Nodes are hashed into as many blocks as it takes for a block to hold
+    Solves ``x = jump + damping * inflow(x)``, where ``jump`` is each node's equal part of the score
+    that follows no edge. Nodes are hashed into as many blocks as it takes for a block to hold
     about ``block_rows`` nodes and inner edges. Each pass sends score along the edges between blocks
     with a join, then lets every block settle in its own task (block Jacobi), until no score
     changes by more than the fraction ``tolerance``.
@@ -34,7 +34,9 @@ def pagerank(
     links = materialize(
         edges.select("source", "target", (damping * F.col("weight") / leaving).alias("share"))
     )
-    ends = links.select(F.explode(F.array("source", "target")).alias("node"))
+    # A node that is never a source is a dead end, and passes none of its score on.
+    roles = F.stack(F.lit(2), "source", F.lit(damping), "target", F.lit(0.0))
+    ends = links.select(roles.alias("node", "passed_on"))
     end_count, node_count = ends.agg(F.count("*"), F.approx_count_distinct("node")).first()
     blocks = max(1, ceil(node_count / block_rows), ceil(sqrt(end_count / 2 / block_rows)))
 
@@ -46,18 +48,24 @@ def pagerank(
     # The error of plain power iteration shrinks by the damping factor in every step.
     most_steps = ceil(log(tolerance * (1 - damping) / max(node_count, 1), damping))
     settle = _block_solver(tolerance, most_steps)
-    schema = record(node=ends.schema["node"].dataType, score=DoubleType(), change=DoubleType())
+    numbers = dict.fromkeys(("passed_on", "score", "change"), DoubleType())
+    schema = record(node=ends.schema["node"].dataType, **numbers)
 
-    inputs = ends.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("inflow"))
+    held = [F.max(name).alias(name) for name in ("passed_on", "score")]
+    inputs, jump = ends.withColumns({"score": F.lit(0.0), "inflow": F.lit(0.0)}), 1.0
     for _ in range(most_steps):
         nodes = (
             inputs.groupBy("node")
-            .agg(F.max("score").alias("score"), F.sum("inflow").alias("inflow"))
+            .agg(*held, (F.sum("inflow") + jump).alias("inflow"))
             .withColumn("block", block_of("node"))
         )
         by_block = nodes.groupBy("block").cogroup(inner_links.groupBy("block"))
         scores = materialize(by_block.applyInPandas(settle, schema))
-        if blocks == 1 or scores.where(F.col("change") > tolerance).isEmpty():
+        if blocks == 1:
+            break
+        left_over = F.col("score") * (1 - F.col("passed_on"))
+        change, jump = scores.agg(F.max("change"), F.avg(left_over)).first()
+        if change <= tolerance:
             break
         inputs = _with_inflow(scores, links.where(~stays_inside))
     total = scores.select(F.sum("score")).scalar()
@@ -69,25 +77,25 @@ def _with_inflow(scores: DataFrame, links: DataFrame) -> DataFrame:
     sent = links.join(scores, F.col("source") == F.col("node")).select(
         F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
     )
-    held = scores.select("node", "score", F.lit(0.0).alias("inflow"))
+    held = scores.select("node", "passed_on", "score", F.lit(0.0).alias("inflow"))
     return held.unionByName(sent, allowMissingColumns=True)
 
 
 def _block_solver(
     tolerance: float, most_steps: int
 ) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Power iteration inside one block, with the inflow from other blocks held fixed."""
+    """Power iteration inside one block, with jumps and the inflow from other blocks held fixed."""
 
     def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         index = pd.Index(nodes["node"])
         source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        share, fixed = links["share"].to_numpy(), 1 + nodes["inflow"].to_numpy()
+        share, fixed = links["share"].to_numpy(), nodes["inflow"].to_numpy()
         start = score = nodes["score"].to_numpy()
         for _ in range(most_steps):
             before, score = score, fixed + np.bincount(target, share * score[source], len(index))
             if np.allclose(score, before, rtol=tolerance, atol=0):
                 break
-        return pd.DataFrame({"node": index, "score": score, "change": abs(score - start) / score})
+        return nodes[["node", "passed_on"]].assign(score=score, change=abs(score - start) / score)
 
     return settle
 

@@ -7,7 +7,13 @@ from cellmeter import tables
 from cellmeter.jobs import events as jobs
 from cellmeter.operators import profiling, quality
 from cellmeter.operators.messages import decode
-from cellmeter.plans.inputs import empty_store, read, read_messages, read_valid_events
+from cellmeter.plans.inputs import (
+    empty_store,
+    read,
+    read_for_json,
+    read_messages,
+    read_valid_events,
+)
 from cellmeter.plans.shared_sql import EVENT_COLUMNS, WITH_EVENTS, WITH_MESSAGES
 from cellmeter.schemas import EVENT, MESSAGE_ID
 from cellmeter.sources.scratch import scratch_folder
@@ -52,7 +58,7 @@ SELECT {EVENT_COLUMNS}, failed_rules = '' AS is_valid, failed_rules FROM checked
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as JSON messages, and return them as a consumer decodes them."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    jobs.publish(read(spark, data_dir, tables.EVENTS), topic)
+    jobs.publish(read_for_json(spark, data_dir, tables.EVENTS), topic)
     return decode(topic.read()).select(*EVENT.names, F.col("payload").cast("string"))
 
 

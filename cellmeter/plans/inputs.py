@@ -23,15 +23,15 @@ def read_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.valid(read(spark, data_dir, tables.EVENTS))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A whole table, laid out for a query that is going to parse the JSON in it."""
+def read_for_json(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A whole table, laid out for a query that parses or writes JSON for every row."""
     dataset = Dataset(spark, data_dir)
     return dataset.spread(table, dataset.read(table))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded messages, ready to be decoded."""
-    return read_for_parsing(spark, data_dir, tables.MESSAGES)
+    return read_for_json(spark, data_dir, tables.MESSAGES)
 
 
 def read_valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:

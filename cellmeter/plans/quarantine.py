@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import tables
 from cellmeter.jobs.metrics import replay_anomalies
 from cellmeter.operators import quality
-from cellmeter.plans.inputs import read, read_for_parsing, working_copy
+from cellmeter.plans.inputs import read, read_for_json, working_copy
 from cellmeter.plans.shared_sql import METRICS_OF_VALID, WITH_ANOMALIES
 
 
@@ -16,7 +16,7 @@ def sample_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
 
 def anomaly_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules the quarantined events break, per day."""
-    return quality.rule_breakdown(read_for_parsing(spark, data_dir, tables.ANOMALIES))
+    return quality.rule_breakdown(read_for_json(spark, data_dir, tables.ANOMALIES))
 
 
 ANOMALY_RULE_BREAKDOWN_SQL = f"""{WITH_ANOMALIES},

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructType
@@ -189,7 +190,8 @@ class ParquetStore(Store):
         return f"{self.root}/{table_name}"
 
     def _receipt(self, key: str) -> str:
-        return f"{self.root}/_applied/{quote(key, safe='')}"
+        # A stream leaves a million receipts a year, more than one HDFS folder may hold.
+        return f"{self.root}/_applied/{crc32(key.encode()) % 256:02x}/{quote(key, safe='')}"
 
 
 def _folders(table: Table, days: Days) -> set[str]:

@@ -56,7 +56,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Enough subscribers and metric rows to judge estimates and models by."""
+    """Enough subscribers and metric rows to measure estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -37,6 +37,14 @@ def test_pagerank_of_a_graph_too_large_for_one_block(spark):
     assert dict(rows(found)) == pytest.approx(solved(edges, damping=0.3), rel=1e-5)
 
 
+def test_pagerank_when_no_edge_stays_inside_a_block(spark):
+    edges = [(1, 2, 1), (3, 2, 1), (2, 4, 1)]
+    graph = spark.createDataFrame(edges, EDGE)
+    assert graph.where("pmod(xxhash64(source), 4) = pmod(xxhash64(target), 4)").isEmpty()
+    found = graphs.pagerank(graph, damping=0.3, tolerance=1e-4, block_rows=1)
+    assert dict(rows(found)) == pytest.approx(solved(edges, damping=0.3), rel=1e-3)
+
+
 def test_clusters_follow_long_chains_and_break_ties_downwards(spark):
     chain = [(node, node + 1, node + 1) for node in range(70)]
     tied = [(100, 101, 9), (101, 102, 1), (102, 103, 1), (103, 104, 4), (104, 103, 5)]

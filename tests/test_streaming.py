@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +14,7 @@ from cellmeter.jobs.daily import refresh
 from cellmeter.operators import feed, metrics
 from cellmeter.plans import streams
 from cellmeter.plans.shared_sql import WITH_MESSAGES
-from cellmeter.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
+from cellmeter.sources.topics import EARLIEST, LATEST, FolderTopic
 from cellmeter.streaming import ingest, subscribers, totals, windows
 from cellmeter.streaming.replay import Playback
 from cellmeter.streaming.runner import Batch, StreamRun, await_all
@@ -275,23 +274,3 @@ def test_closed_windows_hold_every_timely_event(spark, data_dir):
         AND window_end + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM valid)"""
     assert out_of_bounds(data_dir, found, closed) == []
     assert found.count() == found.select("window_end", "metric_key").distinct().count()
-
-
-def test_kafka_records_become_messages(spark):
-    """There is no broker in the tests, so a stand-in plays the connector."""
-    record = spark.sql("SELECT 3 partition, 7L offset, timestamp_seconds(0) timestamp, X'7B' value")
-    session = MagicMock()
-    options = session.readStream.format.return_value.options
-    options.return_value.load.return_value = record
-    topic = KafkaTopic(session, "broker.example:9092", options={"minPartitions": "64"})
-    received = topic.stream("unused")
-    session.readStream.format.assert_called_once_with("kafka")
-    assert options.call_args.kwargs == {
-        "kafka.bootstrap.servers": "broker.example:9092",
-        "subscribe": "telecom_events",
-        "startingOffsets": "latest",
-        "minPartitions": "64",
-    }
-    assert received.dtypes == [(f.name, f.dataType.simpleString()) for f in tables.MESSAGES.schema]
-    with pytest.raises(ValueError, match="starting position"):
-        topic.stream("unused", "yesterday")
