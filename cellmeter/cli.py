@@ -114,6 +114,8 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the metrics with a recount of archived events."""
     events = _source(spark, args).read(tables.EVENTS, args.days)
+    if events.isEmpty():
+        raise SystemExit("no archived events to rebuild from; name the archive with --data")
     metric_jobs.rebuild(events, _store(spark, args), args.days)
 
 

@@ -19,7 +19,7 @@ _WORTH_A_TASK = 256 << 10
 class Dataset(Source):
     """Tables kept as ``<folder>/<name>.parquet``, each one Parquet file or a folder of them.
 
-    The folder may also be a ``ParquetStore``, whose tables can be read here but not streamed.
+    The folder may also be the root of a ``ParquetStore``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,8 +44,10 @@ class Dataset(Source):
         """The table as a stream, read where it lies in batches of whole files.
 
         A recording has no latency to keep, and some jobs look at their stored rows in every batch.
-        So batches grow with the table instead of getting more.
+        So a larger export is cut into larger batches, not into more of them.
         """
+        if self._in_store(table):
+            return ParquetStore(self.spark, self.folder).stream(table)
         batch_bytes = max(least_bytes, self._files.size(self._path(table)) // batches)
         # The file source insists on a folder unless the path is a pattern, hence the braces.
         return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.schemas import MESSAGE
 from cellmeter.sources.files import Files
-from cellmeter.sources.scratch import materialize
+from cellmeter.sources.scratch import scratch_folder
 from cellmeter.tables import MESSAGES
 from cellmeter.vocabulary import DEFAULT_TOPIC
 
@@ -19,6 +19,9 @@ STARTING_POSITIONS = (LATEST, EARLIEST)
 # monotonically_increasing_id keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
+# The offsets of about a million topic partitions. Any more are joined by shuffle.
+_BROADCAST_BYTES = 16 << 20
+
 
 class Topic(ABC):
     """A partitioned log of messages without keys."""
@@ -100,7 +103,7 @@ class FolderTopic(Topic):
         )
         present = self.read()
         if present.inputFiles():
-            ends = materialize(_last_offsets(present))
+            ends = _last_offsets(present, scratch_folder(self.spark, "offsets"))
             first_free = F.coalesce(F.col("last_offset") + 1, F.lit(0))
             numbered = numbered.join(ends, "partition_id", "left").withColumn(
                 "message_offset", first_free + F.col("message_offset")
@@ -120,20 +123,23 @@ def from_starting_position(
     On a job's first start, ``latest`` skips each partition up to its last offset among the
     messages ``present``. That choice is kept with the checkpoint and holds for every restart.
     """
-    spark, path = stream.sparkSession, f"{checkpoint}/backlog"
-    ends = _last_offsets(present if _checked(starting) == LATEST else present.limit(0))
-    if not Files(spark, checkpoint).names(path):
-        # A single file, which appears whole or not at all.
-        ends.coalesce(1).write.mode("append").parquet(path)
-    backlog = spark.read.schema(ends.schema).parquet(path)
+    skipping = present if _checked(starting) == LATEST else present.limit(0)
+    backlog = _last_offsets(skipping, f"{checkpoint}/backlog")
     skipped = (stream.partition_id == backlog.partition_id) & (
         stream.message_offset <= backlog.last_offset
     )
     return stream.join(backlog, skipped, "left_anti")
 
 
-def _last_offsets(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("partition_id").agg(F.max("message_offset").alias("last_offset"))
+def _last_offsets(messages: DataFrame, folder: str) -> DataFrame:
+    """The ``last_offset`` of each topic partition, as first noted in ``folder``."""
+    files = Files(messages.sparkSession, folder)
+    ends = messages.groupBy("partition_id").agg(F.max("message_offset").alias("last_offset"))
+    if not files.names(folder):
+        # One row per topic partition in a single file, which appears whole or not at all.
+        ends.repartition(1).write.mode("append").parquet(folder)
+    noted = messages.sparkSession.read.schema(ends.schema).parquet(folder)
+    return F.broadcast(noted) if files.size(folder) <= _BROADCAST_BYTES else noted
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:

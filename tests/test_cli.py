@@ -110,6 +110,14 @@ def test_a_mistyped_store_is_not_taken_for_an_empty_one(run, store):
     assert not Path(store.root).exists()
 
 
+def test_a_store_without_an_archive_keeps_its_metrics(spark, run, store, tmp_path):
+    run("rebuild DATA STORE")
+    with pytest.raises(SystemExit, match="no archived events"):
+        run("rebuild STORE")
+    run(f"query stream_daily_stats --data {store.root} --output {tmp_path}/result")
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), worked_example.STATISTICS)
+
+
 @pytest.mark.parametrize("parameter", ["day=tomorrow", "colour=blue"])
 def test_a_bad_query_parameter_is_refused(run, parameter):
     with pytest.raises(SystemExit, match="2"):
