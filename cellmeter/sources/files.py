@@ -58,10 +58,14 @@ class Files:
 
     def write_json(self, path: str, value: Any) -> None:
         """Create a small JSON file that appears whole or not at all."""
+        self.write_bytes(path, json.dumps(value).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid4().hex}"
         stream = self._fs.create(self._path(draft))
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
