@@ -16,12 +16,13 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellmeter.llm.documents import text
 from cellmeter.llm.tasks import Batches, map_batches, slices
+from cellmeter.sources.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
 _LAST_BLOCK = (1 << 63) - 1
@@ -139,10 +140,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
-    Returns ``conv_id``, ``block``, ``part``, ``text`` and ``loss_spans``: the ranges of code points
-    that ``trained_role`` said. An ordinary conversation is one row. An enormous one is spread over
-    tasks in blocks of ``block_turns`` turn numbers, and a block comes in parts of whole turns that
-    end once they reach ``part_chars``. Joined in order, they are the conversation.
+    Returns ``conv_id``, ``block``, ``part``, ``text``, ``loss_spans`` (the ranges of code points
+    that ``trained_role`` said) and ``whole``. A conversation is one whole row unless it has more
+    than ``block_turns`` turns or ``part_chars`` characters. Then it is spread over tasks in blocks
+    of that many turn numbers, and a block comes in parts of whole turns that end once they have
+    that many characters. Joined in order, they are the conversation.
 
     A null text or role is empty. Turns without a number come last, equal numbers are ordered by
     role and text, and repeated rows are rendered each time. Rows with a null ``conv_id`` form one
@@ -158,17 +160,23 @@ def format_conversations(
                 masked = [span for span, turn in zip(spans, part) if turn.role == trained_role]
                 yield (*key, number, rendered, masked), len(rendered)
 
+    def formatted(turns: DataFrame, block: Column, whole: bool) -> DataFrame:
+        order = ["conv_id", "block", F.asc_nulls_last("turn"), "role", "text"]
+        dealt = turns.drop("key").withColumn("block", block).repartition("conv_id", "block")
+        ordered, schema = dealt.sortWithinPartitions(*order), from_arrow_schema(_PARTS)
+        rendered = map_batches(ordered, lambda batches: _batched(parts(batches), _PARTS), schema)
+        return rendered.withColumn("whole", F.lit(whole))
+
     role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit("")))
-    turn = F.col("turn").cast("long")
-    block = F.coalesce(F.floor(turn / block_turns), F.lit(_LAST_BLOCK))
-    ordered = (
-        rows.select(
-            F.col("conv_id").cast("long"), block.alias("block"), turn, role.alias("role"), text()
-        )
-        .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
-    )
-    return map_batches(ordered, lambda b: _batched(parts(b), _PARTS), from_arrow_schema(_PARTS))
+    numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
+    # Inside a struct, null joins with null.
+    turns = rows.select(*numbers, role.alias("role"), text()).withColumn("key", F.struct("conv_id"))
+    chars = F.sum(F.length("role") + F.length("text") + 1)
+    too_long = (F.count("*") > block_turns) | (chars > part_chars)
+    long = materialize(turns.groupBy("key").agg(too_long.alias("too_long")).where("too_long"))
+    block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(_LAST_BLOCK))
+    ordinary = formatted(turns.join(long, "key", "left_anti"), F.lit(0), whole=True)
+    return ordinary.unionByName(formatted(turns.join(long, "key", "left_semi"), block, whole=False))
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -176,7 +184,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, ``\n``, text and ``\n`` per turn),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
-    ``formatted_chars``. A digest is sequential, so a conversation's parts stream through one task.
+    ``formatted_chars``. Whole conversations are read where they are. A digest is sequential, so
+    the parts of any other stream through one task.
     """
 
     def summaries(batches: Batches) -> Iterator[tuple[tuple, int]]:
@@ -196,11 +205,9 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
             summary = (conv_id, n_turns, turns_hex, loss_chars, loss_hex, formatted_chars)
             yield summary, len(turns_hex) + len(loss_hex)
 
-    ordered = (
-        formatted.select(_PARTS.names)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "block", "part")
-    )
+    whole, split = (formatted.where(each).select(_PARTS.names) for each in ("whole", "NOT whole"))
+    gathered = split.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
+    ordered = whole.union(gathered)
     schema = from_arrow_schema(_SUMMARIES)
     return map_batches(ordered, lambda b: _batched(summaries(b), _SUMMARIES), schema)
 
