@@ -2,7 +2,8 @@
 
 Most hosts have few labelled pages or none. Their rate of bad pages is therefore shrunk towards
 that of their registered domain, the domain's towards its suffix and the suffix's towards the web.
-How strongly is learned from the data, level by level.
+How strongly is learned from the data, level by level. Pages of one host are alike, so even a host
+with millions of them speaks for its domain only as loudly as about ten independent pages.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from cellmeter.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# The correlation between two pages of one group: its limits, and its value where data is lacking.
+# The correlation between two pages of a group: its limits, and its value before it is learned.
 _LEAST_CORRELATION, _MOST_CORRELATION, _USUAL_CORRELATION = 0.001, 0.5, 0.1
 
 
@@ -95,12 +96,14 @@ def host_reputation(outcomes: DataFrame, credibility: float = 0.95) -> DataFrame
         .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
         .withColumns({"domain": web.domain_of(host), "suffix": web.suffix_of(host)})
     )
-    totals = [F.sum(name).cast("double").alias(name) for name in ("bad", "good")]
-    bad, good = hosts.agg(*totals).first()
+    lent = [F.sum(F.col(name) * _discount()).alias(name) for name in ("bad", "good")]
+    domains = hosts.groupBy("suffix", "domain").agg(*lent)
+    suffixes = domains.groupBy("suffix").agg(*lent)
+    bad, good = suffixes.agg(*lent).first()
     whole_web = {"alpha": F.lit(1.0 + (bad or 0)), "beta": F.lit(1.0 + (good or 0))}
-    posteriors = _shrink(hosts.groupBy("suffix").agg(*totals).withColumns(whole_web))
-    for keys in (["suffix", "domain"], ["suffix", "domain", "host"]):
-        posteriors = _shrink(hosts.groupBy(*keys).agg(*totals).join(posteriors, keys[:-1]))
+    posteriors = _shrink(suffixes.withColumns(whole_web))
+    posteriors = _shrink(domains.join(posteriors, "suffix"))
+    posteriors = _shrink(hosts.join(posteriors, ["suffix", "domain"]))
     alpha, beta = F.col("alpha"), F.col("beta")
     return posteriors.select(
         "host",
@@ -117,13 +120,14 @@ def _shrink(groups: DataFrame) -> DataFrame:
     estimated by the method of moments from all pairs of pages within a group.
     """
     groups = materialize(groups)
-    bad, good = F.col("bad"), F.col("good")
-    others = F.col("alpha") + F.col("beta") - bad - good
-    mean, doubt = (F.col("alpha") - bad) / others, 1 / (others + 1)
+    bad, good, discount = F.col("bad").cast("double"), F.col("good"), _discount()
+    others = F.col("alpha") + F.col("beta") - discount * (bad + good)
+    mean, doubt = (F.col("alpha") - discount * bad) / others, 1 / (others + 1)
 
     agreement = (bad * (1 - mean) - good * mean) ** 2 - bad * (1 - mean) ** 2 - good * mean**2
     at_most = (bad + good) * (bad + good - 1) * mean * (1 - mean)
-    estimate = F.try_divide(F.sum(agreement - at_most * doubt), F.sum(at_most * (1 - doubt)))
+    excess, scale = agreement - at_most * doubt, at_most * (1 - doubt)
+    estimate = F.try_divide(F.sum(discount**2 * excess), F.sum(discount**2 * scale))
     correlation = groups.agg(F.coalesce(estimate, F.lit(_USUAL_CORRELATION))).first()[0]
     correlation = min(max(correlation, _LEAST_CORRELATION), _MOST_CORRELATION)
 
@@ -132,6 +136,11 @@ def _shrink(groups: DataFrame) -> DataFrame:
     return groups.withColumns(posterior).drop("bad", "good")
 
 
+def _discount() -> Column:
+    """What each page of a group counts for one level up, given that they resemble each other."""
+    return 1 / (1 + (F.col("bad") + F.col("good") - 1) * _USUAL_CORRELATION)
+
+
 def beta_lower_bound(alpha: Column, beta: Column, credibility: float) -> Column:
     """The value that a beta variable exceeds with probability ``credibility``.
 
