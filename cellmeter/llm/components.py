@@ -5,7 +5,7 @@ followed by joins between stored tables, which Spark splits where a hub makes th
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.sources.scratch import materialize
@@ -19,14 +19,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     roots = links.select(F.col("left").alias("node"), F.col("right").alias("root")).limit(0)
     while True:
         ends = F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
-        links, count = _stored(links.where("left != right").select(*ends).distinct(), F.lit(True))
-        if not count:
+        links = materialize(links.where("left != right").select(*ends).distinct())
+        if links.isEmpty():
             return roots
         hooks = links.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("root"))
         roots, moved = materialize(roots.unionByName(hooks)), True
         while moved:
-            jumped = _follow(roots.withColumn("before", F.col("root")), "root", roots)
-            jumped, moved = _stored(jumped, F.col("root") != F.col("before"))
+            jumped = materialize(_follow(roots.withColumn("before", F.col("root")), "root", roots))
+            moved = not jumped.where("root != before").isEmpty()
             roots = jumped.select("node", "root")
         links = _follow(_follow(links, "left", roots), "right", roots)
 
@@ -47,10 +47,3 @@ def _follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their roots."""
     lookup = roots.select(F.col("node").alias(name), F.col("root").alias("found"))
     return rows.join(lookup, name, "left").withColumn(name, F.coalesce("found", name)).drop("found")
-
-
-def _stored(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """The rows in the shared folder, and how many met a condition while they were written."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"]
