@@ -37,7 +37,7 @@ class Trees:
                 feature, cut = _best_splits(node * _BINS + bins, slope, curvature, width)
                 features[tree, width : 2 * width], cuts[tree, width : 2 * width] = feature, cut
                 node = 2 * node + (bins[feature[node], everyone] > cut[node])
-            slopes, curvatures = (np.bincount(node, each, 1 << depth) for each in (slope, curvature))
+            slopes, curvatures = (np.bincount(node, of, 1 << depth) for of in (slope, curvature))
             leaves[tree] = rate * slopes / (curvatures + _RIDGE)
             margins += leaves[tree, node]
         return cls(features, edges[features, cuts], leaves, bias)
@@ -87,7 +87,7 @@ class CalibratedTrees:
 
 
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct scores and the closest rising fit to the labels, by pooling adjacent violators."""
+    """The distinct scores and the best rising fit to the labels, by pooling adjacent violators."""
     knots, group, sizes = np.unique(scores, return_inverse=True, return_counts=True)
     pools: list[tuple[float, int, int]] = []
     for total, size in zip(np.bincount(group, labels).tolist(), sizes.tolist()):

@@ -188,7 +188,7 @@ def keep_languages(
 
 
 def _score_texts(evidence: DataFrame, model: TextModel) -> DataFrame:
-    """The evidence with ``belief``, the normalised likelihoods of the text, in place of the text."""
+    """The evidence with ``belief``, a text's normalised likelihoods, in place of the text."""
     shared = evidence.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:

@@ -54,7 +54,7 @@ def near_duplicates(
     def add_fingerprints(batches: Batches) -> Batches:
         for batch in batches:
             found = [fingerprint(value.as_py(), shingle_words) for value in batch["text"]]
-            yield batch.select(["doc_key"]).append_column("fingerprint", pa.array(found, pa.int64()))
+            yield batch.set_column(1, "fingerprint", pa.array(found, pa.int64()))
 
     texts = docs.select(doc_key(), text().cast("binary").alias("text"))
     schema = "doc_key struct<doc_id: long, text_hash: long>, fingerprint long"
@@ -68,7 +68,9 @@ def near_duplicates(
     return labelled.select("doc_key.doc_id", "doc_key", "fingerprint", component)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Of each component, the row with the least id, with all its columns unchanged.
 
     If several rows have that id, one stays. Rows with a null component all stay.

@@ -80,6 +80,7 @@ def features_of(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.nda
     in_passage = np.searchsorted(strong, hits, "right") - np.searchsorted(strong, passage_start)
     addressing = per_word(pc.is_in(plain, value_set=pa.array(SECOND_PERSON)))
     distance = _distance_to_nearest(hits, np.flatnonzero(addressing), owners)
+    disguised = per_word(pc.match_substring_regex(spellings, _OBFUSCATED))
 
     count = np.diff(words.bounds)
     characters = np.maximum(total(per_word(pc.utf8_length(spellings))), 1)
@@ -100,7 +101,7 @@ def features_of(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.nda
         "capital_rate": rate(r"\p{Lu}"),
         "punctuation_rate": rate(r"[\pP\pS]"),
         "exclamation_rate": rate("[!?]"),
-        "obfuscation_rate": total(per_word(pc.match_substring_regex(spellings, _OBFUSCATED))) / count,
+        "obfuscation_rate": total(disguised) / count,
     }
     return np.column_stack([found[name] for name in FEATURES])
 
