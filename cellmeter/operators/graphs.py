@@ -1,103 +1,93 @@
 """Algorithms on a directed graph given as one row per (source, target) with a positive weight.
 
-Every iteration is materialized in the shared folder, which keeps plans short and lets a run
+Intermediate results are materialized in the shared folder, which keeps plans short and lets a run
 survive the loss of an executor.
 """
 
-from collections.abc import Callable
-from math import ceil, log, sqrt
+from itertools import combinations_with_replacement
+from math import ceil, log
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from cellmeter.schemas import record
-from cellmeter.sources.scratch import materialize
+from cellmeter.sources.scratch import cached, materialize
+
+# Passes between two writes to the shared folder.
+_PASSES = 8
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_rows: int = 2_000_000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, most_passes: int | None = None
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``. The scores add up to one.
 
-    Solves ``x = jump + damping * inflow(x)``, where ``jump`` is each node's equal part of the score
-    that follows no edge. Nodes are hashed into as many blocks as it takes for a block to hold
-    about ``block_rows`` nodes and inner edges. Each pass sends score along the edges between blocks
-    with a join, then lets every block settle in its own task (block Jacobi), until no score
-    changes by more than the fraction ``tolerance``.
+    The scores are proportional to the solution of ``x = 1 + damping * inflow(x)``. Each pass sends
+    the ``residual`` of that equation along the edges, with a join and a sum; the edges are
+    partitioned once. Every few passes, the scores take the combination of those flows that leaves
+    the least residual. The largest residual bounds every score's relative error, so the search
+    ends when it is within ``tolerance``. It is an error if ``most_passes`` do not get there.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     leaving = F.sum("weight").over(Window.partitionBy("source"))
-    links = materialize(
+    moves = materialize(
         edges.select("source", "target", (damping * F.col("weight") / leaving).alias("share"))
     )
-    # A node that is never a source is a dead end, and passes none of its score on.
-    roles = F.stack(F.lit(2), "source", F.lit(damping), "target", F.lit(0.0))
-    ends = links.select(roles.alias("node", "passed_on"))
-    end_count, node_count = ends.agg(F.count("*"), F.approx_count_distinct("node")).first()
-    blocks = max(1, ceil(node_count / block_rows), ceil(sqrt(end_count / 2 / block_rows)))
-
-    def block_of(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
-
-    stays_inside = block_of("source") == block_of("target")
-    inner_links = links.where(stays_inside).withColumn("block", block_of("source"))
-    # The error of plain power iteration shrinks by the damping factor in every step.
-    most_steps = ceil(log(tolerance * (1 - damping) / max(node_count, 1), damping))
-    settle = _block_solver(tolerance, most_steps)
-    numbers = dict.fromkeys(("passed_on", "score", "change"), DoubleType())
-    schema = record(node=ends.schema["node"].dataType, **numbers)
-
-    held = [F.max(name).alias(name) for name in ("passed_on", "score")]
-    inputs, jump = ends.withColumns({"score": F.lit(0.0), "inflow": F.lit(0.0)}), 1.0
-    for _ in range(most_steps):
-        nodes = (
-            inputs.groupBy("node")
-            .agg(*held, (F.sum("inflow") + jump).alias("inflow"))
-            .withColumn("block", block_of("node"))
-        )
-        by_block = nodes.groupBy("block").cogroup(inner_links.groupBy("block"))
-        scores = materialize(by_block.applyInPandas(settle, schema))
-        if blocks == 1:
-            break
-        left_over = F.col("score") * (1 - F.col("passed_on"))
-        change, jump = scores.agg(F.max("change"), F.avg(left_over)).first()
-        if change <= tolerance:
-            break
-        inputs = _with_inflow(scores, links.where(~stays_inside))
-    total = scores.select(F.sum("score")).scalar()
-    return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _with_inflow(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of each node's score, and further rows of what reaches it along ``links``."""
-    sent = links.join(scores, F.col("source") == F.col("node")).select(
-        F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
-    )
-    held = scores.select("node", "passed_on", "score", F.lit(0.0).alias("inflow"))
-    return held.unionByName(sent, allowMissingColumns=True)
-
-
-def _block_solver(
-    tolerance: float, most_steps: int
-) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Power iteration inside one block, with jumps and the inflow from other blocks held fixed."""
-
-    def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(nodes["node"])
-        source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        share, fixed = links["share"].to_numpy(), nodes["inflow"].to_numpy()
-        start = score = nodes["score"].to_numpy()
-        for _ in range(most_steps):
-            before, score = score, fixed + np.bincount(target, share * score[source], len(index))
-            if np.allclose(score, before, rtol=tolerance, atol=0):
-                break
-        return nodes[["node", "passed_on"]].assign(score=score, change=abs(score - start) / score)
-
-    return settle
+    nodes = materialize(moves.selectExpr("explode(array(source, target)) AS node").distinct())
+    # Each node's link to itself has no share. It carries the node's own values through a pass.
+    links = moves.union(nodes.selectExpr("node", "node", "NULL")).toDF("node", "target", "share")
+    # The sum of all residuals shrinks by at least the damping factor in every pass.
+    most_passes = most_passes or ceil(log(tolerance / max(nodes.count(), 1), damping))
+
+    state = nodes.withColumns({"score": F.lit(0.0), "residual": F.lit(1.0)})
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(links.repartition(partitions, "node").sortWithinPartitions("node")) as links:
+        for _ in range(ceil(most_passes / _PASSES)):
+            state, error = _improved(materialize(_flows(state, links)))
+            if error <= tolerance:
+                total = state.select(F.sum("score")).scalar()
+                return state.select("node", (F.col("score") / total).alias("score"))
+    raise ArithmeticError(f"PageRank is still off by {error:.1e} after {most_passes} passes")
+
+
+def _flows(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``score``, and as ``flow_N`` the residual that reaches it in N passes."""
+    flows, held = state.withColumnRenamed("residual", "flow_0"), ["score", "flow_0"]
+    for number in range(1, _PASSES + 1):
+        sums = [F.expr(f"max(IF(share IS NULL, {name}, NULL)) AS {name}") for name in held]
+        sums.append(F.expr(f"coalesce(sum(share * {held[-1]}), 0) AS flow_{number}"))
+        sent = links.hint("merge").join(flows, "node")
+        flows = sent.groupBy(F.col("target").alias("node")).agg(*sums)
+        held.append(f"flow_{number}")
+    return flows
+
+
+def _improved(flows: DataFrame) -> tuple[DataFrame, float]:
+    """The next scores and residuals, and the largest residual.
+
+    Adding a flow to the scores takes it off the residual and puts the next flow there. Power
+    iteration adds each once. Least squares finds better multiples, which are used if they are.
+    """
+    pairs = list(combinations_with_replacement(range(_PASSES + 1), 2))
+    sums = flows.selectExpr(*[f"coalesce(sum(flow_{a} * flow_{b}), 0)" for a, b in pairs]).first()
+    products = np.zeros((_PASSES + 1, _PASSES + 1))
+    for (a, b), product in zip(pairs, sums):
+        products[a, b] = products[b, a] = product
+    relief = np.eye(_PASSES + 1, _PASSES) - np.eye(_PASSES + 1, _PASSES, -1)
+    fitted = np.linalg.lstsq(relief.T @ products @ relief, relief.T @ products[0], rcond=1e-13)[0]
+
+    def combined(weights: np.ndarray) -> str:
+        return " + ".join(f"{weight:.17e} * flow_{n}" for n, weight in enumerate(weights))
+
+    def residual(multiples: np.ndarray) -> str:
+        return f"flow_0 - ({combined(relief @ multiples)})"
+
+    choices = [fitted, np.ones(_PASSES)]
+    sizes = [f"array(sum(abs({each})), max(abs({each})))" for each in map(residual, choices)]
+    (_, error), best = min(zip(flows.selectExpr(*sizes).first(), choices), key=lambda each: each[0])
+    updated = f"score + {combined(best)} AS score", f"{residual(best)} AS residual"
+    return flows.selectExpr("node", *updated), error or 0.0
 
 
 def strongest_link_clusters(edges: DataFrame) -> DataFrame:

@@ -28,21 +28,19 @@ def test_tower_rank(spark, data_dir):
     assert dict(rows(towers.tower_rank(spark, data_dir))) == pytest.approx(solved(moves), rel=1e-8)
 
 
-def test_pagerank_of_a_graph_too_large_for_one_block(spark):
-    ring = [(node, (node + 1) % 30, 1 + node % 3) for node in range(30)]
-    hub = [(node, 0, 5) for node in range(2, 28)]
-    edges = [*ring, *hub, (7, 99, 2), (-1, 3, 1)]
-    graph = spark.createDataFrame(edges, EDGE)
-    found = graphs.pagerank(graph, damping=0.3, tolerance=1e-6, block_rows=12)
-    assert dict(rows(found)) == pytest.approx(solved(edges, damping=0.3), rel=1e-5)
-
-
-def test_pagerank_when_no_edge_stays_inside_a_block(spark):
-    edges = [(1, 2, 1), (3, 2, 1), (2, 4, 1)]
-    graph = spark.createDataFrame(edges, EDGE)
-    assert graph.where("pmod(xxhash64(source), 4) = pmod(xxhash64(target), 4)").isEmpty()
-    found = graphs.pagerank(graph, damping=0.3, tolerance=1e-4, block_rows=1)
-    assert dict(rows(found)) == pytest.approx(solved(edges, damping=0.3), rel=1e-3)
+RING = [(node, (node + 1) % 30, 1 + node % 3) for node in range(30)]
+HUB = [(node, 0, 5) for node in range(2, 28)]
+
+
+def test_pagerank_with_a_hub_a_loop_a_dead_end_and_an_island(spark):
+    edges = [*RING, *HUB, (5, 5, 9), (7, 99, 2), (-1, 3, 1), (200, 201, 1), (201, 200, 1)]
+    found = graphs.pagerank(spark.createDataFrame(edges, EDGE))
+    assert dict(rows(found)) == pytest.approx(solved(edges), rel=1e-8)
+
+
+def test_pagerank_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="after 8 passes"):
+        graphs.pagerank(spark.createDataFrame([*RING, (-1, 3, 1)], EDGE), most_passes=8)
 
 
 def test_clusters_follow_long_chains_and_break_ties_downwards(spark):
