@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, NumericType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, NumericType, StringType, StructType
 
 from cellmeter.functions.clock import parse_instant
 from cellmeter.functions.measures import is_finite
@@ -30,26 +31,40 @@ _NUMBERS = {f.name: f.dataType for f in PAYLOAD if isinstance(f.dataType, Numeri
 _FRACTIONS = [name for name, kind in _NUMBERS.items() if kind == DoubleType()]
 _QUOTED_FRACTION = '([{,]"(?:' + "|".join(_FRACTIONS) + ')":)"([^"]+)"'
 
+_TEXTS = [f.name for f in EVENT_ATTRIBUTES if f.dataType == StringType()]
+_NUMBER_FOR_TEXT = r'([{,]\s*"(?:' + "|".join(_TEXTS) + r')"\s*:\s*)([-+\dNI][-+.\w]*)'
+
+# The name under which payloads are wrapped for parsing. No sender can know it.
+_SEAL = f"seal_{token_hex(12)}"
+
 
 def utf8_text(payload: str) -> Column:
-    """The text of a binary or string column; null unless it is valid UTF-8."""
-    return F.try_validate_utf8(F.col(payload).cast("string"))
+    """The JSON text of a binary or string column; null unless it is valid UTF-8.
+
+    Spark would take ``+INF`` for a number. An escape breaks that, and changes no string.
+    """
+    text = F.try_validate_utf8(F.col(payload).cast("string"))
+    return F.replace(text, F.lit("INF"), F.lit(r"IN\u0046"))
 
 
-def json_object(text: Column, schema: DataType) -> Column:
+def json_object(text: Column, schema: StructType | MapType) -> Column:
     """``text`` parsed as ``schema``; null unless it is exactly one JSON object that fits it.
 
-    ``from_json`` ignores whatever follows the first closing brace. Inside an envelope it cannot.
+    ``from_json`` ignores whatever follows the first closing brace. So the text is put into an array
+    before a seal, which comes out as the second element only if the text was the whole first.
     """
+    is_struct = isinstance(schema, StructType)
+    sealed = record(schema, **{_SEAL: StringType()}) if is_struct else schema
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        record(values=ArrayType(schema), complete=BooleanType(), corrupt=StringType()),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"intact"}}]}}')),
+        record(**{_SEAL: ArrayType(sealed)}, corrupt=StringType()),
         _READ_OPTIONS,
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed.complete & F.isnull(parsed.corrupt) & (F.size(parsed["values"]) == 1)
-        return F.when(intact, parsed["values"][0])
+        value, seal = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)[_SEAL]
+        intact = F.isnull(parsed.corrupt) & seal.isNotNull()
+        return F.when(intact, value.dropFields(_SEAL) if is_struct else value)
 
     return _once(envelope, content)
 
@@ -86,7 +101,7 @@ def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
 
     The last is a struct of the ten event fields and ``malformed``. One typed parse settles nearly
     every payload. The rest are parsed again with all values as text, which tells a wrongly typed
-    value from broken JSON, and NaN from "NaN".
+    value from broken JSON and NaN from "NaN", and keeps a number in a text field as it was spelt.
     """
     raw, text, fields = F.col(payload).cast("string"), utf8_text(payload), F.col(name)
     schema = record(PAYLOAD, corrupt=StringType())
@@ -96,6 +111,7 @@ def decoding_steps(payload: str, name: str) -> tuple[Column, ...]:
         json_object(text, schema)
     )
     in_doubt = F.isnull(fields) | F.isnotnull(fields.corrupt) | _has_non_finite(fields.getField)
+    in_doubt = reduce(or_, [_may_be_respelt(fields[field]) for field in _TEXTS], in_doubt)
     event = F.struct(
         *[fields[attribute].alias(attribute) for attribute in EVENT_ATTRIBUTES.names],
         parse_instant(fields.timestamp).alias("event_time"),
@@ -120,6 +136,12 @@ def _has_non_finite(field: Callable[[str], Column]) -> Column:
     return reduce(or_, [~is_finite(field(name)) for name in _FRACTIONS])
 
 
+def _may_be_respelt(value: Column) -> Column:
+    """Whether a text is how Spark writes a fraction, -0, NaN or infinity found in its place."""
+    fraction = value.contains(".") & value.rlike(r"^-?\d+\.")
+    return fraction | value.startswith('"') | (value == "0")
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
@@ -128,12 +150,17 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _salvage(text: Column) -> Column:
     """The payload's fields that can be read, and in ``corrupt`` why any others cannot."""
     as_sent = json_object(text, record(**dict.fromkeys(PAYLOAD.names, StringType())))
-    marked_keys = {f" {name}": StringType() for name in _NUMBERS}
+    marked_keys = {f" {name}": StringType() for name in EVENT_ATTRIBUTES.names}
     marked = json_object(mark_strings(text), record(**marked_keys))
+    numbers_in_quotes = F.regexp_replace(text, _NUMBER_FOR_TEXT, '$1"$2"')
+    spelt = F.from_json(numbers_in_quotes, record(**dict.fromkeys(_TEXTS, StringType())))
 
     def combine(parsed: Column) -> Column:
         fields = {name: parsed.as_sent[name] for name in PAYLOAD.names}
         fault = F.when(F.isnull(parsed.as_sent), "not a JSON object")
+        for name in _TEXTS:
+            is_number = json_type(parsed.marked[f" {name}"]) == "number"
+            fields[name] = F.coalesce(F.when(is_number, parsed.spelt[name]), fields[name])
         for name, kind in _NUMBERS.items():
             value = parsed.marked[f" {name}"]
             # A bare NaN or infinity comes back in quotes.
@@ -142,4 +169,5 @@ def _salvage(text: Column) -> Column:
             fault = fault.when(value.isNotNull() & fields[name].isNull(), f"wrong type of {name}")
         return F.struct(*[fields[name].alias(name) for name in fields], fault.alias("corrupt"))
 
-    return _once(F.struct(as_sent.alias("as_sent"), marked.alias("marked")), combine)
+    readings = F.struct(as_sent.alias("as_sent"), marked.alias("marked"), spelt.alias("spelt"))
+    return _once(readings, combine)

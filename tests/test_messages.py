@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellmeter import tables
-from cellmeter.operators import feed
+from cellmeter.operators import feed, quality
 from cellmeter.operators.messages import decode, encode
 from cellmeter.plans.events import publish_events_job
 from cellmeter.schemas import EVENT
@@ -37,6 +37,11 @@ UNREADABLE = [
     GOOD + GOOD,
     GOOD + b"," + GOOD,
     GOOD + b',"more":{}',
+    GOOD + b'],"x":[1',
+    GOOD + b'],"complete":true}',
+    GOOD + b'],"values":[' + GOOD,
+    GOOD + b",{}]}",
+    *[payload(event(), **{key: "?"}).replace(b'"?"', b"+INF") for key in ("amount", "unknown")],
     GOOD[:-1] + b",}",
     GOOD.replace(b'"', b"'"),
     GOOD.replace(b"North", b"N\xffrth"),
@@ -55,6 +60,12 @@ WELL_FORMED = [
     (GOOD.replace(b"North", "Ærø".encode()), event(region="Ærø")),
     (payload(event(), region="x" * 60_000), event(region="x" * 60_000)),
     (payload(event(), msisdn=42, region=True), event(msisdn="42", region="true")),
+    (payload(event(), region="+INF"), event(region="+INF")),
+    *[
+        (b'{"msisdn" : %s}' % text, NOTHING | {"msisdn": text.decode()})
+        for text in (b"1.50", b"1e2", b"-0", b"1e400", b"NaN", b"-Infinity")
+    ],
+    (b'{"region":{"region":1},"msisdn":0}', NOTHING | {"msisdn": "0", "region": '{"region":1}'}),
     (b'{"region": {"a":[1]}}', NOTHING | {"region": '{"a":[1]}'}),
     (payload(event(), duration_seconds=-(2**31)), event(duration_seconds=-(2**31))),
     (payload(event(), data_mb=3, amount=10**30), event(data_mb=3.0, amount=1e30)),
@@ -139,3 +150,9 @@ def test_schema_drift_counts_a_repeated_key_by_its_last_value(frame):
         drift.select("field_name", "json_type", "message_count"),
         [("a", "string", 1), ("a", "number", 1), ("b", "object", 1), ("A", "null", 1)],
     )
+
+
+def test_unreadable_payloads_are_quarantined_and_stay_out_of_the_drift_report(frame):
+    received = frame(tables.MESSAGES, messages(*UNREADABLE))
+    assert quality.anomaly_records(decode(received)).count() == len(UNREADABLE)
+    assert feed.schema_drift(received).isEmpty()
