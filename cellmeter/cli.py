@@ -13,6 +13,7 @@ from cellmeter import tables
 from cellmeter.jobs import daily as daily_jobs
 from cellmeter.jobs import events as event_jobs
 from cellmeter.jobs import metrics as metric_jobs
+from cellmeter.jobs.preflight import require_wide_enough
 from cellmeter.operators import daily, feed, metrics, quality
 from cellmeter.plans.catalog import QUERIES, Query
 from cellmeter.session import build_session
@@ -20,12 +21,13 @@ from cellmeter.sources.database import Database
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.files import Files
 from cellmeter.sources.jdbc_store import JdbcStore
+from cellmeter.sources.monthly import MonthlyStore
 from cellmeter.sources.parquet_store import ParquetStore
-from cellmeter.sources.store import Source, Store
+from cellmeter.sources.store import Source, Store, StoreError
 from cellmeter.sources.topics import LATEST, STARTING_POSITIONS, FolderTopic, KafkaTopic, Topic
 from cellmeter.streaming import ingest, subscribers, totals, windows
 from cellmeter.streaming.runner import StreamRun, await_all
-from cellmeter.streaming.sinks import current_rows
+from cellmeter.streaming.sinks import current_rows, tidy
 from cellmeter.vocabulary import DEFAULT_TOPIC
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -65,14 +67,18 @@ REPORTS: dict[str, Callable[[Source], DataFrame]] = {
 
 IMPORTABLE = {table.name: table for table in tables.CORE_TABLES}
 REPACKABLE = {table.name: table for table in tables.APPENDED_TABLES}
+REVISED = {table.name: table for table in tables.REVISED_TABLES}
 
 _FIRST_START = "where to begin if there is no checkpoint yet; default: %(default)s"
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a topic until it is stopped or one of its outputs fails."""
-    messages = _topic(spark, args).stream(args.checkpoint, args.starting)
-    await_all(STREAM_JOBS[args.job](messages, _store(spark, args), _run(args)))
+    topic, store = _topic(spark, args), _store(spark, args)
+    if args.database and args.job.startswith("metering") and not args.skip_width_check:
+        require_wide_enough(topic.read(), store)
+    messages = topic.stream(args.checkpoint, args.starting)
+    await_all(STREAM_JOBS[args.job](messages, store, _run(args)))
 
 
 def _stream_daily(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +89,7 @@ def _stream_daily(spark: SparkSession, args: Namespace) -> None:
 
 def _seed_totals(spark: SparkSession, args: Namespace) -> None:
     """Start metric_totals from the stored metrics, before its streaming job first runs."""
-    totals.seed_metric_totals(_source(spark, args).read(tables.METRICS), _store(spark, args))
+    totals.seed_metric_totals(_source(spark, args).read_input(tables.METRICS), _store(spark, args))
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -134,6 +140,11 @@ def _repack(spark: SparkSession, args: Namespace) -> None:
     ParquetStore(spark, args.store).repack(REPACKABLE[args.table], args.days)
 
 
+def _tidy(spark: SparkSession, args: Namespace) -> None:
+    """Drop the superseded revisions that a stream has left in a table of current rows."""
+    tidy(_store(spark, args), REVISED[args.table])
+
+
 def _replay_anomalies(spark: SparkSession, args: Namespace) -> None:
     """Move quarantined events whose type was only miswritten into the metrics."""
     metric_jobs.replay_anomalies(_store(spark, args), args.days)
@@ -141,18 +152,27 @@ def _replay_anomalies(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Split usage_events into valid_events and rejected_events."""
-    event_jobs.split(_source(spark, args).read(tables.EVENTS), _store(spark, args))
+    event_jobs.split(_source(spark, args).read_input(tables.EVENTS), _store(spark, args))
 
 
 def _dedupe(spark: SparkSession, args: Namespace) -> None:
     """Write one current row per event id of usage_events to unique_events."""
-    event_jobs.dedupe(_source(spark, args).read(tables.EVENTS), _store(spark, args))
+    event_jobs.dedupe(_source(spark, args).read_input(tables.EVENTS), _store(spark, args))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Write usage_events with a topic's new and corrected events to merged_events."""
-    events = _source(spark, args).read(tables.EVENTS)
-    event_jobs.merge_messages(events, _topic(spark, args).read(), _store(spark, args))
+    """Upsert a topic's new and corrected events into usage_events."""
+    event_jobs.merge_messages(_topic(spark, args).read(), _store(spark, args))
+
+
+def _correct_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Merge a topic that the stream does not meter, and carry the changes into the metrics."""
+    event_jobs.correct_metrics(_topic(spark, args).read(), _store(spark, args))
+
+
+def _fill_regions(spark: SparkSession, args: Namespace) -> None:
+    """Give the events of usage_events that lack a region the usual one of their tower."""
+    event_jobs.fill_regions(_store(spark, args))
 
 
 def _sketch(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +203,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
     if args.store:
-        return ParquetStore(spark, args.store)
+        store = ParquetStore(spark, args.store)
+        monthly = MonthlyStore(store, tables.DAILY_STATS)
+        if args.monthly and store.has(tables.DAILY_STATS):
+            raise SystemExit("--monthly needs a store that has no daily_stats yet")
+        return monthly if args.monthly or monthly.months() else store
     database = Database.configured(spark)
     if database is None:
         raise SystemExit("--database needs CELLMETER_JDBC_URL or spark.cellmeter.jdbc.url")
@@ -248,6 +272,9 @@ def _store_arguments(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--store", metavar="FOLDER", help="keep the tables as Parquet here")
     where.add_argument("--database", action="store_true", help="use the configured database")
+    parser.add_argument(
+        "--monthly", action="store_true", help="from now on, keep a folder of daily_stats per month"
+    )
 
 
 def _source_arguments(parser: ArgumentParser) -> None:
@@ -309,6 +336,9 @@ def build_parser() -> ArgumentParser:
     stream = add(_stream, _topic_arguments, _store_arguments, _run_arguments)
     stream.add_argument("--job", choices=STREAM_JOBS, default="metering", metavar="JOB")
     stream.add_argument("--starting", choices=STARTING_POSITIONS, default=LATEST, help=_FIRST_START)
+    stream.add_argument(
+        "--skip-width-check", action="store_true", help="do not test the backlog against --database"
+    )
     _describe(stream, "jobs (default: metering)", STREAM_JOBS)
     add(_stream_daily, _store_arguments, _run_arguments).add_argument("metrics_store")
     add(_seed_totals, *reading)
@@ -327,11 +357,14 @@ def build_parser() -> ArgumentParser:
     repack = add(_repack, _days_arguments)
     repack.add_argument("table", choices=REPACKABLE)
     repack.add_argument("--store", metavar="FOLDER", required=True)
+    add(_tidy, _store_arguments).add_argument("table", choices=REVISED)
     add(_replay_anomalies, _store_arguments, _days_arguments)
 
     add(_validate, *reading)
     add(_dedupe, *reading)
-    add(_merge, *reading, _topic_arguments)
+    add(_merge, _store_arguments, _topic_arguments)
+    add(_correct_metrics, _store_arguments, _topic_arguments)
+    add(_fill_regions, _store_arguments)
     add(_sketch, *reading, _days_arguments)
     add(_publish, _data_arguments, _topic_arguments)
     add(_load, _data_arguments, _store_arguments).add_argument("table", choices=IMPORTABLE)
@@ -359,4 +392,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cellmeter").setLevel(logging.INFO)
-    args.command(build_session("cellmeter"), args)
+    try:
+        args.command(build_session("cellmeter"), args)
+    except StoreError as error:
+        raise SystemExit(str(error)) from error

@@ -38,11 +38,6 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
-def last_instant(day: date) -> datetime:
-    """The last microsecond of a UTC day."""
-    return datetime.combine(day, time.max, UTC)
-
-
 def literal(value: date | datetime) -> Column:
     """A date, or a time with a zone, as a constant. ``F.lit`` garbles early years such as 0001."""
     return F.lit(value.isoformat()).cast("timestamp" if isinstance(value, datetime) else "date")
@@ -75,11 +70,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
-def in_calendar(day: Column) -> Column:
-    """True for dates in the years 1 to 9999, the only ones that Python can hold."""
-    return day.between(literal(date.min), literal(date.max))
-
-
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return F.pmod(slot(instant, HOUR), F.lit(24))

@@ -1,17 +1,30 @@
 """The jobs that work on the archive of events."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellmeter import tables
+from cellmeter.functions.days import Days, distinct_days
 from cellmeter.functions.rules import Rules
-from cellmeter.operators import archive, quality, sketches
+from cellmeter.operators import archive, metrics, quality, sketches
 from cellmeter.operators.messages import decode, encode
 from cellmeter.operators.metrics import with_created_at
+from cellmeter.schemas import EVENT, MESSAGE_ID
 from cellmeter.sources.scratch import materialize
-from cellmeter.sources.store import Days, Source, Store
+from cellmeter.sources.store import Change, Source, Store
 from cellmeter.sources.topics import Topic
 
 
+class _Merge(NamedTuple):
+    """The winning events of a topic, the archived rows that they supersede, and what to commit."""
+
+    updates: DataFrame
+    superseded: DataFrame
+    changes: list[Change]
+
+
 def publish(events: DataFrame, topic: Topic) -> None:
     """Send every event, valid or not, to a topic as one JSON message."""
     topic.publish(encode(events))
@@ -19,8 +32,12 @@ def publish(events: DataFrame, topic: Topic) -> None:
 
 def split(events: DataFrame, store: Store, rules: Rules | None = None) -> None:
     """Write the valid events to one table and quarantine records of all others to another."""
-    store.overwrite(tables.VALID_EVENTS, quality.valid(events, rules))
-    store.overwrite(tables.REJECTED_EVENTS, with_created_at(quality.anomaly_records(events, rules)))
+    rejected = quality.with_anomaly(quality.invalid(events, rules), rules)
+    records = with_created_at(rejected.select("anomaly.*", *EVENT.names))
+    store.commit(
+        Change(tables.VALID_EVENTS, quality.valid(events, rules), replaces=None),
+        Change(tables.REJECTED_EVENTS, records, replaces=None),
+    )
 
 
 def dedupe(events: DataFrame, store: Store) -> None:
@@ -28,21 +45,60 @@ def dedupe(events: DataFrame, store: Store) -> None:
     store.overwrite(tables.UNIQUE_EVENTS, archive.dedupe(events))
 
 
-def merge_messages(events: DataFrame, messages: DataFrame, store: Store) -> None:
-    """Write the archive with new and corrected events from the topic merged in by id.
+def merge_messages(messages: DataFrame, store: Store) -> None:
+    """Upsert a topic's new and corrected events into the store's archive, by event id.
 
-    Messages that are invalid or have no id are set aside in a table of their own.
+    Only the days that hold a superseded row are rewritten; other days just gain their new events.
+    Messages that are invalid or have no id are set aside, once each, in a table of their own.
     """
-    marked = quality.with_anomaly(decode(messages), archive.merge_rules())
-    updates, set_aside = quality.separate(materialize(archive.last_arrivals(marked, "anomaly")))
-    store.overwrite(tables.MERGED_EVENTS, archive.upsert(events, updates))
-    store.overwrite(tables.UNMERGED_MESSAGES, with_created_at(set_aside))
+    store.commit(*_prepare_merge(messages, store).changes)
+
+
+def correct_metrics(messages: DataFrame, store: Store) -> DataFrame:
+    """Merge like ``merge_messages``, and keep metrics that were built from the archive in step.
+
+    The same commit appends what the new versions add less what the superseded ones had added, so
+    a second run appends nothing. It is for topics that the metering job does not count. Returns
+    both sides per window and key.
+    """
+    merge = _prepare_merge(messages, store)
+    withdrawn = quality.valid(merge.superseded)
+    versions = materialize(metrics.signed_contributions(merge.updates, withdrawn))
+    store.commit(*merge.changes, Change(tables.METRICS, with_created_at(metrics.net(versions))))
+    return metrics.added_and_withdrawn(versions)
+
+
+def fill_regions(store: Store) -> None:
+    """Give archived events without a region the usual one of their tower, where it has one.
+
+    Only the days with such events are rewritten.
+    """
+    table = tables.AMENDED_ARCHIVE
+    events = store.read_input(table)
+    usual = materialize(archive.usual_regions(events))
+    fillable = events.where(archive.lacks_region()).join(usual, "cell_tower_id", "left_semi")
+    days = distinct_days(fillable, table.day())
+    store.rewrite(table, lambda rows: archive.fill_regions(rows, usual), days)
 
 
 def sketch_subscribers(source: Source, store: Store, days: Days | None = None) -> None:
     """Store the subscriber sketches of every day, or replace those of some days."""
-    rows = sketches.daily_sketches(quality.valid(source.read(tables.EVENTS, days)))
-    if days is None:
-        store.overwrite(tables.SUBSCRIBER_SKETCHES, rows)
-    else:
-        store.replace(tables.SUBSCRIBER_SKETCHES, rows, days)
+    rows = sketches.daily_sketches(quality.valid(source.read_input(tables.EVENTS, days)))
+    store.commit(Change(tables.SUBSCRIBER_SKETCHES, rows, replaces=days))
+
+
+def _prepare_merge(messages: DataFrame, store: Store) -> _Merge:
+    table = tables.AMENDED_ARCHIVE
+    events = store.read_input(table)
+    marked = quality.with_anomaly(decode(messages), archive.merge_rules())
+    updates, rejected = quality.separate(materialize(archive.last_arrivals(marked, "anomaly")))
+
+    matches = materialize(archive.days_of_ids(events, updates))
+    stored = store.snapshot(table, distinct_days(matches, F.col("event_date")))
+    merged = archive.upsert(stored.rows, updates, matches).withColumn("event_date", table.day())
+    set_aside = rejected.join(store.read(tables.UNMERGED_MESSAGES), MESSAGE_ID.names, "left_anti")
+    return _Merge(
+        updates,
+        archive.with_ids(stored.rows, matches),
+        [stored.replaced_by(merged), Change(tables.UNMERGED_MESSAGES, with_created_at(set_aside))],
+    )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
+from cellmeter.functions.days import Days, day_number, distinct_days
 from cellmeter.functions.rules import Rules, message_rules
 from cellmeter.operators import metrics, quality
 from cellmeter.sources.scratch import cached
-from cellmeter.sources.store import Change, Days, Store, distinct_days
+from cellmeter.sources.store import Change, Store
 
 
 def rebuild(
@@ -20,7 +21,7 @@ def rebuild(
     if days is None:
         store.overwrite(tables.METRICS, rows)
     else:
-        store.replace(tables.METRICS, rows.where(tables.METRICS.day().isin(*days)), days)
+        store.replace(tables.METRICS, rows.where(tables.METRICS.is_on(days)), days)
 
 
 def compact(store: Store, days: Days | None = None) -> None:
@@ -30,7 +31,7 @@ def compact(store: Store, days: Days | None = None) -> None:
 
 def coarsen_before(store: Store, cutoff: date) -> None:
     """Shrink the days before ``cutoff`` to hourly windows. Later days are not touched."""
-    old_days = [day for day in store.days(tables.METRICS) if day < cutoff]
+    old_days = [day for day in store.days(tables.METRICS) if day_number(day) < day_number(cutoff)]
     store.rewrite(tables.COMPACTED_METRICS, metrics.coarsen, old_days)
 
 
@@ -40,15 +41,13 @@ def replay_anomalies(store: Store, days: Days | None = None) -> None:
     One commit adds their metrics and takes them out of the quarantine, so none is counted twice.
     Only the days of the quarantine that hold such events are rewritten.
     """
-    quarantined = quality.quarantined_events(store.read_for_update(tables.ANOMALIES, days))
-    repaired = quality.repair_event_type(quarantined)
+    quarantine = store.snapshot(tables.ANOMALIES, days)
+    repaired = quality.repair_event_type(quality.quarantined_events(quarantine.rows))
     recoverable = F.col("recoverable")
     with cached(repaired.withColumn("recoverable", ~message_rules().broken)) as rows:
         touched = distinct_days(rows.where(recoverable), tables.ANOMALIES.day())
         if not touched:
             return
         recovered = metrics.with_created_at(metrics.window_metrics(rows.where(recoverable)))
-        remaining = rows.where(~recoverable & tables.ANOMALIES.day().isin(touched))
-        store.commit(
-            Change(tables.METRICS, recovered), Change(tables.ANOMALIES, remaining, touched)
-        )
+        remaining = rows.where(~recoverable & tables.ANOMALIES.is_on(touched))
+        store.commit(Change(tables.METRICS, recovered), quarantine.replaced_by(remaining, touched))

@@ -1,11 +1,14 @@
-"""Keeping one current row per event in the archive."""
+"""Keeping the archive current: one row per event, corrected and completed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import utc_date
 from cellmeter.functions.rules import Rules, fails, message_rules, required
-from cellmeter.schemas import EVENT
-from cellmeter.sources.scratch import materialize
+from cellmeter.schemas import EVENT, MESSAGE_ID
+
+# The region_source of an event whose region was taken from its tower.
+FROM_TOWER = "tower"
 
 _DETAILS = [name for name in EVENT.names if name not in ("event_id", "event_time")]
 
@@ -35,24 +38,75 @@ def last_arrivals(messages: DataFrame, *apart: str) -> DataFrame:
 
     Messages that differ in a column of ``apart`` do not compete.
     """
-    arrival = F.struct("broker_time", "partition_id", "message_offset")
+    arrival = F.struct("broker_time", *MESSAGE_ID.names)
+    event = F.struct(*MESSAGE_ID.names, *_DETAILS, "event_time")
     return (
         messages.groupBy("event_id", *apart)
-        .agg(F.max_by(F.struct(*_DETAILS, "event_time"), arrival).alias("event"))
+        .agg(F.max_by(event, arrival).alias("event"))
         .select("event_id", "event.*", *apart)
     )
 
 
-def upsert(archive: DataFrame, updates: DataFrame) -> DataFrame:
-    """The archive with each update as the only row of its id, and a ``merge_action`` per row.
+def days_of_ids(archive: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each ``event_id`` of ``updates`` that the archive has, with every ``event_date`` it is on.
+
+    Only ids and dates are read, and the copies of an event are merged before they are shuffled.
+    """
+    dated = archive.select("event_id", utc_date("event_time").alias("event_date"))
+    return with_ids(dated.distinct(), updates)
+
+
+def with_ids(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """The events whose id is among ``ids``."""
+    return events.where(required("event_id")).join(ids, "event_id", "left_semi")
 
-    ``updates`` has one row per id and is read twice. The ids that both sides have are found first,
-    by shuffling ids alone. Corrections are rare, so that table is usually small enough for Spark
-    to broadcast, and the archive's rows stay where they are. Otherwise they are joined by shuffle,
-    where adaptive execution splits a much repeated id.
+
+def upsert(archive: DataFrame, updates: DataFrame, known: DataFrame) -> DataFrame:
+    """The archive with each update as the only row of its id, marked with its ``merge_action``.
+
+    ``known`` has the ids that both sides share. Corrections are rare, so Spark can usually
+    broadcast it and the archive's rows stay where they are. Otherwise they are joined by shuffle,
+    except for the many rows without an id, which would all meet in one task.
     """
-    shared = archive.select("event_id").distinct().join(updates, "event_id", "left_semi")
-    corrected = materialize(shared).withColumn("merge_action", F.lit("updated"))
-    kept = archive.join(corrected, "event_id", "left_anti")
-    merged = updates.join(corrected, "event_id", "left").fillna({"merge_action": "inserted"})
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged)
+    anonymous = archive.where(fails(required("event_id")))
+    kept = archive.where(required("event_id")).join(known, "event_id", "left_anti")
+    updated = known.select("event_id", F.lit("updated").alias("merge_action")).distinct()
+    merged = updates.join(updated, "event_id", "left").fillna({"merge_action": "inserted"})
+    return anonymous.unionByName(kept).unionByName(merged, allowMissingColumns=True)
+
+
+def lacks_region() -> Column:
+    """True for events whose region is null or empty."""
+    return fails(required("region"))
+
+
+def usual_regions(events: DataFrame) -> DataFrame:
+    """The ``usual_region`` of each tower at which over half of the named regions are the same.
+
+    Regions that an earlier run filled in have no vote.
+    """
+    from_sender = ~lacks_region() & F.isnull("region_source")
+    named = F.sum("count").over(Window.partitionBy("cell_tower_id"))
+    return (
+        events.where(from_sender & F.col("cell_tower_id").isNotNull())
+        .groupBy("cell_tower_id", F.col("region").alias("usual_region"))
+        .count()
+        .withColumn("named", named)
+        .where(2 * F.col("count") > F.col("named"))
+        .select("cell_tower_id", "usual_region")
+    )
+
+
+def fill_regions(events: DataFrame, usual: DataFrame) -> DataFrame:
+    """Events with missing regions taken from ``usual_regions``. Only those events are joined."""
+    filled = {
+        "region": F.coalesce("usual_region", "region"),
+        "region_source": F.when(F.col("usual_region").isNotNull(), FROM_TOWER),
+    }
+    lacking = events.where(lacks_region()).join(usual, "cell_tower_id", "left").withColumns(filled)
+    return events.where(~lacks_region()).unionByName(lacking.drop("usual_region"))
+
+
+def region_source() -> Column:
+    """Where an archived event has its region from: ``sender``, ``tower``, or ``missing``."""
+    return F.coalesce("region_source", F.when(lacks_region(), "missing").otherwise("sender"))

@@ -42,18 +42,19 @@ def offset_gaps(messages: DataFrame, block_bits: Sequence[int] = (8, 22)) -> Dat
 def partition_load(messages: DataFrame) -> DataFrame:
     """Messages and bytes per hour of arrival and topic partition.
 
-    ``load_ratio`` compares a partition with the mean of those that had messages in that hour. A
-    batch takes as long as its fullest partition, so a high ratio calls for splitting it.
+    ``load_ratio`` compares a partition with the mean of all that the topic has ever used, idle
+    ones included. A batch takes as long as its fullest partition, so a high ratio calls for
+    splitting it.
     """
-    hour = Window.partitionBy("hour_start")
-    return (
-        messages.groupBy(floor_time("broker_time", HOUR).alias("hour_start"), "partition_id")
-        .agg(
+    loads = materialize(
+        messages.groupBy(floor_time("broker_time", HOUR).alias("hour_start"), "partition_id").agg(
             F.count("*").alias("message_count"),
             F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
         )
-        .withColumn("load_ratio", F.col("message_count") / F.avg("message_count").over(hour))
     )
+    partitions = loads.select(F.count_distinct("partition_id")).scalar()
+    share = F.col("message_count") / F.sum("message_count").over(Window.partitionBy("hour_start"))
+    return loads.withColumn("load_ratio", share * partitions)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

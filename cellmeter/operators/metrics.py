@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, floor_time, shift, utc_date
+from cellmeter.functions.clock import HOUR, MINUTE, floor_time, micros_between, shift, utc_date
 from cellmeter.functions.measures import MB_PER_GB, is_type, sum_where
 from cellmeter.vocabulary import CALL, DATA_SESSION, RECHARGE, REGION_METRIC, SMS, USAGE_METRIC
 
@@ -97,6 +97,42 @@ def window_metrics(
     return totals(contributions(events, usage_window, region_window))
 
 
+def signed_contributions(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """How many ``added_events`` and ``withdrawn_events`` give each value to each window and key.
+
+    Equal values are counted together, so an unchanged event cancels out without rounding.
+    """
+
+    def side(events: DataFrame, is_added: bool) -> DataFrame:
+        return contributions(events).withColumn("is_added", F.lit(is_added))
+
+    return (
+        side(added, True)
+        .unionByName(side(withdrawn, False))
+        .groupBy(*METRIC_IDENTITY, "metric_value")
+        .agg(
+            F.count_if("is_added").alias("added_events"),
+            F.count_if(~F.col("is_added")).alias("withdrawn_events"),
+        )
+    )
+
+
+def net(signed: DataFrame) -> DataFrame:
+    """The additive metric rows that carry ``signed_contributions`` out; none where all cancel."""
+    surplus = F.col("added_events") - F.col("withdrawn_events")
+    changed = signed.where(surplus != 0)
+    return totals(changed.withColumn("metric_value", F.col("metric_value") * surplus))
+
+
+def added_and_withdrawn(signed: DataFrame) -> DataFrame:
+    """The events and the metric value on each side of ``signed_contributions``."""
+    sides, value = ("added", "withdrawn"), F.coalesce("metric_value", F.lit(0.0))
+    return signed.groupBy(*METRIC_IDENTITY).agg(
+        *[F.sum(f"{side}_events").alias(f"{side}_events") for side in sides],
+        *[F.sum(value * F.col(f"{side}_events")).alias(f"{side}_value") for side in sides],
+    )
+
+
 def with_created_at(rows: DataFrame) -> DataFrame:
     """Stamp rows with the time at which they are written."""
     return rows.withColumn("created_at", F.current_timestamp())
@@ -205,17 +241,19 @@ def reconcile(events: DataFrame, metrics: DataFrame, size: timedelta = REGION_WI
     )
 
 
-def repeated_batches(metrics: DataFrame) -> DataFrame:
-    """Batches that seem to have been written more than once, and the events counted in excess.
+def repeated_batches(metrics: DataFrame, retry_time: timedelta = 2 * MINUTE) -> DataFrame:
+    """Batches that were or may have been written more than once, and the events at stake.
 
     A batch is the rows of one ``created_at``. It has each window and key once, so ``copies`` above
-    one is a certain repeat. ``repeats`` is the time of the last earlier batch with exactly the same
-    rows; for a batch of very few rows that can be a coincidence.
+    one is a certain repeat, worth ``excess_events``. A batch that equals one written at most
+    ``retry_time`` before it ``repeats`` that one after ``gap_seconds``. For very few rows that can
+    be chance, so its events are only ``suspected_events``. Equal batches further apart are no
+    retry.
     """
     events = F.when(F.col("metric_type") == REGION_METRIC, F.col("metric_value"))
     content = F.to_json(F.struct(*METRIC_IDENTITY, "metric_value"))
     same_rows = Window.partitionBy("fingerprint", "batch_rows").orderBy("created_at")
-    surplus = F.col("copies") - F.isnull("repeats").cast("int")
+    earlier, is_retry = F.lag("created_at").over(same_rows), F.col("repeats").isNotNull()
     return (
         metrics.groupBy("created_at", *METRIC_IDENTITY, "metric_value")
         .count()
@@ -226,8 +264,15 @@ def repeated_batches(metrics: DataFrame) -> DataFrame:
             F.coalesce(F.sum(events), F.lit(0)).alias("events"),
             F.bit_xor(F.xxhash64(content)).alias("fingerprint"),
         )
-        .withColumn("repeats", F.lag("created_at").over(same_rows))
-        .where(surplus > 0)
-        .withColumn("excess_events", F.col("events") * surplus)
-        .select("created_at", "batch_rows", "copies", "repeats", "excess_events")
+        .withColumn("repeats", F.when(F.col("created_at") <= shift(earlier, retry_time), earlier))
+        .where((F.col("copies") > 1) | is_retry)
+        .select(
+            "created_at",
+            "batch_rows",
+            "copies",
+            (F.col("events") * (F.col("copies") - 1)).alias("excess_events"),
+            "repeats",
+            (micros_between("repeats", "created_at") / 1e6).alias("gap_seconds"),
+            F.when(is_retry, F.col("events")).otherwise(0).alias("suspected_events"),
+        )
     )

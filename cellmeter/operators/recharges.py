@@ -1,14 +1,16 @@
 """What subscribers do after topping up their balance."""
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import measures
-from cellmeter.functions.clock import MINUTE, floor_time, shift, slot
+from cellmeter.functions.clock import MINUTE, shift, slot
+from cellmeter.schemas import MESSAGE_ID
 from cellmeter.sources.scratch import materialize
-from cellmeter.vocabulary import RECHARGE
+from cellmeter.vocabulary import DATA_SESSION, RECHARGE
 
 FOLLOW_UP = timedelta(minutes=30)
 
@@ -61,48 +63,51 @@ def cycles(events: DataFrame, block: timedelta = 10 * MINUTE) -> DataFrame:
     )
 
 
-def near(sessions: DataFrame, recharges: DataFrame, within: timedelta = FOLLOW_UP) -> DataFrame:
-    """The sessions in or just after a period in which their subscriber recharged."""
-    period = slot("recharge_time", within)
-    wanted = recharges.select("msisdn", F.explode(F.array(period, period + 1)).alias("period"))
+def meetings(messages: DataFrame, period: timedelta = 2 * MINUTE) -> DataFrame:
+    """Per subscriber and period, the data ``sessions`` in it and the ``recharges`` they may follow.
+
+    A recharge is entered in every period that its follow-up time reaches. Periods are short, so
+    that even a gateway's are small. Each recharge message also gets a row of its own, without a
+    period, which lets one streaming aggregate yield both the recharges and their matches.
+    """
+    is_recharge, own = measures.is_type(RECHARGE), slot("event_time", period)
+    reached = F.array_append(F.sequence(own, own + ceil(FOLLOW_UP / period)), F.lit(None))
+    message = F.when(F.isnull("period"), F.struct(*MESSAGE_ID.names))
     return (
-        sessions.withColumn("period", slot("event_time", within))
-        .join(wanted.distinct(), ["msisdn", "period"], "left_semi")
-        .drop("period")
+        messages.where(is_recharge | measures.is_type(DATA_SESSION))
+        .withColumn("period", F.explode(F.when(is_recharge, reached).otherwise(F.array(own))))
+        .groupBy("msisdn", "period", message.alias("message"))
+        .agg(
+            F.collect_set(F.when(is_recharge, F.col("event_time"))).alias("recharges"),
+            F.collect_set(F.when(~is_recharge, F.col("event_time"))).alias("sessions"),
+            F.max("amount").alias("amount"),
+        )
+        .where(F.isnull("period") | (F.least(F.size("recharges"), F.size("sessions")) > 0))
     )
 
 
-def first_sessions(
-    recharges: DataFrame, sessions: DataFrame, within: timedelta = FOLLOW_UP
-) -> DataFrame:
-    """The ``first_data_time`` of each msisdn and recharge_time that one of ``sessions`` follows.
-
-    ``sessions`` has msisdn and event_time. A session follows from the recharge to ``within``
-    later, both included.
+def listed_in(meetings: DataFrame) -> DataFrame:
+    """The recharge messages among ``meetings``."""
+    recharge_time = F.array_min("recharges").alias("recharge_time")
+    return meetings.where(F.isnull("period")).select("message.*", "msisdn", recharge_time, "amount")
 
-    Recharges and sessions are never paired. They are laid on one time line per subscriber and
-    period of length ``within``, which ends with the first session of the next period.
-    """
 
-    def mark(period: Column, at: Column, session: Column) -> list[Column]:
-        return [period.alias("period"), at.alias("recharge_time"), session.alias("session_time")]
+def matches_in(meetings: DataFrame) -> DataFrame:
+    """For each recharge of each meeting, the ``first_data_time`` there that follows it in time.
 
-    began, recharged = F.col("event_time"), F.col("recharge_time")
-    own_period = F.struct(*mark(slot(began, within), began, began))
-    period_before = F.struct(*mark(slot(began, within) - 1, floor_time(began, within), began))
-    marks = sessions.select("msisdn", F.inline(F.array(own_period, period_before))).unionByName(
-        recharges.select("msisdn", *mark(slot(recharged, within), recharged, F.lit(None)))
-    )
-    backwards = Window.partitionBy("msisdn", "period").orderBy(F.desc("recharge_time"))
+    A session follows from the recharge to 30 minutes later, both included. The two are never
+    paired, but laid on one time line.
+    """
+    at, is_recharge = F.col("recharge_time"), F.col("is_recharge")
+    backwards = Window.partitionBy("msisdn", "period").orderBy(at.desc())
+    times = F.posexplode(F.concat("recharges", "sessions")).alias("position", "recharge_time")
     return (
-        marks.groupBy("msisdn", "period", "recharge_time")
-        .agg(
-            F.min("session_time").alias("session_time"),
-            F.bool_or(F.isnull("session_time")).alias("is_recharge"),
-        )
-        .withColumn("session_time", F.min("session_time").over(backwards))
-        .where(F.col("is_recharge") & (F.col("session_time") <= shift(recharged, within)))
-        .select("msisdn", "recharge_time", F.col("session_time").alias("first_data_time"))
+        meetings.where(F.col("period").isNotNull())
+        .select("msisdn", "period", F.size("recharges").alias("recharge_count"), times)
+        .withColumn("is_recharge", F.col("position") < F.col("recharge_count"))
+        .withColumn("first_data_time", F.min(F.when(~is_recharge, at)).over(backwards))
+        .where(is_recharge & (F.col("first_data_time") <= shift(at, FOLLOW_UP)))
+        .select("msisdn", "recharge_time", "first_data_time")
     )
 
 

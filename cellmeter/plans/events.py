@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import tables
 from cellmeter.jobs import events as jobs
-from cellmeter.operators import profiling, quality
+from cellmeter.operators import archive, profiling, quality
 from cellmeter.operators.messages import decode
 from cellmeter.plans.inputs import (
     empty_store,
@@ -13,8 +13,9 @@ from cellmeter.plans.inputs import (
     read_for_json,
     read_messages,
     read_valid_events,
+    working_copy,
 )
-from cellmeter.plans.shared_sql import EVENT_COLUMNS, WITH_EVENTS, WITH_MESSAGES
+from cellmeter.plans.shared_sql import EVENT_COLUMNS, WINNING_MESSAGES, WITH_EVENTS, WITH_MESSAGES
 from cellmeter.schemas import EVENT, MESSAGE_ID
 from cellmeter.sources.scratch import scratch_folder
 from cellmeter.sources.topics import FolderTopic
@@ -46,9 +47,11 @@ def anomaly_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive into valid and quarantined events, and give the verdict on every row."""
-    events = read(spark, data_dir, tables.EVENTS)
-    jobs.split(events, empty_store(spark))
-    return quality.check(events)
+    store = empty_store(spark)
+    jobs.split(read(spark, data_dir, tables.EVENTS), store)
+    passed = {"is_valid": F.lit(True), "failed_rules": F.lit("")}
+    rejected = store.read(tables.REJECTED_EVENTS).select(*EVENT.names, F.lit(False), "failed_rules")
+    return store.read(tables.VALID_EVENTS).withColumns(passed).union(rejected)
 
 
 VALIDATE_EVENTS_SQL = f"""{WITH_EVENTS}
@@ -81,23 +84,38 @@ SELECT *, count(*) FROM archived WHERE coalesce(event_id, '') = '' GROUP BY ALL"
 
 def merge_messages_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after upserting the topic's new and corrected events by id."""
-    store = empty_store(spark)
-    events, messages = read(spark, data_dir, tables.EVENTS), read_messages(spark, data_dir)
-    jobs.merge_messages(events, messages, store)
-    return store.read(tables.MERGED_EVENTS)
+    store = working_copy(spark, data_dir, tables.EVENTS)
+    jobs.merge_messages(read_messages(spark, data_dir), store)
+    action = F.coalesce("merge_action", F.lit("kept")).alias("merge_action")
+    return store.read(tables.AMENDED_ARCHIVE).select(*EVENT.names, action)
 
 
 MERGE_MESSAGES_INTO_ARCHIVE_SQL = f"""
 WITH stored AS ({WITH_EVENTS} SELECT * FROM archived),
-winners AS ({WITH_MESSAGES}
-    SELECT {EVENT_COLUMNS} FROM valid WHERE event_id <> ''
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY event_id ORDER BY broker_time DESC, partition_id DESC, message_offset DESC))
+winners AS ({WINNING_MESSAGES})
 SELECT *, 'kept' AS merge_action FROM stored ANTI JOIN winners USING (event_id)
 UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN stored USING (event_id)
 UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN stored USING (event_id)"""
 
 
+def fill_missing_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after giving events without a region the usual region of their tower."""
+    store = working_copy(spark, data_dir, tables.EVENTS)
+    jobs.fill_regions(store)
+    source = archive.region_source().alias("region_source")
+    return store.read(tables.AMENDED_ARCHIVE).select(*EVENT.names, source)
+
+
+FILL_MISSING_REGIONS_SQL = f"""{WITH_EVENTS},
+usual AS (
+    SELECT cell_tower_id AS tower, region AS usual_region FROM archived WHERE region <> ''
+    GROUP BY 1, 2 QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY cell_tower_id))
+SELECT archived.* REPLACE (if(region <> '', region, coalesce(usual_region, region)) AS region),
+    CASE WHEN archived.region <> '' THEN 'sender' WHEN tower IS NULL THEN 'missing' ELSE 'tower'
+    END AS region_source
+FROM archived LEFT JOIN usual ON tower = cell_tower_id"""
+
+
 def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and varied each field is per event type, checked by the rules or not."""
     return profiling.field_profile(read(spark, data_dir, tables.EVENTS))

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
+from cellmeter.jobs.preflight import declared_widths
 from cellmeter.operators import feed
+from cellmeter.operators.messages import decode
+from cellmeter.operators.widths import USUAL_WIDTHS, width_report
 from cellmeter.plans.inputs import read, read_messages, read_valid_messages
 from cellmeter.plans.shared_sql import EVENT_COLUMNS, WITH_MESSAGES
+from cellmeter.sources.database import Database
+from cellmeter.sources.jdbc_store import JdbcStore
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,8 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_PARTITION_LOAD_SQL = """
 SELECT date_trunc('hour', make_timestamp(epoch_us(broker_time))) AS hour_start, partition_id,
     count(*) AS message_count, coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
-    count(*) / avg(count(*)) OVER (PARTITION BY hour_start) AS load_ratio
+    count(*) / sum(count(*)) OVER (PARTITION BY hour_start)
+        * (SELECT count(DISTINCT partition_id) FROM topic_messages) AS load_ratio
 FROM topic_messages GROUP BY 1, 2"""
 
 
@@ -87,3 +93,38 @@ fronts AS MATERIALIZED (
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, approximate quantiles of how long events take to reach the topic."""
     return feed.arrival_delays(read_valid_messages(spark, data_dir))
+
+
+def database_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the text columns of the database are wide enough for the topic's messages.
+
+    The widths are those of the configured database, or the usual ones where it has no such table.
+    """
+    database = Database.configured(spark)
+    declared = declared_widths(JdbcStore(spark, database)) if database else {}
+    return width_report(decode(read_messages(spark, data_dir)), USUAL_WIDTHS | declared)
+
+
+DATABASE_WIDTH_CHECK_SQL = f"""{WITH_MESSAGES},
+limits (table_name, column_name, column_width) AS (VALUES
+    ('real_time_metrics', 'metric_type', 50), ('real_time_metrics', 'metric_key', 100),
+    ('daily_stats', 'metric_type', 50), ('daily_stats', 'metric_key', 100),
+    ('anomalies', 'reason', 255)),
+fed (table_name, column_name, value) AS (
+    SELECT 'real_time_metrics', 'metric_type',
+        unnest(['event_type_agg', 'region_agg']), * FROM valid
+    UNION ALL SELECT 'real_time_metrics', 'metric_key',
+        unnest([concat_ws('_', event_type, event_subtype), region]), * FROM valid
+    UNION ALL SELECT 'daily_stats', 'metric_type',
+        unnest(['total_events_count', 'region_total_events']), * FROM valid
+    UNION ALL SELECT 'daily_stats', 'metric_key', unnest(['all_regions', region]), * FROM valid
+    UNION ALL SELECT 'anomalies', 'reason', 'invalid_data', *
+    FROM checked WHERE failed_rules <> ''),
+measured AS (
+    SELECT *, length(value) > column_width AS overlong
+    FROM limits LEFT JOIN fed USING (table_name, column_name))
+SELECT table_name, column_name, column_width, coalesce(max(length(value)), 0)::INT AS needed_width,
+    count(DISTINCT value) FILTER (overlong) AS overlong_values,
+    count(DISTINCT (partition_id, message_offset)) FILTER (overlong) AS blocked_messages,
+    min(broker_time) FILTER (overlong) AS first_blocked, blocked_messages = 0 AS fits
+FROM measured GROUP BY 1, 2, 3"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.jobs import metrics as jobs
+from cellmeter.jobs.events import correct_metrics
 from cellmeter.operators import metrics
-from cellmeter.plans.inputs import empty_store, read, read_valid_events, working_copy
-from cellmeter.plans.shared_sql import METRICS_OF_VALID, WITH_EVENTS, WITH_METRICS
+from cellmeter.plans.inputs import empty_store, read, read_messages, read_valid_events, working_copy
+from cellmeter.plans.shared_sql import METRICS_OF_VALID, WINNING_MESSAGES, WITH_EVENTS, WITH_METRICS
 
 RETENTION_CUTOFF = date(2025, 11, 24)
 
@@ -51,6 +52,32 @@ def window_metrics_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_METRICS_SQL = f"{WITH_EVENTS} {METRICS_OF_VALID}"
 
 
+def metric_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new and corrected events add to the metrics and withdraw, in place of a rebuild."""
+    store = working_copy(spark, data_dir, tables.EVENTS)
+    return correct_metrics(read_messages(spark, data_dir), store)
+
+
+METRIC_CORRECTIONS_SQL = f"""
+WITH winners AS ({WINNING_MESSAGES}),
+stored AS ({WITH_EVENTS} SELECT * FROM valid),
+versions AS (
+    SELECT *, true AS added FROM winners
+    UNION ALL SELECT *, false FROM stored SEMI JOIN winners USING (event_id)),
+parts (size, metric_type, metric_key, value, event_time, added) AS (
+    SELECT INTERVAL 5 MINUTE, 'event_type_agg', concat_ws('_', event_type, event_subtype),
+        CASE event_type WHEN 'data_session' THEN data_mb / 1024
+            WHEN 'balance_recharge' THEN amount ELSE 1 END, event_time, added
+    FROM versions
+    UNION ALL SELECT INTERVAL 10 MINUTE, 'region_agg', region, 1, event_time, added FROM versions)
+SELECT time_bucket(size, event_time) AS window_start, window_start + size AS window_end,
+    metric_type, metric_key,
+    count(*) FILTER (added) AS added_events, count(*) FILTER (NOT added) AS withdrawn_events,
+    coalesce(sum(value) FILTER (added), 0) AS added_value,
+    coalesce(sum(value) FILTER (NOT added), 0) AS withdrawn_value
+FROM parts GROUP BY ALL"""
+
+
 def count_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the metrics table, as a health check."""
     return metrics.row_count(read(spark, data_dir, tables.METRICS))
@@ -169,8 +196,11 @@ batches AS (
     SELECT created_at, count(*) AS batch_rows, min(n) AS copies,
         coalesce(sum(metric_value) FILTER (metric_type = 'region_agg'), 0) AS events,
         list_sort(list((window_start, window_end, metric_type, metric_key, metric_value))) AS rows
-    FROM (SELECT *, count(*) AS n FROM metrics GROUP BY ALL) GROUP BY 1)
-SELECT created_at, batch_rows, copies,
-    lag(created_at) OVER (PARTITION BY batches.rows ORDER BY created_at) AS repeats,
-    events * if(repeats IS NULL, copies - 1, copies) AS excess_events
-FROM batches QUALIFY copies > 1 OR repeats IS NOT NULL"""
+    FROM (SELECT *, count(*) AS n FROM metrics GROUP BY ALL) GROUP BY 1),
+compared AS (
+    SELECT *, lag(created_at) OVER (PARTITION BY batches.rows ORDER BY created_at) AS earlier
+    FROM batches)
+SELECT created_at, batch_rows, copies, events * (copies - 1) AS excess_events,
+    if(created_at <= earlier + INTERVAL 2 MINUTE, earlier, NULL) AS repeats,
+    epoch(created_at - repeats) AS gap_seconds, if(repeats IS NULL, 0, events) AS suspected_events
+FROM compared WHERE copies > 1 OR repeats IS NOT NULL"""

@@ -68,6 +68,12 @@ WITH raw AS (
     FROM topic_messages),
 {_DECODING}"""
 
+# Per event id, the valid message that arrived last.
+WINNING_MESSAGES = f"""{WITH_MESSAGES}
+SELECT {EVENT_COLUMNS} FROM valid WHERE event_id <> ''
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY event_id ORDER BY broker_time DESC, partition_id DESC, message_offset DESC)"""
+
 WITH_ANOMALIES = f"""
 WITH raw AS (
     SELECT make_timestamp(epoch_us(created_at)) AS created_at, event_data AS body FROM anomalies),

@@ -1,17 +1,18 @@
 """A read-only folder of exported tables."""
 
-from functools import reduce
-from operator import or_
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import last_instant, literal, midnight
+from cellmeter.functions.days import Days
 from cellmeter.sources.files import Files
 from cellmeter.sources.parquet_store import ParquetStore
-from cellmeter.sources.store import Days, Source, day_ranges
+from cellmeter.sources.store import Source
 from cellmeter.tables import Table
 
+# How much of a recording a streaming job gets at once, however long the recording is.
+BATCH_BYTES = 4 << 30
+
 # This much compressed JSON takes long enough to parse to be worth a task.
 _WORTH_A_TASK = 256 << 10
 
@@ -26,29 +27,26 @@ class Dataset(Source):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
         self._files = Files(spark, folder)
+        self._store = ParquetStore(spark, folder)
+
+    def has(self, table: Table) -> bool:
+        return self._files.exists(self._path(table))
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        if self._in_store(table):
-            return ParquetStore(self.spark, self.folder).read(table, days)
+        if self._store.has(table):
+            return self._store.read(table, days)
         rows = self.spark.read.schema(table.schema).parquet(self._path(table))
-        if days is None:
-            return rows
-        ranges = day_ranges(days)
-        if not table.has_date_column:
-            ranges = [(midnight(first), last_instant(last)) for first, last in ranges]
-        # Ranges on the bare column reach the scan, which then skips row groups of other days.
-        wanted = [F.col(table.dated_by).between(*map(literal, bounds)) for bounds in ranges]
-        return rows.where(reduce(or_, wanted, F.lit(False)))
-
-    def stream(self, table: Table, batches: int = 16, least_bytes: int = 16 << 30) -> DataFrame:
-        """The table as a stream, read where it lies in batches of whole files.
-
-        A recording has no latency to keep, and some jobs look at their stored rows in every batch.
-        So a larger export is cut into larger batches, not into more of them.
-        """
-        if self._in_store(table):
-            return ParquetStore(self.spark, self.folder).stream(table)
-        batch_bytes = max(least_bytes, self._files.size(self._path(table)) // batches)
+        return rows if days is None else rows.where(table.is_on(days))
+
+    def read_since(self, table: Table, since: datetime) -> DataFrame:
+        if self._store.has(table):
+            return self._store.read_since(table, since)
+        return super().read_since(table, since)
+
+    def stream(self, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The table as a stream, read where it lies in batches of whole files."""
+        if self._store.has(table):
+            return self._store.stream(table, maxBytesPerTrigger=batch_bytes)
         # The file source insists on a folder unless the path is a pattern, hence the braces.
         return (
             self.spark.readStream.schema(table.schema)
@@ -66,8 +64,5 @@ class Dataset(Source):
         too_few_splits = tasks > 1 and 2 * self.read(table).rdd.getNumPartitions() <= tasks
         return rows.repartition(tasks) if too_few_splits else rows
 
-    def _in_store(self, table: Table) -> bool:
-        return self._files.exists(f"{self.folder}/{table.name}")
-
     def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}" + ("" if self._in_store(table) else ".parquet")
+        return f"{self.folder}/{table.name}" + ("" if self._store.has(table) else ".parquet")

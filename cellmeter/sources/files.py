@@ -76,7 +76,8 @@ class OwnFolder(Files):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self.make_folder(self.path)
 
     def remove(self) -> None:

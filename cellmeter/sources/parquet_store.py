@@ -1,53 +1,54 @@
 """Tables as plain date-partitioned Parquet folders."""
 
 from collections.abc import Iterator
-from contextlib import suppress
-from dataclasses import asdict, dataclass, replace
-from datetime import date
+from dataclasses import replace
+from datetime import datetime
+from itertools import chain
+from math import inf
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 from zlib import crc32
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from cellmeter.functions.clock import EPOCH, literal, micros
+from cellmeter.functions.days import Day, Days, from_text, in_order
 from cellmeter.schemas import record
 from cellmeter.sources.files import Files, OwnFolder
-from cellmeter.sources.store import Change, Days, Store
+from cellmeter.sources.store import Change, Snapshot, Store, StoreError
 from cellmeter.tables import Spread, Table
 
-_NOTE_FILE = "steps.json"
+_NOTE_FILE = "moves.json"
+_STAMP = "-until-"
+
+# What Spark calls the partition of null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Summaries are small, so more tasks than this would have nothing to write.
 _MOST_SUMMARY_WRITERS = 32
 
 
-@dataclass(frozen=True)
-class _Step:
-    """What is left to do for one table once its new rows are staged. Lists hold folder names."""
-
-    table: str
-    partition: str
-    schema: dict
-    added: list[str]
-    replaced: list[str]
-    emptied: list[str]
+class _Note(NamedTuple):
+    """What is left to do for a commit whose rows are staged: moves between paths below the root."""
 
-    @property
-    def folders(self) -> set[str]:
-        return {*self.added, *self.replaced, *self.emptied}
+    key: str
+    tables: list[str]
+    moves: list[tuple[str, str]]
 
 
 class ParquetStore(Store):
-    """Tables kept as ``<root>/<table>/<partition>=<date>/``, readable by any Parquet reader.
-
-    A commit first writes its rows under ``<root>/_staging`` and notes there what is to be done
-    with them; only then does it touch the tables. If it is interrupted, the next writer of the
-    same days completes it from that note, so nothing is lost or doubled. A receipt under
-    ``<root>/_applied`` marks a commit as complete.
-
-    Any number of jobs may append at once. A job that replaces a day must be its only writer, and
-    readers can see a commit half done.
+    """Tables kept as ``<root>/<table>/<partition>=<date>/<batch>/``, for any Parquet reader.
+
+    A commit writes its rows once, under ``<root>/_staging``, and notes there which folders are to
+    move. Then each day's new batch moves in whole, and the batches that it replaces move to
+    ``<root>/_superseded``, where they are kept: the store never deletes stored rows. If it is
+    interrupted, its redelivery or the next job that replaces rows of the table completes it from
+    the note. A receipt under ``<root>/_applied`` marks it as complete. Readers can see a commit
+    half done.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -55,59 +56,65 @@ class ParquetStore(Store):
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
 
+    def table_names(self) -> list[str]:
+        """The tables that exist."""
+        return self._files.names(self.root)
+
+    def create(self, table: Table) -> None:
+        """Make a table exist, without adding rows."""
+        self._files.make_folder(self._path(table.name))
+
+    def has(self, table: Table) -> bool:
+        return self._files.exists(self._path(table.name))
+
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        base = self._folder(table.name)
-        wanted = [base] if days is None else [f"{base}/{name}" for name in _folders(table, days)]
-        present = sorted(filter(self._files.exists, wanted))
-        if not present:
-            return self._no_rows(table)
-        return self._scan(base, present, _stored_schema(table)).to(table.schema)
+        wanted = {table.name} if days is None else {_day_folder(table, day) for day in days}
+        return self._scan(table, [each for each in wanted if self._files.exists(self._path(each))])
+
+    def read_since(self, table: Table, since: datetime) -> DataFrame:
+        """Opens only the batches whose name allows for such rows."""
+
+        def newest(batch: str) -> float:
+            return int(batch.rpartition(_STAMP)[2]) if _STAMP in batch else inf
+
+        batches = chain(*self._batches(table).values())
+        recent = [batch for batch in batches if newest(batch) >= micros(since - EPOCH)]
+        return self._scan(table, recent).where(F.col(table.stamped_by) >= literal(since))
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, **options: object) -> DataFrame:
         """The rows of an append-only table as they arrive. Rewritten days would arrive again."""
-        base = self._folder(table.name)
-        self._files.make_folder(base)
-        reader = self.spark.readStream.schema(_stored_schema(table))
-        return reader.parquet(base).select(*table.columns)
-
-    def days(self, table: Table) -> list[date]:
-        """The days that have a folder, or will have one when open commits are completed."""
-        names = set(self._files.names(self._folder(table.name)))
-        for _, _, steps in self._open_commits():
-            names.update(*[step.folders for step in steps if step.table == table.name])
-        days = []
-        for name in sorted(names):
-            # Rows without a date have a folder too.
-            with suppress(ValueError):
-                days.append(date.fromisoformat(name.partition("=")[2]))
-        return days
-
-    def read_for_update(self, table: Table, days: Days | None = None) -> DataFrame:
-        self._recover(table, None if days is None else _folders(table, days))
-        return self.read(table, days)
-
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._recover(table)
-        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(table.name))
+        self.create(table)
+        reader = self.spark.readStream.schema(_stored_schema(table)).options(**options)
+        return reader.parquet(self._path(table.name)).select(*table.columns)
+
+    def days(self, table: Table) -> list[Day]:
+        return in_order(self._batches(table))
+
+    def snapshot(self, table: Table, days: Days | None = None) -> Snapshot:
+        batches = self._settled_batches(table, days)
+        return Snapshot(table, self._scan(table, list(chain(*batches.values()))), batches)
 
     def commit(self, *changes: Change, key: str | None = None) -> None:
         key = key or uuid4().hex
-        for staging, open_key, steps in self._open_commits():
-            if open_key == key:
-                self._publish(staging, key, steps)
+        for note in self._open_notes():
+            if note.key == key:
+                self._publish(note)
         if self.has_applied(key):
             return
-        own = OwnFolder(self.spark, f"{self.root}/_staging", "commit")
+        staging = OwnFolder(self.spark, self._path("_staging"), "commit")
         try:
-            steps = [self._stage(change, own.path) for change in changes]
+            outdated = [batch for change in changes for batch in self._outdated(change)]
+            moves = [move for change in changes for move in self._stage(change, staging.name)]
+            if not all(self._files.exists(self._path(batch)) for batch in outdated):
+                raise StoreError("another job has replaced the same rows in the meantime")
         except Exception:
-            own.remove()
+            staging.remove()
             raise
-        note = {"key": key, "steps": [asdict(step) for step in steps]}
-        self._files.write_json(f"{own.path}/{_NOTE_FILE}", note)
-        self._publish(own.path, key, steps)
-        own.remove()
+        moves += [(batch, f"_superseded/{batch}") for batch in outdated]
+        note = _Note(key, [change.table.name for change in changes], moves)
+        self._files.write_json(f"{staging.path}/{_NOTE_FILE}", note._asdict())
+        self._publish(note)
+        staging.remove()
 
     def has_applied(self, key: str) -> bool:
         return self._files.exists(self._receipt(key))
@@ -116,86 +123,82 @@ class ParquetStore(Store):
         """Write some days of a table, by default all, again with the same rows in few files."""
         self.rewrite(replace(table, spread=Spread.BALANCED), lambda rows: rows, days)
 
-    def _stage(self, change: Change, staging: str) -> _Step:
-        table = change.table
-        _writer(table, change.rows).parquet(f"{staging}/{table.name}")
-        staged = set(self._files.names(f"{staging}/{table.name}"))
-        named = _folders(table, change.replaces)
-        self._recover(table, named, appended=staged)
-        base = self._folder(table.name)
-        outdated = {name for name in named if self._files.exists(f"{base}/{name}")}
-        return _Step(
-            table.name,
-            table.partition,
-            _stored_schema(table).jsonValue(),
-            added=sorted(staged - outdated),
-            replaced=sorted(staged & outdated),
-            emptied=sorted(outdated - staged),
-        )
-
-    def _publish(self, staging: str, key: str, steps: list[_Step]) -> None:
-        """Bring staged rows into their tables. Every part of this can be repeated."""
-        for step in steps:
-            source, target = f"{staging}/{step.table}", self._folder(step.table)
-            schema = StructType.fromJson(step.schema)
-            if step.replaced:
-                rows = self._scan(source, [f"{source}/{name}" for name in step.replaced], schema)
-                writer = rows.write.partitionBy(step.partition).mode("overwrite")
-                writer.option("partitionOverwriteMode", "dynamic").parquet(target)
-            # A dynamic overwrite passes over days without new rows, so those are emptied here.
-            for name in step.emptied:
-                nothing = self._scan(source, [source], schema).drop(step.partition).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{target}/{name}")
-            self._move_in(source, target, step.added)
-        self._files.touch(self._receipt(key))
-
-    def _move_in(self, source: str, target: str, folders: list[str]) -> None:
-        for folder in folders:
-            self._files.make_folder(f"{target}/{folder}")
-            for name in self._files.names(f"{source}/{folder}"):
-                self._files.move(f"{source}/{folder}/{name}", f"{target}/{folder}/{name}")
-
-    def _recover(
-        self, table: Table, replaced: set[str] | None = None, appended: set[str] = frozenset()
-    ) -> None:
-        """Complete the interrupted commits that are in the way of a write to these folders.
-
-        ``replaced=None`` stands for the whole table. Appends are not in each other's way, and an
-        open one may belong to a job that is still running.
-        """
-
-        def in_the_way(step: _Step) -> bool:
-            return step.table == table.name and bool(
-                replaced is None
-                or replaced & step.folders
-                or appended & {*step.replaced, *step.emptied}
-            )
-
-        for staging, key, steps in self._open_commits():
-            if any(map(in_the_way, steps)):
-                self._publish(staging, key, steps)
-
-    def _open_commits(self) -> Iterator[tuple[str, str, list[_Step]]]:
-        """The staging folder, key and steps of each commit that has a note but no receipt."""
-        for name in self._files.names(f"{self.root}/_staging"):
-            staging = f"{self.root}/_staging/{name}"
-            note = self._files.read_json(f"{staging}/{_NOTE_FILE}")
+    def _outdated(self, change: Change) -> list[str]:
+        """The batches that a change replaces."""
+        if change.seen is not None:
+            return [batch for day in set(change.replaces) for batch in change.seen.get(day, ())]
+        if change.replaces is None or change.replaces:
+            return list(chain(*self._settled_batches(change.table, change.replaces).values()))
+        return []
+
+    def _stage(self, change: Change, commit: str) -> list[tuple[str, str]]:
+        """Write a change's rows, and give the moves that bring them into the table."""
+        table, staged = change.table, f"_staging/{commit}/{change.table.name}"
+        _writer(table, change.rows).parquet(self._path(staged))
+        days, batch = self._files.names(self._path(staged)), commit
+        if table.stamped_by and days:
+            stamps = self.spark.read.schema(table.schema).parquet(self._path(staged))
+            newest = stamps.agg(F.unix_micros(F.max(table.stamped_by))).first()[0]
+            batch += "" if newest is None else f"{_STAMP}{newest}"
+        return [(f"{staged}/{day}", f"{table.name}/{day}/{batch}") for day in days]
+
+    def _publish(self, note: _Note) -> None:
+        """Carry a note out. Any part of this can be repeated, also by two jobs at once."""
+        for name in note.tables:
+            self._files.make_folder(self._path(name))
+        for move in note.moves:
+            source, target = map(self._path, move)
+            try:
+                self._files.make_folder(target.rpartition("/")[0])
+                self._files.move(source, target)
+            except (OSError, Py4JJavaError):
+                if self._files.exists(source):
+                    raise
+        self._files.touch(self._receipt(note.key))
+
+    def _settled_batches(self, table: Table, days: Days | None) -> dict[Day | None, list[str]]:
+        """The batches of a table once the commits that are under way on it are complete."""
+        for note in self._open_notes():
+            if table.name in note.tables:
+                self._publish(note)
+        return self._batches(table, days)
+
+    def _batches(self, table: Table, days: Days | None = None) -> dict[Day | None, list[str]]:
+        """The entries of each day folder that has any: batch folders, or other writers' files."""
+        if days is None:
+            labels = [name.partition("=")[2] for name in self._files.names(self._path(table.name))]
+            days = [None if label == _NO_DAY else from_text(label) for label in labels]
+        found = {}
+        for day in days:
+            folder = _day_folder(table, day)
+            if names := self._files.names(self._path(folder)):
+                found[day] = [f"{folder}/{name}" for name in names]
+        return found
+
+    def _open_notes(self) -> Iterator[_Note]:
+        """The notes of the commits that have no receipt."""
+        for name in self._files.names(self._path("_staging")):
+            note = self._files.read_json(self._path(f"_staging/{name}/{_NOTE_FILE}"))
             if note and not self.has_applied(note["key"]):
-                yield staging, note["key"], [_Step(**step) for step in note["steps"]]
+                yield _Note(**note)
 
-    def _scan(self, base: str, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._no_rows(table)
+        reader = self.spark.read.schema(_stored_schema(table))
+        reader = reader.option("basePath", self._path(table.name))
+        return reader.parquet(*map(self._path, sorted(paths))).to(table.schema)
 
-    def _folder(self, table_name: str) -> str:
-        return f"{self.root}/{table_name}"
+    def _path(self, below_root: str) -> str:
+        return f"{self.root}/{below_root}"
 
     def _receipt(self, key: str) -> str:
         # A stream leaves a million receipts a year, more than one HDFS folder may hold.
-        return f"{self.root}/_applied/{crc32(key.encode()) % 256:02x}/{quote(key, safe='')}"
+        return self._path(f"_applied/{crc32(key.encode()) % 256:02x}/{quote(key, safe='')}")
 
 
-def _folders(table: Table, days: Days) -> set[str]:
-    return {f"{table.partition}={day.isoformat()}" for day in days}
+def _day_folder(table: Table, day: Day | None) -> str:
+    return f"{table.name}/{table.partition}={day or _NO_DAY}"
 
 
 def _stored_schema(table: Table) -> StructType:

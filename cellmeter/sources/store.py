@@ -1,26 +1,53 @@
 """What the jobs need from a place that keeps tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import DAY, in_calendar
+from cellmeter.functions.clock import literal
+from cellmeter.functions.days import Day, Days, distinct_days, in_order
 from cellmeter.tables import Table
 
-Days = Collection[date]
+
+class StoreError(Exception):
+    """A job cannot go on with the tables as they are. It has left them unchanged."""
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, after taking out all its rows of the days in ``replaces``."""
+    """Rows to add to a table, after taking out its rows of the days in ``replaces``.
+
+    Attributes:
+        replaces: ``None`` stands for the whole table.
+        seen: What the store held of those days when they were read; see ``Snapshot``.
+    """
 
     table: Table
     rows: DataFrame
-    replaces: Days = ()
+    replaces: Days | None = ()
+    seen: Mapping[Day | None, Any] | None = None
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Rows that were read in order to be replaced, and the store's own note of each day read.
+
+    Replacing them never takes out rows that another job has appended since: those either stay, or
+    make the commit fail with a ``StoreError``.
+    """
+
+    table: Table
+    rows: DataFrame
+    seen: Mapping[Day | None, Any]
+
+    def replaced_by(self, rows: DataFrame, days: Days | None = None) -> Change:
+        """The change that puts ``rows`` in place of all that was read, or of some of its days."""
+        return Change(self.table, rows, list(self.seen) if days is None else days, self.seen)
 
 
 class Source(ABC):
@@ -29,13 +56,31 @@ class Source(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @abstractmethod
+    def has(self, table: Table) -> bool:
+        """Whether the table exists, even without rows."""
+
     @abstractmethod
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of a table. With ``days``, only those days are scanned."""
 
-    def days(self, table: Table) -> list[date]:
+    def require(self, table: Table) -> None:
+        """Fail if a job's input is missing. Taken as empty, it would wipe the job's output."""
+        if not self.has(table):
+            raise StoreError(f"there is no table {table.name} to read")
+
+    def read_input(self, table: Table, days: Days | None = None) -> DataFrame:
+        """Like ``read``, for a table that must exist."""
+        self.require(table)
+        return self.read(table, days)
+
+    def read_since(self, table: Table, since: datetime) -> DataFrame:
+        """The rows of a stamped table that were written at or after a time."""
+        return self.read(table).where(F.col(table.stamped_by) >= literal(since))
+
+    def days(self, table: Table) -> list[Day]:
         """The days for which the table holds rows."""
-        return distinct_days(self.read(table), table.day())
+        return in_order(distinct_days(self.read(table), table.day()))
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
@@ -43,11 +88,14 @@ class Source(ABC):
 
 
 class Store(Source):
-    """Tables that can be changed. A table that was never written reads as empty."""
+    """Tables that can be changed. A table that was never written reads as empty.
+
+    Any number of jobs may append to a day while one job replaces it.
+    """
 
     @abstractmethod
     def commit(self, *changes: Change, key: str | None = None) -> None:
-        """Apply all the changes or none of them.
+        """Apply all the changes, each to another table, or none of them.
 
         A commit whose ``key`` was applied before does nothing, which makes it safe to deliver a
         batch twice. The rows may be computed from the tables that they replace.
@@ -58,12 +106,8 @@ class Store(Source):
         """Whether a commit with this key is complete."""
 
     @abstractmethod
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be computed from the table, its whole content."""
-
-    def read_for_update(self, table: Table, days: Days | None = None) -> DataFrame:
+    def snapshot(self, table: Table, days: Days | None = None) -> Snapshot:
         """Like ``read``, for a writer that is going to replace what it reads."""
-        return self.read(table, days)
 
     def append(self, table: Table, rows: DataFrame, key: str | None = None) -> None:
         """Add rows to a table."""
@@ -73,6 +117,10 @@ class Store(Source):
         """Replace whole days. A day for which ``rows`` has nothing ends up empty."""
         self.commit(Change(table, rows, days), key=key)
 
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table."""
+        self.commit(Change(table, rows, replaces=None))
+
     def rewrite(
         self,
         table: Table,
@@ -81,20 +129,5 @@ class Store(Source):
         key: str | None = None,
     ) -> None:
         """Replace some days of a table, by default all, with a transformation of their rows."""
-        days = self.days(table) if days is None else days
-        self.replace(table, transform(self.read_for_update(table, days)), days, key)
-
-
-def distinct_days(rows: DataFrame, day: Column) -> list[date]:
-    """The different values of a date column in the years 1 to 9999, which bound their number."""
-    found = rows.where(in_calendar(day)).select(day.alias("day")).distinct().collect()
-    return sorted(row.day for row in found)
-
-
-def day_ranges(days: Iterable[date]) -> list[tuple[date, date]]:
-    """Days joined into the fewest runs, each given by its first and last day."""
-    ranges: list[tuple[date, date]] = []
-    for day in sorted(set(days)):
-        first = ranges.pop()[0] if ranges and day - ranges[-1][1] == DAY else day
-        ranges.append((first, day))
-    return ranges
+        stored = self.snapshot(table, days)
+        self.commit(stored.replaced_by(transform(stored.rows)), key=key)

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.clock import literal
-from cellmeter.sources.dataset import Dataset
+from cellmeter.sources.dataset import BATCH_BYTES, Dataset
+from cellmeter.sources.deliveries import in_arrival_order
 from cellmeter.sources.scratch import scratch_folder
 from cellmeter.sources.store import Store
 from cellmeter.sources.topics import LATEST, from_starting_position
@@ -21,9 +21,6 @@ from cellmeter.tables import MESSAGES, Table
 
 Job = Callable[[DataFrame, Store, StreamRun], Sequence[StreamingQuery]]
 
-# A row group is the least that one task can decode, and decoding is slow, so they are kept small.
-_ROW_GROUP = 8 << 20
-
 
 class PlannedCrash(Exception):
     """Ends a query on purpose between storing a batch and recording it as done."""
@@ -34,15 +31,16 @@ class Playback:
     """How a recorded table is fed to a streaming job.
 
     Attributes:
-        deliveries: Hand the rows over in this many parts, in order of arrival, and restart the
-            job from its checkpoint for each. This copies them. By default the job reads the
-            recording where it lies, in a few large batches and in no particular order.
+        deliveries: Hand the rows over in order of arrival, in at least this many parts, and restart
+            the job from its checkpoint for each. By default the files come in no particular order.
         crash_after: Let the job die on this delivery (counted from 1) at the worst moment: its
             output is stored but its progress is not, so the restart gets the same batch again.
+        batch_bytes: How much of the recording makes a batch. A longer one gives more batches.
     """
 
     deliveries: int | None = None
     crash_after: int | None = None
+    batch_bytes: int = BATCH_BYTES
 
     def feed(
         self,
@@ -55,17 +53,14 @@ class Playback:
         """Run a job from scratch until it has handled every row of ``table``."""
         run = _first_run(store)
         if self.deliveries is None:
-            await_all(job(recording.spread(table, recording.stream(table)), store, run))
+            stream = recording.stream(table, self.batch_bytes)
+            await_all(job(recording.spread(table, stream), store, run))
             return
-        inbox = scratch_folder(store.spark, "inbox")
-        stream = store.spark.readStream.schema(table.schema).parquet(inbox)
-        parts = in_arrival_order(recording.read(table), self.deliveries, arrival)
-        for number, part in enumerate(parts, start=1):
-            writer = recording.spread(table, part).write.option("parquet.block.size", _ROW_GROUP)
-            writer.mode("append").parquet(inbox)
+        streams = in_arrival_order(recording, table, arrival, self.deliveries, self.batch_bytes)
+        for number, stream in enumerate(streams, start=1):
             if number == self.crash_after:
                 _await_crashes(job(stream, store, replace(run, after_batch=_crash)))
-            if number != self.crash_after or number == len(parts):
+            if number != self.crash_after or number == len(streams):
                 await_all(job(stream, store, run))
 
 
@@ -80,19 +75,6 @@ def drain_joining_at(
     await_all(job(recording.spread(MESSAGES, stream), store, run))
 
 
-def in_arrival_order(rows: DataFrame, parts: int, arrival: str) -> list[DataFrame]:
-    """Cut recorded rows into deliveries that cover equal, consecutive spans of arrival time."""
-    first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    if first is None:
-        return [rows] * parts
-    cuts = [last + 1 - (last + 1 - first) * left // parts for left in range(parts, -1, -1)]
-    instants = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    return [
-        rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-        for start, end in pairwise(instants)
-    ]
-
-
 def _first_run(store: Store) -> StreamRun:
     return StreamRun(scratch_folder(store.spark, "checkpoint"), drain=True)
 

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.days import distinct_days
 from cellmeter.sources.scratch import cached
-from cellmeter.sources.store import Source, Store, distinct_days
+from cellmeter.sources.store import Change, Source, Store
 from cellmeter.streaming.runner import Batch, Sink
 from cellmeter.tables import Table
 
@@ -17,7 +18,7 @@ def appending(store: Store, table: Table, prepare: Transform = lambda rows: rows
     """Append what ``prepare`` makes of each batch."""
 
     def write(batch: Batch) -> None:
-        _append_once(store, table, prepare(batch.rows), batch)
+        commit_once(store, batch, Change(table, prepare(batch.rows)))
 
     return write
 
@@ -48,18 +49,16 @@ def accumulating(
     return lambda batch: append(batch) if batch.number % merge_every else merge(batch)
 
 
-def upserting(store: Store, table: Table, tidy_every: int = 120) -> Sink:
+def upserting(store: Store, table: Table) -> Sink:
     """Update or insert the rows of an update-mode query by the table's key.
 
-    A batch writes only its changed rows, as a new revision that ``current_rows`` prefers to older
-    ones. Every ``tidy_every`` batches the superseded revisions are dropped. Revisions are batch
-    numbers, so the table belongs to one checkpoint.
+    A batch reads nothing and writes only its changed rows, as a new revision that ``current_rows``
+    prefers to older ones. Revisions are batch numbers, so the table belongs to one checkpoint.
     """
 
     def write(batch: Batch) -> None:
-        _append_once(store, table, batch.rows.withColumn("revision", F.lit(batch.number)), batch)
-        if (batch.number + 1) % tidy_every == 0:
-            store.rewrite(table, lambda rows: _newest(rows, table))
+        revised = batch.rows.withColumn("revision", F.lit(batch.number))
+        commit_once(store, batch, Change(table, revised))
 
     return write
 
@@ -69,11 +68,17 @@ def current_rows(source: Source, table: Table) -> DataFrame:
     return _newest(source.read(table), table).drop("revision")
 
 
-def _append_once(store: Store, table: Table, rows: DataFrame, batch: Batch) -> None:
+def tidy(store: Store, table: Table) -> None:
+    """Drop the superseded revisions of such a table. This runs beside the stream, not within it."""
+    store.rewrite(table, lambda rows: _newest(rows, table))
+
+
+def commit_once(store: Store, batch: Batch, *changes: Change) -> None:
+    """Commit what was made of a batch, unless an earlier delivery has."""
     if batch.changes_state and store.has_applied(batch.key):
         # Spark saves the state of a batch only while computing its rows, and fails without it.
         batch.rows.write.format("noop").mode("append").save()
-    store.append(table, rows, batch.key)
+    store.commit(*changes, key=batch.key)
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,25 +1,15 @@
 """Following individual subscribers on the stream. Late events count however late they are."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter import tables
-from cellmeter.functions.clock import shift, utc_date
-from cellmeter.functions.measures import is_type
 from cellmeter.operators import quality, recharges, sessions, subscribers
 from cellmeter.operators.messages import decode
-from cellmeter.schemas import MESSAGE_ID
 from cellmeter.sources.scratch import cached
-from cellmeter.sources.store import Change, Source, Store, distinct_days
+from cellmeter.sources.store import Change, Source, Store
 from cellmeter.streaming.runner import LARGE_STATE, Batch, StreamRun
-from cellmeter.streaming.sinks import accumulating, upserting
-from cellmeter.vocabulary import DATA_SESSION, RECHARGE
-
-# Every batch of follow-ups scans the days that it touches, so fewer batches mean less work.
-FOLLOWUP_INTERVAL = timedelta(minutes=10)
+from cellmeter.streaming.sinks import accumulating, commit_once, upserting
 
 
 def start_subscriber_state(
@@ -49,51 +39,25 @@ def current_sessions(source: Source) -> DataFrame:
 
 
 def start_recharge_followups(
-    messages: DataFrame, store: Store, run: StreamRun, every: timedelta = FOLLOWUP_INTERVAL
+    messages: DataFrame, store: Store, run: StreamRun
 ) -> list[StreamingQuery]:
     """Match every recharge with the subscriber's first data session in the next 30 minutes.
 
-    Either may arrive first and arbitrarily late, which rules out a watermarked stream join.
-    A batch only appends: its recharges, its sessions, and the matches that either leads to.
-    Read the outcome with ``current_followups``.
+    Either may arrive first and arbitrarily late, which rules out a watermarked stream join. They
+    meet in the state store, keyed by subscriber and a short period, so a batch looks up only the
+    keys that it touches and never reads a table. Read the outcome with ``current_followups``.
     """
-    events = (
-        quality.valid(decode(messages))
-        .where(is_type(RECHARGE) | is_type(DATA_SESSION))
-        .select(*MESSAGE_ID.names, "msisdn", "event_type", "event_time", "amount")
-    )
-    return [run.start("recharge_followups", events, lambda batch: _match(batch, store), every)]
+
+    def write(batch: Batch) -> None:
+        with cached(batch.rows) as changed:
+            found = Change(tables.RECHARGE_MATCHES, recharges.matches_in(changed))
+            commit_once(store, batch, found, Change(tables.RECHARGES, recharges.listed_in(changed)))
+
+    meetings = recharges.meetings(quality.valid(decode(messages)))
+    return [run.start("recharge_matches", meetings, write, output_mode="update", state=LARGE_STATE)]
 
 
 def current_followups(source: Source) -> DataFrame:
     """Every recharge seen so far with its first data session; null while there is none."""
     matches = source.read(tables.RECHARGE_MATCHES)
     return recharges.with_earliest_match(source.read(tables.RECHARGES), matches)
-
-
-def _match(batch: Batch, store: Store) -> None:
-    with cached(batch.rows) as events:
-        new_sessions = tables.DATA_SESSION_STARTS.conform(events.where(is_type(DATA_SESSION)))
-        new_recharges = tables.RECHARGES.conform(
-            events.where(is_type(RECHARGE)).withColumnRenamed("event_time", "recharge_time")
-        )
-        days = _days_in_reach(events)
-        # Stored recharges have met the stored sessions before, so only new ones need them.
-        old_sessions = recharges.near(store.read(tables.DATA_SESSION_STARTS, days), new_recharges)
-        matches = recharges.first_sessions(
-            store.read(tables.RECHARGES, days).unionByName(new_recharges),
-            old_sessions.unionByName(new_sessions),
-        )
-        store.commit(
-            Change(tables.RECHARGE_MATCHES, matches),
-            Change(tables.RECHARGES, new_recharges),
-            Change(tables.DATA_SESSION_STARTS, new_sessions),
-            key=batch.key,
-        )
-
-
-def _days_in_reach(events: DataFrame) -> list[date]:
-    """The days that can hold a partner: sessions after a recharge, recharges before a session."""
-    ahead, back = (shift("event_time", sign * recharges.FOLLOW_UP) for sign in (1, -1))
-    reach = F.array("event_time", F.when(is_type(RECHARGE), ahead).otherwise(back))
-    return distinct_days(events.select(F.explode(reach).alias("instant")), utc_date("instant"))

@@ -113,10 +113,8 @@ def unique_counts(source: Source) -> DataFrame:
 def _start_totals(
     totals: DataFrame, table: Table, store: Store, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Upsert the totals that each batch changes. A batch without messages would change none."""
-    settings = small_state(store.spark)
-    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    sink = upserting(store, table)
+    """Upsert the totals that each batch changes."""
+    sink, settings = upserting(store, table), small_state(store.spark)
     return [run.start(table.name, totals, sink, output_mode="update", state=settings)]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from cellmeter.functions.clock import utc_date
+from cellmeter.functions.days import Days, falls_on
 from cellmeter.schemas import EVENT, MESSAGE, MESSAGE_ID, record
 
 
@@ -40,6 +41,7 @@ class Table:
         dated_by: The date or timestamp column that decides which day a row belongs to.
         partition: The name of that day in folder names.
         key: The columns that identify a row, for tables whose rows are revised.
+        stamped_by: The time at which a row was written, for tables that jobs read from there on.
     """
 
     name: str
@@ -48,6 +50,7 @@ class Table:
     partition: str
     key: tuple[str, ...] = ()
     spread: Spread = Spread.BALANCED
+    stamped_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -61,6 +64,10 @@ class Table:
         """The day that a row belongs to."""
         return F.col(self.dated_by) if self.has_date_column else utc_date(self.dated_by)
 
+    def is_on(self, days: Days) -> Column:
+        """Whether a row belongs to one of the days, in a form that lets a scan skip the others."""
+        return falls_on(F.col(self.dated_by), days, self.has_date_column)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
         casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
@@ -95,6 +102,7 @@ METRICS = Table(
     record(_WINDOW, _METRIC, created_at=TimestampType()),
     "window_start",
     "window_date",
+    stamped_by="created_at",
 )
 ANOMALIES = Table(
     "anomalies",
@@ -118,13 +126,15 @@ ARCHIVE = _event_table(
     EVENTS.name, record(MESSAGE_ID, EVENT, event_date=DateType()), Spread.AS_READ
 )
 
+# The events table with every column that any job adds to it, for the jobs that rewrite its days.
+AMENDED_ARCHIVE = _event_table(
+    EVENTS.name, record(ARCHIVE.schema, merge_action=StringType(), region_source=StringType())
+)
+
 # Outputs of the batch jobs.
 VALID_EVENTS = _event_table("valid_events", EVENT, Spread.AS_READ)
 UNIQUE_EVENTS = _event_table("unique_events", record(EVENT, copies=LongType()))
-MERGED_EVENTS = _event_table(
-    "merged_events", record(EVENT, merge_action=StringType()), Spread.AS_READ
-)
-REJECTED_EVENTS = replace(ANOMALIES, name="rejected_events")
+REJECTED_EVENTS = replace(ANOMALIES, name="rejected_events", schema=record(ANOMALIES.schema, EVENT))
 UNMERGED_MESSAGES = replace(ANOMALIES, name="unmerged_messages")
 REPAIRED_DAILY_STATS = _daily_summary(
     "repaired_daily_stats", record(_METRIC, stored_rows=LongType(), day_consistent=BooleanType())
@@ -205,9 +215,6 @@ DAY_SESSIONS = Table(
     "session_start",
     "session_date",
 )
-DATA_SESSION_STARTS = _event_table(
-    "data_session_starts", record(msisdn=StringType(), event_time=TimestampType())
-)
 RECHARGES = Table(
     "recharges",
     record(MESSAGE_ID, _RECHARGE, amount=DoubleType()),
@@ -223,12 +230,14 @@ RECHARGE_MATCHES = Table(
 
 # The tables that get new files with every batch and that their own jobs never merge.
 APPENDED_TABLES = (
-    ARCHIVE,
+    AMENDED_ARCHIVE,
     ANOMALIES,
     PARTITION_PROGRESS,
     CLOSED_WINDOWS,
     UNIQUE_REGION_COUNTS,
-    DATA_SESSION_STARTS,
     RECHARGES,
     RECHARGE_MATCHES,
 )
+
+# The tables in which every batch leaves superseded revisions of rows behind.
+REVISED_TABLES = (RUNNING_METRICS, REGION_LOAD, FEED_HEALTH, SUBSCRIBER_STATE)

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -63,7 +64,6 @@ def test_maintenance_keeps_the_daily_statistics_right(run, store):
     [
         ("validate", tables.VALID_EVENTS, 7),
         ("dedupe", tables.UNIQUE_EVENTS, 2),
-        ("merge TOPIC", tables.MERGED_EVENTS, 8),
         (f"sketch --days {DAY}", tables.SUBSCRIBER_SKETCHES, 3),
     ],
 )
@@ -72,6 +72,33 @@ def test_jobs_on_the_archive(run, store, command, table, row_count):
     assert store.read(table).count() == row_count
 
 
+def test_jobs_that_amend_the_archive(run, store):
+    run("load usage_events DATA STORE")
+    for command in ("merge TOPIC", "fill-regions"):
+        run(f"{command} STORE")
+        assert store.read(tables.EVENTS).count() == 8
+    run("publish DATA TOPIC")
+    run("correct-metrics TOPIC STORE")
+    assert store.read(tables.EVENTS).count() == 2
+    assert not store.read(tables.METRICS).isEmpty()
+
+
+def test_a_store_stays_monthly_once_it_is(run, store):
+    run("rebuild DATA STORE")
+    run(f"daily {DAY} STORE --monthly")
+    run(f"daily {NEXT_DAY} STORE")
+    run("tidy subscriber_state STORE")
+    november = replace(tables.DAILY_STATS, name="daily_stats_2025_11")
+    assert_rows(store.read(november), worked_example.STATISTICS)
+
+
+def test_the_daily_job_fails_and_writes_nothing_without_a_metrics_table(run, store):
+    run("load usage_events DATA STORE")
+    with pytest.raises(SystemExit, match="no table real_time_metrics"):
+        run("nightly STORE")
+    assert store.table_names() == ["usage_events"]
+
+
 def test_rebuilds_and_queries_work_on_what_the_stream_archived(spark, run, store, tmp_path):
     run("publish DATA TOPIC")
     run("stream TOPIC STORE DRAIN --starting earliest --job archive")

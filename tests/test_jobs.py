@@ -8,10 +8,13 @@ import pytest
 from cellmeter import tables
 from cellmeter.jobs import daily, events, metrics
 from cellmeter.operators import sketches
+from cellmeter.operators.archive import region_source
+from cellmeter.operators.metrics import totals
+from cellmeter.sources.store import StoreError
 from cellmeter.tables import ANOMALIES, DAILY_STATS, EVENTS, METRICS
 from tests import worked_example
-from tests.builders import DAY, NEXT_DAY, at, event, messages, metric, payload, stat
-from tests.compare import assert_rows, rows
+from tests.builders import DAY, NEXT_DAY, at, data_session, event, messages, metric, payload, stat
+from tests.compare import assert_rows, assert_same, rows
 
 LATER = at("10:00", NEXT_DAY)
 
@@ -34,8 +37,12 @@ def test_the_daily_job_replaces_its_day_and_logs_its_input(any_store, frame, cap
     assert "2025-11-08 has 3 metric rows" in caplog.messages
 
 
-def test_a_day_without_metrics_loses_its_old_statistics(any_store, frame):
+def test_an_empty_day_clears_its_statistics_but_a_missing_table_does_not(any_store, frame):
     any_store.append(DAILY_STATS, frame(DAILY_STATS, [stat(DAY, "North", 1.0)]))
+    with pytest.raises(StoreError, match="no table real_time_metrics"):
+        daily.roll_up_day(any_store, any_store, DAY)
+    assert region_totals(any_store) == [(DAY, 1.0)]
+    any_store.append(METRICS, frame(METRICS, [metric("North", 1.0, LATER)]))
     daily.roll_up_day(any_store, any_store, DAY)
     assert any_store.read(DAILY_STATS).isEmpty()
 
@@ -133,13 +140,59 @@ def test_merging_sets_bad_messages_aside_and_can_be_repeated(store, frame):
         event(event_id="c", region="East"),
     )
     merged = [("a", None), ("b", "North"), ("c", "East"), (None, "North")]
-    for before in (archive, [event(event_id=id_, region=region) for id_, region in merged]):
-        events.merge_messages(frame(EVENTS, before), frame(tables.MESSAGES, sent), store)
-        assert_rows(store.read(tables.MERGED_EVENTS).select("event_id", "region"), merged)
+    store.append(EVENTS, frame(EVENTS, archive))
+    for _ in range(2):
+        events.merge_messages(frame(tables.MESSAGES, sent), store)
+        assert_rows(store.read(EVENTS).select("event_id", "region"), merged)
         set_aside = store.read(tables.UNMERGED_MESSAGES).select("message_offset", "failed_rules")
         assert_rows(set_aside, [(2, "missing_msisdn"), (3, "missing_event_id")])
 
 
+def test_merges_build_on_each_other_and_leave_other_days_alone(any_store, frame):
+    times = {"moved": at("10:00"), "undated": None, "other": LATER}
+    archive = [event(event_id=name, event_time=time) for name, time in times.items()]
+    any_store.append(EVENTS, frame(EVENTS, archive))
+    untouched = set(any_store.read(EVENTS, [NEXT_DAY]).inputFiles())
+    for name in ("moved", "undated"):
+        correction = messages(event(event_id=name, event_time=LATER))
+        events.merge_messages(frame(tables.MESSAGES, correction), any_store)
+    merged = any_store.read(EVENTS)
+    assert_rows(merged.select("event_id", "event_time"), [(name, LATER) for name in times])
+    assert untouched <= set(merged.inputFiles())
+
+
+def test_corrections_give_the_metrics_of_a_rebuild_and_are_added_once(store, frame):
+    old = data_session(event_id="a", data_mb=0.1)
+    store.append(EVENTS, frame(EVENTS, [old, old, old | {"msisdn": ""}, event(event_id="same")]))
+    metrics.rebuild(store.read(EVENTS), store)
+    new = [data_session(event_id=f"new-{n}", data_mb=0.1 * n) for n in range(9)]
+    sent = messages(old | {"region": "South", "event_time": LATER}, event(event_id="same"), *new)
+    events.correct_metrics(frame(tables.MESSAGES, sent), store)
+    corrected = store.read(METRICS).toArrow()
+    events.correct_metrics(frame(tables.MESSAGES, sent), store)
+    assert_same(store.read(METRICS), corrected)
+    summed = totals(store.read(METRICS)).toArrow()
+    metrics.rebuild(store.read(EVENTS), store)
+    assert_same(summed, totals(store.read(METRICS)))
+
+
+def test_a_region_is_filled_only_by_a_strict_majority(store, frame):
+    named = [(1, "North"), (1, "North"), (1, "NORTH"), (2, "North"), (2, "South"), (None, "East")]
+    unfillable = [(2, None), (3, ""), (None, None)]
+    archive = [event(cell_tower_id=t, region=r, event_time=LATER) for t, r in named + unfillable]
+    archive.append(event(cell_tower_id=1, region=""))
+    archive.append(event(cell_tower_id=1, region=None, event_time=None))
+    store.append(EVENTS, frame(EVENTS, archive))
+    untouched = store.read(EVENTS, [NEXT_DAY]).inputFiles()
+    expected = [(*row, "sender") for row in named] + [(*row, "missing") for row in unfillable]
+    for _ in range(2):
+        events.fill_regions(store)
+        amended = store.read(tables.AMENDED_ARCHIVE)
+        found = amended.select("cell_tower_id", "region", region_source())
+        assert_rows(found, expected + [(1, "North", "tower")] * 2)
+    assert store.read(EVENTS, [NEXT_DAY]).inputFiles() == untouched
+
+
 def test_sketches_of_separate_nights_merge_into_a_week(store, frame):
     seen = [("a", at("10:00")), ("b", at("10:00")), ("b", LATER), ("c", LATER)]
     store.append(EVENTS, frame(EVENTS, [event(msisdn=n, event_time=time) for n, time in seen]))

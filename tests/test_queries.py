@@ -26,6 +26,7 @@ STATED_IN_SQL = {
     events.validate_events: events.VALIDATE_EVENTS_SQL,
     events.dedupe_events: events.DEDUPE_EVENTS_SQL,
     events.merge_messages_into_archive: events.MERGE_MESSAGES_INTO_ARCHIVE_SQL,
+    events.fill_missing_regions: events.FILL_MISSING_REGIONS_SQL,
     events.event_field_profile: events.EVENT_FIELD_PROFILE_SQL,
     events.tower_fault_rates: events.TOWER_FAULT_RATES_SQL,
     events.region_spellings: events.REGION_SPELLINGS_SQL,
@@ -35,12 +36,14 @@ STATED_IN_SQL = {
     feed.offset_gap_audit: feed.OFFSET_GAP_AUDIT_SQL,
     feed.topic_partition_load: feed.TOPIC_PARTITION_LOAD_SQL,
     feed.payload_schema_drift: feed.PAYLOAD_SCHEMA_DRIFT_SQL,
+    feed.database_width_check: feed.DATABASE_WIDTH_CHECK_SQL,
     feed.resend_audit: feed.RESEND_AUDIT_SQL,
     feed.watermark_loss_audit: feed.WATERMARK_LOSS_AUDIT_SQL,
     metrics.usage_by_type: metrics.USAGE_BY_TYPE_SQL,
     metrics.events_by_region: metrics.EVENTS_BY_REGION_SQL,
     metrics.window_metrics: metrics.WINDOW_METRICS_SQL,
     metrics.window_metrics_rebuild: metrics.WINDOW_METRICS_SQL,
+    metrics.metric_corrections_job: metrics.METRIC_CORRECTIONS_SQL,
     metrics.count_metrics: metrics.COUNT_METRICS_SQL,
     metrics.metric_rows_per_day: metrics.METRIC_ROWS_PER_DAY_SQL,
     metrics.latest_metrics: metrics.LATEST_METRICS_SQL,
@@ -54,6 +57,7 @@ STATED_IN_SQL = {
     daily.daily_rollup_database: daily.DAILY_ROLLUP_SQL,
     daily.daily_backfill: daily.DAILY_BACKFILL_SQL,
     daily.daily_incremental_refresh: daily.DAILY_INCREMENTAL_REFRESH_SQL,
+    daily.daily_stats_partition_job: daily.DAILY_STATS_PARTITIONS_SQL,
     daily.daily_report: daily.DAILY_REPORT_SQL,
     daily.daily_stats_repair: daily.DAILY_STATS_REPAIR_SQL,
     daily.daily_stats_audit: daily.DAILY_STATS_AUDIT_SQL,

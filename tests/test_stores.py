@@ -1,7 +1,9 @@
 """The Parquet and database stores: replacing days, repeated commits and failures halfway."""
 
+import re
 from contextlib import contextmanager
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,16 +11,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cellmeter.functions.days import Month
+from cellmeter.jobs.preflight import require_wide_enough
 from cellmeter.sources import scratch
-from cellmeter.sources.database import Database
+from cellmeter.sources.database import Database, Transaction
 from cellmeter.sources.files import Files
 from cellmeter.sources.jdbc_store import JdbcStore
-from cellmeter.sources.store import Change, day_ranges
-from cellmeter.tables import ANOMALIES, DAILY_STATS, EVENTS, METRICS, VALID_EVENTS
-from tests.builders import DAY, NEXT_DAY, at, event, metric, stat
+from cellmeter.sources.monthly import MonthlyStore
+from cellmeter.sources.store import Change, StoreError
+from cellmeter.tables import ANOMALIES, DAILY_STATS, EVENTS, MESSAGES, METRICS, VALID_EVENTS, Spread
+from tests.builders import DAY, NEXT_DAY, at, event, messages, metric, stat
 from tests.compare import assert_rows, assert_same, rows
 
 THIRD_DAY = date(2025, 11, 10)
+NEW_YEAR = date(2026, 1, 1)
 OLD = [stat(DAY, "old", 1.0), stat(NEXT_DAY, "old", 2.0), stat(THIRD_DAY, "old", 3.0)]
 
 
@@ -79,6 +85,51 @@ def test_overwriting_leaves_nothing_of_the_old_table(any_store, frame):
     assert values(any_store) == [9.0]
 
 
+def test_an_overwrite_that_fails_leaves_the_old_table(any_store, frame):
+    any_store.append(DAILY_STATS, frame(DAILY_STATS, OLD))
+    bad = frame(DAILY_STATS, OLD).withColumn("metric_key", F.raise_error(F.lit("cancelled")))
+    with pytest.raises(Exception, match="cancelled"):
+        any_store.overwrite(replace(DAILY_STATS, spread=Spread.AS_READ), bad)
+    assert values(any_store) == [1.0, 2.0, 3.0]
+
+
+def append_meanwhile(store, frame):
+    def transform(stored):
+        store.append(DAILY_STATS, frame(DAILY_STATS, [stat(DAY, "late", 7.0)]))
+        return tenfold(stored)
+
+    store.append(DAILY_STATS, frame(DAILY_STATS, OLD))
+    store.rewrite(DAILY_STATS, transform)
+
+
+def test_parquet_rows_appended_during_a_rewrite_survive_it(store, frame):
+    append_meanwhile(store, frame)
+    assert values(store) == [7.0, 10.0, 20.0, 30.0]
+
+
+def test_database_rows_appended_during_a_rewrite_make_it_fail(database, frame):
+    with pytest.raises(StoreError, match="changed since"):
+        append_meanwhile(database, frame)
+    assert values(database) == [1.0, 2.0, 3.0, 7.0]
+
+
+def test_of_two_rewrites_of_the_same_parquet_rows_the_slower_fails(store, frame):
+    store.append(DAILY_STATS, frame(DAILY_STATS, OLD))
+    slower = store.snapshot(DAILY_STATS)
+    store.rewrite(DAILY_STATS, tenfold)
+    with pytest.raises(StoreError, match="another job"):
+        store.commit(slower.replaced_by(frame(DAILY_STATS, OLD)))
+    assert values(store) == [10.0, 20.0, 30.0]
+
+
+def test_rows_can_be_read_from_the_time_they_were_written(any_store, frame):
+    for value, start in enumerate([at("10:00"), at("11:00"), at("10:00", NEXT_DAY)]):
+        any_store.append(METRICS, frame(METRICS, [metric("North", float(value), start)]))
+    recent = any_store.read_since(METRICS, at("11:10").replace(tzinfo=UTC))
+    assert_rows(recent.select("metric_value"), [(1.0,), (2.0,)])
+    assert len(recent.inputFiles()) <= 2
+
+
 def test_a_key_is_applied_once(any_store, frame):
     for key in ("first", "second", "first"):
         any_store.append(DAILY_STATS, frame(DAILY_STATS, OLD[:1]), key)
@@ -113,7 +164,7 @@ def test_parquet_tables_are_plain_date_partitions(spark, store, frame):
     store.append(DAILY_STATS, frame(DAILY_STATS, OLD))
     assert spark.read.parquet(f"{store.root}/daily_stats").count() == len(OLD)
     scanned = store.read(DAILY_STATS, [DAY]).inputFiles()
-    assert [Path(name).parent.name for name in scanned] == ["stat_date=2025-11-08"]
+    assert [Path(name).parents[1].name for name in scanned] == ["stat_date=2025-11-08"]
     assert not list(Path(store.root, "_staging").iterdir())
 
 
@@ -125,10 +176,10 @@ def test_an_interrupted_append_is_completed_by_its_redelivery(store, frame, fail
     assert values(store) == [1.0, 2.0, 3.0]
 
 
-@pytest.mark.parametrize("method", ["write_json", "touch"])
-def test_an_interrupted_rewrite_counts_once(store, frame, method):
+@pytest.mark.parametrize("failure", [("write_json", 0), ("move", 2), ("move", 5), ("touch", 0)])
+def test_an_interrupted_rewrite_counts_once(store, frame, failure):
     store.append(DAILY_STATS, frame(DAILY_STATS, OLD))
-    with power_cut(method):
+    with power_cut(*failure):
         store.rewrite(DAILY_STATS, tenfold, key="batch")
     store.rewrite(DAILY_STATS, tenfold, key="batch")
     assert values(store) == [10.0, 20.0, 30.0]
@@ -178,6 +229,79 @@ def test_a_refused_delete_fails_the_commit_and_undoes_the_rest(existing, frame):
     assert values(store) == [1.0, 2.0, 3.0]
 
 
+NARROW_METRICS = """CREATE TABLE @real_time_metrics ("window_start" TIMESTAMP,
+    "window_end" TIMESTAMP, "metric_type" VARCHAR(50), "metric_key" VARCHAR(100),
+    "metric_value" DOUBLE, "created_at" TIMESTAMP)"""
+
+
+def test_a_narrow_column_is_reported_before_anything_is_written(existing, frame):
+    store, execute = existing
+    long = frame(MESSAGES, messages(*[event(region="x" * 450)] * 2, event(event_subtype="y" * 96)))
+    require_wide_enough(long, store)
+    execute(NARROW_METRICS)
+    require_wide_enough(frame(MESSAGES, messages(event(region="ø" * 100))), store)
+    finding = "^real_time_metrics.metric_key holds 100 characters, but 3 messages need up to 450$"
+    with pytest.raises(StoreError, match=finding):
+        require_wide_enough(long, store)
+
+
+def test_text_is_never_cut_to_fit_a_column(existing, frame):
+    store, execute = existing
+    execute(NARROW_METRICS)
+    store.append(METRICS, frame(METRICS, [metric("x" * 100, 1.0, at("10:00"))]))
+    with pytest.raises(StoreError, match="holds 100 characters, but needs 101"):
+        store.append(METRICS, frame(METRICS, [metric("x" * 100 + " ", 2.0, at("10:00"))]))
+    assert values(store, METRICS) == [1.0]
+
+
+@pytest.fixture
+def partitioned(database, frame, monkeypatch):
+    """Derby has no partitions, so its table of statistics only claims to have one for November."""
+    database.append(DAILY_STATS, frame(DAILY_STATS, OLD))
+    november = "FOR VALUES FROM ('2025-11-01') TO ('2025-12-01')"
+    monkeypatch.setattr(Database, "partition_bounds", lambda *_: [november])
+    return database
+
+
+def test_missing_partitions_are_created_before_rows_are_inserted(partitioned, frame, monkeypatch):
+    issued, original = [], Transaction.execute
+
+    def noting(transaction, sql):
+        issued.append(re.sub(r"run_\w{12}_", "", sql))
+        return 0 if "PARTITION OF" in sql else original(transaction, sql)
+
+    days = [DAY, date(2025, 12, 1), date(2025, 12, 31), date(1970, 1, 1)]
+    monkeypatch.setattr(Transaction, "execute", noting)
+    partitioned.replace(DAILY_STATS, frame(DAILY_STATS, [stat(d, "new", 9.0) for d in days]), days)
+    assert issued[1:3] == [
+        f"CREATE TABLE daily_stats_{name} PARTITION OF daily_stats FOR VALUES FROM {bounds}"
+        for name, bounds in [
+            ("1970_01", "('1970-01-01') TO ('1970-02-01')"),
+            ("2025_12", "('2025-12-01') TO ('2026-01-01')"),
+        ]
+    ]
+    assert [sql.split()[0] for sql in issued[3:]] == ["DELETE", "INSERT", "DROP"]
+
+
+def test_a_partition_that_the_database_refuses_keeps_the_old_rows(partitioned, frame):
+    new = frame(DAILY_STATS, [stat(day, "new", 9.0) for day in (DAY, NEW_YEAR)])
+    with pytest.raises(Exception, match="PARTITION"):
+        partitioned.replace(DAILY_STATS, new, [DAY, NEW_YEAR])
+    assert values(partitioned) == [1.0, 2.0, 3.0]
+
+
+def test_monthly_folders_are_made_when_needed_and_never_dropped(store, frame):
+    monthly = MonthlyStore(store, DAILY_STATS)
+    monthly.append(DAILY_STATS, frame(DAILY_STATS, [*OLD, stat(NEW_YEAR, "old", 4.0)]))
+    monthly.rewrite(DAILY_STATS, tenfold, [DAY, NEW_YEAR])
+    assert values(store, monthly.partition(Month(2026, 1))) == [40.0]
+    monthly.replace(DAILY_STATS, frame(DAILY_STATS, []), [NEW_YEAR, date(2026, 2, 1)])
+    assert monthly.months() == [Month(2025, 11), Month(2026, 1)]
+    with power_cut("make_folder", after_calls=1):
+        monthly.replace(DAILY_STATS, frame(DAILY_STATS, [stat(date.max, "new", 9.0)]), [DAY])
+    assert values(monthly) == [2.0, 3.0, 10.0]
+
+
 def test_rows_that_a_retried_task_inserts_twice_are_stored_once(database, frame, monkeypatch):
     original = DataFrameWriter.jdbc
 
@@ -207,11 +331,6 @@ def test_database_settings_come_from_the_session_or_else_the_environment(spark,
     assert "made-up" not in repr(configured)
 
 
-def test_day_ranges_join_neighbours():
-    far = date(2026, 1, 1)
-    assert day_ranges([far, NEXT_DAY, DAY, DAY]) == [(DAY, NEXT_DAY), (far, far)]
-
-
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     files = scratch.materialize(spark.range(3)).inputFiles()

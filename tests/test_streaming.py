@@ -1,24 +1,28 @@
 """The streaming jobs on a live topic folder: late events, restarts, failures and timers."""
 
+import os
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter import tables
 from cellmeter.functions.clock import HOUR, interval
-from cellmeter.jobs.daily import refresh
+from cellmeter.functions.days import FarDay
+from cellmeter.jobs.daily import refresh, roll_up
 from cellmeter.operators import feed, metrics
 from cellmeter.plans import streams
 from cellmeter.plans.shared_sql import WITH_MESSAGES
+from cellmeter.sources import deliveries
 from cellmeter.sources.topics import EARLIEST, LATEST, FolderTopic
 from cellmeter.streaming import ingest, subscribers, totals, windows
 from cellmeter.streaming.replay import Playback
 from cellmeter.streaming.runner import Batch, StreamRun, await_all
-from cellmeter.streaming.sinks import current_rows, upserting
+from cellmeter.streaming.sinks import current_rows, tidy, upserting
 from tests import worked_example
 from tests.builders import NEXT_DAY, at, data_session, event, messages, metric, payload, recharge
 from tests.compare import assert_rows, duck, rows
@@ -75,15 +79,20 @@ def test_a_batch_of_only_invalid_messages_writes_no_metrics(rig):
     assert rig.store.read(tables.ANOMALIES).dropna(subset="created_at").count() == 2
 
 
-def test_clocks_at_the_ends_of_the_calendar_stop_no_job(rig):
+def test_clocks_at_the_ends_of_the_calendar_count_like_any_other(rig):
     first, last = "0001-01-01T00:00:00", "9999-12-31T23:59:59"
-    times = [first, last, f"{first}+05:00", f"{last}-05:00"]
-    rig.deliver(ingest.start_metering, [payload(event(), timestamp=time) for time in times])
-    await_all(rig.start(totals.start_metric_totals))
-    for table in (tables.METRICS, tables.METRIC_TOTALS):
-        assert metrics.of_type(rig.store.read(table), "region_agg").count() == len(times)
-    assert refresh(rig.store, rig.store) == [date.min, date.max]
-    assert rig.store.read(tables.DAILY_STATS).count() == 4
+    times = [f"{first}+05:00", first, last, f"{last}-05:00"]
+    days = [FarDay(0, 12, 31), date.min, date.max, FarDay(10000, 1, 1)]
+    for _ in range(2):
+        rig.deliver(ingest.start_metering, [payload(event(), timestamp=time) for time in times])
+        await_all(rig.start(totals.start_metric_totals))
+    upserted = metrics.of_type(rig.store.read(tables.METRIC_TOTALS), "region_agg")
+    assert rows(upserted.select("metric_value")) == [(2.0,)] * len(times)
+
+    assert refresh(rig.store, rig.store) == rig.store.days(tables.METRICS) == days
+    roll_up(rig.store, rig.store, days)
+    stats = rig.store.read(tables.DAILY_STATS).selectExpr("string(stat_date)", "metric_value")
+    assert_rows(stats, [(str(day), 2.0) for day in days] * 2)
 
 
 def test_the_outputs_run_on_their_own_timers(rig, monkeypatch):
@@ -217,6 +226,16 @@ def test_a_late_recharge_finds_a_stored_session_of_the_next_day(rig):
     assert rows(subscribers.current_followups(rig.store).select("first_data_time")) == [(resumed,)]
 
 
+@pytest.mark.parametrize(
+    "job", [subscribers.start_recharge_followups, subscribers.start_subscriber_state]
+)
+def test_following_subscribers_never_reads_what_earlier_batches_stored(rig, job):
+    rig.deliver(job, [recharge(), data_session()])
+    for stored in Path(rig.store.root).rglob("*.parquet"):
+        stored.write_text("Corrupted on purpose, so that reading it would fail.")
+    rig.deliver(job, [recharge(), data_session()])
+
+
 def test_daily_statistics_follow_the_metrics_table_of_a_store(rig, frame):
     for value in (1.0, 2.0):
         rig.store.append(tables.METRICS, frame(tables.METRICS, [metric(None, value, at("10:00"))]))
@@ -227,11 +246,12 @@ def test_daily_statistics_follow_the_metrics_table_of_a_store(rig, frame):
 
 def test_tidying_drops_only_superseded_revisions(spark, store):
     table = tables.RUNNING_METRICS
-    sink = upserting(store, table, tidy_every=2)
+    sink = upserting(store, table)
     batches = [[("North", 1.0), ("South", 1.0)], [("North", None)]]
     for number, changed in enumerate(batches):
         revised = [region(at("10:00"), key, value) for key, value in changed]
         sink(Batch(spark.createDataFrame(revised, table.schema[:-1]), number, f"batch-{number}"))
+    tidy(store, table)
     kept = store.read(table).select("metric_key", "metric_value")
     assert_rows(kept, [("North", None), ("South", 1.0)])
 
@@ -266,6 +286,34 @@ def test_running_totals_hold_every_timely_event(spark, data_dir):
     assert out_of_bounds(data_dir, found) == []
 
 
+def dropped_events(data_dir: str, found) -> float:
+    sql = f"""{WITH_MESSAGES} SELECT (SELECT count(*) FROM valid) - sum(metric_value)
+    FROM found WHERE metric_type = 'region_agg'"""
+    return rows(duck(data_dir, sql, found=found))[0][0]
+
+
+def test_the_watermark_drops_late_events_by_default(spark, sample_dir):
+    found = streams.stream_watermarked_metrics(spark, sample_dir)
+    assert dropped_events(sample_dir, found) > 0
+    assert out_of_bounds(sample_dir, found) == []
+
+
+def test_files_that_follow_each_other_are_replayed_in_order_without_a_copy(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    recorded = pq.read_table(f"{sample_dir}/topic_messages.parquet").sort_by("broker_time")
+    (tmp_path / "topic_messages.parquet").mkdir()
+    size = len(recorded) // 4 + 1
+    for number, name in enumerate(["z", "y, late", "b", "a"]):
+        path = tmp_path / "topic_messages.parquet" / f"{name}.parquet"
+        pq.write_table(recorded.slice(number * size, size), path)
+        os.utime(path, (0, 10**9 - number * 10**8))
+    monkeypatch.delattr(deliveries, "scratch_folder")
+    found = streams.stream_watermarked_metrics(spark, str(tmp_path))
+    assert dropped_events(tmp_path, found) > 0
+    assert out_of_bounds(tmp_path, found) == []
+
+
 def test_closed_windows_hold_every_timely_event(spark, data_dir):
     found = streams.stream_closed_windows(spark, data_dir, Playback(4, crash_after=3)).selectExpr(
         "window_end", "'region_agg' metric_type", "region metric_key", "event_count metric_value"
