@@ -77,7 +77,8 @@ def outages(events: DataFrame, least_missed: int = 10) -> DataFrame:
 
     ``missed_events`` is the tower's usual share of what the network carried meanwhile. Quiet
     nights and gaps in the whole feed therefore raise no alarm, but a tower whose few users are
-    away can. Only hourly counts are sorted.
+    away can. A silence that is still ``ongoing`` runs to the end of the network's last hour. Only
+    hourly counts are sorted.
     """
     hours = materialize(
         events.where(F.col("cell_tower_id").isNotNull())
@@ -90,17 +91,21 @@ def outages(events: DataFrame, least_missed: int = 10) -> DataFrame:
         .agg(F.sum("count").alias("in_hour"))
         .withColumn("until_end", running_total)
         .withColumn("in_all", F.sum("in_hour").over(Window.partitionBy()))
+        .withColumn("last_hour", F.max("hour_start").over(Window.partitionBy()))
     )
     tower = Window.partitionBy("cell_tower_id")
     in_order = tower.orderBy("hour_start")
-    meanwhile = F.col("until_end") - F.col("in_hour") - F.lag("until_end").over(in_order)
+    back_at = F.lead("hour_start").over(in_order)
+    until_back = F.lead(F.col("until_end") - F.col("in_hour")).over(in_order)
+    meanwhile = F.coalesce(until_back, "in_all") - F.col("until_end")
     missed = meanwhile.cast("double") * F.sum("count").over(tower) / F.col("in_all")
     return (
         hours.join(network, "hour_start")
         .select(
             "cell_tower_id",
-            shift(F.lag("hour_start").over(in_order), HOUR).alias("silent_from"),
-            F.col("hour_start").alias("silent_until"),
+            shift("hour_start", HOUR).alias("silent_from"),
+            F.coalesce(back_at, shift("last_hour", HOUR)).alias("silent_until"),
+            back_at.isNull().alias("ongoing"),
             missed.alias("missed_events"),
         )
         .where(F.col("missed_events") >= least_missed)

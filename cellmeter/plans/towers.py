@@ -55,14 +55,16 @@ served AS (
     SELECT cell_tower_id, date_trunc('hour', event_time) AS hour_start FROM valid
     WHERE cell_tower_id IS NOT NULL),
 silences AS (
-    SELECT cell_tower_id, count(*) OVER w AS tower_events, hour_start AS silent_until,
-        lag(hour_start) OVER (w ORDER BY hour_start) + INTERVAL 1 HOUR AS silent_from
+    SELECT cell_tower_id, count(*) OVER w AS tower_events,
+        hour_start + INTERVAL 1 HOUR AS silent_from,
+        lead(hour_start) OVER (w ORDER BY hour_start) AS back_at,
+        coalesce(back_at, max(hour_start) OVER () + INTERVAL 1 HOUR) AS silent_until
     FROM served WINDOW w AS (PARTITION BY cell_tower_id))
-SELECT cell_tower_id, silent_from, silent_until,
+SELECT cell_tower_id, silent_from, silent_until, back_at IS NULL AS ongoing,
     sum(carried) * tower_events / (SELECT count(*) FROM served) AS missed_events
 FROM silences JOIN (SELECT hour_start, count(*) AS carried FROM served GROUP BY 1)
     ON hour_start >= silent_from AND hour_start < silent_until
-GROUP BY 1, 2, 3, tower_events HAVING missed_events >= 10"""
+GROUP BY 1, 2, 3, 4, tower_events HAVING missed_events >= 10"""
 
 
 def tower_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
