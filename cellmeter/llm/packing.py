@@ -90,7 +90,7 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> DataFrame
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` joined, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
