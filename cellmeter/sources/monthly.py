@@ -79,10 +79,15 @@ class MonthlyStore(Store):
         for month in sorted(needed - set(self.months())):
             self.create_partition(month)
         return [
-            replace(
-                change,
-                table=self.partition(month),
-                rows=rows.where(self._table.is_on([d for d in days if Month.of(d) == month])),
+            Change(
+                self.partition(month),
+                rows.where(self._table.is_on(_within(month, days))),
+                change.replaces and _within(month, change.replaces),
+                change.seen,
             )
             for month in sorted(needed | self._months_among(change.replaces))
         ]
+
+
+def _within(month: Month, days: Days) -> Days:
+    return [day for day in in_order(days) if Month.of(day) == month]
