@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -17,7 +17,7 @@ from tests.llm.corpus import CLASHING_NAMES, DOCUMENT, ODD_DOCUMENTS
 
 
 @pytest.fixture(scope="session")
-def table(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+def table(spark, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
     """Makes tuples into a DataFrame read from files, with extra columns of clashing names."""
 
     def make(schema: str, values: list[tuple], files: int = 2) -> DataFrame:

@@ -40,7 +40,7 @@ ODD_DOCUMENTS = [
     (5, " \t\n\v\f\r", "", ""),
     (6, prose(6, 60_000, "de"), "de", "b"),
     (7, "x" * 20_000, None, "a"),
-    (8, "Ünï çödé\N{NO-BREAK SPACE}😀 e\N{COMBINING ACUTE ACCENT} ΣΑΣ\x00 <|endoftext|>", None, "é"),
+    (8, "Ünï çödé\xa0😀 é ΣΑΣ\x00 <|endoftext|>", None, "é"),
     (9, prose(9, lang="fr"), "fr", "Z"),
     (9, prose(10, lang="fr"), "fr", "Z"),
     (None, prose(11), "en", "a"),

@@ -37,7 +37,8 @@ def test_the_mix_of_a_corpus_meets_its_targets(spark, sample_dir):
     assert Counter((row["doc_id"], row["size"]) for row in found) == Counter(words.items())
     for row in found:
         source = row["source"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert row["copies"] - targets[source] // sizes[source] in (0, 1)
         assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
         taken[source] += row["taken"]

@@ -38,7 +38,8 @@ def test_rules_on_a_crawl(spark, sample_dir):
             for rule in queries.URL_RULES
             if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
-        expected[page_id] = host.lower(), path, max(fitting, key=lambda r: len(r.name), default=None)
+        longest = max(fitting, key=lambda rule: len(rule.name), default=None)
+        expected[page_id] = host.lower(), path, longest
     found = rows(queries.url_verdicts(spark, sample_dir))
     assert len(found) == len(expected)
     for page_id, host, path, name, verdict, *_ in found:
@@ -56,7 +57,8 @@ def test_odd_addresses_without_any_label(table):
 def test_hosts_borrow_reputation_from_their_domain(table):
     outcomes = {f"h{n}.site{n // 4}.net": (n % 4, 20) for n in range(200)}
     outcomes |= {f"h{n}.spam.net": (19, 1) for n in range(6)}
-    outcomes |= {"hacked.site0.net": (150, 0), "unlucky.site1.net": (1, 0), "lucky.spam.net": (0, 1)}
+    outcomes |= {"hacked.site0.net": (150, 0), "unlucky.site1.net": (1, 0)}
+    outcomes |= {"lucky.spam.net": (0, 1)}
     outcomes |= {"new.spam.net": (0, 0), "new.site2.net": (0, 0), "unknown.example": (0, 0)}
     pages = [
         (0, f"http://{host}/", label)
