@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import measures
-from cellmeter.functions.clock import utc_date
+from cellmeter.functions.clock import DAY, utc_date
+from cellmeter.operators.mobility import MOVE_LIMIT, region_hops
 from cellmeter.sources.scratch import materialize
+from cellmeter.vocabulary import CALL
 
 _UPPER_QUANTILE = 0.9
 
@@ -18,15 +20,24 @@ _LEAST_SPREAD = log(1.5)
 # A subscriber's own level starts from this many imagined days at everyone's median.
 _PRIOR_DAYS = 3
 
+# Heavy use alone is nearly always honest, so it must be twice as excessive to score the same.
+_USAGE_WEIGHT = 0.5
+
+# A clock is lost if it shows a day this long before nearly all other traffic.
+_LOST_CLOCK_DAYS = 365
+
 
 def unusual_days(events: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score every subscriber-day by its most excessive measure.
+    """Score every subscriber-day by its most excessive measure or its rarest sign of trouble.
 
     What is normal is learned from the days on which a measure is used at all: the median and a
     robust spread of ``ln(1 + x)``. A day is compared with the point halfway between that median
     and the subscriber's other days, so a sudden burst outscores a habit of the same size.
 
-    ``anomaly_score`` is the greatest excess in spreads, ``reason`` names that measure, and
+    The signs are ``region_hops`` (a copied SIM card in use elsewhere), a ``stuck_timer`` and a
+    ``lost_clock``. Each scores the logarithm of how rare it is among all days.
+
+    ``anomaly_score`` is the greatest excess in spreads or score of a sign, ``reason`` names it, and
     ``is_unusual`` marks scores above ``threshold``.
     """
     behaviour = {
@@ -38,16 +49,38 @@ def unusual_days(events: DataFrame, threshold: float = 3.5) -> DataFrame:
         "recharge_amount": measures.recharge_amount(),
         "tower_count": F.size(F.collect_set("cell_tower_id")),
     }
+    hops = region_hops(events, MOVE_LIMIT).withColumnRenamed("alert_date", "stat_date")
+    longest_call = F.max(F.when(measures.is_type(CALL), F.col("duration_seconds")))
     days = materialize(
-        events.groupBy("msisdn", utc_date("event_time").alias("stat_date")).agg(
-            *[measure.alias(name) for name, measure in behaviour.items()]
+        events.groupBy("msisdn", utc_date("event_time").alias("stat_date"))
+        .agg(
+            *[measure.alias(name) for name, measure in behaviour.items()],
+            longest_call.alias("longest_call"),
         )
+        .join(hops.select("msisdn", "stat_date", "hop_count"), ["msisdn", "stat_date"], "left")
+        .fillna({"hop_count": 0})
     )
-    norms = days.agg(
-        *[F.percentile_approx(_level(name), [0.5, _UPPER_QUANTILE]) for name in behaviour]
+    early, *norms = days.agg(
+        F.percentile_approx(F.unix_date("stat_date"), 0.05),
+        *[F.percentile_approx(_level(name), [0.5, _UPPER_QUANTILE]) for name in behaviour],
     ).first()
+    signs = {
+        "region_hops": F.col("hop_count") > 0,
+        "stuck_timer": F.col("longest_call") > DAY.total_seconds(),
+        "lost_clock": F.unix_date("stat_date") + _LOST_CLOCK_DAYS < F.lit(early),
+    }
+    one_in = [F.try_divide(F.count("*"), F.count_if(sign)) for sign in signs.values()]
+    rarities = days.agg(*one_in).first()
+
     findings = [
-        _finding(_excess(name, *norm), name) for name, norm in zip(behaviour, norms) if norm
+        _finding(_excess(name, *norm) * (1 if name == "tower_count" else _USAGE_WEIGHT), name)
+        for name, norm in zip(behaviour, norms)
+        if norm
+    ]
+    findings += [
+        _finding(F.when(signs[name], log(rarity)), name)
+        for name, rarity in zip(signs, rarities)
+        if rarity
     ]
     worst = F.array_max(F.array(_finding(F.lit(0.0), None), *findings))
     return (

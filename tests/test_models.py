@@ -4,6 +4,7 @@ from datetime import timedelta
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,14 @@ def test_every_subscriber_day_gets_a_finite_score_and_few_are_flagged(spark, dat
     assert_same(scored.select(["msisdn", "stat_date"]), duck(data_dir, days))
     assert np.isfinite(scored["anomaly_score"].to_numpy()).all()
     assert scored["is_unusual"].to_numpy().mean() < 0.05
+
+
+def test_flagged_days_are_those_in_which_the_fraud_desk_found_something(spark, large_dir):
+    cases = pq.read_table(f"{large_dir}/subscriber_cases.parquet")
+    sql = """SELECT avg(is_unusual::INT) FILTER (verdict <> 'cleared'),
+        avg((verdict <> 'cleared')::INT) FILTER (is_unusual)
+    FROM cases JOIN scored ON scored.msisdn = ltrim(cases.msisdn, '+') AND stat_date = activity_date
+    WHERE verdict <> 'open'"""
+    scored = subscribers.unusual_subscriber_scores(spark, large_dir)
+    [(recall, precision)] = rows(duck(large_dir, sql, cases=cases, scored=scored))
+    assert recall >= 0.5 and precision >= 0.7
