@@ -3,7 +3,7 @@
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import measures
@@ -112,7 +112,7 @@ def matches_in(meetings: DataFrame) -> DataFrame:
 
 
 def with_earliest_match(recharges: DataFrame, matches: DataFrame) -> DataFrame:
-    """Give every recharge the earliest of the ``first_sessions`` found for it, or null."""
+    """Give every recharge the earliest of the ``matches`` found for it, or null."""
     key = ["msisdn", "recharge_time"]
     # Spark splits the copies of a much resent recharge only if the other side is a plain scan.
     earliest = materialize(matches.groupBy(*key).agg(F.min("first_data_time").alias("earliest")))

@@ -144,6 +144,7 @@ def test_merging_sets_bad_messages_aside_and_can_be_repeated(store, frame):
     for _ in range(2):
         events.merge_messages(frame(tables.MESSAGES, sent), store)
         assert_rows(store.read(EVENTS).select("event_id", "region"), merged)
+        assert len(store.read(EVENTS).inputFiles()) == 1
         set_aside = store.read(tables.UNMERGED_MESSAGES).select("message_offset", "failed_rules")
         assert_rows(set_aside, [(2, "missing_msisdn"), (3, "missing_event_id")])
 
