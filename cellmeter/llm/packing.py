@@ -11,6 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,6 +23,7 @@ from cellmeter.llm.tokenizing import Vocabulary
 from cellmeter.sources.scratch import materialize
 
 _PLACEMENT = ("sequence_id", "offset")
+_PIECES_PER_BATCH = 512
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -73,16 +75,17 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> DataFrame
     pools = max(1, ceil(count / pool_pieces))
 
     def place(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "descending") for name in identity])
-        lengths = pool["length"].to_numpy().tolist()
+        order = pc.sort_indices(pool, [(name, "descending") for name in identity]).to_numpy()
+        lengths = pool["length"].to_numpy()[order].tolist()
         sequence_ids, offsets = np.zeros((2, len(pool)), np.int64)
         first_id = pool["pool"][0].as_py() << 32
         for sequence_id, members in enumerate(best_two_fit(lengths, capacity), first_id):
             filled = 0
             for member in members:
-                sequence_ids[member], offsets[member] = sequence_id, filled
+                sequence_ids[order[member]], offsets[order[member]] = sequence_id, filled
                 filled += lengths[member]
-        return pa.table([pool["row"], sequence_ids, offsets], ["row", *_PLACEMENT])
+        placed = pa.table([pool["row"], sequence_ids, offsets], ["row", *_PLACEMENT])
+        return pa.Table.from_batches(placed.to_batches(_PIECES_PER_BATCH))
 
     pooled = stored.withColumn("pool", F.pmod(F.xxhash64(*identity), F.lit(pools)))
     schema = StructType([stored.schema["row"], *(StructField(n, LongType()) for n in _PLACEMENT)])

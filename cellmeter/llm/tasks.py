@@ -1,6 +1,8 @@
 """Running Arrow functions in Spark tasks, on slices of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from io import BytesIO
 from pathlib import Path
 from weakref import WeakSet
@@ -25,8 +27,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Apply a function to the stream of batches of every partition."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _give_memory_back()
+
     _supply_code(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_groups(
@@ -53,6 +60,14 @@ def slices(batches: Batches, most_bytes: int, column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+def _give_memory_back() -> None:
+    """Workers outlive tasks, and their two allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def _supply_code(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed on them."""
     package = Path(__file__).parents[1]

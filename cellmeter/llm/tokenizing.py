@@ -20,7 +20,8 @@ from cellmeter.llm.tasks import Batches, slices
 
 # The library needs about a hundred bytes of memory for each byte that it is given at once.
 _CALL_BYTES = 16 << 10
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_IDS_AT_ONCE = 1 << 16
 _SPACING_PROBE = " It's  12 o'clock,\tnot\r\n\nnoon . Déjà\vvu\f? "
 
 
@@ -55,9 +56,13 @@ class Encoder:
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = Words.of(texts)
         entries = self._entries(words.spellings)
-        starts = self._bounds[entries]
-        lengths = (self._bounds[entries + 1] - starts)[words.codes]
-        return self._ids[positions(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        starts = self._bounds[entries][words.codes]
+        lengths = self._bounds[entries + 1][words.codes] - starts
+        ids = [
+            self._ids[positions(starts[first:end], lengths[first:end])]
+            for first, end in runs(lengths, _IDS_AT_ONCE)
+        ]
+        return np.concatenate(ids, dtype=np.uint32), bounds_of(lengths)[words.bounds]
 
     def _entries(self, spellings: pa.Array) -> np.ndarray:
         """Where each spelling is remembered, after learning those that are new."""
@@ -80,12 +85,12 @@ class Encoder:
         breaks = ids == self._line_break
         ends = len(self._ids) + np.flatnonzero(breaks) - np.arange(len(words))
         self._spellings = pa.concat_arrays([self._spellings, spellings])
-        self._bounds = np.concatenate([self._bounds, ends])
-        self._ids = np.concatenate([self._ids, ids[~breaks]])
+        self._bounds = np.concatenate([self._bounds, ends], dtype=np.int32)
+        self._ids = np.concatenate([self._ids, ids[~breaks].astype(np.min_scalar_type(ids.max()))])
 
     def _forget(self) -> None:
         self._spellings = pa.array([], pa.string())
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._ids, self._bounds = np.empty(0, np.uint8), np.zeros(1, np.int32)
 
     def _call(self, texts: list[str]) -> list[list[int]]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
