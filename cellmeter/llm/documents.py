@@ -40,13 +40,18 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.select(whole_row(), doc_key()).join(keys, "doc_key", "left_anti").select("row.*")
 
 
-def sample_per_group(rows: DataFrame, group: Column, most: int, seed: int) -> DataFrame:
-    """A random sample of at most ``most`` rows of each group, drawn by ``doc_id``.
+def random_sample(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    """A random sample of at most ``most`` rows, drawn by ``doc_id``.
 
-    Groups are thinned to about twice that number where they are read, so none is sorted whole.
+    The rows are thinned to about twice that number where they are read.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id()), 11) / float(1 << 53)
-    drawn = rows.select(whole_row(), F.struct(group.alias("name")).alias("group"), draw.alias("draw"))
+    return rows.where(_draw(seed) * rows.count() < 2 * most).orderBy(_draw(seed)).limit(most)
+
+
+def sample_per_group(rows: DataFrame, group: Column, most: int, seed: int) -> DataFrame:
+    """The same of each group. None is sorted whole."""
+    key = F.struct(group.alias("name"))
+    drawn = rows.select(whole_row(), key.alias("group"), _draw(seed).alias("draw"))
     sizes = materialize(drawn.groupBy("group").count())
     place = F.row_number().over(Window.partitionBy("group").orderBy("draw"))
     return (
@@ -56,3 +61,8 @@ def sample_per_group(rows: DataFrame, group: Column, most: int, seed: int) -> Da
         .where(F.col("place") <= most)
         .select("row.*")
     )
+
+
+def _draw(seed: int) -> Column:
+    """A number from 0 to 1 that only the seed and the id decide."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id()), 11) / float(1 << 53)

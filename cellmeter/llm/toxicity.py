@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.arrays import Words
 from cellmeter.llm.boosting import CalibratedTrees
-from cellmeter.llm.documents import doc_id, sample_per_group, text
+from cellmeter.llm.documents import doc_id, random_sample, text
 from cellmeter.llm.tasks import Batches, map_batches, slices
 from cellmeter.llm.toxic_features import FEATURES, features_of, terms_of
 from cellmeter.sources.scratch import materialize
@@ -49,7 +49,7 @@ def train(
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = sample_per_group(known, F.lit(0), most_rows, seed)
+    chosen = random_sample(known, most_rows, seed)
     # Copies of a text share a fold, so that none is judged by a lexicon made from another.
     fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_FOLDS))
     sample = materialize(
