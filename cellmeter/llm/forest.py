@@ -8,86 +8,104 @@ found would have turned up with the wanted probability (Aumüller et al., 2019).
 
 from collections.abc import Iterator
 from math import cos, inf, pi
+from typing import NamedTuple
 
 import numpy as np
 
-from cellmeter.llm.arrays import positions, runs
+from cellmeter.llm.arrays import bounds_of, positions, runs
 
 BITS = 32
 
 _QUERIES_AT_ONCE = 64
-_ENTRIES_AT_ONCE = 1 << 20
-_PRODUCTS_AT_ONCE = 1024
+_ENTRIES_AT_ONCE = 1 << 18
+# Prefixes of up to this many bits are looked up in a directory instead of being searched for.
+_DIRECTORY_BITS = 12
+
+
+class _Scored(NamedTuple):
+    rows: np.ndarray
+    cosines: np.ndarray
 
 
 class Forest:
-    """An index of non-zero vectors with distinct ids. ``compared`` counts the products taken."""
+    """An index of non-zero vectors with distinct ids. ``compared`` counts the candidates so far."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int):
         self.compared = 0
         self._ids, self._vectors = ids, vectors
-        lengths = np.hypot.reduce(abs(vectors), axis=1)
-        self._longest = lengths.max()
+        lengths = _lengths(vectors)
+        self._points = (vectors / lengths.max()).astype(np.float32)
         shape = (trees, vectors.shape[1] + 1, BITS)
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        filler = np.sqrt(1 - (lengths / self._longest) ** 2)
-        strings = self._hash(np.column_stack([vectors / self._longest, filler]))
+        strings = self._hash(self._points, np.sqrt(1 - (lengths / lengths.max()) ** 2))
         order = np.argsort(strings, axis=1)
         # A string begins with the number of its tree, so all trees form one sorted array.
         self._strings = np.take_along_axis(strings, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
+        short = self._strings >> BITS - _DIRECTORY_BITS
+        self._directory = bounds_of(np.bincount(short, minlength=trees << _DIRECTORY_BITS))
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        self, ids: np.ndarray, queries: np.ndarray, k: int, sure: int, recall: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, found ids and inner products: the best ``k`` found for each query.
 
-        Each of the true best is among them with probability ``recall`` or more. A query never
-        finds its own id, and ties go to the smaller id.
+        Each of the true best ``sure`` is among them with probability ``recall`` or more. A query
+        never finds its own id, and ties go to the smaller id.
         """
+        directions, found = (queries / _lengths(queries)[:, None]).astype(np.float32), []
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
-            query, row, score = self._candidates(ids[some], queries[some], k, recall)
-            order = np.lexsort((self._ids[row], -score, query))
-            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            best = order[place < k]
-            yield ids[some][query[best]], self._ids[row[best]], score[best]
+            candidates = self._candidates(ids[some], directions[some], k, sure, recall)
+            found += [self._best(query, own, k) for query, own in zip(queries[some], candidates)]
+        answers, scores = zip(*found)
+        return np.repeat(ids, list(map(len, answers))), *map(np.concatenate, (answers, scores))
 
     def _candidates(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self, ids: np.ndarray, directions: np.ndarray, k: int, sure: int, recall: float
+    ) -> list[list[_Scored]]:
         """Descend every tree to the longest match, then ascend all together, a bit at a time."""
-        lengths = np.hypot.reduce(abs(queries), axis=1)
-        strings = self._hash(np.column_stack([queries / lengths[:, None], np.zeros(len(ids))])).T
+        strings = self._hash(directions, np.zeros(len(ids)))
         low = np.searchsorted(self._strings, strings)
         high, matched = low.copy(), self._longest_matches(strings, low)
 
-        seen = (ids[:, None] == self._ids).ravel()
-        searching, bar = np.ones(len(ids), bool), np.zeros(len(ids))
-        pairs, scores = np.empty(0, np.int64), np.empty(0)
+        seen, searching = (ids[:, None] == self._ids).ravel(), np.ones(len(ids), bool)
+        found = [[_Scored(np.empty(0, np.int64), np.empty(0, np.float32))] for _ in ids]
+        leaders = np.full((len(ids), k), -inf, np.float32)
         for depth in range(matched.max(), -1, -1):
-            query, tree = reached = np.nonzero((matched >= depth) & searching[:, None])
-            prefix = strings[reached] >> (BITS - depth) << (BITS - depth)
-            wide_low = np.searchsorted(self._strings, prefix)
-            wide_high = np.searchsorted(self._strings, prefix + (1 << BITS - depth))
+            _, query = reached = np.nonzero((matched >= depth) & searching)
+            prefix = strings[reached] >> BITS - depth
+            wide_low, wide_high = (self._start_of(prefix + step, depth) for step in (0, 1))
             starts = np.concatenate([wide_low, high[reached]])
             counts = np.concatenate([low[reached] - wide_low, wide_high - high[reached]])
-            low[query, tree], high[query, tree] = wide_low, wide_high
-
-            fresh = self._unseen_pairs(np.tile(query, 2), starts, counts, seen)
-            pairs = np.concatenate([pairs, fresh])
-            scores = np.concatenate([scores, self._products(queries, fresh)])
-            bar[searching] = self._sure_cosine(depth, recall) * self._longest * lengths[searching]
-            owner = pairs // len(self._ids)
-            good = scores >= bar[owner]
-            searching &= np.bincount(owner[good], minlength=len(ids)) < k
+            low[reached], high[reached] = wide_low, wide_high
+
+            for number, rows in self._unseen_rows(np.tile(query, 2), starts, counts, seen):
+                cosines = self._points.take(rows, axis=0) @ directions[number]
+                found[number].append(_Scored(rows, cosines))
+                leaders[number] = np.sort(np.concatenate([leaders[number], cosines]))[-k:]
+            bar = self._sure_cosine(depth, recall)
+            searching &= (leaders[:, -sure] < bar) | (leaders[:, 0] == -inf)
             if not searching.any():
                 break
-        return *np.divmod(pairs[good], len(self._ids)), scores[good]
-
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        """The hash strings of the points, a row for each tree."""
-        points = points.astype(np.float32)
+        return found
+
+    def _best(
+        self, query: np.ndarray, candidates: list[_Scored], k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rescore in double precision every candidate that rounding could put among the best."""
+        rows, cosines = map(np.concatenate, zip(*candidates))
+        self.compared += len(rows)
+        if len(rows) > k:
+            rounding = (len(query) + 4) * np.finfo(np.float32).eps
+            rows = rows[cosines >= np.partition(cosines, -k)[-k] - rounding]
+        scores = (self._vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((self._ids[rows], -scores))[:k]
+        return self._ids[rows[best]], scores[best]
+
+    def _hash(self, points: np.ndarray, filler: np.ndarray) -> np.ndarray:
+        """The hash strings of the points with one more coordinate, a row for each tree."""
+        points = np.column_stack([points, filler.astype(np.float32)])
         strings = [np.packbits(points @ planes > 0).view(">u4") for planes in self._planes]
         return np.array(strings, np.int64) | np.arange(len(strings))[:, None] << BITS
 
@@ -96,28 +114,26 @@ class Forest:
         before, after = (self._strings.take(places + step, mode="clip") for step in (-1, 0))
         return BITS - np.frexp(np.minimum(strings ^ before, strings ^ after))[1]
 
-    def _unseen_pairs(
+    def _start_of(self, prefixes: np.ndarray, depth: int) -> np.ndarray:
+        if depth <= _DIRECTORY_BITS:
+            return self._directory[prefixes << _DIRECTORY_BITS - depth]
+        return np.searchsorted(self._strings, prefixes << BITS - depth)
+
+    def _unseen_rows(
         self, query: np.ndarray, starts: np.ndarray, counts: np.ndarray, seen: np.ndarray
-    ) -> np.ndarray:
-        """The new pairs of query and row, as single numbers, in some ranges of the trees."""
-        found = [np.empty(0, np.int64)]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's new rows in its ranges of the trees. They are marked as seen."""
+        found = [np.empty(0, np.int32)]
         for first, end in runs(counts, _ENTRIES_AT_ONCE):
             some = slice(first, end)
-            pairs = np.repeat(query[some] * len(self._ids), counts[some])
+            pairs = np.repeat((query[some] * len(self._ids)).astype(np.int32), counts[some])
             pairs += self._rows[positions(starts[some], counts[some])]
-            pairs = np.sort(pairs[~seen[pairs]])
-            seen[pairs] = True
-            found.append(pairs[np.diff(pairs, prepend=-1) > 0])
-        return np.concatenate(found)
-
-    def _products(self, queries: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        self.compared += len(pairs)
-        query, row = np.divmod(pairs, len(self._ids))
-        products = np.empty(len(pairs))
-        for first in range(0, len(pairs), _PRODUCTS_AT_ONCE):
-            some = slice(first, first + _PRODUCTS_AT_ONCE)
-            products[some] = np.einsum("ij,ij->i", queries[query[some]], self._vectors[row[some]])
-        return products
+            found.append(pairs[~seen[pairs]])
+            seen[found[-1]] = True
+        pairs = np.sort(np.concatenate(found))
+        owners, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self._ids))
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        return zip(owners[firsts], np.split(rows, firsts[1:]))
 
     def _sure_cosine(self, depth: int, recall: float) -> float:
         """The least cosine at which some tree agrees on ``depth`` bits with that probability."""
@@ -125,3 +141,8 @@ class Forest:
             return -inf
         per_bit = (1 - (1 - recall) ** (1 / len(self._planes))) ** (1 / depth)
         return cos(pi * (1 - per_bit))
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths that neither overflow nor vanish."""
+    return np.hypot.reduce(abs(vectors), axis=1)

@@ -5,7 +5,7 @@ searches it for a block of queries; building takes less than sending a forest wo
 all shards are then merged per query.
 """
 
-from math import ceil
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -44,16 +44,20 @@ def nearest(
     """
     if k < 1 or trees < 1 or not 0 < recall < 1:
         raise ValueError("k and trees must be positive, and recall between 0 and 1")
+    shards = max(_LEAST_PARTS, ceil(vectors.count() / shard_rows))
+    blocks = max(_LEAST_PARTS, ceil(queries.count() / block_queries))
+    # Shards are random, so each holds few of the true neighbours and need be sure of only so many.
+    crowding_risk = (1 - recall) / 2
+    sure = _likely_rank_in_shard(k, shards, crowding_risk)
 
     def search(cell: pa.Table) -> pa.Table:
         asked, stored = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"]))
         if not len(asked) or not len(stored):
             return _FOUND.empty_table()
-        found = Forest(*_distinct(stored), trees, seed).search(*_distinct(asked), k, recall)
-        return pa.concat_tables(pa.table(list(columns), schema=_FOUND) for columns in found)
+        forest = Forest(*_distinct(stored), trees, seed)
+        found = forest.search(*_distinct(asked), k, sure, recall + crowding_risk)
+        return pa.table(list(found), schema=_FOUND)
 
-    shards = max(_LEAST_PARTS, ceil(vectors.count() / shard_rows))
-    blocks = max(_LEAST_PARTS, ceil(queries.count() / block_queries))
     stored = _usable(vectors).withColumns(
         {"is_query": F.lit(False), "shard": _one_of(shards), "block": _each_of(blocks)}
     )
@@ -67,6 +71,15 @@ def nearest(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _likely_rank_in_shard(k: int, shards: int, risk: float) -> int:
+    """The rank in its own shard that the ``k``-th best of all exceeds with at most that risk."""
+    rank, chance = 0, 0.0
+    while chance < 1 - risk and rank < k:
+        chance += comb(k - 1, rank) * (shards - 1) ** (k - 1 - rank) / shards ** (k - 1)
+        rank += 1
+    return rank
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     # Spark ranks NaN above infinity, and a null value makes the condition null.
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))

@@ -23,9 +23,8 @@ def searched(vectors: np.ndarray, k: int) -> tuple[float, float]:
     """The recall of one forest for a hundred queries, and the share of vectors it compared."""
     ids = np.arange(len(vectors))
     forest = Forest(ids, vectors, trees=128, seed=0)
-    results = forest.search(ids[:100], vectors[:100], k, recall=0.95)
-    found = {pair for asked, answers, _ in results for pair in zip(asked, answers)}
-    hits = found & exact(ids, vectors, ids[:100], k)
+    asked, answers, _ = forest.search(ids[:100], vectors[:100], k, sure=k, recall=0.95)
+    hits = set(zip(asked, answers)) & exact(ids, vectors, ids[:100], k)
     return len(hits) / (100 * k), forest.compared / (100 * len(vectors))
 
 
@@ -63,7 +62,7 @@ def test_ties_among_many_copies_go_to_the_smaller_ids():
 
 
 def test_odd_vectors(table):
-    usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [2.0, 5.0]), (4, [2.0, -5.0]), (4, [2.0, -5.0])]
+    usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [2.0, 5.0]), *[(4, [2.0, -5.0])] * 2]
     other_length = [(5, [3.0]), (6, [-2.0]), (7, [1.0, 1.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     values = [*usable, *other_length, *enumerate(unusable, start=10), (None, [1.0, 1.0])]
