@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from cellmeter.llm.documents import doc_id, text, whole_row
 from cellmeter.sources.scratch import materialize
 
-# A source's documents are dealt into 2 ** this many ranges of tickets, of which one gets sorted.
-_RANGE_BITS = 14
-
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``: the words between ASCII white space, 0 for null."""
@@ -67,7 +64,10 @@ def plan_mix(
 
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     gaps = targets.select("key", rest.alias("gap")).where(F.col("gap") > 0)
-    ranged = lots.withColumn("range", F.shiftright("ticket", 64 - _RANGE_BITS))
+    # A source's ranges of tickets are sorted, then the tickets of one range. With this many bits,
+    # neither is more than about the square root of the number of documents.
+    range_bits = max(1, lots.count().bit_length() // 2)
+    ranged = lots.withColumn("range", F.shiftright("ticket", 64 - range_bits))
     ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size"))
     last_range = _first_beyond_gap(ranges.join(gaps, "key"), "range")
     cutoffs = _first_beyond_gap(ranged.join(last_range, ["key", "range"]), "ticket")
