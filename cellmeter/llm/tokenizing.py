@@ -1,6 +1,7 @@
 """Turning texts into token ids inside tasks, with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -23,6 +24,8 @@ _CALL_BYTES = 16 << 10
 _SLICE_BYTES = 4 << 20
 _IDS_AT_ONCE = 1 << 16
 _SPACING_PROBE = " It's  12 o'clock,\tnot\r\n\nnoon . Déjà\vvu\f? "
+# Latin-1 letters, which no normalisation takes apart, and perhaps a full stop or a comma.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
 
 
 class Encoder:
@@ -30,7 +33,8 @@ class Encoder:
 
     If the tokenizer drops white space and never merges across it, a text's ids are those of its
     words. Each spelling then goes through the library once and is remembered, until the
-    spellings take up ``memory_bytes``. Other tokenizers get every text whole.
+    spellings take up ``memory_bytes``. If it also ignores case and splits punctuation off, "Word,"
+    is put together from "word" and ",". Other tokenizers get every text whole.
     """
 
     def __init__(self, definition: str, memory_bytes: int = 32 << 20):
@@ -44,6 +48,9 @@ class Encoder:
         whole, *words = self._call([_SPACING_PROBE, *_SPACING_PROBE.split()])
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_word = whole == list(chain(*words)) and added == " ".join(added).split()
+        as_written, simplified = self._call(["Naïve, YES.", "naïve , yes ."])
+        has_added_words = any(re.match(_PLAIN_WORD, token) for token in added)
+        self._simplifies = as_written == simplified and not has_added_words
         if self._by_word:
             # No word holds a line break, so as a token it tells many words of one call apart.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -55,14 +62,19 @@ class Encoder:
             each = [np.array(self._call([text.as_py()])[0], np.uint32) for text in texts]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = Words.of(texts)
-        entries = self._entries(words.spellings)
-        starts = self._bounds[entries][words.codes]
-        lengths = self._bounds[entries + 1][words.codes] - starts
-        ids = [
-            self._ids[positions(starts[first:end], lengths[first:end])]
-            for first, end in runs(lengths, _IDS_AT_ONCE)
-        ]
-        return np.concatenate(ids, dtype=np.uint32), bounds_of(lengths)[words.bounds]
+        parts = self._parts(words.spellings).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids, bounds = _gather(self._ids, self._bounds, entries.reshape(2, -1).T.ravel())
+        ids, bounds = _gather(ids, bounds[::2].astype(np.int32), words.codes)
+        return ids.astype(np.uint32), bounds[words.bounds]
+
+    def _parts(self, spellings: pa.Array) -> pa.Array:
+        """All spellings as far as they can be simplified, then the marks that this took off."""
+        plain = pc.and_(pc.match_substring_regex(spellings, _PLAIN_WORD), self._simplifies)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(spellings, ".,")), spellings)
+        shortened = pc.less(pc.binary_length(stems), pc.binary_length(spellings))
+        marks = pc.if_else(shortened, pc.utf8_slice_codeunits(spellings, -1), "")
+        return pa.concat_arrays([stems, marks])
 
     def _entries(self, spellings: pa.Array) -> np.ndarray:
         """Where each spelling is remembered, after learning those that are new."""
@@ -117,6 +129,14 @@ class Vocabulary:
             yield batch, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+def _gather(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some rows one after another, and the bounds between them."""
+    starts = bounds[rows]
+    lengths = bounds[1:][rows] - starts
+    some = [ids[positions(starts[a:b], lengths[a:b])] for a, b in runs(lengths, _IDS_AT_ONCE)]
+    return np.concatenate(some), bounds_of(lengths)
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> Encoder:
     """One encoder per worker process, so that a job's tasks share the words it has learned."""

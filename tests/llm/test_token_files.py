@@ -16,9 +16,9 @@ from cellmeter.llm.tokenizing import Encoder
 from tests.compare import rows
 from tests.llm.corpus import ODD_DOCUMENTS, as_bytes, stored
 
-repeatable = settings(max_examples=150, deadline=None, database=None, derandomize=True)
+repeatable = settings(max_examples=600, deadline=None, database=None, derandomize=True)
 
-_TRICKY = [*" \n\t\v\x1c\x85\xa0Σİ\u0301", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+_TRICKY = ["Word", "ÉTÉ", *".,ßÿ \n\t\v\x1c\x85\xa0Σİ\u0301", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
 _TEXTS = st.lists(st.text(max_size=6) | st.sampled_from(_TRICKY), max_size=12).map("".join)
 
 
