@@ -53,7 +53,8 @@ def test_settlement_counts_what_is_stored_on_the_stroke(frame):
     midnight, day = at("00:00", NEXT_DAY), timedelta(days=1)
     written = {midnight: 50, midnight + SECOND: 25, midnight + day: 15, midnight + 2 * day: 10}
     stored = [metric("North", float(n), at("10:00"), created_at=t) for t, n in written.items()]
-    assert_rows(daily.settlement(frame(METRICS, stored)), [(DAY, 100, 0.5, 0.75, 0.9, max(written))])
+    settled = daily.settlement(frame(METRICS, stored))
+    assert_rows(settled, [(DAY, 100, 0.5, 0.75, 0.9, max(written))])
 
 
 def test_resends_count_in_the_hour_of_the_first_arrival_and_corrections_are_none(frame):
@@ -73,7 +74,7 @@ def test_region_spellings_map_to_the_commonest_but_accents_matter(frame):
     names = ["Ré", "Ré", "RÉ", "Ré ", decomposed, "Re", " ", None]
     assert_rows(
         profiling.region_spellings(frame(EVENTS, [event(region=name) for name in names])),
-        [("Ré", 2, "Ré"), ("RÉ", 1, "Ré"), ("Ré ", 1, "Ré"), (decomposed, 1, "Ré"), ("Re", 1, "Re")],
+        [("Ré", 2, "Ré"), ("Re", 1, "Re"), *[(variant, 1, "Ré") for variant in names[2:5]]],
     )
 
 
