@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cellmeter.llm.documents import doc_id, text, whole_row
 from cellmeter.sources.scratch import materialize
 
+# Up to this rank, Spark cuts the rows of a window down where they are read, before the shuffle.
+_MOST_FILLERS = 1000
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``: the words between ASCII white space, 0 for null."""
@@ -36,9 +39,9 @@ def plan_mix(
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``. The mix is ``share`` times as large as all
     sizes together. Each source gives its target in whole epochs and a fractional one. For that,
-    documents draw seeded tickets and are taken in their order while they fit; of those left, the
-    one nearest in size closes the gap. No document is cut, and a source misses its target by at
-    most half a document.
+    documents draw seeded tickets and are taken in their order while they fit. If a long one stops
+    that, later ones fill the gap. No document is cut, and a source misses its target by at most
+    half a document, usually a short one.
 
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     listed twice add up. A null size is 0, and a source of size 0 gives no rows. Rows of one source
@@ -71,21 +74,14 @@ def plan_mix(
     ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size"))
     last_range = _first_beyond_gap(ranges.join(gaps, "key"), "range")
     cutoffs = _first_beyond_gap(ranged.join(last_range, ["key", "range"]), "ticket")
-    miss = F.abs(F.col("size") - F.col("gap"))
-    nearest = F.min(F.when(miss < F.col("gap"), F.struct(miss, "ticket")))
-    fractions = (
-        lots.join(cutoffs.withColumnRenamed("ticket", "cutoff"), "key")
-        .where(F.col("ticket") >= F.col("cutoff"))
-        .groupBy("key", "cutoff")
-        .agg(nearest.ticket.alias("closer"))
-    )
+    fractions = _fill_gaps(lots, cutoffs.withColumnRenamed("ticket", "cutoff"))
     return materialize(targets.join(fractions, "key", "left").withColumn("seed", F.lit(seed)))
 
 
 def allot(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as ``row``, with its ``copies`` and its ``source_size`` and ``target``."""
     ticket = _ticket(F.col("seed"))
-    once_more = (ticket < F.col("cutoff")) | (ticket == F.col("closer"))
+    once_more = (ticket < F.col("cutoff")) | F.array_contains("fillers", ticket)
     copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
     return (
         docs.select(whole_row(), doc_id(), _source().alias("key"))
@@ -136,6 +132,40 @@ def _first_beyond_gap(rows: DataFrame, order: str) -> DataFrame:
     return materialize(first.select("key", order, "gap"))
 
 
+def _fill_gaps(lots: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Per source, its ``cutoff`` and the tickets from there on that fill its gap: ``fillers``.
+
+    The next tickets are taken if they still fit. Then the shortest document that was passed over
+    is added, if the target is missed by less with it than without it.
+    """
+    ticket, size, gap = F.col("ticket"), F.col("size"), F.col("gap")
+    useful = (ticket > F.col("cutoff")) & (size > 0) & (size < 2 * gap)
+    place = F.row_number().over(Window.partitionBy("key").orderBy("ticket"))
+    queues = (
+        lots.join(cutoffs, "key")
+        .where(useful | (ticket == F.col("cutoff")))
+        .withColumn("place", place)
+        .where(F.col("place") <= _MOST_FILLERS)
+        .groupBy("key", "cutoff", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct(ticket, size))).alias("queue"))
+    )
+
+    def take(filled: Column, lot: Column) -> Column:
+        left, taken = filled.gap - lot.size, F.array_append(filled.taken, lot.ticket)
+        with_it = F.struct(left.alias("gap"), taken.alias("taken"))
+        return F.when(left >= 0, with_it).otherwise(filled)
+
+    def round_off(filled: Column) -> Column:
+        passed = F.filter("queue", lambda lot: ~F.array_contains(filled.taken, lot.ticket))
+        shortest = F.array_min(F.transform(passed, lambda lot: F.array(lot.size, lot.ticket)))
+        with_it = F.array_append(filled.taken, shortest[1])
+        return F.when(shortest[0] < 2 * filled.gap, with_it).otherwise(filled.taken)
+
+    nothing = F.struct(gap, F.array().cast("array<long>").alias("taken"))
+    fillers = F.aggregate("queue", nothing, take, round_off)
+    return queues.select("key", "cutoff", fillers.alias("fillers"))
+
+
 def _source() -> Column:
     """The source inside a struct, where null joins with null."""
     return F.struct(F.col("source").cast("string").alias("source"))

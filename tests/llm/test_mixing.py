@@ -42,7 +42,7 @@ def test_the_mix_of_a_corpus_meets_its_targets(spark, sample_dir):
         assert row["copies"] - targets[source] // sizes[source] in (0, 1)
         assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
         taken[source] += row["taken"]
-    assert taken == pytest.approx({name: float(size) for name, size in targets.items()}, rel=0.1)
+    assert taken == pytest.approx({name: float(size) for name, size in targets.items()}, rel=0.02)
 
 
 def test_excess_is_reshared_until_no_source_overflows(table):
@@ -57,6 +57,15 @@ def test_excess_is_reshared_until_no_source_overflows(table):
         assert (target, taken) == (pytest.approx(expected[source]), round(expected[source]))
 
 
+def test_short_documents_fill_the_gap_before_a_long_one(table):
+    sizes = [100_000] * 20 + [7] * 200
+    docs = [(1000 * s + n, str(s), size) for s in range(8) for n, size in enumerate(sizes)]
+    sized = table("doc_id long, source string, size long", docs)
+    plan = mixing.plan_mix(sized, mixing.cycled_weights(sized, (1,)), share=1000 / sum(sizes))
+    taken = mixing.allot(sized, plan).where("copies = 1").groupBy("row.source").sum("row.size")
+    assert [words for _, words in rows(taken)] == [1001] * 8
+
+
 def test_only_the_seed_decides_which_documents_are_taken(table):
     docs = [(n, "some words", "ab"[n % 2], "ab"[n % 2]) for n in range(100)]
     weights = table(WEIGHT, [("a", 1.0), ("b", None), ("absent", 5.0)])
