@@ -22,6 +22,7 @@ from cellmeter.llm.tasks import Batches, map_batches, map_groups
 from cellmeter.llm.tokenizing import Vocabulary
 from cellmeter.sources.scratch import materialize
 
+_IDENTITY = ("doc_id", "piece", "length")
 _PLACEMENT = ("sequence_id", "offset")
 _PIECES_PER_BATCH = 512
 
@@ -63,10 +64,11 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> DataFrame
     ``pieces`` need ``doc_id``, ``piece`` and ``length``; a length that is null, negative or above
     ``capacity`` is an error. Other columns travel along, so drop ``ids`` first if only the
     placement is wanted; an earlier placement is replaced. Repeated rows are placed each time.
-    Equal lengths are taken by id, so the result does not depend on how the input is partitioned.
+    Equal lengths are taken by id, so the result does not depend on how the input is partitioned,
+    unless rows are repeated so often that they crowd a pool to twice ``pool_pieces``.
     """
-    identity = ["doc_id", "piece", "length"]
-    stored = materialize(pieces.drop(*_PLACEMENT).select(whole_row(), *identity))
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.drop(*_PLACEMENT).select(whole_row(), *_IDENTITY, serial))
     count, fitting = stored.agg(
         F.count("*"), F.count_if(F.col("length").between(0, capacity))
     ).first()
@@ -75,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> DataFrame
     pools = max(1, ceil(count / pool_pieces))
 
     def place(pool: pa.Table) -> pa.Table:
-        order = pc.sort_indices(pool, [(name, "descending") for name in identity]).to_numpy()
+        order = pc.sort_indices(pool, [(name, "descending") for name in _IDENTITY]).to_numpy()
         lengths = pool["length"].to_numpy()[order].tolist()
         sequence_ids, offsets = np.zeros((2, len(pool)), np.int64)
         first_id = pool["pool"][0].as_py() << 32
@@ -87,7 +89,7 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> DataFrame
         placed = pa.table([pool["row"], sequence_ids, offsets], ["row", *_PLACEMENT])
         return pa.Table.from_batches(placed.to_batches(_PIECES_PER_BATCH))
 
-    pooled = stored.withColumn("pool", F.pmod(F.xxhash64(*identity), F.lit(pools)))
+    pooled = _pooled(stored, pools, 2 * pool_pieces)
     schema = StructType([stored.schema["row"], *(StructField(n, LongType()) for n in _PLACEMENT)])
     return map_groups(pooled, ["pool"], pools, place, schema).select("row.*", *_PLACEMENT)
 
@@ -133,6 +135,17 @@ def best_two_fit(lengths: list[int], capacity: int) -> Iterator[list[int]]:
         yield members
 
 
+def _pooled(pieces: DataFrame, pools: int, most_pieces: int) -> DataFrame:
+    """Add each piece's ``pool``. Repeated rows hash alike, so a crowded pool is dealt out again."""
+    hashed = pieces.withColumn("pool", F.pmod(F.xxhash64(*_IDENTITY), F.lit(pools)))
+    crowded = hashed.groupBy("pool").count().where(F.col("count") > most_pieces)
+    if crowded.isEmpty():
+        return hashed
+    scattered = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("serial"), F.lit(pools)))
+    marked = hashed.join(materialize(crowded), "pool", "left")
+    return marked.withColumn("pool", F.coalesce(scattered, "pool")).drop("count")
+
+
 class _Unpacked:
     """Items that wait for a bin, by length. ``lengths`` lists the distinct ones in order."""
 

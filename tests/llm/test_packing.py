@@ -57,6 +57,15 @@ def test_odd_rows_in_many_pools_keep_their_tokens(spark, odd_docs, library_ids):
         assert joined[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"])
 
 
+def test_repeated_rows_do_not_crowd_one_pool(table):
+    values = [(n, 0, 1 + n % 9) for n in range(2000)] + [(None, 0, 1)] * 1000
+    pieces = table("doc_id long, piece int, length long", values)
+    placed = records(packing.pack(pieces, 10, pool_pieces=100))
+    assert Counter(tuple(row.values())[:3] for row in placed) == Counter(values)
+    assert max(Counter(row["sequence_id"] >> 32 for row in placed).values()) <= 200
+    assert sequence_count(placed, 10) <= 1.1 * sum(length for *_, length in values) / 10
+
+
 def test_two_small_items_replace_a_larger_one_and_save_a_bin():
     lengths = [5, 4, 4, 3, 2, 2]
     bins = [sorted(lengths[at] for at in each) for each in packing.best_two_fit(lengths, 10)]
