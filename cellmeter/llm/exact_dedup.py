@@ -29,21 +29,20 @@ def find_copies(docs: DataFrame, counters: int = 4096) -> DataFrame:
     repeated rows all are returned and one is kept. Other columns are ignored, and an empty table
     gives no rows.
     """
-    digests = materialize(docs.select(_digest(), _claim()))
+    # A stored serial number breaks ties, so that a winner also beats its own repetitions.
+    claim = _claim().withField("serial", F.monotonically_increasing_id())
+    digests = materialize(docs.select(_digest(), claim.alias("claim")))
     marked = digests.join(F.broadcast(heavy_winners(digests, counters)), "digest", "left")
-    group = Window.partitionBy("digest").orderBy("claim")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = Window.partitionBy("digest")
     shuffled = marked.where(~_beaten()).withColumns(
         {
-            "winner": F.min("claim").over(whole),
-            "group_size": F.coalesce("group_size", F.count("*").over(whole)),
-            "kept": F.row_number().over(group) == 1,
+            "winner": F.min("claim").over(group),
+            "group_size": F.coalesce("group_size", F.count("*").over(group)),
         }
     )
-    settled = marked.where(_beaten()).withColumn("kept", F.lit(False))
-    return shuffled.unionByName(settled).select(
-        "claim.doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size", "kept", "digest"
-    )
+    keep_id, kept = F.col("winner.doc_id").alias("keep_id"), (~_beaten()).alias("kept")
+    settled = shuffled.unionByName(marked.where(_beaten()))
+    return settled.select("claim.doc_id", keep_id, "group_size", kept, "digest")
 
 
 def drop_copies(docs: DataFrame, counters: int = 4096) -> DataFrame:

@@ -40,6 +40,14 @@ def test_odd_rows_and_a_hot_text(table, counters):
     assert bag(kept, "doc_id", "text") == winners
 
 
+def test_a_broadcast_winner_settles_its_own_repetitions(table):
+    values = [(n, f"text {n}", "en", "a") for n in range(200)] + [(None, None, None, None)] * 100
+    found = exact_dedup.find_copies(table(DOCUMENT, values, files=4).repartition(4))
+    repeated = rows(found.select("doc_id", "kept", F.spark_partition_id()))
+    assert Counter(kept for doc_id, kept, _ in repeated if doc_id is None) == {True: 1, False: 99}
+    assert max(Counter(task for doc_id, _, task in repeated if doc_id is None).values()) < 100
+
+
 def test_a_summary_is_small_and_undercounts_within_its_bound():
     random = Random(0)
     stream = [b"%d" % int(random.paretovariate(0.5)) for _ in range(5000)]
