@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from cellmeter.llm import web
 from cellmeter.llm.arrays import bounds_of
 from cellmeter.llm.documents import doc_id, doc_key, sample_per_group, text, without
+from cellmeter.llm.lookup import lookup
 from cellmeter.llm.tasks import Batches, map_batches, slices
 from cellmeter.sources.scratch import materialize
 
@@ -146,7 +147,7 @@ def identify(
     for factor in ("belief", hint(F.col("declared"), markup_trust), hint(country, suffix_trust)):
         joint = F.zip_with(joint, factor, lambda product, value: product * value)
 
-    fused = scored.join(_host_counts(scored, len(names), smoothing), "host")
+    fused = lookup(scored, _host_counts(scored, len(names), smoothing), "host", spread_by="key")
     fused = fused.select("key", "has_letters", joint.alias("joint"))
     best = F.array_max("joint")
     likeliest = F.element_at(F.lit(names), F.array_position("joint", best).cast("int"))
@@ -234,7 +235,7 @@ def _host_counts(scored: DataFrame, width: int, smoothing: float) -> DataFrame:
     for keys in (["suffix", "domain"], ["suffix", "domain", "host"]):
         groups = hosts.groupBy(*keys).agg(summed("pages"))
         level = smoothed(groups.join(materialize(level), keys[:-1]))
-    return materialize(level.select("host", "suffix", F.col("counts").alias("host_counts")))
+    return level.select("host", "suffix", F.col("counts").alias("host_counts"))
 
 
 def _less(counts: Column, part: Column) -> Column:

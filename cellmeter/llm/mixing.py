@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.llm.documents import doc_id, text, whole_row
+from cellmeter.llm.lookup import lookup
 from cellmeter.sources.scratch import materialize
 
 # Up to this rank, Spark cuts the rows of a window down where they are read, before the shuffle.
@@ -83,11 +84,9 @@ def allot(docs: DataFrame, plan: DataFrame) -> DataFrame:
     ticket = _ticket(F.col("seed"))
     once_more = (ticket < F.col("cutoff")) | F.array_contains("fillers", ticket)
     copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
-    return (
-        docs.select(whole_row(), doc_id(), _source().alias("key"))
-        .join(plan, "key")
-        .select("row", copies.alias("copies"), "source_size", "target")
-    )
+    keyed = docs.select(whole_row(), doc_id(), _source().alias("key"))
+    planned = lookup(keyed, plan, "key", spread_by="doc_id")
+    return planned.select("row", copies.alias("copies"), "source_size", "target")
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:

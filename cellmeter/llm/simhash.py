@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from cellmeter.llm.components import component_roots, local_roots
 from cellmeter.llm.documents import doc_key, text, whole_row, without
+from cellmeter.llm.lookup import lookup
 from cellmeter.llm.tasks import Batches, map_batches, map_groups
 from cellmeter.sources.scratch import materialize
 
@@ -64,8 +65,9 @@ def near_duplicates(
     )
     roots = component_roots(spanning_links(nodes, max_distance, pivots, table_rows))
     component = F.coalesce("root", "node").alias("component_id")
-    labelled = rows.join(nodes, "fingerprint", "left").join(roots, "node", "left")
-    return labelled.select("doc_key.doc_id", "doc_key", "fingerprint", component)
+    components = nodes.join(roots, "node", "left").select("fingerprint", component)
+    labelled = lookup(rows, components, "fingerprint", spread_by="doc_key", how="left")
+    return labelled.select("doc_key.doc_id", "doc_key", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

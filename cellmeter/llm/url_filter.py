@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm import web
+from cellmeter.llm.lookup import lookup
 from cellmeter.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -75,7 +76,8 @@ def judge_urls(
     ]
     disreputable = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
     decision = F.coalesce(*fitting, F.array(F.lit(None), disreputable))
-    return addressed.join(host_reputation(addressed, credibility), "host").select(
+    reputations = host_reputation(addressed, credibility)
+    return lookup(addressed, reputations, "host", spread_by="page_id").select(
         "page_id",
         "host",
         "path",
