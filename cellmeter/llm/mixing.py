@@ -11,8 +11,8 @@ from cellmeter.llm.documents import doc_id, text, whole_row
 from cellmeter.llm.lookup import lookup
 from cellmeter.sources.scratch import materialize
 
-# Up to this rank, Spark cuts the rows of a window down where they are read, before the shuffle.
-_MOST_FILLERS = 1000
+# About this many documents of a source are tried for the gap at the end of its fractional epoch.
+_TRIED_FOR_GAP = 1000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def plan_mix(
     weighted = weights.where(F.col("weight") > 0).groupBy(_source().alias("key"))
     sources = materialize(
         lots.groupBy("key")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"), F.count("*").alias("tickets"))
         .join(weighted.agg(F.sum("weight").cast("double").alias("weight")), "key", "left")
         .fillna({"weight": 0.0})
     )
@@ -75,7 +75,8 @@ def plan_mix(
     ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size"))
     last_range = _first_beyond_gap(ranges.join(gaps, "key"), "range")
     cutoffs = _first_beyond_gap(ranged.join(last_range, ["key", "range"]), "ticket")
-    fractions = _fill_gaps(lots, cutoffs.withColumnRenamed("ticket", "cutoff"))
+    cutoffs = cutoffs.withColumnRenamed("ticket", "cutoff")
+    fractions = _fill_gaps(lots.join(cutoffs, "key").join(sources.select("key", "tickets"), "key"))
     return materialize(targets.join(fractions, "key", "left").withColumn("seed", F.lit(seed)))
 
 
@@ -131,20 +132,17 @@ def _first_beyond_gap(rows: DataFrame, order: str) -> DataFrame:
     return materialize(first.select("key", order, "gap"))
 
 
-def _fill_gaps(lots: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _fill_gaps(lots: DataFrame) -> DataFrame:
     """Per source, its ``cutoff`` and the tickets from there on that fill its gap: ``fillers``.
 
     The next tickets are taken if they still fit. Then the shortest document that was passed over
     is added, if the target is missed by less with it than without it.
     """
     ticket, size, gap = F.col("ticket"), F.col("size"), F.col("gap")
-    useful = (ticket > F.col("cutoff")) & (size > 0) & (size < 2 * gap)
-    place = F.row_number().over(Window.partitionBy("key").orderBy("ticket"))
+    # Tickets are evenly spread, so their distance tells how many lie between, without a sort.
+    between = (ticket.cast("double") - F.col("cutoff")) / 2.0**64 * F.col("tickets")
     queues = (
-        lots.join(cutoffs, "key")
-        .where(useful | (ticket == F.col("cutoff")))
-        .withColumn("place", place)
-        .where(F.col("place") <= _MOST_FILLERS)
+        lots.where((ticket >= F.col("cutoff")) & (between < _TRIED_FOR_GAP) & (size > 0))
         .groupBy("key", "cutoff", "gap")
         .agg(F.sort_array(F.collect_list(F.struct(ticket, size))).alias("queue"))
     )
